@@ -40,11 +40,12 @@ def title_case(text: Column | str) -> Column:
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
-def city_name(text: Column | str) -> Column:
+def city_name(text: Column) -> Column:
     """The trimmed name in title case and current spelling, or null for a blank one."""
-    name = trimmed_or_null(text)
-    renamed = F.try_element_at(constant(RENAMED_CITIES, "map<string,string>"), F.lower(name))
-    return F.coalesce(renamed, title_case(name))
+    renamed = F.try_element_at(constant(RENAMED_CITIES, "map<string,string>"), F.lower(trimmed(text)))
+    # Most names are in order already, and seeing that costs a quarter of rewriting them.
+    in_order = F.regexp_like(text, F.lit(r"^\p{Lu}\p{Ll}*+(?:[ '-]\p{Lu}\p{Ll}*+)*+\z"))
+    return F.coalesce(renamed, F.when(in_order, text).otherwise(title_case(trimmed_or_null(text))))
 
 
 def readable_feature(name: Column) -> Column:
@@ -58,7 +59,7 @@ def readable_feature(name: Column) -> Column:
 def row_digest(columns: Sequence[str]) -> Column:
     """32 bytes that stand in for the values of ``columns`` as a join or state key.
 
-    The values are hashed as JSON, so neither nulls nor separators inside a value make two rows look alike.
+    The bytes that mark a null and separate the values never occur in UTF-8, so no two rows look alike.
     """
-    cells = ", ".join(f"cast(`{name}` as string)" for name in columns)
-    return F.expr(f"unhex(sha2(to_json(array({cells})), 256))")
+    cells = ", ".join(f"coalesce(string(`{name}`), string(X'FE'))" for name in columns)
+    return F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {cells}), 256))")

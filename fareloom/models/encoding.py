@@ -84,7 +84,10 @@ class NumericInput:
 
 @dataclass(frozen=True)
 class CategoricalInput:
-    """What was learnt about a categorical input. ``offsets`` numbers its categories if they are few."""
+    """What was learnt about a categorical input.
+
+    If its categories are few, ``offsets`` has them, commonest first, each with its distance from ``first_index``.
+    """
 
     name: str
     missing_count: int = 0
@@ -97,9 +100,6 @@ class CategoricalInput:
     def column(self) -> str:
         return f"hot_{self.name}"
 
-    def filled(self) -> Column:
-        return F.coalesce(self.name, F.lit(self.fill_text))
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -147,6 +147,15 @@ class Encoding:
     def feature_count(self) -> int:
         return len(self.scaled_columns) + sum(entry.category_count for entry in self.categorical)
 
+    def inline_feature_names(self) -> list[str] | None:
+        """The names of all features in order, or None if only ``vocabulary`` has room for them."""
+        if any(entry.offsets is None for entry in self.categorical):
+            return None
+        names = [f"num__{HEADERS[entry.name]}" for entry in self.numeric if entry.value_count]
+        for entry in self.categorical:
+            names += [f"cat__{HEADERS[entry.name]}_{text}" for text in sorted(entry.offsets, key=entry.offsets.get)]
+        return names
+
     def fill(self, inputs: DataFrame) -> DataFrame:
         """Replace missing inputs by their fill values and change nothing else."""
         numbers = {entry.name: entry.fill_number for entry in self.numeric if entry.value_count}
@@ -155,17 +164,15 @@ class Encoding:
 
     def encode(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, followed by the encoded inputs."""
-        encoded = [entry.scaled(self.rules.scaler).alias(entry.column) for entry in self.numeric]
+        scaled = [entry.scaled(self.rules.scaler).alias(entry.column) for entry in self.numeric]
+        rows = _with_inline_indexes(inputs, [entry for entry in self.categorical if entry.offsets is not None])
         for entry in self.categorical:
-            if entry.offsets is not None:
-                offset = F.try_element_at(constant(entry.offsets, "map<string,int>"), entry.filled())
-                encoded.append((offset + entry.first_index).alias(entry.column))
-            else:
+            if entry.offsets is None:
                 own = self.vocabulary.where(F.col("input_name") == HEADERS[entry.name])
                 lookup = measure(own.select("category", "feature_index").toDF("_category", entry.column))
-                inputs = attach(inputs.withColumn("_category", entry.filled()), lookup, ["_category"], "left")
-                encoded.append(F.col(entry.column))
-        return inputs.select(*keep, *encoded)
+                filled = rows.withColumn("_category", F.coalesce(entry.name, F.lit(entry.fill_text)))
+                rows = attach(filled, lookup, ["_category"], "left")
+        return rows.select(*keep, *scaled, *(entry.column for entry in self.categorical))
 
     def summary(self) -> DataFrame:
         """One row per input with what was learnt about it."""
@@ -196,6 +203,31 @@ class Encoding:
         )
 
 
+def _with_inline_indexes(inputs: DataFrame, entries: Sequence[CategoricalInput]) -> DataFrame:
+    """Add the hot feature of each input by searching its list of categories.
+
+    One loop over the inputs keeps the generated code small enough for the JVM to compile; a separate
+    expression for each would not.
+    """
+    if not entries:
+        return inputs
+    tables = [
+        {
+            "fill": entry.fill_text,
+            "categories": list(entry.offsets),
+            "indexes": [entry.first_index + offset for offset in entry.offsets.values()],
+        }
+        for entry in entries
+    ]
+    hot = F.zip_with(
+        F.array(*(entry.name for entry in entries)).cast("array<string>"),
+        constant(tables, "array<struct<fill: string, categories: array<string>, indexes: array<int>>>"),
+        lambda text, table: F.get(table.indexes, F.array_position(table.categories, F.coalesce(text, table.fill)) - 1),
+    )
+    columns = [f"_hot[{number}] as {entry.column}" for number, entry in enumerate(entries)]
+    return inputs.withColumn("_hot", hot).selectExpr("*", *columns)
+
+
 def _fit_numeric(train: DataFrame, rules: EncodingRules) -> tuple[NumericInput, ...]:
     names = present(train, NUMERIC_INPUTS)
     if not names:
@@ -253,7 +285,6 @@ def _fit_categorical(train: DataFrame, rules: EncodingRules) -> tuple[tuple[Cate
         fill = fixed_fill or commonest
         entries[name] = CategoricalInput(name, missing, fill, size, first_place - 1, {} if is_small else None)
     small = [name for name, entry in entries.items() if entry.offsets is not None]
-    # A map literal is searched from its start, so the commonest categories go first.
     for row in sorted(categories.where(F.col("column_name").isin(small)).collect(), key=lambda row: -row.train_count):
         entry = entries[row.column_name]
         entry.offsets[row.category] = row.place - 1 - entry.first_index

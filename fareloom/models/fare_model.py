@@ -45,14 +45,19 @@ class FareModel:
         predictions = self.regressor.predict(self.encoding.encode(inputs, keep), self.encoding)
         return predictions.select(*keep, F.col("prediction").alias(PREDICTED_FARE))
 
-    def pairs(self, matrix: FeatureMatrix) -> DataFrame:
+    def pairs(self, matrix: FeatureMatrix, keep: Sequence[str] = ()) -> DataFrame:
         """Actual and estimated fare of every row, as :mod:`fareloom.operators.evaluation` takes them."""
         predictions = self.regressor.predict(matrix.rows, self.encoding)
-        return predictions.selectExpr(matrix.id_column, "is_test", "label as actual_fare", "prediction as estimated_fare")
+        fares = ["label as actual_fare", "prediction as estimated_fare"]
+        return predictions.selectExpr(matrix.id_column, "is_test", *fares, *keep)
 
     def measured_on(self, matrix: FeatureMatrix) -> FareModel:
         """This model with the row counts, metrics and gaps of both sides."""
-        return replace(self, metrics=error_metrics(self.pairs(matrix)).first().asDict())
+        return self.measured_by(self.pairs(matrix))
+
+    def measured_by(self, pairs: DataFrame) -> FareModel:
+        """:meth:`measured_on` for pairs that are already at hand."""
+        return replace(self, metrics=error_metrics(pairs).first().asDict())
 
     def test_predictions(self, matrix: FeatureMatrix) -> DataFrame:
         """Each test row's actual and predicted fare with its errors."""

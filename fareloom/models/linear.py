@@ -31,7 +31,7 @@ LINEAR_FAMILIES = (LEAST_SQUARES, RIDGE, LASSO)
 MAX_SUMMED_FEATURES = 2048
 MAX_ITERATIONS = 20_000
 # A lasso fit stops once it is provably this close to the optimum, relative to the variance of the label.
-LASSO_TOLERANCE = 1e-11
+LASSO_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ class _Summed:
 
     def fit(self, family: str, alpha: float) -> LinearModel:
         weights = np.zeros(len(self._means) - 1)
-        if self._varying.size:
+        if self._varying.size and self.label_variance:
             weights[self._varying] = self._lasso(alpha) if family == LASSO and alpha else self._ridge(alpha)
         return LinearModel(weights.tolist(), float(self._means[-1] - self._means[:-1] @ weights))
 
@@ -162,21 +162,20 @@ class _Summed:
         return np.linalg.solve(self._gram + penalty, self._target)
 
     def _lasso(self, alpha: float) -> np.ndarray:
-        """The lasso solution by ADMM with residual balancing (Boyd et al. 2011), stopped on the duality gap."""
+        """The lasso solution by ADMM (Boyd et al. 2011), stopped on the duality gap."""
         values, vectors = self._spectrum
         target, thresholds = self._target / self._scale, alpha / self._scale
-        sparse, multiplier, stiffness = np.zeros_like(target), np.zeros_like(target), 1.0
+        # Any stiffness converges; one that grows with the root of the relative penalty does so fastest.
+        stiffness = 0.4 * np.sqrt(np.linalg.norm(thresholds) / self.label_variance**0.5)
+        tolerance = LASSO_TOLERANCE * self.label_variance
+        inverse = vectors / (values + stiffness) @ vectors.T
+        sparse, multiplier = np.zeros_like(target), np.zeros_like(target)
         for iteration in range(1, MAX_ITERATIONS + 1):
-            smooth = vectors @ (vectors.T @ (target + stiffness * sparse - multiplier) / (values + stiffness))
-            pull = stiffness * smooth + multiplier
+            pull = stiffness * (inverse @ (target + stiffness * sparse - multiplier)) + multiplier
             multiplier = np.clip(pull, -thresholds, thresholds)
-            previous, sparse = sparse, (pull - multiplier) / stiffness
-            if iteration % 20 == 0:
-                if self._duality_gap(sparse / self._scale, alpha) <= LASSO_TOLERANCE * self.label_variance:
-                    break
-                apart = np.linalg.norm(smooth - sparse) * np.linalg.norm(multiplier)
-                moving = stiffness * np.linalg.norm(sparse - previous) * np.linalg.norm(smooth)
-                stiffness *= 2.0 if apart > 5 * moving else 0.5 if moving > 5 * apart else 1.0
+            sparse = (pull - multiplier) / stiffness
+            if iteration % 20 == 0 and self._duality_gap(sparse / self._scale, alpha) <= tolerance:
+                break
         return sparse / self._scale
 
     def _duality_gap(self, weights: np.ndarray, alpha: float) -> float:

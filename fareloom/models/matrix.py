@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,11 +31,16 @@ class FeatureMatrix:
     encoding: Encoding
 
     @classmethod
-    def from_tickets(cls, tickets: DataFrame, id_column: str, rules: EncodingRules = EncodingRules()) -> FeatureMatrix:
-        """Encode typed tickets that carry ``is_test``, learning from the train side alone."""
+    def from_tickets(
+        cls, tickets: DataFrame, id_column: str, rules: EncodingRules = EncodingRules(), keep: Sequence[str] = ()
+    ) -> FeatureMatrix:
+        """Encode typed tickets that carry ``is_test``, learning from the train side alone.
+
+        The columns ``keep`` are passed along for later analysis without becoming features.
+        """
         usable = model_rows(tickets).withColumnRenamed(FARE, "label")
         encoding = Encoding.fit(usable.where("not is_test"), rules)
-        return cls(encoding.encode(usable, [id_column, "is_test", "label"]), encoding)
+        return cls(encoding.encode(usable, [id_column, "is_test", "label", *keep]), encoding)
 
     @property
     def id_column(self) -> str:
@@ -45,13 +51,17 @@ class FeatureMatrix:
         return self.rows.where("not is_test")
 
     def with_hot_indexes(self) -> DataFrame:
-        """The rows with their category features as one rising list, and the width of the matrix."""
+        """The rows with their category features as one rising list, and the width of the matrix.
+
+        Unless the features are very many, the list's column metadata has all their names.
+        """
         hot_columns = [entry.column for entry in self.encoding.categorical]
         listed = {
             "hot_indexes": F.array_compact(F.array(*hot_columns)),
             "feature_count": F.lit(self.encoding.feature_count),
         }
-        return self.rows.withColumns(listed).drop(*hot_columns)
+        rows, names = self.rows.withColumns(listed).drop(*hot_columns), self.encoding.inline_feature_names()
+        return rows.withMetadata("hot_indexes", {"feature_names": names}) if names else rows
 
     def check(self) -> dict[str, int]:
         """Return ``train_rows`` and ``test_rows``, or raise if a model could not be fitted and measured."""

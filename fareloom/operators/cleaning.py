@@ -17,7 +17,7 @@ from fareloom.functions.parsing import finite_or_null, missing_to_null, to_numbe
 from fareloom.functions.text import airport_code, city_name, row_digest
 from fareloom.functions.travel import calendar_inputs
 from fareloom.operators.joins import attach
-from fareloom.operators.reshape import stacked
+from fareloom.operators.reshape import computed_once, stacked
 from fareloom.schema import (
     CALENDAR_NUMBERS,
     CODE_FIELDS,
@@ -91,7 +91,8 @@ def rejected(raw: DataFrame, id_column: str = "row_id") -> DataFrame:
     tickets = keyed.groupBy("_digest").agg(F.min(id_column).alias("_first"), F.count("*").alias("_copies"))
     repeated = measure(tickets.where("_copies > 1"))
 
-    judged = _assessed(keyed).select("_raw", "_digest", F.expr(_DEFECT).alias("_defect"))
+    essentials = with_types(keyed.select("_raw", "_digest", DEPARTURE, *present(raw, MONEY_FIELDS)))
+    judged = _with_repaired_fare(essentials).select("_raw", "_digest", F.expr(_DEFECT).alias("_defect"))
     is_repeat = F.col("_first") < F.col("_raw")[id_column]
     reasons = attach(judged, repeated, ["_digest"], "left", weight="_copies").select(
         "_raw.*",
@@ -129,7 +130,7 @@ def airport_spellings(raw: DataFrame) -> DataFrame:
     cells = stacked(raw, present(raw, CODE_FIELDS + NAME_FIELDS), value="raw_value")
     kind = F.when(F.col("column_name").isin(*CODE_FIELDS), "code").otherwise("name")
     spellings = cells.groupBy(kind.alias("kind"), "raw_value").agg(F.count("*").alias("cell_count"))
-    normal = F.when(F.col("kind") == "code", airport_code("raw_value")).otherwise(city_name("raw_value"))
+    normal = F.when(F.col("kind") == "code", airport_code("raw_value")).otherwise(city_name(F.col("raw_value")))
     return spellings.where(missing_to_null("raw_value").isNotNull()).select(
         "kind", "raw_value", normal.alias("normal_value"), "cell_count"
     )
@@ -176,9 +177,10 @@ def with_types(tickets: DataFrame) -> DataFrame:
     texts = columns_of_type(tickets, "string")
     numbers = present(tickets, NUMERIC_FIELDS + CALENDAR_NUMBERS)
     times = present(tickets, TIME_FIELDS)
-    return tickets.withColumns(
+    return computed_once(
+        tickets,
         {name: to_number(name) if name in texts else finite_or_null(name) for name in numbers}
-        | {name: to_time(name) if name in texts else F.col(name).cast("timestamp_ntz") for name in times}
+        | {name: to_time(name) if name in texts else F.col(name).cast("timestamp_ntz") for name in times},
     )
 
 
@@ -186,7 +188,7 @@ def with_normal_airports(tickets: DataFrame) -> DataFrame:
     """Bring airport codes and names into their normal form."""
     return tickets.withColumns(
         {name: airport_code(name) for name in present(tickets, CODE_FIELDS)}
-        | {name: city_name(name) for name in present(tickets, NAME_FIELDS)}
+        | {name: city_name(F.col(name)) for name in present(tickets, NAME_FIELDS)}
     )
 
 

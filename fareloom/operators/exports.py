@@ -20,6 +20,7 @@ from fareloom.functions.literals import text_array
 from fareloom.functions.text import row_digest, trimmed
 from fareloom.operators.cleaning import without_missing_marks
 from fareloom.operators.joins import attach
+from fareloom.operators.reshape import computed_once
 from fareloom.schema import INDEX_NAME_PATTERN, LEAKY_HEADERS, REQUIRED_HEADERS, TICKET_FIELDS, TICKET_HEADERS
 from fareloom.sources.scratch import checkpoint, measure
 
@@ -49,6 +50,11 @@ def verdicts(exports: DataFrame) -> DataFrame:
     )
 
 
+def rejected_files(exports: DataFrame) -> DataFrame:
+    """The :func:`verdicts` of the files that contribute nothing because they are faulty."""
+    return verdicts(exports).where("reason is not null").drop("record_count")
+
+
 def ticket_records(exports: DataFrame) -> DataFrame:
     """The data records of all acceptable files as raw tickets: every ticket field, as text or null."""
     positions = F.transform(text_array(TICKET_HEADERS.values()), lambda name: F.array_position("headers", name) - 1)
@@ -92,10 +98,10 @@ def _missing_required() -> Column:
 
 
 def _inspected(exports: DataFrame) -> DataFrame:
-    files = exports.withColumns({"headers": _headers(), "records": csv_records("csv_text")})
+    files = computed_once(exports, {"headers": _headers(), "records": csv_records("csv_text")})
     reason = (
         F.when(F.size(_missing_required()) > 0, "missing_required_headers")
         .when(has_open_quote(F.try_element_at("records", F.lit(-1))), "open_quote")
         .when(F.exists("records", lambda record: has_more_cells(record, F.size("headers"))), "too_many_cells")
     )
-    return files.withColumn("reason", reason)
+    return computed_once(files, {"reason": reason})

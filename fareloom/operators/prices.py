@@ -122,6 +122,13 @@ def ranked_airlines(airline_statistics: DataFrame) -> DataFrame:
     return ranked.withColumn("avg_fare_delta_vs_global_pct", delta)
 
 
+def price_positions(airline_ranking: DataFrame, count: int = 15) -> DataFrame:
+    """The bars of the airline chart: the ``count`` dearest of :func:`ranked_airlines`, the lowest bar first."""
+    delta = "avg_fare_delta_vs_global_pct"
+    dearest = airline_ranking.where((F.col("fare_rank") <= count) & (F.col("flight_count") > 0))
+    return top(dearest, [delta, "fare_rank"], count, "bar_no").select("bar_no", "airline", AVERAGE, delta)
+
+
 def ranked_by_popularity(route_sizes: DataFrame) -> DataFrame:
     """Routes by falling ``row_count``, which includes tickets without a fare and is named ``flight_count``."""
     counts = route_sizes.select("route", F.col("row_count").alias("flight_count"))

@@ -1,10 +1,11 @@
-"""Turning columns into rows, so that one aggregation serves many columns in a single scan."""
+"""Changing the shape of rows so that a plan does less work."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def stacked(
@@ -14,7 +15,28 @@ def stacked(
     value: str = "value",
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per input row and column, nulls included. ``columns`` may map each label to its column."""
+    """One row per input row and column, nulls included, so that one aggregation serves many columns.
+
+    ``columns`` may map each label to its column. Unlike ``unpivot``, this generates the same small code for
+    any number of columns.
+    """
     labelled = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    cells = ", ".join(f"'{text}', `{name}`" for text, name in labelled.items())
-    return frame.selectExpr(*keep, f"stack({len(labelled)}, {cells}) as ({label}, {value})")
+    cells = ", ".join(f"`{name}`" for name in labelled.values())
+    labels = ", ".join(f"'{text}'" for text in labelled)
+    rows = frame.selectExpr(*keep, f"posexplode(array({cells})) as (_column_no, {value})")
+    return rows.selectExpr(*keep, f"get(array({labels}), _column_no) as {label}", value)
+
+
+def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions, such as parsers, that a later filter refers to.
+
+    Catalyst moves a filter below a projection by copying the projected expressions into it, once for every
+    mention. It cannot move one below a generator, so the columns are produced by a generator of one row.
+    """
+    if not columns:
+        return frame
+    fresh = {f"_computed_{name}": name for name in columns}
+    row = F.struct(*(columns[name].alias(alias) for alias, name in fresh.items()))
+    names = dict.fromkeys([*frame.columns, *columns])
+    generated = frame.select("*", F.inline(F.array(row)))
+    return generated.selectExpr(*(f"`_computed_{name}` as `{name}`" if name in columns else f"`{name}`" for name in names))

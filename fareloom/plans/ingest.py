@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators.exports import first_occurrences, ticket_records, verdicts
+from fareloom.operators.exports import first_occurrences, rejected_files, ticket_records, verdicts
 from fareloom.operators.joins import attach
 from fareloom.schema import require_columns
 from fareloom.session import side_by_side
@@ -21,10 +21,7 @@ EXPORT_COLUMNS = ("file_id", "file_name", "csv_text")
 def ingest_exports(exports: DataFrame, folder: str) -> DataFrame:
     """Write ``raw_tickets``, the records of all acceptable files, and ``rejected_files``; return the former."""
     require_columns(exports, EXPORT_COLUMNS)
-    tables = {
-        "raw_tickets": ticket_records(exports),
-        "rejected_files": verdicts(exports).where("reason is not null").drop("record_count"),
-    }
+    tables = {"raw_tickets": ticket_records(exports), "rejected_files": rejected_files(exports)}
     writes = [partial(write_parquet, table, storage.join(folder, name)) for name, table in tables.items()]
     return side_by_side(exports.sparkSession, writes)[0]
 

@@ -16,7 +16,7 @@ from fareloom.plans import training
 from fareloom.schema import require_columns
 from fareloom.session import side_by_side
 from fareloom.sources import storage
-from fareloom.sources.csv_files import read_csv, write_csv
+from fareloom.sources.csv_files import read_csv, write_csv, write_csv_tables
 from fareloom.sources.scratch import checkpoint
 
 SUMMARY_FILE = "summary.json"
@@ -46,8 +46,8 @@ def report_to_stakeholders(
 ) -> DataFrame:
     """Write the interpretation of the newest of ``runs`` and return its facts as one row.
 
-    ``folder`` receives the CSV tables ``fare_drivers``, ``airlines``, ``seasons`` and ``hotspots``, the readable
-    ``report.md`` and ``summary.json``. Leaky features appear in none of them.
+    ``folder`` receives the CSV tables ``fare_drivers``, ``airlines``, ``seasons``, ``hotspots`` and
+    ``charts/airline_positions``, the readable ``report.md`` and ``summary.json``. Leaky features appear in none of them.
     """
     spark = tickets.sparkSession
     require_columns(impacts, IMPACT_COLUMNS)
@@ -97,7 +97,7 @@ def _airline_and_season_section(labelled: DataFrame, folder: str) -> dict[str, A
             lambda: _extreme(airlines, "airline", dearest_first=False),
             lambda: _extreme(seasons, "departure_season", dearest_first=True),
             airlines.count,
-            lambda: write_csv(prices.ranked_airlines(airlines), storage.join(folder, "airlines")),
+            lambda: _write_airlines(prices.ranked_airlines(airlines), folder),
             lambda: write_csv(prices.ranked_by_fare(seasons, "departure_season"), storage.join(folder, "seasons")),
         ],
     )
@@ -109,6 +109,11 @@ def _airline_and_season_section(labelled: DataFrame, folder: str) -> dict[str, A
     }
 
 
+def _write_airlines(ranking: DataFrame, folder: str) -> None:
+    tables = {"airlines": lambda: ranking, "charts/airline_positions": lambda: prices.price_positions(ranking)}
+    write_csv_tables(ranking.sparkSession, tables, folder)
+
+
 def _extreme(statistics: DataFrame, key: str, dearest_first: bool) -> Sequence[Any]:
     """Name and mean fare of the dearest or cheapest group that has fares."""
     priced = statistics.where("flight_count > 0").select(key, prices.AVERAGE)

@@ -28,6 +28,11 @@ def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.header_checks(read_table(spark, data_dir, "ticket_exports"))
 
 
+def rejected_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that cannot be loaded, each with its reason and the required headers it lacks."""
+    return exports.rejected_files(spread(read_table(spark, data_dir, "ticket_exports")))
+
+
 def export_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and SHA-256 of each delivered file, and the first file that had the same bytes."""
     return exports.checksums(read_table(spark, data_dir, "ticket_exports"))

@@ -125,6 +125,17 @@ select * exclude (overall), if(overall = 0, 0, (avg_total_fare_bdt / overall - 1
 from (select *, (select avg(fare) from {sql.PRICES}) as overall from ({_ranked_sql("airline", "desc")}))"""
 
 
+def airline_price_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen dearest airlines as bars of a chart, by how far they lie from the mean of all fares."""
+    return prices.price_positions(airline_fare_summary(spark, data_dir))
+
+
+AIRLINE_PRICE_POSITIONS_SQL = f"""
+select cast(row_number() over (order by round(avg_fare_delta_vs_global_pct, 9), fare_rank) as int) as bar_no,
+    airline, avg_total_fare_bdt, avg_fare_delta_vs_global_pct
+from ({AIRLINE_FARE_SUMMARY_SQL}) where fare_rank <= 15 and flight_count > 0"""
+
+
 def route_season_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen dearest combinations of season and route among those with enough fares."""
     return prices.hotspots(read_prices(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.models.fare_model import FareModel
 from fareloom.models.linear import RIDGE
-from fareloom.models.package import write_package
+from fareloom.models.package import package_files, write_package
 from fareloom.operators import requests
 from fareloom.operators.cleaning import align_to_inputs
 from fareloom.operators.model_inputs import unseen_categories
@@ -49,6 +49,11 @@ def package_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.release_model(saved, history, folder, VERSION, sources=_sources(data_dir))
 
 
+def package_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and SHA-256 of every file that the manifest of the ridge model's package vouches for."""
+    return package_files(spark, write_ridge_package(spark, data_dir))
+
+
 def align_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets that await pricing, cleaned and cut to the model's inputs."""
     return align_to_inputs(read_table(spark, data_dir, "scoring_inputs"), "input_id")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.queries import sql_parts as sql
 from fareloom.queries.pricing import JUDGED_REQUESTS, write_ridge_package
 from fareloom.sources.scratch import new_folder
-from fareloom.sources.tables import STREAM_SCHEMAS, stream_parquet, table_location
+from fareloom.sources.tables import TABLE_SCHEMAS, stream_parquet, table_location
 from fareloom.streaming import requests, tickets
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_parquet(spark, table_location(data_dir, table), STREAM_SCHEMAS[table])
+    return stream_parquet(spark, table_location(data_dir, table), TABLE_SCHEMAS[table])
 
 
 def clean_tickets_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from fareloom.functions.parsing import finite_or_null
 from fareloom.schema import TICKET_FIELDS, columns_of_type
 from fareloom.sources import storage
 
-# A stream cannot infer its schema, since its first files may not have arrived yet.
-STREAM_SCHEMAS = {
+# For inputs that cannot tell their own schema: streams, whose first files may be yet to come, and CSV files.
+TABLE_SCHEMAS = {
     "raw_tickets": "row_id bigint, unnamed_0 string, " + ", ".join(f"{field} string" for field in TICKET_FIELDS),
     "fare_history": """
         fare_id bigint, airline string, source_code string, source_name string, destination_code string,

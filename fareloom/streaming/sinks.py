@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareloom.functions.literals import report_rows
 from fareloom.sources import storage
 from fareloom.sources.scratch import checkpoint
 
@@ -46,5 +47,7 @@ def upsert_batch(changes: DataFrame, batch_id: int, table: str, keys: Sequence[s
 
 
 def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """A table that a stream maintains, without the columns that only organise its files."""
+    """A table that a stream maintains, without the columns that only organise its files; empty before any batch."""
+    if not storage.exists(spark, table):
+        return report_rows(spark, [], schema)
     return spark.read.schema(schema).parquet(table).select(StructType.fromDDL(schema).names)
