@@ -17,7 +17,7 @@ from fareloom.functions.literals import constant, report_rows, text_array
 from fareloom.operators.joins import attach
 from fareloom.operators.ordering import numbered
 from fareloom.operators.quantiles import MEDIAN, describe_columns
-from fareloom.operators.reshape import stacked
+from fareloom.operators.reshape import computed_once, stacked
 from fareloom.schema import CATEGORICAL_INPUTS, HEADERS, NUMERIC_INPUTS, present
 from fareloom.session import side_by_side
 from fareloom.sources import storage
@@ -100,6 +100,14 @@ class CategoricalInput:
     def column(self) -> str:
         return f"hot_{self.name}"
 
+    def filled(self) -> Column:
+        return F.coalesce(self.name, F.lit(self.fill_text))
+
+    def hot_index(self) -> Column:
+        """The feature of a row's category, found by searching ``offsets`` from its start."""
+        indexes = [None, *(self.first_index + offset for offset in self.offsets.values())]
+        return F.get(constant(indexes, "array<int>"), F.array_position(text_array(self.offsets), self.filled()))
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -165,13 +173,13 @@ class Encoding:
     def encode(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, followed by the encoded inputs."""
         scaled = [entry.scaled(self.rules.scaler).alias(entry.column) for entry in self.numeric]
-        rows = _with_inline_indexes(inputs, [entry for entry in self.categorical if entry.offsets is not None])
+        inline = {entry.column: entry.hot_index() for entry in self.categorical if entry.offsets is not None}
+        rows = computed_once(inputs, inline)
         for entry in self.categorical:
             if entry.offsets is None:
                 own = self.vocabulary.where(F.col("input_name") == HEADERS[entry.name])
                 lookup = measure(own.select("category", "feature_index").toDF("_category", entry.column))
-                filled = rows.withColumn("_category", F.coalesce(entry.name, F.lit(entry.fill_text)))
-                rows = attach(filled, lookup, ["_category"], "left")
+                rows = attach(rows.withColumn("_category", entry.filled()), lookup, ["_category"], "left")
         return rows.select(*keep, *scaled, *(entry.column for entry in self.categorical))
 
     def summary(self) -> DataFrame:
@@ -203,31 +211,6 @@ class Encoding:
         )
 
 
-def _with_inline_indexes(inputs: DataFrame, entries: Sequence[CategoricalInput]) -> DataFrame:
-    """Add the hot feature of each input by searching its list of categories.
-
-    One loop over the inputs keeps the generated code small enough for the JVM to compile; a separate
-    expression for each would not.
-    """
-    if not entries:
-        return inputs
-    tables = [
-        {
-            "fill": entry.fill_text,
-            "categories": list(entry.offsets),
-            "indexes": [entry.first_index + offset for offset in entry.offsets.values()],
-        }
-        for entry in entries
-    ]
-    hot = F.zip_with(
-        F.array(*(entry.name for entry in entries)).cast("array<string>"),
-        constant(tables, "array<struct<fill: string, categories: array<string>, indexes: array<int>>>"),
-        lambda text, table: F.get(table.indexes, F.array_position(table.categories, F.coalesce(text, table.fill)) - 1),
-    )
-    columns = [f"_hot[{number}] as {entry.column}" for number, entry in enumerate(entries)]
-    return inputs.withColumn("_hot", hot).selectExpr("*", *columns)
-
-
 def _fit_numeric(train: DataFrame, rules: EncodingRules) -> tuple[NumericInput, ...]:
     names = present(train, NUMERIC_INPUTS)
     if not names:

@@ -22,6 +22,7 @@ from fareloom.functions.literals import constant
 from fareloom.models.encoding import Encoding
 from fareloom.models.matrix import FeatureMatrix
 from fareloom.models.vectors import with_feature_vector
+from fareloom.operators.reshape import computed_once
 from fareloom.sources import storage
 
 LEAST_SQUARES, RIDGE, LASSO = "LinearRegression", "Ridge", "Lasso"
@@ -52,7 +53,7 @@ class LinearModel:
         hot = [f"coalesce(get(_weights, {entry.column}), 0)" for entry in encoding.one_hot_inputs]
         prediction = F.expr(" + ".join([f"{self.intercept!r}D", *scaled, *hot]))
         weighted = encoded.withColumn("_weights", constant(self.coefficients, "array<double>"))
-        return weighted.withColumn("prediction", prediction).drop("_weights")
+        return computed_once(weighted, {"prediction": prediction}).drop("_weights")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         document = {"coefficients": self.coefficients, "intercept": self.intercept}
@@ -190,11 +191,12 @@ class _Scanned:
 
     def __init__(self, rows: DataFrame, encoding: Encoding):
         self._rows, self._encoding = rows, encoding
-        self.size, self.label_variance = rows.selectExpr("count(*)", "var_pop(label)").first()
+        figures = rows.selectExpr("count(*)", "var_pop(label)", "coalesce(stddev_samp(label), 0)")
+        self.size, self.label_variance, self._label_deviation = figures.first()
 
     def fit(self, family: str, alpha: float) -> LinearModel:
-        # Spark ML averages the squared error and divides its L2 penalty by the deviation of the label.
-        strength = alpha if family == LASSO else alpha * self.label_variance**0.5 / self.size
+        # Spark ML averages the squared error and divides its L2 penalty by the sample deviation of the label.
+        strength = alpha if family == LASSO else alpha * self._label_deviation / self.size
         fitted = LinearRegression(
             regParam=strength,
             elasticNetParam=float(family == LASSO),

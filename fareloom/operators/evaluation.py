@@ -80,8 +80,7 @@ def leaderboard(pairs: DataFrame, contest: str, contestant: str) -> DataFrame:
 
 def residual_histogram(pairs: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
     """The distribution of each group's test residuals."""
-    counts = histogram(with_errors(pairs.where("is_test")), keys, "residual", bins)
-    return counts.withColumnRenamed("value_count", "pair_count")
+    return histogram(with_errors(pairs.where("is_test")), keys, "residual", "pair_count", bins)
 
 
 def agreement_grid(pairs: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:

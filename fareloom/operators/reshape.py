@@ -28,10 +28,11 @@ def stacked(
 
 
 def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for costly expressions, such as parsers, that a later filter refers to.
+    """``withColumns`` for large or costly expressions, such as parsers: they come from a generator of one row.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it, once for every
-    mention. It cannot move one below a generator, so the columns are produced by a generator of one row.
+    mention, but it cannot move one below a generator. A generator's code also gets a method of its own, which
+    keeps a stage's methods under the size beyond which the JVM would only interpret them.
     """
     if not columns:
         return frame

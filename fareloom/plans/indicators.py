@@ -46,7 +46,7 @@ def report_indicators(tickets: DataFrame, folder: str, top_routes: int = 5, boxp
     numbers = profiling.numeric_columns(tickets)
     from_tickets = {
         "correlation_matrix": lambda: profiling.correlation_grid(profiling.correlations(numbers), numbers.columns),
-        "charts/fare_histogram": lambda: distributions.histogram(tickets, [], FARE),
+        "charts/fare_histogram": lambda: distributions.histogram(tickets, [], FARE, "fare_count"),
         "charts/fare_density": lambda: distributions.density_curve(tickets, FARE),
         "charts/monthly_fares": lambda: prices.monthly_averages(labelled),
         "descriptive/numeric_columns": lambda: profiling.numeric_summary(numbers),

@@ -80,8 +80,7 @@ group by all"""
 
 def fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fares of the history counted in 40 bins of equal width."""
-    counts = distributions.histogram(read_table(spark, data_dir, "fare_history"), [], FARE)
-    return counts.withColumnRenamed("value_count", "fare_count")
+    return distributions.histogram(read_table(spark, data_dir, "fare_history"), [], FARE, "fare_count")
 
 
 FARE_HISTOGRAM_SQL = f"""

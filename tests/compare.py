@@ -24,13 +24,23 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list, toler
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+    columns, rows = _run_sql(sql, data_dir)
+    assert frame.columns == columns
+    assert_same_rows(frame, rows)
+
+
+def sql_rows(sql: str, data_dir: str) -> list[dict]:
+    columns, rows = _run_sql(sql, data_dir)
+    return [dict(zip(columns, row)) for row in rows]
+
+
+def _run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             database.execute(f"create view {table.stem} as from read_parquet('{files}')")
-        expected = database.sql(sql)
-        assert frame.columns == expected.columns
-        assert_same_rows(frame, expected.fetchall())
+        result = database.sql(sql)
+        return result.columns, result.fetchall()
 
 
 def _order(row: tuple) -> tuple:
