@@ -46,6 +46,8 @@ DEEPEST = 30
 CELLS_PER_PARTITION = 25_000_000
 # A fit is spread over at least this many tasks. It is fixed, so that results do not depend on the cluster.
 MIN_TASKS = 8
+# A category with at least this share of the rows is all but certain to be in a sample of 10,000.
+RARE_SHARE = 0.002
 
 Params = Mapping[str, Any]
 
@@ -103,9 +105,12 @@ class TreeTrainer:
         def partitions_for(size: int) -> int:
             return max(1, math.ceil(size * matrix.encoding.feature_count / CELLS_PER_PARTITION))
 
+        attributes = _feature_attributes(matrix.encoding, train_size)
+
         def stored(part: DataFrame, partitions: int) -> DataFrame:
             ordered = part.repartition(partitions, matrix.id_column).sortWithinPartitions(matrix.id_column)
-            return checkpoint(with_feature_vector(ordered, matrix.encoding).select("fold", "label", "features"))
+            vectors = with_feature_vector(ordered, matrix.encoding).withMetadata("features", attributes)
+            return checkpoint(vectors.select("fold", "label", "features"))
 
         self._full_partitions = partitions_for(train_size)
         self._train = stored(rows, max(self._full_partitions, MIN_TASKS))
@@ -181,6 +186,17 @@ class TreeTrainer:
             return type(grown).load(folder)
 
 
+def _feature_attributes(encoding: Encoding, train_size: int) -> dict[str, Any]:
+    """Vector metadata that declares only the rare categories as binary.
+
+    Spark ML weighs a split of a 0/1 feature much faster if it takes it for a number. But it finds the thresholds
+    of numbers on 10,000 sampled rows, among which a rare category might not appear.
+    """
+    rare = encoding.vocabulary.where(F.col("category").isNotNull() & (F.col("train_count") < RARE_SHARE * train_size))
+    binary = [{"idx": index} for (index,) in sorted(rare.select("feature_index").collect())]
+    return {"ml_attr": {"num_attrs": encoding.feature_count, "attrs": {"binary": binary} if binary else {}}}
+
+
 def _estimator(family: str, params: Params, seed: int) -> Estimator:
     common = {
         "maxDepth": params.get("max_depth") or DEEPEST,

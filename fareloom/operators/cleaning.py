@@ -66,9 +66,16 @@ def clean_distinct(tickets: DataFrame) -> DataFrame:
     return _usable(_assessed(require_columns(tickets)))
 
 
+def clean_ids(raw: DataFrame, id_column: str = "row_id") -> DataFrame:
+    """The ids of the rows of :func:`clean`, for which only digests are shuffled."""
+    usable = _judged(raw, id_column).where("_defect is null")
+    return usable.groupBy("_digest").agg(F.min(id_column).alias(id_column)).drop("_digest")
+
+
 def audit_counts(raw: DataFrame, id_column: str = "row_id") -> dict[str, int]:
     """The counts for :func:`audit_report`, without producing the clean table."""
-    tickets = _assessed(distinct_tickets(without_missing_marks(require_columns(raw)), id_column))
+    judged_by = [DEPARTURE, *present(raw, NUMERIC_FIELDS)]
+    tickets = _assessed(distinct_tickets(without_missing_marks(require_columns(raw)), id_column, judged_by))
     return tickets.agg(*_audit_counts(raw)).first().asDict()
 
 
@@ -85,16 +92,11 @@ def rejected(raw: DataFrame, id_column: str = "row_id") -> DataFrame:
 
     Repeats are found on 32-byte digests, and only the tickets that do repeat are joined back.
     """
-    fields = ticket_columns(require_columns(raw), id_column)
-    cells = without_missing_marks(raw.select(F.struct("*").alias("_raw"), id_column, *fields))
-    keyed = cells.withColumn("_digest", row_digest(fields))
-    tickets = keyed.groupBy("_digest").agg(F.min(id_column).alias("_first"), F.count("*").alias("_copies"))
+    digests = without_missing_marks(require_columns(raw)).groupBy(row_digest(ticket_columns(raw, id_column)))
+    tickets = digests.agg(F.min(id_column), F.count("*")).toDF("_digest", "_first", "_copies")
     repeated = measure(tickets.where("_copies > 1"))
-
-    essentials = with_types(keyed.select("_raw", "_digest", DEPARTURE, *present(raw, MONEY_FIELDS)))
-    judged = _with_repaired_fare(essentials).select("_raw", "_digest", F.expr(_DEFECT).alias("_defect"))
-    is_repeat = F.col("_first") < F.col("_raw")[id_column]
-    reasons = attach(judged, repeated, ["_digest"], "left", weight="_copies").select(
+    is_repeat = F.col("_first") < F.col(id_column)
+    reasons = attach(_judged(raw, id_column), repeated, ["_digest"], "left", weight="_copies").select(
         "_raw.*",
         F.when(is_repeat, "duplicate").otherwise(F.col("_defect")).alias("reason"),
         F.when(is_repeat, F.col("_first")).alias("first_row_id"),
@@ -161,15 +163,16 @@ def without_missing_marks(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: missing_to_null(name) for name in columns_of_type(raw, "string")})
 
 
-def distinct_tickets(raw: DataFrame, id_column: str) -> DataFrame:
+def distinct_tickets(raw: DataFrame, id_column: str, only: Sequence[str] | None = None) -> DataFrame:
     """One row per ticket with its lowest id and its number of ``_copies``.
 
-    As an aggregation, this merges copies before the shuffle, so a ticket may repeat any number of times.
+    As an aggregation, this merges copies before the shuffle, so a ticket may repeat any number of times. If
+    ``only`` some fields are wanted, a digest is shuffled in place of the others.
     """
     fields = ticket_columns(require_columns(raw, [id_column]), id_column)
-    first = F.min(id_column).alias(id_column)
-    tickets = raw.groupBy(*fields).agg(first, F.count("*").alias("_copies"))
-    return tickets.select(id_column, *fields, "_copies")
+    keys = fields if only is None else [row_digest(fields), *only]
+    tickets = raw.groupBy(*keys).agg(F.min(id_column).alias(id_column), F.count("*").alias("_copies"))
+    return tickets.select(id_column, *(fields if only is None else only), "_copies")
 
 
 def with_types(tickets: DataFrame) -> DataFrame:
@@ -206,6 +209,14 @@ def _assessed(tickets: DataFrame) -> DataFrame:
     return _with_repaired_fare(with_types(tickets.withColumn("_written", numbers)).withColumn("_parsed", numbers))
 
 
+def _judged(raw: DataFrame, id_column: str) -> DataFrame:
+    """Each row's id, its untouched columns as ``_raw``, its ticket's ``_digest`` and its ``_defect``, if any."""
+    cells = without_missing_marks(require_columns(raw).withColumn("_raw", F.struct("*")))
+    digest = row_digest(ticket_columns(raw, id_column)).alias("_digest")
+    essentials = with_types(cells.select(id_column, "_raw", digest, DEPARTURE, *present(raw, MONEY_FIELDS)))
+    return _with_repaired_fare(essentials).selectExpr(id_column, "_raw", "_digest", f"{_DEFECT} as _defect")
+
+
 def _usable(assessed: DataFrame) -> DataFrame:
     kept = assessed.dropna(subset=[DEPARTURE, FARE]).drop("_copies", "_written", "_parsed", *LEAKY_FIELDS)
     return with_normal_airports(kept).withColumns(calendar_inputs(DEPARTURE))

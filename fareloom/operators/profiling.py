@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.literals import report_rows
+from fareloom.functions.text import row_digest
 from fareloom.functions.travel import calendar_inputs
 from fareloom.operators.cleaning import with_types, without_missing_marks
 from fareloom.operators.quantiles import QUARTILES, describe_columns, with_fences
@@ -127,10 +128,14 @@ def _numeric_fields(raw: DataFrame) -> DataFrame:
 
 
 def _count_cells(cells: DataFrame) -> list[int]:
-    """The number of rows, of duplicates, and of missing values in each column."""
-    distinct = cells.groupBy(*cells.columns).agg(F.count("*").alias("_copies"))
-    missing = [f"sum(if(`{name}` is null, _copies, 0))" for name in cells.columns]
-    return [count or 0 for count in distinct.selectExpr("sum(_copies)", "sum(_copies - 1)", *missing).first()]
+    """The number of rows, of duplicates, and of missing values in each column.
+
+    A row is shuffled as its digest and one character per column that tells whether the value is missing.
+    """
+    gaps = F.expr("concat({})".format(", ".join(f"if(`{name}` is null, '1', '0')" for name in cells.columns)))
+    distinct = cells.groupBy(row_digest(cells.columns), gaps.alias("gaps")).agg(F.count("*").alias("copies"))
+    missing = [f"sum(if(substr(gaps, {index + 1}, 1) = '1', copies, 0))" for index in range(len(cells.columns))]
+    return [count or 0 for count in distinct.selectExpr("sum(copies)", "sum(copies - 1)", *missing).first()]
 
 
 def _numeric_spreads(raw: DataFrame) -> dict[str, dict[str, Any]]:

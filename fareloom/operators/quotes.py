@@ -14,7 +14,7 @@ from fareloom.functions.travel import calendar_inputs
 from fareloom.operators.joins import attach
 from fareloom.operators.ordering import numbered
 from fareloom.operators.quantiles import MEDIAN, describe_columns
-from fareloom.operators.reshape import stacked
+from fareloom.operators.reshape import computed_once, stacked
 from fareloom.schema import CALENDAR_NUMBERS, CODE_FIELDS, MODEL_INPUTS, present
 from fareloom.session import side_by_side
 from fareloom.sources.scratch import measure
@@ -49,7 +49,7 @@ SLIDERS = {
 def form_options(history: DataFrame) -> DataFrame:
     """The choices for each field, numbered from 1 in code point order."""
     spellings = stacked(history, present(history, OPTION_FIELDS), "field_name").distinct()
-    values = spellings.select("field_name", trimmed_or_null("value").alias("option_value"))
+    values = computed_once(spellings, {"option_value": trimmed_or_null("value")}).drop("value")
     options = values.where("lower(option_value) <> 'nan'").distinct()
     placed = numbered(options, ["field_name", "option_value"], "place", "bigint")
     firsts = dict(placed.groupBy("field_name").agg(F.min("place")).collect())
@@ -70,7 +70,7 @@ def airport_names(history: DataFrame, id_column: str = "fare_id") -> DataFrame:
     ends = ", ".join(f"'{side}', {side}_code, {side}_name" for side in SIDES)
     mentions = history.selectExpr(id_column, f"stack({len(SIDES)}, {ends}) as (side, code, name)")
     spellings = mentions.groupBy("side", "code", "name").agg(F.min(id_column).alias("first_id"))
-    tidy = spellings.withColumns({"airport_code": trimmed_or_null("code"), "name": trimmed_or_null("name")})
+    tidy = computed_once(spellings, {"airport_code": trimmed_or_null("code"), "name": trimmed_or_null("name")})
     return (
         tidy.where("airport_code is not null and (name is not null or lower(airport_code) <> 'nan')")
         .groupBy("side", "airport_code")
@@ -81,7 +81,7 @@ def airport_names(history: DataFrame, id_column: str = "fare_id") -> DataFrame:
 def served_destinations(history: DataFrame) -> DataFrame:
     """For each source airport, the sorted codes of the airports it has tickets to."""
     spellings = history.select(*CODE_FIELDS).distinct()
-    legs = spellings.withColumns({code: trimmed_or_null(code) for code in CODE_FIELDS}).dropna()
+    legs = computed_once(spellings, {code: trimmed_or_null(code) for code in CODE_FIELDS}).dropna()
     listed = legs.groupBy("source_code").agg(F.sort_array(F.collect_set("destination_code")).alias("destinations"))
     return listed.withColumn("destination_count", F.size("destinations"))
 

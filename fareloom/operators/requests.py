@@ -57,15 +57,15 @@ def model_inputs(requests: DataFrame) -> DataFrame:
     listed = _unpacked(requests, _RECORD_TYPE).selectExpr("request_id", "records", is_dated)
     # An inner explode would have Catalyst test for an empty list first, which parses every payload again.
     records = listed.selectExpr("request_id", "is_dated", "posexplode_outer(records) as (offset, record)")
-    content = F.to_json(F.array(*map(_comparable_value, _READ_FIELDS))).alias("content")
-    distinct = (
+    values = {field: f"record.`{HEADERS[field]}`" for field in _READ_FIELDS}
+    # The string "5" and the number 5 read alike, but they are different values.
+    kinds = ", ".join(f"if(schema_of_variant({value}) = 'STRING', 's', '-')" for value in values.values())
+    texts = [_as_text(F.expr(value), field in NUMERIC_INPUTS).alias(field) for field, value in values.items()]
+    cells = (
         records.where("offset is not null")
-        .groupBy("request_id", "is_dated", content)
+        .groupBy("request_id", "is_dated", F.expr(f"concat({kinds}) as kinds"), *texts)
         .agg(F.expr("min(offset) + 1 as record_no"))
     )
-    cells = distinct.withColumn("cells", F.from_json("content", "array<string>")).selectExpr(
-        "request_id", "record_no", "is_dated", *(f"cells[{index}] as {name}" for index, name in enumerate(_READ_FIELDS))
-    )
     kept = with_normal_airports(with_types(cells)).where(f"not is_dated or {DEPARTURE} is not null")
     calendar = {name: F.coalesce(derived, name) for name, derived in calendar_inputs(DEPARTURE).items()}
     return kept.withColumns(calendar).select("request_id", "record_no", *MODEL_INPUTS)
@@ -87,9 +87,7 @@ def _unpacked(requests: DataFrame, record_type: str) -> DataFrame:
     return judged.withColumn("records", F.expr("if(status = 'ok', coalesce(list, array(single)), null)"))
 
 
-def _comparable_value(field: str) -> Column:
-    """A record's value, with ``5``, ``5.0`` and ``5e0`` made alike but kept apart from ``"5"``."""
-    value = F.col("record")[HEADERS[field]]
-    if field not in NUMERIC_INPUTS:
-        return value
-    return F.when(is_json_number(value), value.try_cast("double").cast("variant")).otherwise(value)
+def _as_text(value: Column, is_numeric: bool) -> Column:
+    """A JSON value as text. For a numeric input, ``5``, ``5.0`` and ``5e0`` come out the same."""
+    text = value.try_cast("string")
+    return F.when(is_json_number(value), value.try_cast("double").cast("string")).otherwise(text) if is_numeric else text

@@ -105,7 +105,7 @@ from {sql.RAW_CELLS}"""
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of each clean ticket in a repeatable random split that sets a fifth aside for testing."""
-    ids = checkpoint(cleaning.clean(read_table(spark, data_dir, "raw_tickets")).select("row_id"))
+    ids = checkpoint(cleaning.clean_ids(read_table(spark, data_dir, "raw_tickets")))
     return with_test_flag(ids, "row_id")
 
 

@@ -28,22 +28,20 @@ def upsert_batch(changes: DataFrame, batch_id: int, table: str, keys: Sequence[s
     so the rows that the batch did not touch are never at risk.
     """
     spark = changes.sparkSession
-    staging = storage.join(f"{table}_staging", f"batch_{batch_id}")
+    staging = f"{table}_staging"
+    marker = storage.join(staging, f"_batch_{batch_id}")
     sharded = checkpoint(changes.withColumn(SHARD, shard.cast("int")))
-    is_replay = storage.is_complete(spark, staging)
-    if not is_replay:
+    if not storage.exists(spark, marker):
         merged = sharded
         if storage.exists(spark, table):
             touched = [row[SHARD] for row in sharded.select(SHARD).distinct().collect()]
             stored = spark.read.schema(sharded.schema).parquet(table).where(F.col(SHARD).isin(touched))
             merged = sharded.unionByName(stored.join(sharded, list(keys), "left_anti"))
         merged.hint("rebalance", SHARD).write.mode("overwrite").parquet(staging)
+        storage.write_text(spark, marker, "")
 
     writer = spark.read.schema(sharded.schema).parquet(staging).write.partitionBy(SHARD)
     writer.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite")
-    if not is_replay:
-        file_system, path = storage.locate(spark, staging)
-        file_system.delete(path, True)
 
 
 def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:

@@ -102,13 +102,22 @@ class DenseMatrix:
         return (self.encode(rows) @ weights + intercept).tolist()
 
 
-def greedy_tree(x: np.ndarray, y: np.ndarray, depth: int, min_split: int, min_leaf: int) -> np.ndarray:
-    """The train predictions of a regression tree that tries every threshold of every feature."""
-    splits = [x[:, feature] <= value for feature in range(x.shape[1]) for value in np.unique(x[:, feature])[:-1]]
-    allowed = [left for left in splits if min_leaf <= left.sum() <= len(y) - min_leaf]
-    predictions = np.full(len(y), y.mean())
-    if depth and len(y) >= min_split and allowed:
-        best = min(allowed, key=lambda left: sum(y[side].var() * side.sum() for side in (left, ~left)))
-        for side in (best, ~best):
-            predictions[side] = greedy_tree(x[side], y[side], depth - 1, min_split, min_leaf)
+def greedy_tree(x, y, depth: int, min_split: int, min_leaf: int, at=None, features=range) -> np.ndarray:
+    """The predictions for ``at``, or else for ``x``, of a regression tree that tries every threshold.
+
+    At each node, ``features`` picks the candidates from the number of all features.
+    """
+    at = x if at is None else at
+    predictions = np.full(len(at), y.mean())
+    errors = {}
+    for feature in features(x.shape[1]):
+        for value in np.unique(x[:, feature])[:-1]:
+            left = x[:, feature] <= value
+            if min_leaf <= left.sum() <= len(y) - min_leaf:
+                errors[feature, value] = sum(y[side].var() * side.sum() for side in (left, ~left))
+    if depth and len(y) >= min_split and errors:
+        feature, value = min(errors, key=errors.get)
+        for compare in (np.less_equal, np.greater):
+            side, asked = compare(x[:, feature], value), compare(at[:, feature], value)
+            predictions[asked] = greedy_tree(x[side], y[side], depth - 1, min_split, min_leaf, at[asked], features)
     return predictions

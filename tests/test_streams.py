@@ -96,6 +96,7 @@ def test_an_upsert_that_stopped_while_replacing_a_shard_loses_nothing(spark, tmp
     schema, table = "key int, value string", str(tmp_path / "table")
     # The state that such a stop leaves: the merged shard is staged, and the old one is already gone.
     frame(spark, f"{schema}, shard int", [(2, "b", 0)]).write.partitionBy("shard").parquet(table)
-    frame(spark, f"{schema}, shard int", [(1, "a", 1), (3, "C", 1)]).write.parquet(f"{table}_staging/batch_1")
+    frame(spark, f"{schema}, shard int", [(1, "a", 1), (3, "C", 1)]).write.parquet(f"{table}_staging")
+    (tmp_path / "table_staging" / "_batch_1").touch()
     sinks.upsert_batch(frame(spark, schema, [(3, "C")]), 1, table, ["key"], F.col("key") % 2)
     assert_same_rows(sinks.read_stored(spark, table, schema), [(1, "a"), (2, "b"), (3, "C")])

@@ -13,7 +13,7 @@ from tests.by_hand import greedy_tree
 from tests.compare import assert_same_rows
 from tests.samples import history
 
-FOREST = {"n_estimators": 10, "max_depth": 4, "max_features": "0.7", "min_samples_split": 10}
+FOREST = {"n_estimators": 100, "max_depth": 4, "max_features": "0.7", "min_samples_split": 10}
 BOOSTING = {"n_estimators": 6, "max_depth": 2, "learning_rate": 0.5, "subsample": 0.85}
 
 
@@ -57,6 +57,20 @@ def test_a_boosting_step_moves_by_the_learning_rate(matrix, points):
     assert predicted == pytest.approx(expected)
 
 
+def test_a_forest_is_as_accurate_as_one_of_exhaustive_trees(matrix, points):
+    (x, y), dice = points, np.random.default_rng(0)
+
+    def some(count: int) -> np.ndarray:
+        return dice.choice(count, round(0.7 * count), replace=False)
+
+    hot = np.column_stack([x, 1 - x[:, 2]])
+    wide = np.pad(hot, [(0, 0), (0, matrix.encoding.feature_count - hot.shape[1])])
+    trees = [greedy_tree(wide[bag], y[bag], 4, 10, 1, wide[240:], some) for bag in dice.integers(0, 240, (100, 240))]
+    expected = 1 - np.mean((np.mean(trees, axis=0) - y[240:]) ** 2) / y[240:].var()
+    metrics = FareModel.fit(matrix, "RandomForest", **FOREST).measured_on(matrix).metrics
+    assert metrics["test_r2"] == pytest.approx(expected, abs=0.03)
+
+
 def test_a_forest_does_not_split_nodes_below_the_minimum(matrix):
     model = FareModel.fit(matrix, "RandomForest", **FOREST | {"min_samples_split": 1000})
     assert model.pairs(matrix).select("estimated_fare").distinct().count() == 1
