@@ -206,7 +206,9 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, action="store_true")
             else:
                 hint = f"default: {default or 'none'}"
-                command.add_argument(flag, type=type(default), default=default, choices=RULE_CHOICES.get(setting), help=hint)
+                command.add_argument(
+                    flag, type=type(default), default=default, choices=RULE_CHOICES.get(setting), help=hint
+                )
     return parser
 
 

@@ -41,7 +41,9 @@ def season_of_month(month: Column) -> Column:
 
 def booking_window(days_column: str) -> Column:
     """The window that the named column's unrounded days before departure fall in; null is ``unknown``."""
-    cases = " ".join(f"when `{days_column}` <= double('{most}') then '{name}'" for name, most in BOOKING_WINDOWS.items())
+    cases = " ".join(
+        f"when `{days_column}` <= double('{most}') then '{name}'" for name, most in BOOKING_WINDOWS.items()
+    )
     return F.expr(f"case {cases} else '{UNKNOWN}' end")
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import attach
+from fareloom.operators.ordering import numbered
+from fareloom.plans.ingest import finished_loads, merged_tickets
+from fareloom.schema import require_columns
 from fareloom.sources import storage
 from fareloom.sources.csv_files import read_csv
 from fareloom.sources.scratch import measure, new_folder
@@ -13,13 +16,19 @@ from fareloom.sources.tables import TABLE_SCHEMAS, read_parquet, write_parquet
 
 
 def read_raw_tickets(spark: SparkSession, location: str, id_column: str = "row_id") -> DataFrame:
-    """Uncleaned tickets. CSV cells are read as text, and records without an id get their position as one."""
-    if not _holds_csv(spark, location):
-        return read_parquet(spark, location)
-    records = read_csv(spark, location)
-    if id_column in records.columns:
-        return records.withColumn(id_column, F.col(id_column).cast("bigint"))
-    return _with_file_position(records, id_column)
+    """Uncleaned tickets from CSV files, a Parquet table, or what an ingest or a merge wrote.
+
+    CSV cells are read as text. Records without ``id_column`` get ids that rise with file and position.
+    """
+    if _holds_csv(spark, location):
+        records = read_csv(spark, location)
+        if id_column in records.columns:
+            return records.withColumn(id_column, F.col(id_column).cast("bigint"))
+        return _with_csv_position(records, id_column)
+    records = merged_tickets(spark, location) if finished_loads(spark, location) else read_parquet(spark, location)
+    if id_column not in records.columns and {"file_id", "record_no"} <= set(records.columns):
+        return _with_delivery_order(records, id_column)
+    return require_columns(records, [id_column])
 
 
 def read_typed_tickets(spark: SparkSession, location: str) -> DataFrame:
@@ -33,7 +42,16 @@ def _holds_csv(spark: SparkSession, location: str) -> bool:
     return any(name.endswith((".csv", ".csv.gz")) for name in (location, *storage.list_names(spark, location)))
 
 
-def _with_file_position(records: DataFrame, id_column: str) -> DataFrame:
+def _with_delivery_order(records: DataFrame, id_column: str) -> DataFrame:
+    """Replace ``file_id`` and ``record_no`` by one id: the file's rank in the high bits, the position below."""
+    files = records.groupBy("file_id").agg(F.count("*").alias("_size"))
+    ranks = measure(numbered(files, ["file_id"], "_file_no", "bigint"))
+    placed = attach(records, ranks, ["file_id"], weight="_size")
+    fields = records.drop("file_id", "record_no").columns
+    return placed.select(F.expr("shiftleft(_file_no, 31) + record_no").alias(id_column), *fields)
+
+
+def _with_csv_position(records: DataFrame, id_column: str) -> DataFrame:
     """Number freshly read CSV records from 1, by file name and position in the file.
 
     The records are parsed once into a Parquet table, which fixes their numbers and serves all later

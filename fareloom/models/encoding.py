@@ -17,7 +17,7 @@ from fareloom.functions.literals import constant, report_rows, text_array
 from fareloom.operators.joins import attach
 from fareloom.operators.ordering import numbered
 from fareloom.operators.quantiles import MEDIAN, describe_columns
-from fareloom.operators.reshape import computed_once, stacked
+from fareloom.operators.reshape import stacked
 from fareloom.schema import CATEGORICAL_INPUTS, HEADERS, NUMERIC_INPUTS, present
 from fareloom.session import side_by_side
 from fareloom.sources import storage
@@ -136,7 +136,9 @@ class Encoding:
         ]
         following = categories.withColumn("feature_index", F.col("feature_index") + len(scaled))
         shifted = tuple(replace(entry, first_index=entry.first_index + len(scaled)) for entry in categorical)
-        return cls(rules, numeric, shifted, report_rows(train.sparkSession, leading, VOCABULARY_SCHEMA).union(following))
+        return cls(
+            rules, numeric, shifted, report_rows(train.sparkSession, leading, VOCABULARY_SCHEMA).union(following)
+        )
 
     @property
     def input_names(self) -> tuple[str, ...]:
@@ -174,7 +176,7 @@ class Encoding:
         """The columns ``keep``, followed by the encoded inputs."""
         scaled = [entry.scaled(self.rules.scaler).alias(entry.column) for entry in self.numeric]
         inline = {entry.column: entry.hot_index() for entry in self.categorical if entry.offsets is not None}
-        rows = computed_once(inputs, inline)
+        rows = inputs.withColumns(inline)
         for entry in self.categorical:
             if entry.offsets is None:
                 own = self.vocabulary.where(F.col("input_name") == HEADERS[entry.name])

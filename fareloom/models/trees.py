@@ -78,7 +78,9 @@ class TreeModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         writers = [member.write().overwrite() for member in self.members]
         side_by_side(spark, [partial(writer.save, _member_folder(folder, i)) for i, writer in enumerate(writers)])
-        storage.write_json(spark, storage.join(folder, "members.json"), {"family": self.family, "weights": self.weights})
+        storage.write_json(
+            spark, storage.join(folder, "members.json"), {"family": self.family, "weights": self.weights}
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
@@ -206,7 +208,9 @@ def _estimator(family: str, params: Params, seed: int) -> Estimator:
     if family == GRADIENT_BOOSTING:
         # Spark ML fits each tree to twice the residual, so half the step moves by the stated share of it.
         step = params["learning_rate"] / 2
-        return GBTRegressor(maxIter=params["n_estimators"], stepSize=step, subsamplingRate=params["subsample"], **common)
+        return GBTRegressor(
+            maxIter=params["n_estimators"], stepSize=step, subsamplingRate=params["subsample"], **common
+        )
     if family == RANDOM_FOREST:
         subset = str(params["max_features"])
         return RandomForestRegressor(

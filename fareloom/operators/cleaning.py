@@ -114,7 +114,7 @@ def align_to_inputs(
     marks mean null only in raw cells; in a typed table they are ordinary text.
     """
     distinct = distinct_tickets(without_missing_marks(tickets) if is_raw else tickets, id_column)
-    typed = with_normal_airports(with_types(distinct))
+    typed = with_normal_airports(with_types(distinct.select(id_column, *present(distinct, (*inputs, DEPARTURE)))))
     if DEPARTURE in typed.columns:
         typed = typed.where(F.col(DEPARTURE).isNotNull()).withColumns(calendar_inputs(DEPARTURE))
     return select_inputs(typed, [id_column], inputs)

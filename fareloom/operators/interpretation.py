@@ -75,7 +75,9 @@ def input_schemas(runs: DataFrame) -> DataFrame:
     )
     reports = with_json_object(runs, "preprocessing_json", "report").withColumns(lists).withColumn("status", status)
     names = F.when(F.col("status") == "ok", expected).otherwise(nothing)
-    types = F.transform(names, lambda name: F.when(F.array_contains("numeric", name), "numeric").otherwise("categorical"))
+    types = F.transform(
+        names, lambda name: F.when(F.array_contains("numeric", name), "numeric").otherwise("categorical")
+    )
     return reports.select(
         "run_id", "status", leaky.alias("leaky_fields"), names.alias("field_names"), types.alias("field_types")
     )

@@ -47,7 +47,9 @@ def unseen_categories(inputs: DataFrame, train: DataFrame) -> DataFrame:
     columns = {HEADERS[name]: name for name in CATEGORICAL_INPUTS}
     waiting = inputs.select(*CATEGORICAL_INPUTS, F.lit(False).alias("is_train"))
     known = train.select(*present(train, CATEGORICAL_INPUTS), F.lit(True).alias("is_train"))
-    cells = stacked(waiting.unionByName(known, allowMissingColumns=True), columns, "input_name", "category", ["is_train"])
+    cells = stacked(
+        waiting.unionByName(known, allowMissingColumns=True), columns, "input_name", "category", ["is_train"]
+    )
     counts = cells.groupBy("input_name", "category").agg(
         F.expr("count_if(not is_train) as row_count"), F.bool_or("is_train").alias("is_seen")
     )

@@ -66,7 +66,8 @@ def model_inputs(requests: DataFrame) -> DataFrame:
         .groupBy("request_id", "is_dated", F.expr(f"concat({kinds}) as kinds"), *texts)
         .agg(F.expr("min(offset) + 1 as record_no"))
     )
-    kept = with_normal_airports(with_types(cells)).where(f"not is_dated or {DEPARTURE} is not null")
+    typed = with_types(cells.drop("kinds", "arrival_at"))
+    kept = with_normal_airports(typed.where(f"not is_dated or {DEPARTURE} is not null"))
     calendar = {name: F.coalesce(derived, name) for name, derived in calendar_inputs(DEPARTURE).items()}
     return kept.withColumns(calendar).select("request_id", "record_no", *MODEL_INPUTS)
 
@@ -90,4 +91,6 @@ def _unpacked(requests: DataFrame, record_type: str) -> DataFrame:
 def _as_text(value: Column, is_numeric: bool) -> Column:
     """A JSON value as text. For a numeric input, ``5``, ``5.0`` and ``5e0`` come out the same."""
     text = value.try_cast("string")
-    return F.when(is_json_number(value), value.try_cast("double").cast("string")).otherwise(text) if is_numeric else text
+    if not is_numeric:
+        return text
+    return F.when(is_json_number(value), value.try_cast("double").cast("string")).otherwise(text)

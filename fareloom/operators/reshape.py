@@ -40,4 +40,6 @@ def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     row = F.struct(*(columns[name].alias(alias) for alias, name in fresh.items()))
     names = dict.fromkeys([*frame.columns, *columns])
     generated = frame.select("*", F.inline(F.array(row)))
-    return generated.selectExpr(*(f"`_computed_{name}` as `{name}`" if name in columns else f"`{name}`" for name in names))
+    return generated.selectExpr(
+        *(f"`_computed_{name}` as `{name}`" if name in columns else f"`{name}`" for name in names)
+    )

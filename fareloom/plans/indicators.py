@@ -77,7 +77,9 @@ def _report_groups(labelled: DataFrame, folder: str, top_routes: int, boxplot_ro
         "charts/route_boxplots": lambda: routes.boxplots(labelled, by_route, boxplot_routes),
         "descriptive/fare_by_dimension": lambda: statistics.where("dimension <> 'overall'"),
     }
-    popularity = by_route.selectExpr("count(*) as route_count", "min(struct(-row_count, route)).route", "max(row_count)")
+    popularity = by_route.selectExpr(
+        "count(*) as route_count", "min(struct(-row_count, route)).route", "max(row_count)"
+    )
     facts = [overall.first, popularity.first, dearest.collect, cheapest.collect]
     outcomes = side_by_side(labelled.sparkSession, [*facts, *_writes(tables, folder)])
     totals, (route_count, busiest, busiest_rows), *top_lists = outcomes[: len(facts)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareloom.operators.exports import first_occurrences, rejected_files, ticket_records, verdicts
 from fareloom.operators.joins import attach
@@ -35,7 +34,7 @@ def merge_exports(exports: DataFrame, folder: str) -> DataFrame:
     write to a store.
     """
     spark = require_columns(exports, EXPORT_COLUMNS).sparkSession
-    loads = _finished_loads(spark, folder)
+    loads = finished_loads(spark, folder)
     if loads:
         ledger = _read_loads(spark, folder, "files", loads)
         new_ids = measure(exports.select("file_id").join(ledger, "file_id", "left_anti"))
@@ -62,12 +61,15 @@ def merge_exports(exports: DataFrame, folder: str) -> DataFrame:
 
 def merged_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct tickets of all finished loads, each with the first file and position that it came in."""
-    return _read_loads(spark, folder, "tickets", _finished_loads(spark, folder)).drop("digest")
+    return _read_loads(spark, folder, "tickets", finished_loads(spark, folder)).drop("digest")
 
 
-def _finished_loads(spark: SparkSession, folder: str) -> list[str]:
+def finished_loads(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the loads that count; none if ``folder`` is no store yet."""
     ledger = storage.join(folder, "files")
-    return [load for load in storage.list_names(spark, ledger) if storage.is_complete(spark, storage.join(ledger, load))]
+    return [
+        load for load in storage.list_names(spark, ledger) if storage.is_complete(spark, storage.join(ledger, load))
+    ]
 
 
 def _read_loads(spark: SparkSession, folder: str, table: str, loads: list[str]) -> DataFrame:

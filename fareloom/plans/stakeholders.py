@@ -47,7 +47,7 @@ def report_to_stakeholders(
     """Write the interpretation of the newest of ``runs`` and return its facts as one row.
 
     ``folder`` receives the CSV tables ``fare_drivers``, ``airlines``, ``seasons``, ``hotspots`` and
-    ``charts/airline_positions``, the readable ``report.md`` and ``summary.json``. Leaky features appear in none of them.
+    ``charts/airline_positions``, the readable ``report.md`` and ``summary.json``. None names a leaky feature.
     """
     spark = tickets.sparkSession
     require_columns(impacts, IMPACT_COLUMNS)
@@ -66,7 +66,9 @@ def report_to_stakeholders(
 def read_training_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The output folder of a model comparison as the ``runs`` and ``impacts`` of a single training run."""
     summary = spark.read.text(storage.join(folder, training.SUMMARY_FILE), wholetext=True)
-    runs = summary.selectExpr("1L as run_id", "_metadata.file_modification_time as finished_at", "value as summary_json")
+    runs = summary.selectExpr(
+        "1L as run_id", "_metadata.file_modification_time as finished_at", "value as summary_json"
+    )
     impacts = read_csv(spark, storage.join(folder, training.IMPACT_TABLE), "importance double, impact_rank bigint")
     return runs, impacts.withColumnRenamed("impact_rank", "impact_id").withColumn("run_id", F.expr("1L"))
 

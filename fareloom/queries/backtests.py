@@ -57,7 +57,8 @@ with errors as (
         min(error) over model - margin as low, max(error) over model + margin as high
     from {_PAIRS} where is_test window model as (partition by backtest, model_name)),
 bins as (
-    select *, cast(unnest(range(40)) as int) as bin_no from (select distinct backtest, model_name, low, high from errors))
+    select *, cast(unnest(range(40)) as int) as bin_no
+    from (select distinct backtest, model_name, low, high from errors))
 select backtest, model_name, bin_no, low + bin_no * (high - low) / 40 as bin_low,
     low + (bin_no + 1) * (high - low) / 40 as bin_high, count(error) as pair_count
 from bins

@@ -57,7 +57,9 @@ _AUDIT_CONDITIONS = [
     *(("negative_values_replaced", name, f"is_first and {sql.number(name)} < 0") for name in MONEY_FIELDS),
 ]
 
-CLEANING_REPORT_SQL = f"with judged as (select *, first_row_id is null as is_first from {_JUDGED_TICKETS})" + sql.union_all(
+CLEANING_REPORT_SQL = f"""
+with judged as (select *, first_row_id is null as is_first from {_JUDGED_TICKETS})
+""" + sql.union_all(
     f"select '{metric}' as metric, '{column}' as column_name, count(*) as row_count from judged where {condition}"
     for metric, column, condition in _AUDIT_CONDITIONS
 )

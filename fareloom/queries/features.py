@@ -127,7 +127,8 @@ def _minmax_sql(name: str) -> str:
     return f"(coalesce({name}, {mean}) - {low}) / if({high} = {low}, 1, {high} - {low}) as scaled_{name}"
 
 
-SCALE_INPUTS_MINMAX_SQL = f"select fare_id, is_test, {sql.listed(map(_minmax_sql, NUMERIC_INPUTS))} from {sql.MODEL_ROWS}"
+SCALE_INPUTS_MINMAX_SQL = f"""
+select fare_id, is_test, {sql.listed(map(_minmax_sql, NUMERIC_INPUTS))} from {sql.MODEL_ROWS}"""
 
 
 def encode_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

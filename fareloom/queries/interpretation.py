@@ -29,7 +29,8 @@ def top_fare_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_FARE_DRIVERS_SQL = f"""
 select run_id,
-    cast(row_number() over (run order by abs(importance) desc nulls last, feature_name, impact_id) as int) as driver_rank,
+    cast(row_number() over (run order by abs(importance) desc nulls last, feature_name, impact_id) as int)
+        as driver_rank,
     feature_name, readable_feature, importance, abs(importance) as abs_importance,
     if(sum(abs(importance)) over run > 0, 100 * abs(importance) / sum(abs(importance)) over run, 0) as importance_pct,
     importance_type

@@ -57,7 +57,7 @@ def fare_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FARE_BY_DIMENSION_SQL = sql.union_all(
-    f"select '{dimension}' as dimension, {column} as group_value, {sql.FARE_FIGURES} from {sql.PRICES} group by {column}"
+    f"select '{dimension}' as dimension, {column} as group_value, {sql.FARE_FIGURES} from {sql.PRICES} group by all"
     for dimension, column in prices.DIMENSIONS.items()
 )
 
@@ -69,7 +69,8 @@ def route_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTE_FREQUENCY_SQL = f"""
-select route, count(*) as flight_count, cast(row_number() over (order by count(*) desc, route) as int) as popularity_rank
+select route, count(*) as flight_count,
+    cast(row_number() over (order by count(*) desc, route) as int) as popularity_rank
 from {sql.PRICES} group by route"""
 
 

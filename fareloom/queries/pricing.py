@@ -132,7 +132,8 @@ with records as (
 cells as (
     select request_id, record_no,
         bool_or(json_exists(record, {_RECORD_PATHS["departure_at"]})) over (partition by request_id) as is_dated,
-        [kind is not distinct from 'VARCHAR' for kind in json_type(record, [{sql.listed(_RECORD_PATHS.values())}])] as kinds,
+        [kind is not distinct from 'VARCHAR' for kind in json_type(record, [{sql.listed(_RECORD_PATHS.values())}])]
+            as kinds,
         {sql.listed(f"json_extract_string(record, {path}) as {name}" for name, path in _RECORD_PATHS.items())}
     from records),
 typed as (

@@ -72,7 +72,9 @@ from {sql.HISTORY}"""
 
 def quote_form_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model record of each complete form."""
-    records = quotes.form_records(read_table(spark, data_dir, "quote_forms"), read_table(spark, data_dir, "fare_history"))
+    records = quotes.form_records(
+        read_table(spark, data_dir, "quote_forms"), read_table(spark, data_dir, "fare_history")
+    )
     return records.where("size(missing_choices) = 0").drop("missing_choices")
 
 

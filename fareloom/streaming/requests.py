@@ -44,7 +44,8 @@ def start_scoring(package_folder: str, requests: DataFrame, folder: str, interva
                 REFUSED_TABLE: judged.where("reason <> 'ok'"),
             }
             appends = [
-                partial(sinks.append_batch, rows, batch_id, storage.join(folder, table)) for table, rows in outputs.items()
+                partial(sinks.append_batch, rows, batch_id, storage.join(folder, table))
+                for table, rows in outputs.items()
             ]
             side_by_side(batch.sparkSession, appends)
 

@@ -20,7 +20,9 @@ _ROUTE_SCHEMA = f"""
     {prices.HIGHEST} double, {prices.DEVIATION} double"""
 
 
-def start_cleaning(raw: DataFrame, folder: str, interval: str | None = None, id_column: str = "row_id") -> StreamingQuery:
+def start_cleaning(
+    raw: DataFrame, folder: str, interval: str | None = None, id_column: str = "row_id"
+) -> StreamingQuery:
     """Append each distinct, usable ticket of a raw stream to ``clean_tickets``, however late its copies come.
 
     The state holds a 32-byte digest per distinct ticket.

@@ -111,7 +111,9 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 def raw_tickets(spark: SparkSession, *changes: dict) -> DataFrame:
     """One raw ticket per set of changes to ``RAW_TICKET``, with ids from 1."""
-    rows = [RAW_TICKET | {"row_id": number, "unnamed_0": str(number)} | change for number, change in enumerate(changes, 1)]
+    rows = [
+        RAW_TICKET | {"row_id": number, "unnamed_0": str(number)} | change for number, change in enumerate(changes, 1)
+    ]
     return frame(spark, TABLE_SCHEMAS["raw_tickets"], rows)
 
 
@@ -146,9 +148,40 @@ def write_rough_tables(source_dir: str, folder: Path) -> str:
         for row in tables[name][::3]:
             row.update({column: tables[name][3][column] for column in columns})
 
-    odd_numbers = ("1e999", "-0", ".5", "5.", "+", "1_000", "\N{ARABIC-INDIC DIGIT THREE}", "\N{EM SPACE}7\xa0", "7\n", "0")
-    odd_times = ("2025-03-30 02:30:00", "2025-01-01 24:00:00", "2025-01-01T10:00:00", "2025-01-01 10:00:00\n", "1582-10-10 00:00:00")
-    odd_text = ("\N{IDEOGRAPHIC SPACE}", "nan", "NA", " BARISAL\t", "a  b-c_d", "x\r\ny", "\r", "\\", '"', "#1", "007", "😀z", "ｚ")
+    odd_numbers = (
+        "1e999",
+        "-0",
+        ".5",
+        "5.",
+        "+",
+        "1_000",
+        "\N{ARABIC-INDIC DIGIT THREE}",
+        "\N{EM SPACE}7\xa0",
+        "7\n",
+        "0",
+    )
+    odd_times = (
+        "2025-03-30 02:30:00",
+        "2025-01-01 24:00:00",
+        "2025-01-01T10:00:00",
+        "2025-01-01 10:00:00\n",
+        "1582-10-10 00:00:00",
+    )
+    odd_text = (
+        "\N{IDEOGRAPHIC SPACE}",
+        "nan",
+        "NA",
+        " BARISAL\t",
+        "a  b-c_d",
+        "x\r\ny",
+        "\r",
+        "\\",
+        '"',
+        "#1",
+        "007",
+        "😀z",
+        "ｚ",
+    )
     airports = ["source_code", "source_name", "destination_code", "destination_name"]
     for name in ("raw_tickets", "scoring_inputs"):
         copy_to_every_third(name, list(tables[name][0])[1:])
@@ -165,7 +198,9 @@ def write_rough_tables(source_dir: str, folder: Path) -> str:
     scatter("backtest_pairs", ["actual_fare", "estimated_fare"], NON_FINITE * 4)
     copy_to_every_third("feature_impacts", ["run_id"])
     scatter("feature_impacts", ["importance"], NON_FINITE)
-    scatter("feature_impacts", ["feature_name"], ("cat__", "cat__a", "cat___a_b", "num__a_b", "Base_Fare_(BDT)", "NUM__a"))
+    scatter(
+        "feature_impacts", ["feature_name"], ("cat__", "cat__a", "cat___a_b", "num__a_b", "Base_Fare_(BDT)", "NUM__a")
+    )
     scatter("quote_forms", ["source_code", "destination_code"], ("qdf", " QDF", "nan", None))
     wrong_types = {"best_model": {"model_name": 5, "test_metrics": {"rmse": "9", "r2": True, "mae": 3}}}
     scatter("training_runs", ["summary_json"], (json.dumps(wrong_types), '{"best_model": []}', "{} {}", '"{}"'))

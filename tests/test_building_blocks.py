@@ -49,7 +49,9 @@ def test_a_flat_group_has_exactly_its_value_and_no_deviation(spark):
 
 def test_columns_of_an_empty_table_are_still_described(spark):
     described = quantiles.describe_columns(frame(spark, "a double, b int", []), ["a", "b"])
-    assert_same_rows(described.select("column_name", "value_count", "missing_count", "q1"), [("a", 0, 0, None), ("b", 0, 0, None)])
+    assert_same_rows(
+        described.select("column_name", "value_count", "missing_count", "q1"), [("a", 0, 0, None), ("b", 0, 0, None)]
+    )
 
 
 @pytest.mark.parametrize("weight", ["size", None])

@@ -34,7 +34,12 @@ def test_the_rules_apply_in_order(raw):
     arrival = datetime(2025, 6, 2, 11)
     assert_same_rows(
         tickets.select("row_id", "arrival_at", "duration_hrs", "total_fare_bdt", "days_before_departure"),
-        [(1, arrival, 1.0, 4600.0, 12.0), (3, arrival, 1.0, 4600.0, 12.0), (4, None, -1.0, 4600.0, 12.0), (5, arrival, 1.0, 4600.0, None)],
+        [
+            (1, arrival, 1.0, 4600.0, 12.0),
+            (3, arrival, 1.0, 4600.0, 12.0),
+            (4, None, -1.0, 4600.0, 12.0),
+            (5, arrival, 1.0, 4600.0, None),
+        ],
     )
     labels = tickets.select("source_code", "source_name", "destination_name", "departure_weekday", "departure_season")
     assert_same_rows(labels.distinct(), [("DAC", "Dhaka", "Cox'S Bazar", 0, "monsoon")])

@@ -14,7 +14,25 @@ from tests.samples import BYTE_ORDER_MARK, HEADER, history, read_rows
 
 def test_a_hand_off_loses_nothing(spark, tmp_path):
     # Made-up text that a careless CSV round trip would change.
-    texts = [" padded ", " ", "a,b", '"', 'a"b', '""', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "007", "NA", "#x", "a\0b", "😀"]
+    texts = [
+        " padded ",
+        " ",
+        "a,b",
+        '"',
+        'a"b',
+        '""',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "\n",
+        "\\",
+        '\\"',
+        "007",
+        "NA",
+        "#x",
+        "a\0b",
+        "😀",
+    ]
     numbers = [0.1 + 0.2, 1e-300, 1.7976931348623157e308, 5e-324, -0.0, None]
     changes = [{"airline": text} for text in texts] + [{"total_fare_bdt": number} for number in numbers]
     tickets = history(spark, *changes)
@@ -40,7 +58,9 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 
 def test_an_export_with_counters_and_windows_line_ends(spark, tmp_path):
-    lines = [f"{BYTE_ORDER_MARK},Unnamed: 0.1,{HEADER}", *(f"{n},{n},A,dac,CXB,2025-01-01 10:00:00,900" for n in range(2))]
+    lines = [
+        f"{BYTE_ORDER_MARK},Unnamed: 0.1,{HEADER}", *(f"{n},{n},A,dac,CXB,2025-01-01 10:00:00,900" for n in range(2))
+    ]
     (tmp_path / "tickets.csv").write_bytes("\r\n".join(lines).encode())
     raw = read_raw_tickets(spark, str(tmp_path / "tickets.csv"))
     assert raw.columns[:4] == ["row_id", "unnamed", "unnamed_0_1", "airline"]
@@ -51,7 +71,11 @@ def test_raw_csv_files_clean_like_the_table_they_were_written_from(spark, small_
     rows = sorted(read_rows(small_dir, "raw_tickets"), key=lambda row: row["row_id"])
     for name, part in (("a.csv", rows[:100]), ("b.csv", []), ("c.csv", rows[100:900]), ("d.csv", rows[900:])):
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
-            csv.writer(file).writerows([TICKET_HEADERS.values(), *([row[field] for field in TICKET_HEADERS] for row in part)])
+            csv.writer(file).writerows(
+                [TICKET_HEADERS.values(), *([row[field] for field in TICKET_HEADERS] for row in part)]
+            )
     positions = {row["row_id"]: position for position, row in enumerate(rows, 1)}
-    expected = [(positions[row_id], *rest) for row_id, *rest in clean(read_table(spark, small_dir, "raw_tickets")).collect()]
+    expected = [
+        (positions[row_id], *rest) for row_id, *rest in clean(read_table(spark, small_dir, "raw_tickets")).collect()
+    ]
     assert_same_rows(clean(read_raw_tickets(spark, str(tmp_path))), expected)

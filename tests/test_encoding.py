@@ -45,7 +45,9 @@ def test_a_constant_input_is_only_shifted(spark):
 
 
 def test_an_input_without_train_values_has_no_feature(spark):
-    matrix = FeatureMatrix.from_tickets(history(spark, {"duration_hrs": None, "airline": None}, {"is_test": True}), "fare_id")
+    matrix = FeatureMatrix.from_tickets(
+        history(spark, {"duration_hrs": None, "airline": None}, {"is_test": True}), "fare_id"
+    )
     listed = matrix.with_hot_indexes().select("scaled_duration_hrs", "hot_indexes", "feature_count")
     assert_same_rows(listed, [(None, list(range(4, 14)), 14)] * 2)
 
@@ -56,14 +58,18 @@ def test_an_encoding_of_nothing_still_lists_its_inputs(spark, empty_dir):
 
 
 def test_a_saved_encoding_encodes_alike_with_few_or_many_categories(spark, tmp_path):
-    rows = spark.range(900).selectExpr("id", "id / 7 as duration_hrs", "string(id % 300) as airline", "'x' as stopovers")
+    rows = spark.range(900).selectExpr(
+        "id", "id / 7 as duration_hrs", "string(id % 300) as airline", "'x' as stopovers"
+    )
     encoding = Encoding.fit(rows)
     assert [entry.offsets is None for entry in encoding.categorical] == [True, False]
     encoding.save(str(tmp_path))
     encoded = Encoding.load(spark, str(tmp_path)).encode(rows, ["id"])
     assert_same_rows(encoded, encoding.encode(rows, ["id"]), tolerance=0)
     in_order = sorted(map(str, range(300)))
-    assert_same_rows(encoded.drop("scaled_duration_hrs"), [(n, 1 + in_order.index(str(n % 300)), 301) for n in range(900)])
+    assert_same_rows(
+        encoded.drop("scaled_duration_hrs"), [(n, 1 + in_order.index(str(n % 300)), 301) for n in range(900)]
+    )
 
 
 def test_vectors_and_names_equal_the_dense_matrix(spark, rough_dir):

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from fareloom.inputs import read_raw_tickets
 from fareloom.operators import exports
+from fareloom.operators.cleaning import clean
 from fareloom.plans import ingest
 from fareloom.queries import files
 from fareloom.schema import LEAKY_HEADERS, REQUIRED_HEADERS
@@ -26,7 +28,9 @@ def texts_of(data_dir: str) -> dict:
 
 def records_by_hand(texts: dict) -> list[tuple]:
     return [
-        (file_id, number, *ticket) for file_id, text in texts.items() for number, ticket in enumerate(read_export(text)[1], 1)
+        (file_id, number, *ticket)
+        for file_id, text in texts.items()
+        for number, ticket in enumerate(read_export(text)[1], 1)
     ]
 
 
@@ -63,7 +67,9 @@ def test_header_checks(spark, data_dir):
         missing = sorted(set(REQUIRED_HEADERS) - set(header))
         tidy = {name: name.strip().lower() for name in header}
         artifacts = [name for name in header if not name or tidy[name].startswith("unnamed") or tidy[name] == "index"]
-        expected.append((file_id, len(header), not missing, missing, artifacts, sorted(set(LEAKY_HEADERS) & set(header))))
+        expected.append(
+            (file_id, len(header), not missing, missing, artifacts, sorted(set(LEAKY_HEADERS) & set(header)))
+        )
     assert_same_rows(files.validate_export_headers(spark, data_dir), expected)
 
 
@@ -107,3 +113,13 @@ def test_merging_in_several_runs_with_a_stop_equals_one_run(spark, rough_dir, tm
     finished = snapshot(tmp_path)
     assert_same_rows(ingest.merge_exports(delivered, store), ledger)
     assert snapshot(tmp_path) == finished
+
+
+def test_ingested_and_merged_files_both_feed_the_cleaning(spark, rough_dir, tmp_path):
+    delivered = read_table(spark, rough_dir, "ticket_exports")
+    ingest.ingest_exports(delivered, str(tmp_path / "ingested"))
+    ingest.merge_exports(delivered, str(tmp_path / "merged"))
+    ingested, merged = (read_raw_tickets(spark, str(tmp_path / name)) for name in ("ingested/raw_tickets", "merged"))
+    in_order = [row[1:] for row in ingested.orderBy("row_id").collect()]
+    assert in_order == [record[2:] for record in records_by_hand(texts_of(rough_dir))]
+    assert_same_rows(clean(merged).drop("row_id"), clean(ingested).drop("row_id"))

@@ -19,7 +19,21 @@ def assert_maps(spark, expression, expected: dict, sql_type="string"):
 def test_only_finite_ascii_decimals_are_numbers(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     numbers = {"+7400": 7400.0, "9900.": 9900.0, ".5": 0.5, "1.25e4": 12500.0, "\t-3\xa0": -3.0, "1E-2": 0.01}
-    others = ["1,250.00", "1.5d", "12f", "0x1F", "inf", "NaN", "1e999", "-1e999", ".", "1 2", "", "\N{BENGALI DIGIT ONE}", None]
+    others = [
+        "1,250.00",
+        "1.5d",
+        "12f",
+        "0x1F",
+        "inf",
+        "NaN",
+        "1e999",
+        "-1e999",
+        ".",
+        "1 2",
+        "",
+        "\N{BENGALI DIGIT ONE}",
+        None,
+    ]
     assert_maps(spark, parsing.to_number("value"), numbers | dict.fromkeys(others))
 
 
@@ -54,7 +68,17 @@ def test_airport_codes(spark):
 
 
 def test_city_names(spark):
-    spellings = ["cox's BAZAR", "Cox's Bazar", "2nd field", "saint-ysmere", "ØVRELUND  havn", "дорвинск", "a_b", "McRae", "Ul Qasrin"]
+    spellings = [
+        "cox's BAZAR",
+        "Cox's Bazar",
+        "2nd field",
+        "saint-ysmere",
+        "ØVRELUND  havn",
+        "дорвинск",
+        "a_b",
+        "McRae",
+        "Ul Qasrin",
+    ]
     renamed = {"Dacca": "Dhaka", " CHITTAGONG\xa0": "Chattogram", "barisal": "Barishal", "old dacca": "Old Dacca"}
     expected = {name: name.title() for name in spellings} | renamed | {"Sylhet\n": "Sylhet", " ": None, None: None}
     assert_maps(spark, text.city_name(F.col("value")), expected)

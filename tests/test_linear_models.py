@@ -11,7 +11,7 @@ from fareloom.models.matrix import FeatureMatrix
 from fareloom.operators.sampling import sample_folds
 from fareloom.plans.training import train_baseline
 from fareloom.queries import sql_parts, training
-from fareloom.queries.features import read_matrix, read_train_rows
+from fareloom.queries.features import read_train_rows
 from fareloom.sources.csv_files import read_csv
 from tests.by_hand import DenseMatrix
 from tests.compare import assert_same_rows, sql_rows
@@ -43,7 +43,8 @@ def test_baseline_metrics(spark, data_dir, dense):
 def test_baseline_coefficients_are_the_smallest_best_fit(spark, data_dir, dense):
     weights, intercept = dense.ridge(0)
     rows = training.baseline_coefficients(spark, data_dir).orderBy("coefficient_rank").collect()
-    assert {row.feature_name: row.coefficient for row in rows} == pytest.approx(dict(zip(dense.names, weights)), abs=1e-3)
+    coefficients = {row.feature_name: row.coefficient for row in rows}
+    assert coefficients == pytest.approx(dict(zip(dense.names, weights)), abs=1e-3)
     assert [row.intercept for row in rows] == pytest.approx([intercept] * len(rows))
     assert [row.coefficient_rank for row in rows] == list(range(1, len(rows) + 1))
     assert rows == sorted(rows, key=lambda row: (-abs(row.coefficient), row.feature_name))
@@ -60,14 +61,18 @@ def test_baseline_predictions(spark, data_dir, dense):
 def test_baseline_errors_by_route(spark, data_dir, dense):
     weights, intercept = dense.ridge(0)
     errors = np.abs(dense.y - dense.x @ weights - intercept)
-    route_of = {row["fare_id"]: row["route"] for row in sql_rows(f"select fare_id, route from {sql_parts.PRICES}", data_dir)}
+    route_of = {
+        row["fare_id"]: row["route"] for row in sql_rows(f"select fare_id, route from {sql_parts.PRICES}", data_dir)
+    }
     routes = np.array([route_of[fare_id] for fare_id in dense.ids], dtype=object)
     expected = []
     for route in set(routes):
         sides = [errors[(routes == route) & side] for side in (dense.train, dense.test)]
         expected.append((route, *map(len, sides), *(float(side.mean()) if len(side) else None for side in sides)))
     actual = training.baseline_errors_by_route(spark, data_dir)
-    assert_same_rows(actual.select("route", "train_rows", "test_rows", "train_mae", "test_mae"), expected, tolerance=1e-5)
+    assert_same_rows(
+        actual.select("route", "train_rows", "test_rows", "train_mae", "test_mae"), expected, tolerance=1e-5
+    )
 
 
 def test_the_ridge_search(spark, data_dir, dense):
@@ -100,7 +105,9 @@ def test_the_lasso_search(spark, data_dir, dense):
 def test_the_lasso_reaches_its_optimum_and_drops_features(spark, data_dir, dense):
     impacts = {row.feature_name: row.importance for row in training.lasso_feature_impact(spark, data_dir).collect()}
     weights = np.array([impacts[name] for name in dense.names])
-    assert dense.lasso_objective(weights, 100) == pytest.approx(dense.lasso_objective(dense.lasso(100)[0], 100), rel=1e-7)
+    assert dense.lasso_objective(weights, 100) == pytest.approx(
+        dense.lasso_objective(dense.lasso(100)[0], 100), rel=1e-7
+    )
     assert 0 < np.count_nonzero(weights) < len(weights) / 2
 
 
@@ -117,7 +124,12 @@ def test_the_penalty_curve(spark, data_dir, dense):
 def test_a_matrix_too_wide_for_sums_gets_the_same_fit(spark, monkeypatch, family, alpha):
     dice = np.random.default_rng(2)
     changes = [
-        {"airline": f"A{n % 4}", "duration_hrs": hours, "total_fare_bdt": 900 * hours + 700 * (n % 4) + noise, "is_test": n % 5 == 0}
+        {
+            "airline": f"A{n % 4}",
+            "duration_hrs": hours,
+            "total_fare_bdt": 900 * hours + 700 * (n % 4) + noise,
+            "is_test": n % 5 == 0,
+        }
         for n, (hours, noise) in enumerate(zip(dice.uniform(1, 9, 120), dice.normal(0, 300, 120)))
     ]
     matrix = FeatureMatrix.from_tickets(history(spark, *changes).coalesce(1), "fare_id")
@@ -132,7 +144,9 @@ def test_a_matrix_too_wide_for_sums_gets_the_same_fit(spark, monkeypatch, family
 
 
 def test_a_flat_fare_is_predicted_as_it_is(spark):
-    matrix = FeatureMatrix.from_tickets(history(spark, {"airline": "a"}, {"duration_hrs": 3.0}, {"is_test": True}), "fare_id")
+    matrix = FeatureMatrix.from_tickets(
+        history(spark, {"airline": "a"}, {"duration_hrs": 3.0}, {"is_test": True}), "fare_id"
+    )
     for family in linear.LINEAR_FAMILIES:
         regressor = FareModel.fit(matrix, family, alpha=1.0).regressor
         assert (regressor.intercept, any(regressor.coefficients)) == (4600.0, False)
@@ -140,7 +154,12 @@ def test_a_flat_fare_is_predicted_as_it_is(spark):
 
 def test_the_baseline_job_finds_a_linear_rule_and_writes_a_model_that_reloads(spark, tmp_path):
     changes = [
-        {"duration_hrs": n % 7, "days_before_departure": n % 11, "total_fare_bdt": 2500 + 410 * (n % 7) - 35 * (n % 11), "is_test": n >= 120}
+        {
+            "duration_hrs": n % 7,
+            "days_before_departure": n % 11,
+            "total_fare_bdt": 2500 + 410 * (n % 7) - 35 * (n % 11),
+            "is_test": n >= 120,
+        }
         for n in range(160)
     ]
     matrix = FeatureMatrix.from_tickets(history(spark, *changes), "fare_id")
@@ -149,7 +168,10 @@ def test_the_baseline_job_finds_a_linear_rule_and_writes_a_model_that_reloads(sp
     assert metrics.asDict().items() <= json.loads((tmp_path / "metrics.json").read_text()).items()
 
     model = FareModel.load(spark, str(tmp_path / "baseline_model"))
-    for name, expected in {"test_predictions": model.test_predictions(matrix), "coefficients": model.coefficients()}.items():
+    for name, expected in {
+        "test_predictions": model.test_predictions(matrix),
+        "coefficients": model.coefficients(),
+    }.items():
         assert_same_rows(read_csv(spark, str(tmp_path / name), expected.schema), expected)
     assert read_csv(spark, str(tmp_path / "coefficients")).first().feature_name == "num__Duration (hrs)"
     for chart in ("residual_histogram", "actual_vs_predicted"):

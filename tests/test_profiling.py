@@ -77,7 +77,9 @@ def test_a_constant_falls_in_the_middle_bin(spark):
 
 
 def test_the_density_of_the_history(spark, data_dir):
-    fares = np.array([row["fare"] for row in sql_rows(f"select fare from {sql.PRICES} where fare is not null", data_dir)])
+    fares = np.array(
+        [row["fare"] for row in sql_rows(f"select fare from {sql.PRICES} where fare is not null", data_dir)]
+    )
     assert_close_to_exact_density(queries.fare_density_curve(spark, data_dir), fares)
 
 
@@ -92,7 +94,9 @@ def test_a_flat_fare_has_no_density_curve(spark):
 
 
 def test_sketched_route_quartiles(spark, data_dir):
-    lists = sql_rows(f"select route, list(fare) as fares from {sql.PRICES} where fare is not null group by route", data_dir)
+    lists = sql_rows(
+        f"select route, list(fare) as fares from {sql.PRICES} where fare is not null group by route", data_dir
+    )
     fares = {row["route"]: np.array(row["fares"]) for row in lists}
     rows = approx_route_fare_quartiles(spark, data_dir).collect()
     assert sorted(row.route for row in rows) == sorted(fares)

@@ -11,7 +11,9 @@ from fareloom.operators import joins, quantiles
 from tests.compare import assert_matches_sql
 
 MODULES = [
-    importlib.import_module(module.name) for module in pkgutil.iter_modules(fareloom.queries.__path__, "fareloom.queries.")
+    importlib.import_module(module.name) for module in pkgutil.iter_modules(
+        fareloom.queries.__path__, "fareloom.queries."
+    )
 ]
 STATED = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))

@@ -21,7 +21,9 @@ IMPACTS = "impact_id bigint, run_id bigint, feature_name string, importance doub
 
 
 def labelled(spark, **fares_by_source):
-    changes = [{"source_code": code, "total_fare_bdt": fare} for code, fares in fares_by_source.items() for fare in fares]
+    changes = [
+        {"source_code": code, "total_fare_bdt": fare} for code, fares in fares_by_source.items() for fare in fares
+    ]
     return prices.price_frame(history(spark, *changes))
 
 
@@ -37,14 +39,18 @@ def test_routes_without_support_are_listed_only_if_none_has_it(spark):
 
 
 def test_equal_means_tie_even_if_their_sums_round_differently(spark):
-    statistics = prices.fare_statistics(labelled(spark, A=[100.1, 200.2], B=[150.15] * 3, C=[200.2, 100.1] * 7), ["route"])
+    statistics = prices.fare_statistics(
+        labelled(spark, A=[100.1, 200.2], B=[150.15] * 3, C=[200.2, 100.1] * 7), ["route"]
+    )
     for dearest_first in (True, False):
         assert sources_in_order(prices.ranked_by_fare(statistics, "route", dearest_first)) == ["A", "B", "C"]
 
 
 def test_no_airline_deviates_from_a_mean_of_zero(spark):
     tickets = prices.price_frame(
-        history(spark, *({"airline": name, "total_fare_bdt": fare} for name, fare in (("a", 5.0), ("b", -5.0), ("c", None))))
+        history(
+            spark, *({"airline": name, "total_fare_bdt": fare} for name, fare in (("a", 5.0), ("b", -5.0), ("c", None)))
+        )
     )
     ranking = prices.ranked_airlines(prices.fare_statistics(tickets, ["airline"]))
     assert_same_rows(ranking.select("avg_fare_delta_vs_global_pct"), [(0.0,)] * 3)
@@ -56,7 +62,11 @@ def test_no_airline_deviates_from_a_mean_of_zero(spark):
     [
         ("source_code string", ["dac"], ("DAC -> UNKNOWN", 1, "unknown", "unknown")),
         ("departure_month string", ["7"], ("UNKNOWN -> UNKNOWN", 7, "monsoon", "unknown")),
-        ("departure_month int, departure_season string", [7, " Winter"], ("UNKNOWN -> UNKNOWN", 7, "winter", "unknown")),
+        (
+            "departure_month int, departure_season string",
+            [7, " Winter"],
+            ("UNKNOWN -> UNKNOWN", 7, "winter", "unknown"),
+        ),
     ],
 )
 def test_labels_make_do_with_the_columns_there_are(spark, schema, values, expected):
@@ -70,7 +80,9 @@ def test_a_report_reads_only_the_columns_it_needs(spark, small_dir, capsys):
 
 
 def test_the_written_indicators_equal_the_queries_after_a_rerun(spark, rough_dir, small_dir, tmp_path):
-    assert len(report_indicators(read_table(spark, rough_dir, "fare_history"), str(tmp_path), 2).first().expensive_routes) == 2
+    assert len(
+        report_indicators(read_table(spark, rough_dir, "fare_history"), str(tmp_path), 2).first().expensive_routes
+    ) == 2
     summary = report_indicators(read_table(spark, small_dir, "fare_history"), str(tmp_path)).first()
     assert summary.asDict().items() <= json.loads((tmp_path / "summary.json").read_text()).items()
     written = {
@@ -93,22 +105,33 @@ def test_the_written_indicators_equal_the_queries_after_a_rerun(spark, rough_dir
         stored = spark.read.json(location, expected.schema) if is_json else read_csv(spark, location, expected.schema)
         assert_same_rows(stored, expected)
     grid = spark.read.csv(str(tmp_path / "correlation_matrix"), header=True, inferSchema=True)
-    assert_same_rows(grid.unpivot("column_name", None, "y", "r"), profiling.correlation_matrix(spark, small_dir).drop("pair_count"))
+    assert_same_rows(
+        grid.unpivot("column_name", None, "y", "r"), profiling.correlation_matrix(spark, small_dir).drop("pair_count")
+    )
 
 
 def test_the_stakeholder_report_covers_the_newest_run_and_no_leaky_feature(spark, medium_dir, tmp_path):
     summary = json.dumps({"best_model": {"model_name": "Lasso", "test_metrics": {"rmse": 1234.5}}})
-    runs = frame(spark, "run_id bigint, finished_at int, summary_json string", [(1, 9, None), (2, 9, summary), (3, 8, None)])
+    runs = frame(
+        spark, "run_id bigint, finished_at int, summary_json string", [(1, 9, None), (2, 9, summary), (3, 8, None)]
+    )
     features = [("num__Base Fare (BDT)", 90.0), ("cat__Class_First_Class", -3.0), ("num__Duration (hrs)", 1.0)]
-    impacts = frame(spark, IMPACTS, [(n, 2, *feature, "coefficient") for n, feature in enumerate(features)] + [(9, 3, "x", 1.0)])
+    impacts = frame(
+        spark, IMPACTS, [(n, 2, *feature, "coefficient") for n, feature in enumerate(features)] + [(9, 3, "x", 1.0)]
+    )
     facts = report_to_stakeholders(read_table(spark, medium_dir, "fare_history"), runs, impacts, str(tmp_path)).first()
 
     assert facts[:4] == (2, "Lasso", 1234.5, ["Class = First Class", "Duration (hrs)"])
     assert facts.asDict().items() <= json.loads((tmp_path / "summary.json").read_text()).items()
     report = (tmp_path / "report.md").read_text()
-    assert "Class = First Class (75.0%" in report and facts.hotspot_route in report and facts.highest_fare_airline in report
+    assert "Class = First Class (75.0%" in report
+    assert facts.hotspot_route in report and facts.highest_fare_airline in report
     assert not [path for path in tmp_path.rglob("*.*") if b"Base Fare" in path.read_bytes()]
-    tables = {"airlines": queries.airline_fare_summary, "seasons": queries.seasonal_pricing_summary, "hotspots": queries.route_season_hotspots}
+    tables = {
+        "airlines": queries.airline_fare_summary,
+        "seasons": queries.seasonal_pricing_summary,
+        "hotspots": queries.route_season_hotspots,
+    }
     for name, query in tables.items():
         expected = query(spark, medium_dir)
         assert_same_rows(read_csv(spark, str(tmp_path / name), expected.schema), expected)
@@ -120,7 +143,8 @@ def test_a_stakeholder_report_on_nothing_says_unknown(spark, empty_dir):
 
 
 def test_reports_fail_on_absent_columns(spark, small_dir, tmp_path):
-    tickets, runs, impacts = history(spark, {}), read_table(spark, small_dir, "training_runs"), frame(spark, IMPACTS, [])
+    tickets, impacts = history(spark, {}), frame(spark, IMPACTS, [])
+    runs = read_table(spark, small_dir, "training_runs")
     with pytest.raises(SchemaError, match="airline"):
         report_indicators(tickets.drop("airline"), str(tmp_path))
     with pytest.raises(SchemaError, match="total_fare_bdt"):

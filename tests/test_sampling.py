@@ -36,12 +36,16 @@ def test_cuts_are_those_of_a_full_sort(spark, monkeypatch, step_bits):
         assert ids(rows.where(condition)) == set(in_order[:count])
 
 
-@pytest.mark.parametrize(("size", "share", "test_rows"), [(5, 0.2, 1), (15, 0.2, 3), (16, 0.2, 4), (24, 0.25, 6), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    ("size", "share", "test_rows"), [(5, 0.2, 1), (15, 0.2, 3), (16, 0.2, 4), (24, 0.25, 6), (100, 0.07, 7)]
+)
 def test_the_test_side_is_rounded_up(spark, size, share, test_rows):
     assert sampling.with_test_flag(spark.range(size), "id", share).where("is_test").count() == test_rows
 
 
-@pytest.mark.parametrize(("size", "share", "drawn"), [(0, 0.25, 0), (2, 0.25, 0), (6, 0.25, 2), (10, 0.25, 2), (9, 1.0, 9)])
+@pytest.mark.parametrize(
+    ("size", "share", "drawn"), [(0, 0.25, 0), (2, 0.25, 0), (6, 0.25, 2), (10, 0.25, 2), (9, 1.0, 9)]
+)
 def test_the_sample_size_is_rounded_half_even(spark, size, share, drawn):
     assert sampling.sample(spark.range(size), "id", share).count() == drawn
 

@@ -71,7 +71,9 @@ def test_scoring_also_survives_a_failure_between_its_two_outputs(spark, rough_di
     start(arrivals, output).awaitTermination()
 
     logged = read_table(spark, rough_dir, "predict_requests")
-    assert_same_rows(requests.read_predictions(spark, output), price_request_records(Package.load(spark, package), logged))
+    assert_same_rows(
+        requests.read_predictions(spark, output), price_request_records(Package.load(spark, package), logged)
+    )
     refused = requests.read_refused(spark, output).select("request_id", "reason")
     assert_same_rows(refused, validate(logged).where("status <> 'ok'").drop("record_count"))
 

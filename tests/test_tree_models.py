@@ -28,7 +28,13 @@ def points():
 @pytest.fixture(scope="module")
 def tickets(spark, points):
     changes = [
-        {"duration_hrs": hours, "days_before_departure": days, "airline": str(airline), "total_fare_bdt": fare, "is_test": n >= 240}
+        {
+            "duration_hrs": hours,
+            "days_before_departure": days,
+            "airline": str(airline),
+            "total_fare_bdt": fare,
+            "is_test": n >= 240,
+        }
         for n, ((hours, days, airline), fare) in enumerate(zip(*points))
     ]
     return history(spark, *changes)
@@ -41,7 +47,9 @@ def matrix(tickets):
 
 @pytest.mark.parametrize(("depth", "min_split", "min_leaf"), [(3, 2, 1), (None, 20, 1), (6, 30, 8), (None, 10, 5)])
 def test_a_tree_equals_the_exhaustive_one(matrix, points, depth, min_split, min_leaf):
-    model = FareModel.fit(matrix, "DecisionTree", max_depth=depth, min_samples_split=min_split, min_samples_leaf=min_leaf)
+    model = FareModel.fit(
+        matrix, "DecisionTree", max_depth=depth, min_samples_split=min_split, min_samples_leaf=min_leaf
+    )
     predicted = [row.estimated_fare for row in model.pairs(matrix).where("not is_test").orderBy("fare_id").collect()]
     x, y = points
     assert predicted == pytest.approx(greedy_tree(x[:240], y[:240], depth or 30, min_split, min_leaf))
@@ -123,7 +131,11 @@ def test_impossible_searches_are_refused(settings):
 
 
 @pytest.mark.parametrize(
-    ("query", "count"), [(training.tune_decision_tree, 8), (training.tune_random_forest, 6), (training.tune_gradient_boosting, 6)]
+    ("query", "count"), [
+        (training.tune_decision_tree, 8),
+        (training.tune_random_forest, 6),
+        (training.tune_gradient_boosting, 6),
+    ]
 )
 def test_searches_refit_their_best_candidate(spark, small_dir, query, count):
     rows = query(spark, small_dir).collect()

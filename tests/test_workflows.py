@@ -39,7 +39,11 @@ def test_preprocessing_counts(spark, rough_dir):
     is_test = dict(train_test_split(spark, rough_dir).collect())
     train = [ticket for ticket in sql_rows(CLEAN_TICKETS_SQL, rough_dir) if not is_test[ticket["row_id"]]]
     categories = {(name, ticket[name]) for ticket in train for name in CATEGORICAL_INPUTS if ticket[name] is not None}
-    sizes = {"train_rows": len(train), "test_rows": sum(is_test.values()), "processed_feature_count": 5 + len(categories)}
+    sizes = {
+        "train_rows": len(train),
+        "test_rows": sum(is_test.values()),
+        "processed_feature_count": 5 + len(categories),
+    }
     assert row.asDict() == {count["metric"]: count["row_count"] for count in audit} | sizes
 
 
@@ -98,7 +102,9 @@ def test_the_comparison_ranks_five_families_by_test_error(spark, small_dir, smal
 def test_a_retrained_model_prices_tickets_close_to_their_hidden_base_fare(spark, small_dir, small_ensembles):
     fares = {row.input_id: row.predicted_total_fare_bdt for row in retrain_and_release(spark, small_dir).collect()}
     assert fares.keys() == {row["input_id"] for row in sql_rows(ALIGN_SCORING_INPUTS_SQL, small_dir)}
-    bases = sql_rows(f"select input_id, {sql_parts.amount('base_fare_bdt')} as base from scoring_inputs where base > 0", small_dir)
+    bases = sql_rows(
+        f"select input_id, {sql_parts.amount('base_fare_bdt')} as base from scoring_inputs where base > 0", small_dir
+    )
     pairs = [(row["base"], fares[row["input_id"]]) for row in bases if row["input_id"] in fares]
     assert correlation(*zip(*pairs)) > 0.8
 
@@ -115,7 +121,12 @@ def test_the_stages_chain_on_the_command_line(spark, small_dir, small_ensembles,
     run("release", model=tmp_path / "5" / "best_model", input=clean, output=tmp_path / "7", version="v3")
     run("verify", package=package)
     run("score", package=package, input=table_location(small_dir, "scoring_inputs"), output=tmp_path / "fares")
-    run("score-requests", package=package, input=table_location(small_dir, "predict_requests"), output=tmp_path / "fares")
+    run(
+        "score-requests",
+        package=package,
+        input=table_location(small_dir, "predict_requests"),
+        output=tmp_path / "fares",
+    )
     forms = table_location(small_dir, "quote_forms")
     run("score-forms", package=package, input=forms, history=clean, id_column="row_id", output=tmp_path / "fares")
     run("stream-score", package=package, input=table_location(small_dir, "predict_requests"), output=tmp_path / "live")
