@@ -19,7 +19,7 @@ from fareloom.operators.prices import HOTSPOT_SUPPORT
 from fareloom.operators.sampling import DEFAULT_SEED
 from fareloom.plans import indicators, ingest, preprocess, pricing, profile, release, stakeholders, training, workflows
 from fareloom.session import start_session
-from fareloom.sources.tables import TABLE_SCHEMAS, read_parquet, spread, stream_parquet
+from fareloom.sources.tables import TABLE_SCHEMAS, read_parquet, spread_documents, stream_parquet
 from fareloom.streaming import requests, tickets
 
 Options = argparse.Namespace
@@ -43,6 +43,10 @@ def _settings(kind: type, options: Options) -> Any:
     return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
+def _documents(spark: SparkSession, options: Options) -> DataFrame:
+    return spread_documents(read_parquet(spark, options.input))
+
+
 def _arrivals(spark: SparkSession, options: Options, table: str) -> DataFrame:
     return stream_parquet(spark, options.input, TABLE_SCHEMAS[table], options.files_per_batch)
 
@@ -50,13 +54,13 @@ def _arrivals(spark: SparkSession, options: Options, table: str) -> DataFrame:
 @_command("ingest", "input", "output")
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Load a table of delivered CSV files into one raw ticket table."""
-    return ingest.ingest_exports(spread(read_parquet(spark, options.input)), options.output)
+    return ingest.ingest_exports(_documents(spark, options), options.output)
 
 
 @_command("merge", "input", "output")
 def _merge(spark: SparkSession, options: Options) -> DataFrame:
     """Merge newly delivered CSV files into a store that holds each distinct ticket once."""
-    return ingest.merge_exports(spread(read_parquet(spark, options.input)), options.output)
+    return ingest.merge_exports(_documents(spark, options), options.output)
 
 
 @_command("profile", "input", "output", head_rows=5)
@@ -137,7 +141,7 @@ def _score(spark: SparkSession, options: Options) -> DataFrame:
 @_command("score-requests", "package", "input", "output")
 def _score_requests(spark: SparkSession, options: Options) -> DataFrame:
     """Answer a table of JSON pricing requests with a package."""
-    return pricing.score_requests(options.package, spread(read_parquet(spark, options.input)), options.output)
+    return pricing.score_requests(options.package, _documents(spark, options), options.output)
 
 
 @_command("score-forms", "package", "input", "history", "output", id_column="fare_id")

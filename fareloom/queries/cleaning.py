@@ -10,12 +10,17 @@ from fareloom.plans import preprocess
 from fareloom.queries import sql_parts as sql
 from fareloom.schema import MONEY_FIELDS, NUMERIC_FIELDS, TICKET_FIELDS
 from fareloom.sources.scratch import checkpoint, new_folder
-from fareloom.sources.tables import read_table
+from fareloom.sources.tables import read_table, spread_tickets
+
+
+def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw tickets, laid out for parsing."""
+    return spread_tickets(read_table(spark, data_dir, "raw_tickets"))
 
 
 def clean_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table: each distinct usable ticket, typed and normalised, with its calendar fields."""
-    tickets, _ = preprocess.write_clean_table(read_table(spark, data_dir, "raw_tickets"), new_folder(spark, "clean"))
+    tickets, _ = preprocess.write_clean_table(read_raw(spark, data_dir), new_folder(spark, "clean"))
     return tickets
 
 
@@ -24,7 +29,7 @@ CLEAN_TICKETS_SQL = f"select * from {sql.CLEAN_TICKETS}"
 
 def rejected_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row that cleaning drops, why, and for a repeat the row it repeats."""
-    rejected = preprocess.quarantine(read_table(spark, data_dir, "raw_tickets"), new_folder(spark, "quarantine"))
+    rejected = preprocess.quarantine(read_raw(spark, data_dir), new_folder(spark, "quarantine"))
     return rejected.select("row_id", "reason", "first_row_id")
 
 
@@ -41,7 +46,7 @@ REJECTED_TICKETS_SQL = f"select row_id, reason, first_row_id from {_JUDGED_TICKE
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule drops and how many cells it nulls."""
-    return preprocess.audit_cleaning(read_table(spark, data_dir, "raw_tickets"), new_folder(spark, "audit"))
+    return preprocess.audit_cleaning(read_raw(spark, data_dir), new_folder(spark, "audit"))
 
 
 _AUDIT_CONDITIONS = [
@@ -83,7 +88,7 @@ group by kind, raw_value"""
 
 def repair_ticket_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable base, tax and total of every raw row, and where the total comes from."""
-    return cleaning.repaired_fares(read_table(spark, data_dir, "raw_tickets"))
+    return cleaning.repaired_fares(read_raw(spark, data_dir))
 
 
 REPAIR_TICKET_FARES_SQL = f"""
@@ -107,10 +112,10 @@ from {sql.RAW_CELLS}"""
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of each clean ticket in a repeatable random split that sets a fifth aside for testing."""
-    ids = checkpoint(cleaning.clean_ids(read_table(spark, data_dir, "raw_tickets")))
+    ids = checkpoint(cleaning.clean_ids(read_raw(spark, data_dir)))
     return with_test_flag(ids, "row_id")
 
 
 def preprocess_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of a run that cleans, splits and encodes the raw tickets."""
-    return preprocess.preprocess(read_table(spark, data_dir, "raw_tickets"), new_folder(spark, "preprocess"))
+    return preprocess.preprocess(read_raw(spark, data_dir), new_folder(spark, "preprocess"))

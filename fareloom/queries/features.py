@@ -11,12 +11,12 @@ from fareloom.operators.model_inputs import model_rows, readiness
 from fareloom.queries import sql_parts as sql
 from fareloom.schema import CATEGORICAL_INPUTS, FARE, HEADERS, MODEL_INPUTS, NUMERIC_INPUTS
 from fareloom.sources.scratch import new_folder
-from fareloom.sources.tables import read_table
+from fareloom.sources.tables import read_table, spread_tickets
 
 
 def read_matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     """The fare history under the standard encoding, fitted on its train rows."""
-    return FeatureMatrix.from_tickets(read_table(spark, data_dir, "fare_history"), "fare_id")
+    return FeatureMatrix.from_tickets(spread_tickets(read_table(spark, data_dir, "fare_history")), "fare_id")
 
 
 def read_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

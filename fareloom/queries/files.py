@@ -10,17 +10,21 @@ from fareloom.queries import sql_parts as sql
 from fareloom.schema import CATEGORICAL_INPUTS, TICKET_FIELDS, require_columns
 from fareloom.sources.csv_files import read_ticket_csv, write_ticket_csv
 from fareloom.sources.scratch import new_folder
-from fareloom.sources.tables import read_table, spread
+from fareloom.sources.tables import read_table, spread_documents, spread_tickets
+
+
+def _read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_documents(read_table(spark, data_dir, "ticket_exports"))
 
 
 def ingest_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all acceptable delivered files, loaded by header into one raw ticket table."""
-    return ingest.ingest_exports(spread(read_table(spark, data_dir, "ticket_exports")), new_folder(spark, "ingest"))
+    return ingest.ingest_exports(_read_exports(spark, data_dir), new_folder(spark, "ingest"))
 
 
 def merge_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickets each delivered file adds to a new store that holds every distinct ticket once."""
-    return ingest.merge_exports(spread(read_table(spark, data_dir, "ticket_exports")), new_folder(spark, "merge"))
+    return ingest.merge_exports(_read_exports(spark, data_dir), new_folder(spark, "merge"))
 
 
 def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files that cannot be loaded, each with its reason and the required headers it lacks."""
-    return exports.rejected_files(spread(read_table(spark, data_dir, "ticket_exports")))
+    return exports.rejected_files(_read_exports(spark, data_dir))
 
 
 def export_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def fare_history_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare history as the next stage reads it after it was handed over as CSV files."""
     history = require_columns(read_table(spark, data_dir, "fare_history"))
     folder = new_folder(spark, "handoff")
-    write_ticket_csv(history, folder)
+    write_ticket_csv(spread_tickets(history), folder)
     return read_ticket_csv(spark, folder, history.schema)
 
 

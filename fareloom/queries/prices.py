@@ -9,7 +9,7 @@ from fareloom.plans.indicators import report_indicators
 from fareloom.queries import sql_parts as sql
 from fareloom.schema import FARE
 from fareloom.sources.scratch import new_folder
-from fareloom.sources.tables import read_table
+from fareloom.sources.tables import read_table, spread_tickets
 
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ FARE_BY_ROUTE_SQL = _ranked_sql("route", "desc")
 
 def fare_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare statistics by route, source, destination, season, class, stopovers and booking window in one table."""
-    return prices.dimension_statistics(read_prices(spark, data_dir)).select("dimension", "group_value", *prices.FIGURES)
+    labelled = prices.price_frame(spread_tickets(read_table(spark, data_dir, "fare_history")))
+    return prices.dimension_statistics(labelled).select("dimension", "group_value", *prices.FIGURES)
 
 
 FARE_BY_DIMENSION_SQL = sql.union_all(

@@ -19,11 +19,15 @@ from fareloom.queries.features import read_matrix, read_train_rows
 from fareloom.schema import CATEGORICAL_INPUTS, HEADERS, MODEL_INPUTS, NUMERIC_INPUTS, TIME_FIELDS
 from fareloom.sources import storage
 from fareloom.sources.scratch import new_folder
-from fareloom.sources.tables import read_table, spread, table_location
+from fareloom.sources.tables import read_table, spread_documents, table_location
 
 VERSION = "v1"
 
 
+def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_documents(read_table(spark, data_dir, "predict_requests"))
+
+
 def _ridge_model(spark: SparkSession, data_dir: str) -> FareModel:
     matrix = read_matrix(spark, data_dir)
     return FareModel.fit(matrix, RIDGE, alpha=1.0).measured_on(matrix)
@@ -92,7 +96,7 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON pricing request follows the payload rules and, if not, which one it breaks."""
-    return requests.validate(read_table(spark, data_dir, "predict_requests"))
+    return requests.validate(_read_requests(spark, data_dir))
 
 
 JUDGED_REQUESTS = """(
@@ -120,7 +124,7 @@ VALIDATE_REQUESTS_SQL = f"select request_id, status, cast(len(records) as int) a
 
 def request_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all valid requests as model inputs."""
-    return requests.model_inputs(spread(read_table(spark, data_dir, "predict_requests")))
+    return requests.model_inputs(_read_requests(spark, data_dir))
 
 
 _RECORD_PATHS = {name: f"""'$."{HEADERS[name]}"'""" for name in MODEL_INPUTS + TIME_FIELDS}
@@ -151,7 +155,7 @@ from (
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response to each logged request: its fares, or a refusal."""
-    logged = spread(read_table(spark, data_dir, "predict_requests"))
+    logged = _read_requests(spark, data_dir)
     responses = pricing.score_requests(write_ridge_package(spark, data_dir), logged, new_folder(spark, "responses"))
     return responses.select("request_id", "status_code", "prediction_count", "predictions")
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.operators import distributions, profiling
 from fareloom.plans.profile import profile_tickets
 from fareloom.queries import sql_parts as sql
+from fareloom.queries.cleaning import read_raw
 from fareloom.schema import FARE, NUMERIC_FIELDS, NUMERIC_INPUTS
 from fareloom.sources.scratch import new_folder
-from fareloom.sources.tables import read_table
+from fareloom.sources.tables import read_table, spread_tickets
 
 _SPREAD = """
     avg(value) as mean_value, stddev_samp(value) as std_value, min(value) as min_value,
@@ -24,7 +25,7 @@ _NUMERIC_CELLS = f"""(
 
 def profile_raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, duplicates, spread and outliers of each raw column."""
-    return profile_tickets(read_table(spark, data_dir, "raw_tickets"), new_folder(spark, "profile"))
+    return profile_tickets(read_raw(spark, data_dir), new_folder(spark, "profile"))
 
 
 PROFILE_RAW_TICKETS_SQL = f"""
@@ -49,7 +50,7 @@ from counts left join spreads using (column_name) left join outliers using (colu
 
 def approx_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of each raw numeric field and the outliers they imply."""
-    return profiling.approximate_outlier_profile(read_table(spark, data_dir, "raw_tickets"))
+    return profiling.approximate_outlier_profile(read_raw(spark, data_dir))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,9 @@ select column_name, count(value) as value_count, {_SPREAD} from {_NUMERIC_CELLS}
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation for each ordered pair of numeric columns of the fare history."""
-    return profiling.correlations(profiling.numeric_columns(read_table(spark, data_dir, "fare_history")))
+    return profiling.correlations(
+        profiling.numeric_columns(spread_tickets(read_table(spark, data_dir, "fare_history")))
+    )
 
 
 CORRELATION_MATRIX_SQL = f"""

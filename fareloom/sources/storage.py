@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,13 @@ def read_json(spark: SparkSession, location: str) -> Any:
     return json.loads(read_text(spark, location))
 
 
+def row_group_sizes(spark: SparkSession, uri: str) -> list[int]:
+    """The number of rows in each row group of a Parquet file, from its footer."""
+    file_system, path = locate(spark, unquote(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return [group.getRowCount() for group in reader.readFooter(file_system.getConf(), path).getBlocks()]
+
+
 def file_checksums(spark: SparkSession, location: str) -> DataFrame:
     """``file_name``, ``byte_count`` and ``sha256`` of a file, or of every data file below a folder.
 

@@ -21,6 +21,9 @@ TABLE_SCHEMAS = {
     "predict_requests": "request_id bigint, received_at timestamp_ntz, payload string",
 }
 
+# From how many rows on spreading a table saves more than its shuffle costs: single tickets, and whole documents.
+SPREAD_TICKETS, SPREAD_DOCUMENTS = 300_000, 500
+
 
 def table_location(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")
@@ -57,13 +60,26 @@ def without_non_finite(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: finite_or_null(name) for name in columns_of_type(frame, "double", "float")})
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a freshly read table out to all cores if it has too few files to occupy them.
+def spread_tickets(table: DataFrame) -> DataFrame:
+    """Deal a freshly read table out by its first column, a unique id, if it could not occupy the cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, table.columns[0]) if _is_lopsided(table, cores, SPREAD_TICKETS) else table
+
 
-    This pays ahead of costly work per row, such as parsing documents. A table that fills more than one
-    wave of tasks is left alone, so a large one is never shuffled.
-    """
+def spread_documents(table: DataFrame) -> DataFrame:
+    """Deal a freshly read table of files or requests out in turns if it could not occupy the cores."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) < cores:
-        return table.repartition(cores)
-    return table
+    return table.repartition(cores) if _is_lopsided(table, cores, SPREAD_DOCUMENTS) else table
+
+
+def _is_lopsided(table: DataFrame, cores: int, min_rows: int) -> bool:
+    """Whether the table is a single Parquet file in which one row group has the rows of over three cores.
+
+    Data frame libraries write such files. A row group cannot be split among tasks, so costly work per row would
+    leave most cores idle. Any table of several files is read as it lies.
+    """
+    files = table.inputFiles()
+    if len(files) != 1:
+        return False
+    group_rows = storage.row_group_sizes(table.sparkSession, files[0])
+    return sum(group_rows) >= min_rows and max(group_rows) * cores > 3 * sum(group_rows)

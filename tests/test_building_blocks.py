@@ -5,6 +5,8 @@ from statistics import fmean
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from fareloom.operators.ordering import numbered, top
 from fareloom.operators.reshape import computed_once
 from fareloom.session import side_by_side
 from fareloom.sources import scratch, storage
+from fareloom.sources.tables import read_table, spread_documents
 from tests.compare import assert_same_rows
 from tests.samples import frame
 
@@ -117,3 +120,10 @@ def test_actions_side_by_side_keep_their_order_and_raise(spark):
     assert side_by_side(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+@pytest.mark.parametrize(("rows", "group_rows", "is_spread"), [(6400, 6400, True), (64, 64, False), (6400, 10, False)])
+def test_only_a_large_file_of_few_row_groups_is_spread(spark, tmp_path, rows, group_rows, is_spread):
+    pq.write_table(pa.table({"id": range(rows)}), tmp_path / "one file.parquet", row_group_size=group_rows)
+    table = read_table(spark, str(tmp_path), "one file")
+    assert (spread_documents(table) is not table) == (is_spread and spark.sparkContext.defaultParallelism > 3)
