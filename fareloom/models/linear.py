@@ -85,7 +85,7 @@ class LinearTrainer:
 
     def fit(self, family: str, params: Mapping[str, Any]) -> LinearModel:
         """The model fitted on all train rows."""
-        return self._train.fit(family, params.get("alpha", 0.0))
+        return self._train.fit(family, 0.0 if family == LEAST_SQUARES else params["alpha"])
 
     def held_out_errors(self, family: str, candidates: Sequence[Mapping[str, Any]]) -> list[list[float]]:
         """For each candidate, the mean squared error on each fold of a fit on the other folds."""

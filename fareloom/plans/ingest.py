@@ -15,6 +15,7 @@ from fareloom.sources.scratch import measure
 from fareloom.sources.tables import write_parquet
 
 EXPORT_COLUMNS = ("file_id", "file_name", "csv_text")
+FINISHED_MARK = "_FINISHED"
 
 
 def ingest_exports(exports: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def merge_exports(exports: DataFrame, folder: str) -> DataFrame:
     """Add the tickets of files not merged before to the store in ``folder``, and return its ledger of files.
 
     A run writes ``tickets/load=N`` and then ``files/load=N``, which lists the files it has dealt with. A load
-    counts only once that list is complete; an interrupted one is done again under the same number. So a stop
+    counts only once it is marked finished; an interrupted one is done again under the same number. So a stop
     neither loses nor repeats a ticket, and a run without new files changes nothing. One run at a time may
     write to a store.
     """
@@ -56,6 +57,7 @@ def merge_exports(exports: DataFrame, folder: str) -> DataFrame:
         "record_count - count as skipped_count",
     )
     write_parquet(entries, storage.join(folder, "files", load))
+    storage.write_text(spark, storage.join(folder, "files", load, FINISHED_MARK), "")
     return _read_loads(spark, folder, "files", [*loads, load])
 
 
@@ -67,9 +69,8 @@ def merged_tickets(spark: SparkSession, folder: str) -> DataFrame:
 def finished_loads(spark: SparkSession, folder: str) -> list[str]:
     """The names of the loads that count; none if ``folder`` is no store yet."""
     ledger = storage.join(folder, "files")
-    return [
-        load for load in storage.list_names(spark, ledger) if storage.is_complete(spark, storage.join(ledger, load))
-    ]
+    loads = storage.list_names(spark, ledger)
+    return [load for load in loads if storage.exists(spark, storage.join(ledger, load, FINISHED_MARK))]
 
 
 def _read_loads(spark: SparkSession, folder: str, table: str, loads: list[str]) -> DataFrame:

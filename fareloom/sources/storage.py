@@ -27,11 +27,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    return exists(spark, join(folder, "_SUCCESS"))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     file_system, path = locate(spark, folder)

@@ -27,14 +27,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        return writer.option("checkpointLocation", storage.join(folder, "checkpoint")).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    for name, value in STATE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return writer.option("checkpointLocation", storage.join(folder, "checkpoint")).trigger(**trigger).start()
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -57,6 +57,20 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
+def test_headers_with_empty_and_repeated_names_are_compared_too(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text(",Airline,Airline\n0,first,second\n")
+    assert_same_rows(read_csv(spark, str(tmp_path)).select("unnamed", "airline"), [("0", "first")] * 2)
+    (tmp_path / "c.csv").write_text(",Source,Airline\n0,DAC,A\n")
+    with pytest.raises(SchemaError, match="differ in their headers"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_byte_order_mark_is_no_part_of_the_first_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f'{BYTE_ORDER_MARK}"Airline",Source\r\nA,DAC\r\n\r\nB\r\n'.encode())
+    assert_same_rows(read_csv(spark, str(tmp_path)).select("airline", "source_code"), [("A", "DAC"), ("B", None)])
+
+
 def test_an_export_with_counters_and_windows_line_ends(spark, tmp_path):
     lines = [
         f"{BYTE_ORDER_MARK},Unnamed: 0.1,{HEADER}", *(f"{n},{n},A,dac,CXB,2025-01-01 10:00:00,900" for n in range(2))

@@ -15,6 +15,7 @@ from fareloom.queries.features import read_train_rows
 from fareloom.sources.csv_files import read_csv
 from tests.by_hand import DenseMatrix
 from tests.compare import assert_same_rows, sql_rows
+from tests.running import run_all
 from tests.samples import history
 
 
@@ -28,21 +29,36 @@ def dense(data_dir):
     return DenseMatrix(data_dir)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    queries = [
+        training.train_baseline_model,
+        training.baseline_coefficients,
+        training.baseline_test_predictions,
+        training.baseline_errors_by_route,
+        training.tune_ridge,
+        training.tune_lasso,
+        training.lasso_feature_impact,
+        training.regularization_effect,
+    ]
+    return run_all(lambda query: query(spark, data_dir), queries)
+
+
 def assert_has_figures(row, expected: dict, tolerance: float = 1e-7):
     shared = {name: value for name, value in expected.items() if name in row}
     assert shared and {name: row[name] for name in shared} == pytest.approx(shared, rel=tolerance)
 
 
-def test_baseline_metrics(spark, data_dir, dense):
-    row = training.train_baseline_model(spark, data_dir).first()
+def test_baseline_metrics(result_of, dense):
+    row = result_of(training.train_baseline_model).first()
     assert row[:3] == (dense.train.sum(), dense.test.sum(), len(dense.names))
     assert_has_figures(row, dense.metrics(*dense.ridge(0)))
     assert row[-3:] == (row.train_r2 - row.test_r2, row.test_mae - row.train_mae, row.test_rmse - row.train_rmse)
 
 
-def test_baseline_coefficients_are_the_smallest_best_fit(spark, data_dir, dense):
+def test_baseline_coefficients_are_the_smallest_best_fit(result_of, dense):
     weights, intercept = dense.ridge(0)
-    rows = training.baseline_coefficients(spark, data_dir).orderBy("coefficient_rank").collect()
+    rows = result_of(training.baseline_coefficients).orderBy("coefficient_rank").collect()
     coefficients = {row.feature_name: row.coefficient for row in rows}
     assert coefficients == pytest.approx(dict(zip(dense.names, weights)), abs=1e-3)
     assert [row.intercept for row in rows] == pytest.approx([intercept] * len(rows))
@@ -50,15 +66,15 @@ def test_baseline_coefficients_are_the_smallest_best_fit(spark, data_dir, dense)
     assert rows == sorted(rows, key=lambda row: (-abs(row.coefficient), row.feature_name))
 
 
-def test_baseline_predictions(spark, data_dir, dense):
+def test_baseline_predictions(result_of, dense):
     weights, intercept = dense.ridge(0)
     errors = dense.y - dense.x @ weights - intercept
     columns = (dense.ids, dense.y, dense.y - errors, errors, np.abs(errors), errors**2)
     expected = list(zip(*(column[dense.test].tolist() for column in columns)))
-    assert_same_rows(training.baseline_test_predictions(spark, data_dir), expected, tolerance=1e-5)
+    assert_same_rows(result_of(training.baseline_test_predictions), expected, tolerance=1e-5)
 
 
-def test_baseline_errors_by_route(spark, data_dir, dense):
+def test_baseline_errors_by_route(result_of, data_dir, dense):
     weights, intercept = dense.ridge(0)
     errors = np.abs(dense.y - dense.x @ weights - intercept)
     route_of = {
@@ -69,13 +85,13 @@ def test_baseline_errors_by_route(spark, data_dir, dense):
     for route in set(routes):
         sides = [errors[(routes == route) & side] for side in (dense.train, dense.test)]
         expected.append((route, *map(len, sides), *(float(side.mean()) if len(side) else None for side in sides)))
-    actual = training.baseline_errors_by_route(spark, data_dir)
+    actual = result_of(training.baseline_errors_by_route)
     assert_same_rows(
         actual.select("route", "train_rows", "test_rows", "train_mae", "test_mae"), expected, tolerance=1e-5
     )
 
 
-def test_the_ridge_search(spark, data_dir, dense):
+def test_the_ridge_search(spark, result_of, data_dir, dense):
     train = read_train_rows(spark, data_dir)
     fold_of = dict(train.select("fare_id", sample_folds(train, "fare_id", 0.25, 3)).dropna().collect())
     folds = np.array([fold_of.get(fare_id, -1) for fare_id in dense.ids])
@@ -86,7 +102,7 @@ def test_the_ridge_search(spark, data_dir, dense):
 
     alphas = search.GRIDS["Ridge"]["alpha"]
     expected = {alpha: np.sqrt(np.mean([held_out_error(alpha, fold) for fold in range(3)])) for alpha in alphas}
-    rows = training.tune_ridge(spark, data_dir).collect()
+    rows = result_of(training.tune_ridge).collect()
     assert {row.alpha: row.cv_rmse for row in rows} == pytest.approx(expected)
     (best,) = [row for row in rows if row.is_best]
     assert best.alpha == min(expected, key=expected.get)
@@ -94,16 +110,16 @@ def test_the_ridge_search(spark, data_dir, dense):
     assert {row.test_rmse for row in rows if not row.is_best} == {None}
 
 
-def test_the_lasso_search(spark, data_dir, dense):
-    rows = training.tune_lasso(spark, data_dir).collect()
+def test_the_lasso_search(result_of, dense):
+    rows = result_of(training.tune_lasso).collect()
     assert tuple(row.alpha for row in rows) == search.GRIDS["Lasso"]["alpha"]
     (best,) = [row for row in rows if row.is_best]
     assert best.cv_rmse == min(row.cv_rmse for row in rows)
     assert best.train_rmse == pytest.approx(dense.metrics(*dense.lasso(best.alpha))["train_rmse"], rel=1e-4)
 
 
-def test_the_lasso_reaches_its_optimum_and_drops_features(spark, data_dir, dense):
-    impacts = {row.feature_name: row.importance for row in training.lasso_feature_impact(spark, data_dir).collect()}
+def test_the_lasso_reaches_its_optimum_and_drops_features(result_of, dense):
+    impacts = {row.feature_name: row.importance for row in result_of(training.lasso_feature_impact).collect()}
     weights = np.array([impacts[name] for name in dense.names])
     assert dense.lasso_objective(weights, 100) == pytest.approx(
         dense.lasso_objective(dense.lasso(100)[0], 100), rel=1e-7
@@ -111,8 +127,8 @@ def test_the_lasso_reaches_its_optimum_and_drops_features(spark, data_dir, dense
     assert 0 < np.count_nonzero(weights) < len(weights) / 2
 
 
-def test_the_penalty_curve(spark, data_dir, dense):
-    rows = {(row.model_family, row.alpha): row for row in training.regularization_effect(spark, data_dir).collect()}
+def test_the_penalty_curve(result_of, dense):
+    rows = {(row.model_family, row.alpha): row for row in result_of(training.regularization_effect).collect()}
     assert len(rows) == 14
     for alpha in search.DIAGNOSTIC_ALPHAS:
         assert_has_figures(rows["Ridge", alpha], dense.metrics(*dense.ridge(alpha)))

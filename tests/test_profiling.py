@@ -71,9 +71,9 @@ def test_a_column_that_is_constant_on_the_shared_rows_has_no_correlation(spark):
 
 
 def test_a_constant_falls_in_the_middle_bin(spark):
-    counts = distributions.histogram(frame(spark, "fare double", [(7.0,), (7.0,), (None,)]), [], "fare")
+    counts = distributions.histogram(frame(spark, "fare double", [(7.0,), (7.0,), (None,)]), [], "fare", "size")
     assert counts.count() == 40
-    assert_same_rows(counts.where("value_count > 0"), [(20, 7.0, 7.025, 2)])
+    assert_same_rows(counts.where("size > 0"), [(20, 7.0, 7.025, 2)])
 
 
 def test_the_density_of_the_history(spark, data_dir):

@@ -9,6 +9,7 @@ import fareloom.queries
 from fareloom.models import encoding
 from fareloom.operators import joins, quantiles
 from tests.compare import assert_matches_sql
+from tests.running import run_all
 
 MODULES = [
     importlib.import_module(module.name) for module in pkgutil.iter_modules(
@@ -47,36 +48,63 @@ SIZE_DEPENDENT = (
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "percentile(", "median(")
 
 
-def check(spark, name, data_dir):
-    query, sql = STATED[name]
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
-    return result
+def check_all(spark, names, data_dir, settings=None):
+    """Compare the queries with their SQL in a session of their own."""
+    session = spark.newSession()
+    for setting, value in (settings or {}).items():
+        session.conf.set(setting, value)
+
+    def check(name):
+        query, sql = STATED[name]
+        result = query(session, data_dir)
+        assert_matches_sql(result, sql, data_dir)
+        return result
+
+    return run_all(check, reversed(list(names)))
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, medium_dir):
+    return check_all(spark, STATED, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(spark, rough_dir):
+    return check_all(spark, STATED, rough_dir, {"spark.sql.session.timeZone": "Europe/Berlin"})
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir):
+    return check_all(spark, set(STATED) - NEED_ROWS, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def as_if_large(spark, rough_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(joins, "ROWS_PER_SALT", 20)
+        patch.setattr(quantiles, "MAX_PIECES", 8)
+        patch.setattr(encoding, "INLINE_CATEGORIES", 30)
+        return check_all(spark, SIZE_DEPENDENT, rough_dir, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, medium_dir, name, capsys):
-    check(spark, name, medium_dir).explain()
+def test_on_the_sample_tables(on_sample_tables, name, capsys):
+    on_sample_tables(name).explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_another_time_zone(spark, rough_dir, configure, name):
-    configure("spark.sql.session.timeZone", "Europe/Berlin")
-    check(spark, name, rough_dir)
+def test_on_awkward_tables_in_another_time_zone(on_awkward_tables, name):
+    on_awkward_tables(name)
 
 
 @pytest.mark.parametrize("name", sorted(set(STATED) - NEED_ROWS))
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables(name)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_methods_for_large_tables(spark, rough_dir, configure, monkeypatch, name):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(quantiles, "MAX_PIECES", 8)
-    monkeypatch.setattr(encoding, "INLINE_CATEGORIES", 30)
-    check(spark, name, rough_dir)
+def test_with_the_methods_for_large_tables(as_if_large, name):
+    as_if_large(name)

@@ -11,10 +11,12 @@ from fareloom.operators.sampling import sample_folds
 from fareloom.queries import training
 from tests.by_hand import greedy_tree
 from tests.compare import assert_same_rows
+from tests.running import run_all
 from tests.samples import history
 
 FOREST = {"n_estimators": 100, "max_depth": 4, "max_features": "0.7", "min_samples_split": 10}
 BOOSTING = {"n_estimators": 6, "max_depth": 2, "learning_rate": 0.5, "subsample": 0.85}
+SEARCHES = {training.tune_decision_tree: 8, training.tune_random_forest: 6, training.tune_gradient_boosting: 6}
 
 
 @pytest.fixture(scope="module")
@@ -130,15 +132,14 @@ def test_impossible_searches_are_refused(settings):
         search.SearchSettings(**settings)
 
 
-@pytest.mark.parametrize(
-    ("query", "count"), [
-        (training.tune_decision_tree, 8),
-        (training.tune_random_forest, 6),
-        (training.tune_gradient_boosting, 6),
-    ]
-)
-def test_searches_refit_their_best_candidate(spark, small_dir, query, count):
-    rows = query(spark, small_dir).collect()
+@pytest.fixture(scope="module")
+def searched(spark, small_dir):
+    return run_all(lambda query: query(spark, small_dir).collect(), SEARCHES)
+
+
+@pytest.mark.parametrize(("query", "count"), SEARCHES.items())
+def test_searches_refit_their_best_candidate(searched, query, count):
+    rows = searched(query)
     assert [row.candidate_no for row in rows] == list(range(1, count + 1))
     best = min(rows, key=lambda row: row.cv_rmse)
     assert [row for row in rows if row.is_best] == [row for row in rows if row.test_r2 is not None] == [best]
