@@ -24,6 +24,7 @@ from fareloom.models.matrix import FeatureMatrix
 from fareloom.models.vectors import with_feature_vector
 from fareloom.operators.reshape import computed_once
 from fareloom.sources import storage
+from fareloom.sources.scratch import checkpoint
 
 LEAST_SQUARES, RIDGE, LASSO = "LinearRegression", "Ridge", "Lasso"
 LINEAR_FAMILIES = (LEAST_SQUARES, RIDGE, LASSO)
@@ -194,6 +195,13 @@ class _Scanned:
         figures = rows.selectExpr("count(*)", "var_pop(label)", "coalesce(stddev_samp(label), 0)")
         self.size, self.label_variance, self._label_deviation = figures.first()
 
+    @cached_property
+    def _vectors(self) -> DataFrame:
+        """Shared by all fits, and cut loose from per-feature metadata that every task would otherwise carry."""
+        width = {"ml_attr": {"num_attrs": self._encoding.feature_count}}
+        vectors = with_feature_vector(self._rows, self._encoding).withMetadata("features", width)
+        return checkpoint(vectors.select("label", "features"))
+
     def fit(self, family: str, alpha: float) -> LinearModel:
         # Spark ML averages the squared error and divides its L2 penalty by the sample deviation of the label.
         strength = alpha if family == LASSO else alpha * self._label_deviation / self.size
@@ -204,7 +212,7 @@ class _Scanned:
             solver="l-bfgs",
             maxIter=MAX_ITERATIONS,
             tol=1e-10,
-        ).fit(with_feature_vector(self._rows, self._encoding))
+        ).fit(self._vectors)
         return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def mean_squared_error(self, model: LinearModel) -> float:

@@ -51,7 +51,10 @@ def fare_outliers(prices: DataFrame, id_column: str = "fare_id") -> DataFrame:
 
 
 def airline_comparison(prices: DataFrame) -> DataFrame:
-    """The airlines of each route, cheapest first, with the percentage by which each lies above the route's mean."""
+    """The airlines of each route, cheapest first, with the percentage by which each lies above the route's mean.
+
+    The windows run after the aggregation, over one row per airline, so a route's ticket count does not weigh on them.
+    """
     offers = fare_statistics(prices.dropna(subset=[FARE]), ["route", "airline"])
     route = Window.partitionBy("route")
     route_mean = F.sum(F.col(AVERAGE) * F.col("flight_count")).over(route) / F.sum("flight_count").over(route)
