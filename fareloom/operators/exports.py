@@ -1,6 +1,7 @@
 """Ticket CSV files as sales desks deliver them: one row per file, each with a header of its own.
 
-A file is judged and taken apart within its row, so loading any number of them needs no shuffle.
+A file is judged and cut into records within its row, so loading needs no join or grouping. Only the records of
+very large files are shuffled, so that all tasks share the work on their cells.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from fareloom.operators.reshape import computed_once
 from fareloom.schema import INDEX_NAME_PATTERN, LEAKY_HEADERS, REQUIRED_HEADERS, TICKET_FIELDS, TICKET_HEADERS
 from fareloom.sources.scratch import checkpoint, measure
 
+LARGE_FILE_BYTES = 2 * 2**20
+
 
 def header_checks(exports: DataFrame) -> DataFrame:
     """For each file, the required headers it lacks and the index and leaky columns it has."""
@@ -57,10 +60,9 @@ def rejected_files(exports: DataFrame) -> DataFrame:
 
 def ticket_records(exports: DataFrame) -> DataFrame:
     """The data records of all acceptable files as raw tickets: every ticket field, as text or null."""
-    positions = F.transform(text_array(TICKET_HEADERS.values()), lambda name: F.array_position("headers", name) - 1)
-    files = _inspected(exports).withColumn("positions", positions.cast("array<int>"))
-    data = "if(reason is null, slice(records, 2, size(records)), null)"
-    records = files.selectExpr("file_id", "positions", f"posexplode({data}) as (offset, record)")
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    dealt_out = _data_records(exports.where(is_large)).hint("rebalance", "file_id", "offset")
+    records = _data_records(exports.where(~is_large)).union(dealt_out)
     quoted = records.withColumn("cells", csv_cells("record")).selectExpr(
         "file_id",
         "offset + 1 as record_no",
@@ -97,6 +99,14 @@ def _missing_required() -> Column:
     return F.array_except(text_array(REQUIRED_HEADERS), "headers")
 
 
+def _data_records(exports: DataFrame) -> DataFrame:
+    """Each data ``record`` of the acceptable files as text, with the ``positions`` of the ticket fields in it."""
+    positions = F.transform(text_array(TICKET_HEADERS.values()), lambda name: F.array_position("headers", name) - 1)
+    files = _inspected(exports).withColumn("positions", positions.cast("array<int>"))
+    data = "if(reason is null, slice(records, 2, size(records)), null)"
+    return files.selectExpr("file_id", "positions", f"posexplode({data}) as (offset, record)")
+
+
 def _inspected(exports: DataFrame) -> DataFrame:
     files = computed_once(exports, {"headers": _headers(), "records": csv_records("csv_text")})
     reason = (

@@ -54,6 +54,11 @@ def test_ingested_records(spark, data_dir):
     assert_same_rows(files.ingest_ticket_exports(spark, data_dir), records_by_hand(texts_of(data_dir)))
 
 
+def test_the_records_of_large_files_are_the_same_when_dealt_out(spark, rough_dir, monkeypatch):
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 1000)
+    assert_same_rows(files.ingest_ticket_exports(spark, rough_dir), records_by_hand(texts_of(rough_dir)))
+
+
 def test_rejected_files(spark, data_dir):
     reasons = [(file_id, read_export(text)[0]) for file_id, text in texts_of(data_dir).items()]
     rejected = files.rejected_export_files(spark, data_dir).select("file_id", "reason")
