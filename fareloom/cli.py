@@ -26,6 +26,7 @@ Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str], dict[str, Any]]] = {}
+_REPORT_SETTINGS = {"top_drivers": 20, "top_hotspots": 15, "min_support": HOTSPOT_SUPPORT}
 _STREAM_SETTINGS = {"interval": "", "files_per_batch": 0}
 
 
@@ -103,8 +104,7 @@ def _tune(spark: SparkSession, options: Options) -> DataFrame:
     return training.tune_and_compare(FeatureMatrix.load(spark, options.input), options.output, settings)
 
 
-@_command("interpret", "input", "output", tuning="", runs="", impacts="", top_drivers=20, top_hotspots=15,
-          min_support=HOTSPOT_SUPPORT)
+@_command("interpret", "input", "output", tuning="", runs="", impacts="", **_REPORT_SETTINGS)
 def _interpret(spark: SparkSession, options: Options) -> DataFrame:
     """Stage 6: report on clean tickets and on a run: the output of tune, or the newest in the tables of runs."""
     if options.tuning:
