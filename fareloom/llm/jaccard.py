@@ -1,8 +1,9 @@
 """Near duplicates by an exact Jaccard self-join of word shingles over prefix trees.
 
-Two similar sets must share one of their rarest few tokens. Each such token is the *anchor* of a tree, and a pair is
-examined only in the tree of the first token that it shares. A crowded anchor is cut into tiles of bounded size. Tiles
-report link counts and a spanning star, never the pairs, so what is shuffled back does not grow with their number.
+Two similar sets must share one of their rarest few tokens, their *anchors*. Anchors with much the same sets belong to
+one tree, so a set travels to few trees, and a pair is examined only in the tree of the first token that it shares. A
+crowded tree is cut into tiles of bounded size. Tiles report link counts and a spanning star, never the pairs, so what
+is shuffled back does not grow with their number.
 """
 
 from __future__ import annotations
@@ -34,13 +35,14 @@ _LINKS = pa.schema({"set_key": pa.binary(), "node": pa.int64(), "other": pa.int6
 
 
 class _Member(NamedTuple):
-    anchor: int
+    tree: int
     tile: int
     set_key: bytes
     node: int
     copies: int
     is_stored: bool
     is_probing: bool
+    anchors: list[int]
     content: OrderedSet
 
 
@@ -65,8 +67,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Da
             F.min("doc_id").alias("node"), F.count("*").alias("copies")
         )
     )
-    tiles = _deal_into_tiles(twins, threshold).repartition("anchor", "tile")
-    tiles = tiles.sortWithinPartitions("anchor", "tile", "n_shingles", "set_key")
+    tiles = _deal_into_tiles(twins, checkpoint(_memberships(twins, threshold))).repartition("tree", "tile")
+    tiles = tiles.sortWithinPartitions("tree", "tile", "n_shingles", "set_key")
     links = checkpoint(tiles.mapInArrow(partial(_join_tiles, threshold=threshold), from_arrow_schema(_LINKS)))
 
     alike = is_similar(F.col("n_shared"), F.col("n_shingles"), F.col("n_shingles"), threshold)
@@ -99,43 +101,54 @@ def _with_set_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.withColumns({name: F.when(can_link, value) for name, value in kept.items()})
 
 
-def _deal_into_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row for each set, anchor and tile, so that every stored set meets every probing set of its anchor once.
+def _memberships(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set and each ``tree`` that it must visit, its ``anchors`` there and whether it ``is_stored`` there.
 
     A set probes at the tokens from which enough of it is left to match a subset of itself. It is stored, as the
-    smaller of a pair, only where enough is left to match a set of its own size.
+    smaller of a pair, only where enough is left to match a set of its own size. An anchor's tree is the least hash
+    among its sets, which two anchors share the more often the more their sets overlap.
     """
     size, left = F.col("n_shingles"), F.reverse(running(F.reverse("weights"), lambda a, b: a + b))
     prefix = F.filter(left, lambda rest: is_similar(rest.cast("bigint"), rest, size, threshold))
-    anchored = sets.select("*", F.posexplode(prefix).alias("position", "left")).withColumns(
-        {
-            "anchor": F.get("tokens", "position"),
-            "is_stored": is_similar(F.col("left").cast("bigint"), size, size, threshold),
-        }
+    anchored = sets.select("*", F.posexplode_outer(prefix).alias("position", "left")).select(
+        "set_key",
+        F.size("tokens").alias("n_tokens"),
+        F.get("tokens", "position").alias("anchor"),
+        is_similar(F.col("left").cast("bigint"), size, size, threshold).alias("is_stored"),
     )
+    anchors = anchored.groupBy("anchor").agg(
+        F.count("*").alias("members"), F.bool_or("is_stored").alias("stores"), F.min(F.xxhash64("set_key")).alias("tree")
+    )
+    useful = measure(anchors.where("members > 1 and stores").drop("stores"))
+    visits = attach(anchored, useful, ["anchor"], weight="members").groupBy("set_key", "n_tokens", "tree")
+    return visits.agg(F.collect_list("anchor").alias("anchors"), F.bool_or("is_stored").alias("is_stored"))
+
+
+def _deal_into_tiles(sets: DataFrame, memberships: DataFrame) -> DataFrame:
+    """One row for each set, tree and tile, so that every stored set meets every probing set of its tree once."""
+    is_stored, rows, columns = F.col("is_stored"), F.col("rows"), F.col("columns")
 
     def blocks(counted: Column) -> Column:
-        tokens = F.sum(F.when(counted, F.size("tokens")))
+        tokens = F.sum(F.when(counted, F.col("n_tokens")))
         return F.ceil(F.greatest(F.count_if(counted) / SETS_PER_TILE, tokens / TOKENS_PER_TILE))
 
-    anchors = anchored.groupBy("anchor").agg(
-        F.count("*").alias("members"), blocks(F.col("is_stored")).alias("rows"), blocks(F.lit(True)).alias("columns")
+    grids = memberships.groupBy("tree").agg(
+        F.count("*").alias("members"), blocks(is_stored).alias("rows"), blocks(F.lit(True)).alias("columns")
     )
-    placed = attach(anchored, measure(anchors.where("members > 1 and rows > 0")), ["anchor"], weight="members")
-    rows, columns = F.col("rows"), F.col("columns")
+    placed = attach(memberships, measure(grids), ["tree"], weight="members").join(sets, "set_key")
     row, column = F.pmod(F.xxhash64("set_key"), rows), F.pmod(F.xxhash64("set_key"), columns)
     down = F.sequence(column, rows * columns - 1, columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
-    tiled = placed.withColumn("tile", F.explode(F.when(F.col("is_stored"), F.array_union(down, across)).otherwise(down)))
+    tiled = placed.withColumn("tile", F.explode(F.when(is_stored, F.array_union(down, across)).otherwise(down)))
     roles = {
-        "is_stored": F.col("is_stored") & (F.expr("tile div columns") == row),
+        "is_stored": is_stored & (F.expr("tile div columns") == row),
         "is_probing": F.col("tile") % columns == column,
     }
     return tiled.withColumns(roles).select(*_Member._fields[:-1], "n_shingles", "tokens", "weights")
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    tiles = groupby(_members(batches), key=lambda member: (member.anchor, member.tile))
+    tiles = groupby(_members(batches), key=lambda member: (member.tree, member.tile))
     links = (link for _, members in tiles for link in _join_tile(list(members), threshold))
     for rows in batched(links, 10_000):
         yield pa.RecordBatch.from_pylist(rows, _LINKS)
@@ -158,10 +171,11 @@ def _join_tile(members: list[_Member], threshold: Fraction) -> Iterator[dict]:
         return
     tree = PrefixTree([member.content for member in members], stored)
     probes = np.flatnonzero([member.is_probing for member in members])
+    anchors = np.concatenate([members[number].anchors for number in stored])
     copies = np.array([member.copies for member in members])
     least = np.array([member.node for member in members])
     n_links = np.zeros(len(members), np.int64)
-    for number, partners in tree.matches(probes, members[0].anchor, threshold):
+    for number, partners in tree.matches(probes, anchors, threshold):
         n_links[number] += copies[partners].sum()
         n_links[partners] += copies[number]
         met = np.unique(least[np.append(partners, number)])

@@ -12,6 +12,8 @@ import numpy as np
 # Probes descend in groups small enough that their table of tokens by probes has at most this many cells.
 TABLE_CELLS = 4_000_000
 
+Match = tuple[int, np.ndarray]
+
 
 class OrderedSet(NamedTuple):
     """Ascending ``tokens`` with ``weights``. ``size`` also counts the elements that no other set has."""
@@ -48,11 +50,11 @@ class PrefixTree:
         for number in stored:
             self._insert(number)
 
-    def matches(self, probes: np.ndarray, anchor: int, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-        """Stored sets, each with the later ``probes`` that are similar to it and first meet it at ``anchor``."""
-        step = max(1, TABLE_CELLS // len(self._tokens))
+    def matches(self, probes: np.ndarray, anchors: np.ndarray, threshold: Fraction) -> Iterator[Match]:
+        """Stored sets, each with the later ``probes`` that are similar to it and first meet it at an anchor."""
+        step, is_anchor = max(1, TABLE_CELLS // len(self._tokens)), np.isin(self._tokens, anchors)
         for first in range(0, len(probes), step):
-            yield from self._descend(probes[first : first + step], np.searchsorted(self._tokens, anchor), threshold)
+            yield from self._descend(probes[first : first + step], is_anchor, threshold)
 
     def _insert(self, number: int) -> None:
         path = np.searchsorted(self._tokens, self._sets[number].tokens)
@@ -71,7 +73,7 @@ class PrefixTree:
             depth += common
         node.ends.append(number)
 
-    def _descend(self, probes: np.ndarray, anchor: int, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    def _descend(self, probes: np.ndarray, is_anchor: np.ndarray, threshold: Fraction) -> Iterator[Match]:
         """An overlap is computed once per edge and shared by all sets below it.
 
         A probe leaves out a subtree if it could not reach the threshold with the smallest set there even by matching
@@ -87,8 +89,9 @@ class PrefixTree:
             at_best = overlap + np.minimum(left[node.edge[0], alive], node.most_left)
             hopeful = is_similar(at_best, sizes[alive], self._sizes[node.smallest], threshold)
             hopeful &= probes[alive] > node.smallest
-            if node.edge[0] < anchor:
-                hopeful &= ~held[node.edge[node.edge < anchor]].any(axis=0)[alive]
+            if (unmet := hopeful & (overlap == 0)).any():
+                meets = held[node.edge][:, alive[unmet]] > 0
+                hopeful[unmet] = is_anchor[node.edge[meets.argmax(axis=0)]] | ~meets.any(axis=0)
             if not hopeful.any():
                 continue
             alive = alive[hopeful]

@@ -86,9 +86,9 @@ def test_trees_report_each_similar_pair_at_one_anchor(drawn, table_cells):
     found = Counter()
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(prefix_tree, "TABLE_CELLS", table_cells)
-        for anchor in range(1, 10):
-            for a, partners in tree.matches(everyone, anchor, Fraction(3, 5)):
-                found.update((a, b) for b in partners if anchor in drawn[a] & drawn[b])
+        for anchors in ([1, 4, 5], [2], [3, 6, 7, 8, 9]):
+            for a, partners in tree.matches(everyone, np.array(anchors), Fraction(3, 5)):
+                found.update((a, b) for b in partners)
     similar = [(a, b) for a, b in combinations(everyone, 2) if 5 * sum(drawn[a] & drawn[b]) >= 3 * sum(drawn[a] | drawn[b])]
     assert found == Counter(similar)
 
