@@ -48,4 +48,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         distance = F.pow(2, level).cast("int")
         return F.transform(partial, lambda value, i: combine(value, F.coalesce(F.get(partial, i - distance), F.lit(0))))
 
-    return bind(values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(all_) + 1).cast("int")), all_, widen))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
+
+    return bind(values, scan)

@@ -40,7 +40,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(rows: DataFrame, width: int, penalty: float) -> OrdinalModel:
-    """Fit stored rows (``grade``, ``weight``, and ``slots`` below ``width`` with their ``values``) by damped Newton steps.
+    """Fit stored rows (``grade``, ``weight``, ``slots`` below ``width``, their ``values``) by damped Newton steps.
 
     The loss is the weighted negative log-likelihood plus ``penalty`` times half the squared weights. Without two
     different grades there is nothing to learn, and the model always gives the one grade, or 0.

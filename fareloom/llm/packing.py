@@ -69,7 +69,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, search: Search = Search()) ->
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``length``, its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: ``length``, its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
     return sequences.agg(F.sum("length").alias("length"), parts).select(

@@ -41,7 +41,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
 
 def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """All rows and columns of ``docs``, with what ``find_personal_data`` finds replaced by marks such as ``[EMAIL]``."""
+    """All rows and columns, with what ``find_personal_data`` finds replaced by marks such as ``[EMAIL]``."""
     found = _with_spans(docs, settings)
     text = F.col("row.text")
     redacted = F.when(F.size("spans") > 0, redact(text, F.col("spans"))).otherwise(text)
@@ -53,7 +53,9 @@ def redact(text: Column, spans: Column) -> Column:
 
     def rebuilt(wide: Column, covered_to: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substr(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            # Decoding swallows a leading byte order mark, which must not be one of the text.
+            marked = F.concat(F.lit(_BYTE_ORDER_MARK), F.substr(wide, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
 
         def up_to_mark(span: Column, index: Column) -> Column:
             done = F.coalesce(F.get(covered_to, index - 1), F.lit(0))
@@ -101,14 +103,15 @@ def _patterns() -> Column:
     last = found(before, rf"({word}){gap}*+\z")
     last_but_one = found(before, rf"({word}){gap}++{word}{gap}*+\z")
     following = found(after, rf"\A{gap}*+({word})")
-    left = F.concat(last, F.lit(" _"))
-    return F.array_compact(F.array(left, F.concat(last_but_one, F.lit(" "), left), F.concat(left, F.lit(" "), following)))
+    left, space = F.concat(last, F.lit(" _")), F.lit(" ")
+    return F.array_compact(F.array(left, F.concat(last_but_one, space, left), F.concat(left, space, following)))
 
 
 def _score_patterns(graph: DataFrame, z: float) -> DataFrame:
     """Each pattern with its likeliest ``kind`` and the ``confidence`` in that."""
     by_kind = graph.groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"), F.count("*").alias("values"))
-    totals = by_kind.groupBy("pattern").agg(F.max(F.struct("support", "kind")).alias("best"), F.sum("values").alias("n"))
+    best = F.max(F.struct("support", "kind"))
+    totals = by_kind.groupBy("pattern").agg(best.alias("best"), F.sum("values").alias("n"))
     support, n = F.col("best.support"), F.col("n")
     lower_bound = (support + z * z / 2 - z * F.sqrt(support * (n - support) / n + z * z / 4)) / (n + z * z)
     return totals.select("pattern", "best.kind", F.round(lower_bound, 9).alias("confidence"))
@@ -118,7 +121,7 @@ def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, beside its ``spans``."""
     text = F.col("text")
     keys = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(text).alias("text_hash")]
-    all_mentions = F.concat(*(mentions(text, kind, format_) for kind, format_ in [*FORMATS.items(), (None, IDENTIFIER)]))
+    all_mentions = F.concat(*(mentions(text, *named) for named in [*FORMATS.items(), (None, IDENTIFIER)]))
     exploded = docs.where(text.rlike(ANY_CLUE)).select(*keys, F.inline_outer(all_mentions))
     found = checkpoint(exploded.where(F.col("value").isNotNull()))
 

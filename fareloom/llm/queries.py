@@ -40,7 +40,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = quality.text_measures()
     rules = quality.standard_rules({name: F.col(name) for name in measures})
     judged = quality.judge_quality(_documents(spark, data_dir).select("doc_id", "text").withColumns(measures), rules)
-    return judged.select("doc_id", *measures, (rules["too_short"] | rules["repeated_words"]).alias("base_failed"), "kept")
+    base_failed = rules["too_short"] | rules["repeated_words"]
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 100, the ten others with the largest integer inner product."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", search.quantize(F.col("embedding")).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", search.quantize(F.col("embedding")).alias("vector"))
     return search.top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 

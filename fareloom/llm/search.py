@@ -43,7 +43,7 @@ def quantize(vector: Column, scale: int = 1024) -> Column:
 def top_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int = 10, vectors_per_block: int = 8192, queries_per_block: int = 1024
 ) -> DataFrame:
-    """For each query its ``k`` best ``vectors`` but the one of its own id: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best ``vectors`` of another id than its own: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both frames have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller id, and a
     query gets fewer rows if there are fewer vectors. Short and empty vectors are padded with zeros. Rows take no part
@@ -154,7 +154,9 @@ def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np
     return np.concatenate([np.einsum("ij,ij->i", left[some], right[others]) for some, others in parts])
 
 
-def _keep_best(scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, offers: np.ndarray, offer_ids: np.ndarray) -> None:
+def _keep_best(
+    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, offers: np.ndarray, offer_ids: np.ndarray
+) -> None:
     """Merge offers into their rows of ``scores`` and ``ids``, which stay sorted best first."""
     good = offers >= scores[rows, -1]
     touched, k = np.unique(rows[good]), scores.shape[1]

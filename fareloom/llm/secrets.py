@@ -96,8 +96,8 @@ def fit_tagger(docs: DataFrame, examples: int = 3000, seed: int = 0) -> Crf:
 
 
 def _files(docs: DataFrame) -> DataFrame:
-    source = F.col("source") if "source" in docs.columns else F.lit("")
-    return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), F.xxhash64(source).alias("source"))
+    source = F.xxhash64("source" if "source" in docs.columns else F.lit(""))
+    return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), source.alias("source"))
 
 
 def _sample_excerpts(docs: DataFrame, count: int, seed: int) -> list[tuple[str, int]]:
@@ -121,7 +121,9 @@ def _plant(excerpt: str, random: Random) -> tuple[str, list[tuple[int, int]]]:
 
 def _matches(text: str) -> Iterator[tuple[str, re.Match[str]]]:
     for kind, pattern in PATTERNS.items():
-        yield from ((kind, match) for match in pattern.regex.finditer(text) if len(match["value"]) >= pattern.min_length)
+        for match in pattern.regex.finditer(text):
+            if len(match["value"]) >= pattern.min_length:
+                yield kind, match
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch], tagger: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,14 @@ _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 _ROSTER = pa.struct({"doc_ids": _LONGS, "sizes": _LONGS, "holder_sizes": _INTS, "members": _INTS})
 _POSTINGS = pa.schema(
-    {"bucket": pa.int64(), "chunk": pa.int64(), "shingles": _LONGS, "holders": _INTS, "counts": _INTS, "roster": _ROSTER}
+    {
+        "bucket": pa.int64(),
+        "chunk": pa.int64(),
+        "shingles": _LONGS,
+        "holders": _INTS,
+        "counts": _INTS,
+        "roster": _ROSTER,
+    }
 )
 _SHARED = pa.schema({"chunk": pa.int64(), "tokens": _LONGS, "holders": _INTS, "weights": _INTS, "roster": _ROSTER})
 _SETS = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "tokens": _LONGS, "weights": _INTS})

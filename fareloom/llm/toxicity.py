@@ -117,7 +117,8 @@ def _telling_words(examples: DataFrame, counts: dict[int, int], training: Traini
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
     counted = examples.mapInArrow(_count_words, "word bigint, toxic bigint, clean bigint")
     totals = counted.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-    telling = totals.where((toxic / n_toxic >= training.min_lift * clean / n_clean) & (evidence >= training.min_evidence))
+    is_commoner = toxic / n_toxic >= training.min_lift * clean / n_clean
+    telling = totals.where(is_commoner & (evidence >= training.min_evidence))
     chosen = telling.orderBy(evidence.desc(), "word").limit(training.max_words)
     return np.array([row["word"] for row in chosen.collect()], np.int64)
 

@@ -54,7 +54,8 @@ def _index_rules(rules: DataFrame, prefix_bytes: int) -> Measured:
     host, path = F.col("host"), F.col("path")
     usable = rules.where((host != "") & F.col("verdict").isNotNull())
     distinct = usable.select(lower_ascii(host).alias("host"), or_empty("path").alias("path"), "verdict").distinct()
-    hashed = distinct.withColumn("digest", _digest(host, path)).withColumn("prefix", F.substring("digest", 1, prefix_bytes))
+    digest = _digest(host, path)
+    hashed = distinct.withColumns({"digest": digest, "prefix": F.substring(digest, 1, prefix_bytes)})
     index = measure(
         hashed.withColumn("is_first", F.expr("row_number() over (partition by prefix order by digest, verdict) = 1")),
         depths=F.collect_set(F.size(F.split(host, r"\."))),

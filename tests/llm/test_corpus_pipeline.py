@@ -46,7 +46,8 @@ def test_odd_documents_pass_through_all_stages(spark, tmp_path):
     # The address is made up.
     texts = [None, "", "mail a@b.example", "same words", "Same words", by_hand.prose(Random(0), 50_000)]
     rows = [(n, text, None, None if n % 2 else "s", None) for n, text in enumerate(texts)]
-    docs = by_hand.with_clashes(spark.createDataFrame([*rows, rows[3]], SCHEMA), "toxic component_id spans size length row")
+    docs = spark.createDataFrame([*rows, rows[3]], SCHEMA)
+    docs = by_hand.with_clashes(docs, "toxic component_id spans size length row")
     found = run_on(spark, tmp_path, docs, [(0, None), (2, 0)])
     assert sorted(row.doc_id for row in found["pii"]) == [0, 1, 2, 3, 3, 5]
     assert {row.text for row in found["source_mixing"]} >= {None, "", "mail [EMAIL]"}

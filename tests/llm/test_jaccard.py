@@ -35,7 +35,8 @@ def test_odd_texts_and_a_tie_at_the_threshold(documents):
     random = Random(1)
     long_text = by_hand.prose(random, 150_000)
     letters = "a b c d e f g h i j k l m n o".split()
-    texts = [None, None, "", " \t\n", "one", "ONE", "É", "é", "x y", "x\xa0y", "x\ny\r", "x y x y x y x y", "x y x y x y"]
+    texts = [None, None, "", " \t\n", "one", "ONE", "É", "é"]
+    texts += ["x y", "x\xa0y", "x\ny\r", "x y x y x y x y", "x y x y x y"]
     texts += [" ".join(letters[:count]) for count in (8, 9, 11, 15)] + [long_text, edited(random, long_text, 200)]
     frame = by_hand.with_clashes(documents(texts), "place tokens node n_shingles component_id")
     found = sorted(jaccard.jaccard_join(frame).collect())
@@ -89,8 +90,8 @@ def test_trees_report_each_similar_pair_at_one_anchor(drawn, table_cells):
         for anchors in ([1, 4, 5], [2], [3, 6, 7, 8, 9]):
             for a, partners in tree.matches(everyone, np.array(anchors), Fraction(3, 5)):
                 found.update((a, b) for b in partners)
-    similar = [(a, b) for a, b in combinations(everyone, 2) if 5 * sum(drawn[a] & drawn[b]) >= 3 * sum(drawn[a] | drawn[b])]
-    assert found == Counter(similar)
+    pairs = combinations(everyone, 2)
+    assert found == Counter((a, b) for a, b in pairs if 5 * sum(drawn[a] & drawn[b]) >= 3 * sum(drawn[a] | drawn[b]))
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

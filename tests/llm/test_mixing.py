@@ -71,7 +71,8 @@ def test_odd_rows(spark):
         assert miss <= max(row.size for row in found if row.source == source)
     mixed = mixing.mix(docs, queries.MIX)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in found for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in found for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_weights_by_name(spark):

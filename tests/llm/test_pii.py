@@ -23,7 +23,7 @@ def test_given_documents_match_the_formats_and_clean_ones_are_left_alone(spark,
 
 def test_formats_on_odd_and_long_texts(documents):
     random = Random(0)
-    fragments = ["a@b.c", "@", ".", "1.2.3.4", "256", "0", "4111 1111 1111 1111", "+1 (555) 010-9999", "-", " ", "😀", "_", "+"]
+    fragments = ["a@b.c", "@", ".", "1.2.3.4", "256", "0", "4111 1111 1111 1111", "+1 (555) 010-9999", *"- 😀_+"]
     texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000001.2.3.4", "1.2.3.99999999999", "1.2.3.4@a.b"]
     texts += ["1 " * 100_000, "x@" + "a." * 50_000, "a@b.c " * 20_000, "+1" + " " * 50_000]
     texts += ["".join(random.choices(fragments, k=8)) for _ in range(400)]
@@ -45,7 +45,8 @@ def test_discovered_values_vouch_for_further_patterns(documents, monkeypatch, it
     texts += [f"😀 Call {number}" for number in local] + [f"fax {number}" for number in [*local, "FX-77120"]]
     texts += [f"order {n:08}" for n in range(50)] + ["order +1 (555) 010-0001"] * 500
     found = pii.find_personal_data(documents(texts), pii.Bootstrap(iterations)).collect()
-    learned = Counter((span.kind, row.text[span.start : span.end]) for row in found for span in row.spans if span.learned)
+    spans = [(row.text, span) for row in found for span in row.spans if span.learned]
+    learned = Counter((span.kind, text[span.start : span.end]) for text, span in spans)
     second_hand = {("phone", "FX-77120"): 1} if iterations > 1 else {}
     assert learned == {("phone", number): 2 for number in local} | second_hand
 

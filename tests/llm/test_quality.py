@@ -33,7 +33,8 @@ def test_given_documents_are_measured_exactly_and_judged_like_their_labels(spark
 
 def test_measures_of_odd_texts(documents):
     random = Random(0)
-    texts = [None, "", " \n\n \n", "a", "a a", "a a a", "a a a a", "a b c x a b c", "😀\xa0b\x0b<é>", "x\nx\r\nx\n \n \nx"]
+    texts = [None, "", " \n\n \n", "a", "a a", "a a a", "a a a a", "a b c x a b c"]
+    texts += ["😀\xa0b\x0b<é>", "x\nx\r\nx\n \n \nx"]
     texts += ["a b c A b c", " ".join(random.choices(by_hand.prose(random, 60).split(), k=100_000)), "w " * 50_000]
     found = documents(texts).orderBy("doc_id").select(*quality.text_measures().values())
     assert found.collect() == [measures_by_hand(text) for text in texts]
@@ -54,7 +55,8 @@ def test_each_standard_rule_rejects_its_kind_of_junk(spark):
         good + "x" * 2000: "word_length",
     }
     rows = [(doc_id, text) for text in expected for doc_id in (None, 1, 1)]
-    docs = by_hand.with_clashes(spark.createDataFrame(rows, "doc_id bigint, text string"), "kept rejected_by rule n_words")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs = by_hand.with_clashes(docs, "kept rejected_by rule n_words")
     found = quality.judge_quality(docs).select("text", "rejected_by", "kept", "rule").collect()
     assert Counter(found) == {(text, rule, rule is None, "clash"): 3 for text, rule in expected.items()}
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 def top_by_hand(asked: dict[int, list[int]], vectors: dict[int, list[int]], k: int) -> list[tuple]:
     rows = []
     for query_id, query in asked.items():
-        scored = [(-sum(a * b for a, b in zip(query, v)), vec_id) for vec_id, v in vectors.items() if vec_id != query_id]
+        scored = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id]
         rows += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], start=1)]
     return sorted(rows)
 
@@ -60,7 +61,8 @@ def test_bounds_spare_most_products(monkeypatch):
 
 def test_odd_vectors(spark):
     usable = {1: [1.0, -0.3], 2: [1.0, -0.3], 3: [0.5], 4: [], 5: [-1.0, 0.0, 2.0]}
-    unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (10, [1e300]), (11, [1e7]), (None, [1.0])]
+    unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf])]
+    unusable += [(10, [1e300]), (11, [1e7]), (None, [1.0])]
     raw = spark.createDataFrame([*usable.items(), (1, usable[1]), *unusable], "vec_id int, embedding array<double>")
     frame = by_hand.with_clashes(raw.withColumn("vector", search.quantize(F.col("embedding"))), "norm block score rank")
     vectors = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in usable.items()}

@@ -62,7 +62,8 @@ def test_the_gradient_is_that_of_the_likelihood():
     direction = np.random.default_rng(1).normal(size=33)
 
     def likelihood(step: float) -> float:
-        moved = Crf(model.weights + step * direction[:24].reshape(3, 8), model.transitions + step * direction[24:].reshape(3, 3))
+        of_weights, of_transitions = (part.reshape(3, -1) for part in np.split(step * direction, [24]))
+        moved = Crf(model.weights + of_weights, model.transitions + of_transitions)
         parts = [(path_scores(moved, features[:, a:b]), tuple(tags[a:b])) for a, b in pairwise(bounds)]
         return sum(scores[path] - np.logaddexp.reduce(list(scores.values())) for scores, path in parts)
 
@@ -72,8 +73,8 @@ def test_the_gradient_is_that_of_the_likelihood():
 
 def test_given_documents_match_the_patterns_and_clean_ones_are_left_alone(spark, medium_dir, table):
     found = sorted(queries.secret_scan(spark, medium_dir).collect())
-    expected = [(row["doc_id"], *by_hand.span_report(matches_by_hand(row["text"]), KINDS)) for row in table("documents")]
-    assert [row[:5] for row in found] == sorted(expected)
+    spans = {row["doc_id"]: matches_by_hand(row["text"]) for row in table("documents")}
+    assert [row[:5] for row in found] == sorted((key, *by_hand.span_report(own, KINDS)) for key, own in spans.items())
     assert any(row.n_assign for row in found)
     assert not [row for row in found if row.spans and not row.n_assign + row.n_hex]
 
@@ -86,7 +87,10 @@ def test_the_tagger_finds_held_out_secrets_and_spares_look_alikes(documents, tag
     texts = [head + "".join(line) + tail for (head, tail), line in zip(contexts, lines)]
     texts += [head + harmless_line(random) + tail for head, tail in contexts]
     found = [row.spans for row in secrets.scan_secrets(documents(texts), tagger).orderBy("doc_id").collect()]
-    caught = [any(line[1] in text[span.start : span.end] for span in spans) for line, text, spans in zip(lines, texts, found)]
+    caught = [
+        any(secret in text[span.start : span.end] for span in spans)
+        for (_, secret, _), text, spans in zip(lines, texts, found)
+    ]
     by_pattern = [bool(matches_by_hand(text)) for text in texts[: len(lines)]]
     assert np.mean(caught) >= 0.9 and np.mean(by_pattern) < 0.6
     assert np.mean([bool(spans) for spans in found[len(lines) :]]) <= 0.03

@@ -13,13 +13,13 @@ from fareloom.sources.tables import read_table
 from tests.llm import by_hand
 
 LABELS = "doc_id bigint, grade int"
-INSULTS = [[], ["grump", "snark"], ["blarg", "fnord"], ["zorch", "kraxx"]]
+INSULTS = [[""], ["grump", "snark"], ["blarg", "fnord"], ["zorch", "kraxx"]]
 
 
 def graded_texts(seed: int, count: int) -> list[str]:
     """Text ``n`` has grade ``n % 4``."""
     random, vocabulary = Random(seed), by_hand.prose(Random(0), 200).split()
-    return [" ".join(random.choices(vocabulary, k=60) + random.sample(INSULTS[n % 4], min(n % 4, 1))) for n in range(count)]
+    return [" ".join([*random.choices(vocabulary, k=60), random.choice(INSULTS[n % 4])]) for n in range(count)]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,7 @@ def test_held_out_texts_get_their_grades(documents, model):
 def test_held_out_given_labels_are_predicted(spark, large_dir):
     docs, labels = read_table(spark, large_dir, "documents"), queries.toxicity_labels(spark, large_dir)
     fitted = toxicity.fit_toxicity(docs, labels.where("doc_id % 5 != 0"))
-    found = toxicity.score_toxicity(docs, fitted).select("doc_id", "toxic").join(labels.where("doc_id % 5 = 0"), "doc_id")
+    found = toxicity.score_toxicity(docs, fitted).drop("grade").join(labels.where("doc_id % 5 = 0"), "doc_id")
     outcomes = Counter((row.toxic, row.grade) for row in found.collect())
     assert outcomes[True, 1] >= 0.9 * (outcomes[True, 1] + outcomes[False, 1])
     assert outcomes[True, 0] <= 0.01 * (outcomes[True, 0] + outcomes[False, 0])

@@ -32,8 +32,9 @@ def test_given_pages_match_brute_force(spark, medium_dir, table):
 
 def test_odd_urls(spark):
     addresses = [None, "", "example.com/en/", "://", "http://com", "http://com/", "HTTP://WWW.Example.COM/en/x?a=b://c"]
-    addresses += ["http://badexample.com/en/", "http://a.example.com/EN/", "http://example.com:80/en/", "x://É.net/es/\n"]
-    addresses += ["http://a.net?/es/", "http://a.net/fr#/", "http://" + "a." * 50_000 + "net/es/" + "b/" * 50_000]
+    addresses += ["http://badexample.com/en/", "http://a.example.com/EN/", "http://example.com:80/en/"]
+    addresses += ["x://É.net/es/\n", "http://a.net?/es/", "http://a.net/fr#/"]
+    addresses.append("http://" + "a." * 50_000 + "net/es/" + "b/" * 50_000)
     pages = [*enumerate(addresses), (6, addresses[6]), (0, None), (None, addresses[5])]
     frame = by_hand.with_clashes(spark.createDataFrame(pages, PAGES), "host path rule verdict prefix")
     found = urls.judge_urls(frame, spark.createDataFrame([*STANDARD, (None, "/", "block"), ("com", "/", None)], RULES))
