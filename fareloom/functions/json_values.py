@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.parsing import unless_infinite
+
 # Every JSON object casts to this type and no other JSON value does.
 ANY_OBJECT = "struct<_: string>"
 
@@ -33,9 +35,9 @@ def is_json_number(value: Column) -> Column:
 
 
 def json_number(document: Column | str, path: str) -> Column:
-    """The JSON number at ``path``, or null if there is none."""
+    """The JSON number at ``path``, or null if there is none or it is too large for a double."""
     value = F.variant_get(document, path, "variant")
-    return F.when(is_json_number(value), value.try_cast("double"))
+    return F.when(is_json_number(value), unless_infinite(value.try_cast("double")))
 
 
 def json_string(document: Column | str, path: str) -> Column:

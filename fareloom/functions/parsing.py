@@ -32,6 +32,17 @@ MISSING_MARKS_SQL = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 TIME_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+STANDARD_TIMES, MIXED_TIMES = "seconds", "mixed"
+# The known ways of writing a time, in the order in which they are tried, each as a rewrite into the first.
+TIME_FORMATS = {
+    STANDARD_TIMES: ("(.{19})", "$1"),
+    "iso": ("(.{10})T(.{8})", "$1 $2"),
+    "minutes": ("(.{16})", "$1:00"),
+    "date": ("(.{10})", "$1 00:00:00"),
+    "month_first": ("(..)/(..)/(....) (.{5})", "$3-$1-$2 $4:00"),
+    "day_first": ("(..)/(..)/(....) (.{5})", "$3-$2-$1 $4:00"),
+}
+
 
 def missing_to_null(name: str) -> Column:
     """The named text column with its missing marks (exact and untrimmed) turned into null."""
@@ -50,10 +61,27 @@ def to_number(text: Column | str) -> Column:
     A plain cast is too lenient: it also reads ``1.5d``, ``12f`` and ``inf``.
     """
     digits = F.regexp_extract(text, rf"^\p{{IsWhite_Space}}*+({DECIMAL_PATTERN})\p{{IsWhite_Space}}*+\z", 1)
-    value = F.nullif(digits, F.lit("")).try_cast("double")
+    return unless_infinite(F.nullif(digits, F.lit("")).try_cast("double"))
+
+
+def unless_infinite(value: Column) -> Column:
     return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
-def to_time(text: Column | str) -> Column:
-    """The wall-clock time of text that is exactly ``yyyy-MM-dd HH:mm:ss`` and exists in the calendar."""
+def to_time(text: Column | str, time_format: str = STANDARD_TIMES) -> Column:
+    """The wall-clock time of text that has exactly the named format and exists in the calendar.
+
+    The standard format is ``yyyy-MM-dd HH:mm:ss``. Under ``mixed``, each value is read in the first format it fits.
+    """
+    if time_format == MIXED_TIMES:
+        return F.coalesce(*(to_time(text, each) for each in TIME_FORMATS))
+    if time_format != STANDARD_TIMES:
+        form, rewrite = TIME_FORMATS[time_format]
+        text = F.regexp_replace(F.regexp_extract(text, rf"^{form}\z", 0), form, rewrite)
     return F.regexp_substr(text, F.lit(rf"^(?!0000){TIME_PATTERN}\z")).try_cast("timestamp_ntz")
+
+
+def fitting_time_format(text: Column) -> Column:
+    """The first format that the text fits, ``mixed`` if there is none, and null for null."""
+    fits = (F.when(to_time(text, each).isNotNull(), each) for each in TIME_FORMATS)
+    return F.coalesce(*fits, F.when(text.isNotNull(), MIXED_TIMES))

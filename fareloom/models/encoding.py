@@ -7,7 +7,7 @@ column per categorical input, holding the index of the feature that is 1, or nul
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -18,7 +18,7 @@ from fareloom.operators.joins import attach
 from fareloom.operators.ordering import numbered
 from fareloom.operators.quantiles import MEDIAN, describe_columns
 from fareloom.operators.reshape import stacked
-from fareloom.schema import CATEGORICAL_INPUTS, HEADERS, NUMERIC_INPUTS, present
+from fareloom.schema import CATEGORICAL_INPUTS, NUMERIC_INPUTS, OwnColumns, header_of, present
 from fareloom.session import side_by_side
 from fareloom.sources import storage
 from fareloom.sources.scratch import measure
@@ -79,7 +79,7 @@ class NumericInput:
             origin, unit = self.mean_value, self.std_value
         else:
             origin, unit = self.min_value, self.max_value - self.min_value
-        return F.expr(f"(coalesce(double({self.name}), {self.fill_number!r}D) - {origin!r}D) / {unit or 1.0!r}D")
+        return F.expr(f"(coalesce(double(`{self.name}`), {self.fill_number!r}D) - {origin!r}D) / {unit or 1.0!r}D")
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class CategoricalInput:
         return f"hot_{self.name}"
 
     def filled(self) -> Column:
-        return F.coalesce(self.name, F.lit(self.fill_text))
+        return F.coalesce(F.col(self.name).cast("string"), F.lit(self.fill_text))
 
     def hot_index(self) -> Column:
         """The feature of a row's category, found by searching ``offsets`` from its start."""
@@ -119,17 +119,20 @@ class Encoding:
     vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, rules: EncodingRules = EncodingRules()) -> Encoding:
-        """Learn the encoding of the model inputs that ``train`` has. No other column can become a feature."""
+    def fit(cls, train: DataFrame, rules: EncodingRules = EncodingRules(), own: OwnColumns = OwnColumns()) -> Encoding:
+        """Learn the encoding of the model inputs that ``train`` has, followed by that of the ``own`` columns."""
+        numbers = train.select(present(train, NUMERIC_INPUTS + own.numeric))
+        text_names = present(train, CATEGORICAL_INPUTS + own.categorical)
+        texts = train.select([F.col(name).cast("string") for name in text_names])
         numeric, (categorical, categories) = side_by_side(
-            train.sparkSession, [lambda: _fit_numeric(train, rules), lambda: _fit_categorical(train, rules)]
+            train.sparkSession, [lambda: _fit_numeric(numbers, rules), lambda: _fit_categorical(texts, rules)]
         )
         scaled = [entry for entry in numeric if entry.value_count]
         leading = [
             {
                 "feature_index": index,
-                "feature_name": f"num__{HEADERS[entry.name]}",
-                "input_name": HEADERS[entry.name],
+                "feature_name": f"num__{header_of(entry.name)}",
+                "input_name": header_of(entry.name),
                 "train_count": entry.value_count,
             }
             for index, entry in enumerate(scaled)
@@ -140,6 +143,16 @@ class Encoding:
             rules, numeric, shifted, report_rows(train.sparkSession, leading, VOCABULARY_SCHEMA).union(following)
         )
 
+    @classmethod
+    def unchanged(cls, spark: SparkSession, features: Mapping[str, str]) -> Encoding:
+        """The encoding that takes numeric columns as they are, each as the feature of the given name."""
+        numeric = tuple(NumericInput(name, 0, 1, fill_number=0.0, mean_value=0.0, std_value=1.0) for name in features)
+        named = [
+            {"feature_index": index, "feature_name": feature_name, "input_name": header_of(name)}
+            for index, (name, feature_name) in enumerate(features.items())
+        ]
+        return cls(EncodingRules(numeric_fill="constant"), numeric, (), report_rows(spark, named, VOCABULARY_SCHEMA))
+
     @property
     def input_names(self) -> tuple[str, ...]:
         return tuple(entry.name for entry in self.numeric + self.categorical)
@@ -161,9 +174,9 @@ class Encoding:
         """The names of all features in order, or None if only ``vocabulary`` has room for them."""
         if any(entry.offsets is None for entry in self.categorical):
             return None
-        names = [f"num__{HEADERS[entry.name]}" for entry in self.numeric if entry.value_count]
+        names = [f"num__{header_of(entry.name)}" for entry in self.numeric if entry.value_count]
         for entry in self.categorical:
-            names += [f"cat__{HEADERS[entry.name]}_{text}" for text in sorted(entry.offsets, key=entry.offsets.get)]
+            names += [f"cat__{header_of(entry.name)}_{text}" for text in sorted(entry.offsets, key=entry.offsets.get)]
         return names
 
     def fill(self, inputs: DataFrame) -> DataFrame:
@@ -172,14 +185,14 @@ class Encoding:
         texts = {entry.name: entry.fill_text for entry in self.one_hot_inputs}
         return inputs.fillna(numbers | texts) if numbers or texts else inputs
 
-    def encode(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def encode(self, inputs: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
         """The columns ``keep``, followed by the encoded inputs."""
         scaled = [entry.scaled(self.rules.scaler).alias(entry.column) for entry in self.numeric]
         inline = {entry.column: entry.hot_index() for entry in self.categorical if entry.offsets is not None}
         rows = inputs.withColumns(inline)
         for entry in self.categorical:
             if entry.offsets is None:
-                own = self.vocabulary.where(F.col("input_name") == HEADERS[entry.name])
+                own = self.vocabulary.where(F.col("input_name") == header_of(entry.name))
                 lookup = measure(own.select("category", "feature_index").toDF("_category", entry.column))
                 rows = attach(rows.withColumn("_category", entry.filled()), lookup, ["_category"], "left")
         return rows.select(*keep, *scaled, *(entry.column for entry in self.categorical))
@@ -187,7 +200,7 @@ class Encoding:
     def summary(self) -> DataFrame:
         """One row per input with what was learnt about it."""
         entries = [
-            {"input_name": HEADERS[entry.name], "input_type": input_type, **asdict(entry), "offsets": None}
+            {"input_name": header_of(entry.name), "input_type": input_type, **asdict(entry), "offsets": None}
             for input_type, group in (("numeric", self.numeric), ("categorical", self.categorical))
             for entry in group
         ]
@@ -214,7 +227,7 @@ class Encoding:
 
 
 def _fit_numeric(train: DataFrame, rules: EncodingRules) -> tuple[NumericInput, ...]:
-    names = present(train, NUMERIC_INPUTS)
+    names = train.columns
     if not names:
         return ()
     observed = {row.column_name: row for row in describe_columns(train, names, MEDIAN).collect()}
@@ -244,7 +257,7 @@ def _after_filling(observed: Row, fill: float | None) -> NumericInput:
 
 def _fit_categorical(train: DataFrame, rules: EncodingRules) -> tuple[tuple[CategoricalInput, ...], DataFrame]:
     """The categorical inputs and their part of the vocabulary, with features counted from 0."""
-    names = present(train, CATEGORICAL_INPUTS)
+    names = train.columns
     if not names:
         return (), report_rows(train.sparkSession, [], VOCABULARY_SCHEMA)
     fixed_fill = CONSTANT_CATEGORY if rules.categorical_fill == "constant" else None
@@ -274,7 +287,7 @@ def _fit_categorical(train: DataFrame, rules: EncodingRules) -> tuple[tuple[Cate
         entry = entries[row.column_name]
         entry.offsets[row.category] = row.place - 1 - entry.first_index
 
-    headers = constant(HEADERS, "map<string,string>")
+    headers = constant({name: header_of(name) for name in names}, "map<string,string>")
     vocabulary = categories.withColumn("input_name", headers[F.col("column_name")]).selectExpr(
         "place - 1 as feature_index",
         "concat('cat__', input_name, '_', category) as feature_name",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareloom.models.encoding import Encoding, EncodingRules
 from fareloom.operators.model_inputs import model_rows
-from fareloom.schema import FARE, SchemaError, require_columns
+from fareloom.schema import FARE, SchemaError, header_of, own_columns, require_columns
 from fareloom.session import side_by_side
 from fareloom.sources import storage
 from fareloom.sources.tables import read_parquet, write_parquet
@@ -29,18 +29,27 @@ class FeatureMatrix:
 
     rows: DataFrame
     encoding: Encoding
+    target_name: str = header_of(FARE)
 
     @classmethod
     def from_tickets(
-        cls, tickets: DataFrame, id_column: str, rules: EncodingRules = EncodingRules(), keep: Sequence[str] = ()
+        cls,
+        tickets: DataFrame,
+        id_column: str,
+        rules: EncodingRules = EncodingRules(),
+        keep: Sequence[str] = (),
+        target: str = FARE,
     ) -> FeatureMatrix:
         """Encode typed tickets that carry ``is_test``, learning from the train side alone.
 
-        The columns ``keep`` are passed along for later analysis without becoming features.
+        The inputs are the standard ones and the user's own columns, each numeric or categorical by its type. The
+        column ``target`` is the label, and the columns ``keep`` are passed along; none of them becomes a feature.
         """
-        usable = model_rows(tickets).withColumnRenamed(FARE, "label")
-        encoding = Encoding.fit(usable.where("not is_test"), rules)
-        return cls(encoding.encode(usable, [id_column, "is_test", "label", *keep]), encoding)
+        usable = require_columns(model_rows(tickets), [target]).dropna(subset=[target])
+        train = usable.where("not is_test").drop(id_column, target, *keep)
+        encoding = Encoding.fit(train, rules, own_columns(train))
+        label = F.col(target).cast("double").alias("label")
+        return cls(encoding.encode(usable, [id_column, "is_test", label, *keep]), encoding, header_of(target))
 
     @property
     def id_column(self) -> str:
@@ -50,24 +59,27 @@ class FeatureMatrix:
     def train(self) -> DataFrame:
         return self.rows.where("not is_test")
 
-    def with_hot_indexes(self) -> DataFrame:
+    def with_hot_indexes(self, vocabulary_folder: str) -> DataFrame:
         """The rows with their category features as one rising list, and the width of the matrix.
 
-        Unless the features are very many, the list's column metadata has all their names.
+        The feature names are written to ``vocabulary_folder``. The list's column metadata points there and, unless
+        the features are very many, repeats them.
         """
+        write_parquet(self.encoding.vocabulary, vocabulary_folder)
         hot_columns = [entry.column for entry in self.encoding.categorical]
         listed = {
             "hot_indexes": F.array_compact(F.array(*hot_columns)),
             "feature_count": F.lit(self.encoding.feature_count),
         }
         rows, names = self.rows.withColumns(listed).drop(*hot_columns), self.encoding.inline_feature_names()
-        return rows.withMetadata("hot_indexes", {"feature_names": names}) if names else rows
+        inline = {"feature_names": names} if names else {}
+        return rows.withMetadata("hot_indexes", {"vocabulary": vocabulary_folder, **inline})
 
     def check(self) -> dict[str, int]:
         """Return ``train_rows`` and ``test_rows``, or raise if a model could not be fitted and measured."""
         if not self.encoding.feature_count:
             raise ValueError("The train side yields no features")
-        has_gap = " or ".join(f"{column} is null" for column in ["label", *self.encoding.scaled_columns])
+        has_gap = " or ".join(f"`{column}` is null" for column in ["label", *self.encoding.scaled_columns])
         train_rows, test_rows, gaps = self.rows.selectExpr(
             "count_if(not is_test)", "count_if(is_test)", f"count_if({has_gap})"
         ).first()
@@ -87,6 +99,7 @@ class FeatureMatrix:
 
         writes = [partial(write_side, side) for side in SIDES]
         side_by_side(self.rows.sparkSession, [*writes, partial(self.encoding.save, storage.join(folder, "encoding"))])
+        storage.write_json(self.rows.sparkSession, storage.join(folder, "target.json"), self.target_name)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureMatrix:
@@ -98,4 +111,5 @@ class FeatureMatrix:
         if train.columns != test.columns:
             raise SchemaError(f"The sides differ in their features: {sorted(set(train.columns) ^ set(test.columns))}")
         columns = ["is_test", "label", *(entry.column for entry in encoding.numeric + encoding.categorical)]
-        return cls(require_columns(train, columns).union(test).select(train.columns[0], *columns), encoding)
+        rows = require_columns(train, columns).union(test).select(train.columns[0], *columns)
+        return cls(rows, encoding, storage.read_json(spark, storage.join(folder, "target.json")))

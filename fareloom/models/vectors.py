@@ -17,7 +17,7 @@ def with_feature_vector(encoded: DataFrame, encoding: Encoding) -> DataFrame:
     # An unseen category takes one level more, the last, which the one-hot encoder turns into all zeros.
     # Declaring the number of levels spares the encoder a scan to count them.
     declared = [
-        F.expr(f"coalesce({entry.column} - {entry.first_index}, {entry.category_count})").alias(
+        F.expr(f"coalesce(`{entry.column}` - {entry.first_index}, {entry.category_count})").alias(
             level, metadata={"ml_attr": {"type": "nominal", "num_vals": entry.category_count + 1}}
         )
         for entry, level in zip(inputs, levels)

@@ -13,13 +13,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fareloom.functions.parsing import finite_or_null, missing_to_null, to_number, to_time
+from fareloom.functions.parsing import STANDARD_TIMES, missing_to_null
 from fareloom.functions.text import airport_code, city_name, row_digest
 from fareloom.functions.travel import calendar_inputs
 from fareloom.operators.joins import attach
-from fareloom.operators.reshape import computed_once, stacked
+from fareloom.operators.reading import Reading, with_types
+from fareloom.operators.reshape import stacked
 from fareloom.schema import (
-    CALENDAR_NUMBERS,
     CODE_FIELDS,
     DEPARTURE,
     FARE,
@@ -30,7 +30,6 @@ from fareloom.schema import (
     NUMERIC_FIELDS,
     NUMERIC_INPUTS,
     TICKET_FIELDS,
-    TIME_FIELDS,
     columns_of_type,
     index_columns,
     present,
@@ -50,12 +49,18 @@ CELL_COUNTS = {"newly_introduced_numeric_nulls": NUMERIC_FIELDS, "negative_value
 _DEFECT = f"case when {DEPARTURE} is null then 'invalid_datetime' when {FARE} is null then 'invalid_target' end"
 
 
-def clean(raw: DataFrame, id_column: str = "row_id", audit: Observation | None = None) -> DataFrame:
+def clean(
+    raw: DataFrame, id_column: str = "row_id", audit: Observation | None = None, time_format: str = STANDARD_TIMES
+) -> DataFrame:
     """Each distinct usable ticket under its lowest id: typed, normalised, with calendar fields, without leaks.
 
+    Columns of the user's own stay, as numbers if all their values are and otherwise unchanged. ``time_format`` names
+    a format, or is ``infer`` to take that of each time field's first value.
+
     With ``audit``, the action that consumes the result also takes the counts for :func:`audit_report`.
     """
-    tickets = _assessed(distinct_tickets(without_missing_marks(require_columns(raw)), id_column))
+    distinct = distinct_tickets(without_missing_marks(require_columns(raw)), id_column)
+    tickets = _assessed(distinct, Reading.of(raw, id_column, time_format))
     if audit is not None:
         tickets = tickets.observe(audit, *_audit_counts(raw))
     return _usable(tickets)
@@ -87,7 +92,7 @@ def audit_report(raw: DataFrame, counts: Mapping[str, int]) -> dict[str, Any]:
     return report | {"dropped_index_columns": index_columns(raw), "dropped_leaky_columns": present(raw, LEAKY_FIELDS)}
 
 
-def rejected(raw: DataFrame, id_column: str = "row_id") -> DataFrame:
+def rejected(raw: DataFrame, id_column: str = "row_id", time_format: str = STANDARD_TIMES) -> DataFrame:
     """The rows that :func:`clean` drops, untouched, with a ``reason`` and for repeats the ``first_row_id``.
 
     Repeats are found on 32-byte digests, and only the tickets that do repeat are joined back.
@@ -96,7 +101,8 @@ def rejected(raw: DataFrame, id_column: str = "row_id") -> DataFrame:
     tickets = digests.agg(F.min(id_column), F.count("*")).toDF("_digest", "_first", "_copies")
     repeated = measure(tickets.where("_copies > 1"))
     is_repeat = F.col("_first") < F.col(id_column)
-    reasons = attach(_judged(raw, id_column), repeated, ["_digest"], "left", weight="_copies").select(
+    judged = _judged(raw, id_column, Reading.of(raw, id_column, time_format))
+    reasons = attach(judged, repeated, ["_digest"], "left", weight="_copies").select(
         "_raw.*",
         F.when(is_repeat, "duplicate").otherwise(F.col("_defect")).alias("reason"),
         F.when(is_repeat, F.col("_first")).alias("first_row_id"),
@@ -175,18 +181,6 @@ def distinct_tickets(raw: DataFrame, id_column: str, only: Sequence[str] | None
     return tickets.select(id_column, *(fields if only is None else only), "_copies")
 
 
-def with_types(tickets: DataFrame) -> DataFrame:
-    """Make the numeric fields doubles and the time fields timestamps; text that is neither becomes null."""
-    texts = columns_of_type(tickets, "string")
-    numbers = present(tickets, NUMERIC_FIELDS + CALENDAR_NUMBERS)
-    times = present(tickets, TIME_FIELDS)
-    return computed_once(
-        tickets,
-        {name: to_number(name) if name in texts else finite_or_null(name) for name in numbers}
-        | {name: to_time(name) if name in texts else F.col(name).cast("timestamp_ntz") for name in times},
-    )
-
-
 def with_normal_airports(tickets: DataFrame) -> DataFrame:
     """Bring airport codes and names into their normal form."""
     return tickets.withColumns(
@@ -203,17 +197,18 @@ def _with_repaired_fare(amounts: DataFrame) -> DataFrame:
     return amounts.withColumns(usable)
 
 
-def _assessed(tickets: DataFrame) -> DataFrame:
+def _assessed(tickets: DataFrame, reading: Reading = Reading()) -> DataFrame:
     """Typed tickets with repaired fares. Their numeric fields are also kept as ``_written`` and as ``_parsed``."""
     numbers = F.struct(*present(tickets, NUMERIC_FIELDS))
-    return _with_repaired_fare(with_types(tickets.withColumn("_written", numbers)).withColumn("_parsed", numbers))
+    typed = with_types(tickets.withColumn("_written", numbers), reading)
+    return _with_repaired_fare(typed.withColumn("_parsed", numbers))
 
 
-def _judged(raw: DataFrame, id_column: str) -> DataFrame:
+def _judged(raw: DataFrame, id_column: str, reading: Reading = Reading()) -> DataFrame:
     """Each row's id, its untouched columns as ``_raw``, its ticket's ``_digest`` and its ``_defect``, if any."""
     cells = without_missing_marks(require_columns(raw).withColumn("_raw", F.struct("*")))
     digest = row_digest(ticket_columns(raw, id_column)).alias("_digest")
-    essentials = with_types(cells.select(id_column, "_raw", digest, DEPARTURE, *present(raw, MONEY_FIELDS)))
+    essentials = with_types(cells.select(id_column, "_raw", digest, DEPARTURE, *present(raw, MONEY_FIELDS)), reading)
     return _with_repaired_fare(essentials).selectExpr(id_column, "_raw", "_digest", f"{_DEFECT} as _defect")
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 # The ticket fields in table order, with the header each has in CSV files and JSON records.
 TICKET_HEADERS = {
@@ -71,7 +73,17 @@ CATEGORICAL_INPUTS = (
 MODEL_INPUTS = NUMERIC_INPUTS + CATEGORICAL_INPUTS
 
 # Trimmed, lower-cased names of the row counters that spreadsheet and data frame exports leave behind.
-INDEX_NAME_PATTERN = "^(unnamed|index$|$)"
+# A name that is empty even before trimming marks one too.
+INDEX_NAME_PATTERN = "^(unnamed|index$)"
+# Columns that say which row a ticket is or which side it is on, and nothing about the ticket.
+BOOKKEEPING_COLUMNS = ("row_id", "fare_id", "input_id", "file_id", "record_no", "is_test")
+
+
+class OwnColumns(NamedTuple):
+    """The columns that a user added to the ticket fields, by the role that their type gives them."""
+
+    numeric: tuple[str, ...] = ()
+    categorical: tuple[str, ...] = ()
 
 
 class SchemaError(ValueError):
@@ -95,9 +107,41 @@ def present(frame: DataFrame, names: Iterable[str]) -> list[str]:
 
 def index_columns(frame: DataFrame) -> list[str]:
     """The columns that only count the rows of an export and say nothing about a ticket."""
-    return [name for name in frame.columns if re.match(INDEX_NAME_PATTERN, name.strip().lower())]
+    return [name for name in frame.columns if not name or re.match(INDEX_NAME_PATTERN, name.strip().lower())]
 
 
 def columns_of_type(frame: DataFrame, *type_names: str) -> list[str]:
     """The columns whose SQL type is one of ``type_names``."""
     return [name for name, type_name in frame.dtypes if type_name in type_names]
+
+
+def own_columns(frame: DataFrame) -> OwnColumns:
+    """Numbers are numeric, and text and booleans categorical. Times and nested values have no role."""
+    known = {*HEADERS, *BOOKKEEPING_COLUMNS, *index_columns(frame)}
+
+    def of_type(*types: type) -> tuple[str, ...]:
+        return tuple(each.name for each in frame.schema if each.name not in known and isinstance(each.dataType, types))
+
+    return OwnColumns(of_type(NumericType), of_type(StringType, BooleanType))
+
+
+def header_of(name: str) -> str:
+    """What a column is called in files and reports. A user's own column goes by its name."""
+    return HEADERS.get(name, name)
+
+
+def field_names(headers: Iterable[str]) -> list[str]:
+    """The field of each ticket header and a snake-case name for any other; of equal headers the first counts."""
+    names: list[str] = []
+    for position, header in enumerate(headers):
+        name = FIELD_OF_HEADER.get(header) or re.sub(r"\W+", "_", header.lower()).strip("_")
+        name = name or ("column" if header else "unnamed")
+        while name in names:
+            name = f"{name}_{position}"
+        names.append(name)
+    return names
+
+
+def with_plain_names(frame: DataFrame) -> DataFrame:
+    """Name the columns as :func:`field_names` does, so that a table reads alike from Parquet and from CSV."""
+    return frame.toDF(*field_names(frame.columns))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
+from contextlib import suppress
+from datetime import datetime
 
 import numpy as np
 
@@ -38,6 +40,29 @@ def read_export(text: str | None) -> tuple[str | None, list[tuple]]:
     return None, [tuple(cell(record, name) for name in TICKET_HEADERS.values()) for record in records]
 
 
+def read_times(texts: list[str | None]) -> list[tuple[str | None, datetime | None]]:
+    """For each text, the format of the first and its own time in that format."""
+    layouts = {
+        "seconds": "%Y-%m-%d %H:%M:%S",
+        "iso": "%Y-%m-%dT%H:%M:%S",
+        "minutes": "%Y-%m-%d %H:%M",
+        "date": "%Y-%m-%d",
+        "month_first": "%m/%d/%Y %H:%M",
+        "day_first": "%d/%m/%Y %H:%M",
+    }
+
+    def readings(text: str | None) -> dict:
+        found = {}
+        for name, layout in layouts.items():
+            with suppress(ValueError):
+                if datetime.strptime(text or "", layout).strftime(layout) == text:
+                    found[name] = datetime.strptime(text, layout)
+        return found | {"mixed": next(iter(found.values()), None)}
+
+    chosen = next((next(iter(readings(text))) for text in texts if text is not None), None)
+    return [(chosen, readings(text).get(chosen)) for text in texts]
+
+
 class DenseMatrix:
     """The fare history of a data folder as dense arrays under the standard encoding."""
 
@@ -74,9 +99,9 @@ class DenseMatrix:
         weights = np.linalg.lstsq(stacked, np.append(y - y.mean(), np.zeros(x.shape[1])), rcond=1e-10)[0]
         return weights, y.mean() - x.mean(axis=0) @ weights
 
-    def lasso(self, alpha: float, sweeps: int = 1500) -> tuple[np.ndarray, float]:
+    def lasso(self, alpha: float, rows: np.ndarray | None = None, sweeps: int = 1500) -> tuple[np.ndarray, float]:
         """Cyclic coordinate descent."""
-        x, y = self.x[self.train], self.y[self.train]
+        x, y = (values[self.train if rows is None else rows] for values in (self.x, self.y))
         centred = x - x.mean(axis=0)
         gram, target, weights = centred.T @ centred / len(y), centred.T @ y / len(y), np.zeros(x.shape[1])
         for _ in range(sweeps):
@@ -121,3 +146,19 @@ def greedy_tree(x, y, depth: int, min_split: int, min_leaf: int, at=None, featur
             side, asked = compare(x[:, feature], value), compare(at[:, feature], value)
             predictions[asked] = greedy_tree(x[side], y[side], depth - 1, min_split, min_leaf, at[asked], features)
     return predictions
+
+
+def split_gains(x: np.ndarray, y: np.ndarray, depth: int, features) -> np.ndarray:
+    """The squared error that each feature removes in a tree that tries every threshold of the ``features`` drawn."""
+    gains = np.zeros(x.shape[1])
+    if not depth or len(y) < 2:
+        return gains
+    drawn = features(x.shape[1])
+    order = np.argsort(x[:, drawn], axis=0)
+    values, sizes = np.take_along_axis(x[:, drawn], order, axis=0), np.arange(1, len(y))[:, None]
+    removed = np.cumsum((y - y.mean())[order], axis=0)[:-1] ** 2 * len(y) / (sizes * (len(y) - sizes))
+    removed *= values[1:] > values[:-1]
+    row, column = np.unravel_index(removed.argmax(), removed.shape)
+    gains[drawn[column]] = removed.max()
+    left = x[:, drawn[column]] <= values[row, column]
+    return gains + sum(split_gains(x[side], y[side], depth - 1, features) for side in (left, ~left) if removed.any())

@@ -1,4 +1,4 @@
-"""Running many small queries at once, since each of them alone leaves most cores idle."""
+"""Running commands, and many small queries at once, since each of them alone leaves most cores idle."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from fareloom import cli
+
+
+def run(command: str, **options) -> None:
+    cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+
 
 def run_all(action: Callable[[Any], Any], cases: Iterable[Hashable]) -> Callable[[Any], Any]:
     """Run ``action`` on all cases side by side. The result gives a case's outcome, or raises its error."""

@@ -73,6 +73,7 @@ ODD_FILES = (
     f'{HEADER}\n5" seat,B,C,"D"d,1\nA,"","NA", NA,nan\n',
     f'{HEADER},"Base Fare (BDT)',
     '"Airline","Source",destination,Tax & Surcharge (BDT),Unnamed: 0\nA,B,C,1,2',
+    f'{HEADER}, ,"\t",""\nA,B,C,D,1\n',
     f'{HEADER}\n"{"long, " * 40_000}",B,C,D,1\n',
 )
 ODD_PAYLOADS = (

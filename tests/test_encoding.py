@@ -44,11 +44,11 @@ def test_a_constant_input_is_only_shifted(spark):
     assert_same_rows(encoding.encode(frame(spark, INPUTS, [(1, 0.1, "a"), (2, 2.1, "a")]), []), [(0.0, 1), (2.0, 1)])
 
 
-def test_an_input_without_train_values_has_no_feature(spark):
+def test_an_input_without_train_values_has_no_feature(spark, tmp_path):
     matrix = FeatureMatrix.from_tickets(
         history(spark, {"duration_hrs": None, "airline": None}, {"is_test": True}), "fare_id"
     )
-    listed = matrix.with_hot_indexes().select("scaled_duration_hrs", "hot_indexes", "feature_count")
+    listed = matrix.with_hot_indexes(str(tmp_path)).select("scaled_duration_hrs", "hot_indexes", "feature_count")
     assert_same_rows(listed, [(None, list(range(4, 14)), 14)] * 2)
 
 
@@ -79,6 +79,13 @@ def test_vectors_and_names_equal_the_dense_matrix(spark, rough_dir):
     assert encode_feature_matrix(spark, rough_dir).schema["hot_indexes"].metadata["feature_names"] == dense.names
 
 
+def test_a_wide_matrix_keeps_its_feature_names(spark, tmp_path):
+    matrix = FeatureMatrix.from_tickets(history(spark, *({"airline": f"{n:03}"} for n in range(300))), "fare_id")
+    location = matrix.with_hot_indexes(str(tmp_path)).schema["hot_indexes"].metadata["vocabulary"]
+    names = dict(spark.read.parquet(location).select("feature_index", "feature_name").collect())
+    assert (len(names), names[304]) == (matrix.encoding.feature_count, "cat__Airline_299")
+
+
 def test_unusable_matrices_are_refused(spark, tmp_path):
     matrix = FeatureMatrix.from_tickets(history(spark, {}, {}, {"is_test": True}), "fare_id")
     assert matrix.check() == {"train_rows": 2, "test_rows": 1}
