@@ -2,40 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fareloom.operators.cleaning import without_missing_marks
 from fareloom.operators.joins import attach
 from fareloom.operators.ordering import numbered
+from fareloom.operators.reading import Reading, own_numbers, with_types
 from fareloom.plans.ingest import finished_loads, merged_tickets
-from fareloom.schema import require_columns
+from fareloom.schema import REQUIRED_HEADERS, require_columns, with_plain_names
 from fareloom.sources import storage
-from fareloom.sources.csv_files import read_csv
-from fareloom.sources.scratch import measure, new_folder
-from fareloom.sources.tables import TABLE_SCHEMAS, read_parquet, write_parquet
+from fareloom.sources.csv_records import RECORD_NO, load_csv
+from fareloom.sources.scratch import measure
+from fareloom.sources.tables import TABLE_SCHEMAS, read_parquet
+
+
+def load_ticket_csv(spark: SparkSession, location: str, required: Iterable[str] = REQUIRED_HEADERS) -> DataFrame:
+    """Every record of a raw ticket CSV file or folder with its ``record_no``: cells as text, missing marks as null."""
+    return without_missing_marks(load_csv(spark, location, required).records)
 
 
-def read_raw_tickets(spark: SparkSession, location: str, id_column: str = "row_id") -> DataFrame:
+def read_raw_tickets(
+    spark: SparkSession, location: str, id_column: str = "row_id", required: Iterable[str] = REQUIRED_HEADERS
+) -> DataFrame:
     """Uncleaned tickets from CSV files, a Parquet table, or what an ingest or a merge wrote.
 
-    CSV cells are read as text. Records without ``id_column`` get ids that rise with file and position.
+    Records without ``id_column`` get ids that rise with file and position. CSV files need the ``required`` headers.
     """
     if _holds_csv(spark, location):
-        records = read_csv(spark, location)
+        records = load_ticket_csv(spark, location, required)
         if id_column in records.columns:
-            return records.withColumn(id_column, F.col(id_column).cast("bigint"))
-        return _with_csv_position(records, id_column)
+            return records.withColumn(id_column, F.col(id_column).cast("bigint")).drop(RECORD_NO)
+        return records.withColumnRenamed(RECORD_NO, id_column)
     records = merged_tickets(spark, location) if finished_loads(spark, location) else read_parquet(spark, location)
     if id_column not in records.columns and {"file_id", "record_no"} <= set(records.columns):
         return _with_delivery_order(records, id_column)
-    return require_columns(records, [id_column])
+    return require_columns(with_plain_names(records), [id_column])
+
+
+def read_waiting_tickets(spark: SparkSession, location: str) -> DataFrame:
+    """Raw tickets that await pricing. They may lack any field."""
+    return read_raw_tickets(spark, location, "input_id", required=())
 
 
 def read_typed_tickets(spark: SparkSession, location: str) -> DataFrame:
     """Clean tickets or a fare history, with numbers and times as such."""
     if not _holds_csv(spark, location):
-        return read_parquet(spark, location)
-    return read_csv(spark, location, f"row_id bigint, {TABLE_SCHEMAS['fare_history']}")
+        return with_plain_names(read_parquet(spark, location))
+    cells = load_csv(spark, location).records.drop(RECORD_NO)
+    declared = StructType.fromDDL(f"row_id bigint, {TABLE_SCHEMAS['fare_history']}")
+    casts = {field.name: F.col(field.name).cast(field.dataType) for field in declared if field.name in cells.columns}
+    return with_types(cells.withColumns(casts), Reading(own_numbers(cells)))
 
 
 def _holds_csv(spark: SparkSession, location: str) -> bool:
@@ -49,17 +69,3 @@ def _with_delivery_order(records: DataFrame, id_column: str) -> DataFrame:
     placed = attach(records, ranks, ["file_id"], weight="_size")
     fields = records.drop("file_id", "record_no").columns
     return placed.select(F.expr("shiftleft(_file_no, 31) + record_no").alias(id_column), *fields)
-
-
-def _with_csv_position(records: DataFrame, id_column: str) -> DataFrame:
-    """Number freshly read CSV records from 1, by file name and position in the file.
-
-    The records are parsed once into a Parquet table, which fixes their numbers and serves all later
-    passes. They are not sorted: only one row per file is, to add up the records ahead of each file.
-    """
-    placed = records.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()})
-    stored = write_parquet(placed, new_folder(records.sparkSession, "csv-records"))
-    files = stored.groupBy("_file").agg(F.count("*").alias("_size"), F.max("_place").alias("_last_place"))
-    ends = measure(files.withColumn("_last_id", F.sum("_size").over(Window.orderBy("_file"))))
-    position = F.expr("_last_id - (_last_place - _place)").alias(id_column)
-    return attach(stored, ends, ["_file"], weight="_size").select(position, *records.columns)

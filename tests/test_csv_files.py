@@ -1,4 +1,5 @@
 import csv
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +8,14 @@ from fareloom.inputs import read_raw_tickets, read_typed_tickets
 from fareloom.operators.cleaning import clean
 from fareloom.schema import TICKET_HEADERS, SchemaError
 from fareloom.sources.csv_files import read_csv, read_ticket_csv, write_ticket_csv
+from fareloom.sources.csv_records import load_csv
 from fareloom.sources.tables import read_table
+from tests.by_hand import csv_rows
 from tests.compare import assert_same_rows
 from tests.samples import BYTE_ORDER_MARK, HEADER, history, read_rows
 
+RECORD = "A,DAC,CXB,2025-01-01 10:00:00,900"
+
 
 def test_a_hand_off_loses_nothing(spark, tmp_path):
     # Made-up text that a careless CSV round trip would change.
@@ -57,18 +62,51 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-def test_headers_with_empty_and_repeated_names_are_compared_too(spark, tmp_path):
-    for name in ("a.csv", "b.csv"):
-        (tmp_path / name).write_text(",Airline,Airline\n0,first,second\n")
-    assert_same_rows(read_csv(spark, str(tmp_path)).select("unnamed", "airline"), [("0", "first")] * 2)
-    (tmp_path / "c.csv").write_text(",Source,Airline\n0,DAC,A\n")
-    with pytest.raises(SchemaError, match="differ in their headers"):
-        read_csv(spark, str(tmp_path))
+def test_each_file_is_loaded_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a 1%.csv").write_text(",Airline,Airline\n0,first,second\n")
+    (tmp_path / "b.csv").write_text(",Source,Airline,Baggage (kg)\n0,DAC,A,20\n")
+    records = load_csv(spark, str(tmp_path)).records
+    assert records.columns == ["record_no", "unnamed", "airline", "airline_3", "source_code", "baggage_kg"]
+    assert_same_rows(records, [(1, "0", "first", "second", None, None), (2, "0", "A", None, "DAC", "20")])
 
 
 def test_a_byte_order_mark_is_no_part_of_the_first_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f'{BYTE_ORDER_MARK}"Airline",Source\r\nA,DAC\r\n\r\nB\r\n'.encode())
-    assert_same_rows(read_csv(spark, str(tmp_path)).select("airline", "source_code"), [("A", "DAC"), ("B", None)])
+    records = load_csv(spark, str(tmp_path)).records
+    assert_same_rows(records.select("airline", "source_code"), [("A", "DAC"), ("B", None)])
+
+
+# Deliberately corrupted files, made up for this test.
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (f"{HEADER}\n{RECORD}\nA,DAC,CXB,2025-01-01 10:00:00,4,600.00\n", "has more cells than headers in record 2"),
+        ("\n".join([HEADER, *[RECORD] * 10, '"A', *[RECORD] * 989]), "has a quote that stays open in record 11"),
+        ("", "is empty"),
+        (f"{BYTE_ORDER_MARK}\r\n\n", "is empty"),
+        ("Total Fare (BDT),Departure Date & Time\n", "lacks required columns: Airline, Destination, Source"),
+    ],
+    ids=["surplus cell", "stray quote", "no bytes", "no header", "absent columns"],
+)
+def test_a_malformed_file_fails_the_load_by_name(spark, tmp_path, text, complaint):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{RECORD}\n")
+    (tmp_path / "b.csv").write_bytes(text.encode())
+    with pytest.raises(ValueError, match=f"b.csv {complaint}$"):
+        read_raw_tickets(spark, str(tmp_path))
+
+
+def test_one_file_is_read_by_many_tasks_wherever_they_begin(spark, configure, tmp_path):
+    dice = random.Random(5)
+    cells = ["", "a", " é ", '5" seat', '"a,b"', '""']
+    cells += ['"\n"', '"x\r\n\r\ny"', '"\n""\n,\n"', '"\n' + "a,b\n" * 400 + '"']
+    records = (",".join(dice.choices(cells, k=dice.randint(0, 5))) + dice.choice(["\n", "\r\n"]) for _ in range(200))
+    text = f"{HEADER}\n" + "".join(records)
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 50
+    padded = [[cell or None for cell in row] + [None] * (5 - len(row)) for row in csv_rows(text)[1:]]
+    assert_same_rows(load_csv(spark, str(tmp_path)).records, [(n, *row) for n, row in enumerate(padded, 1)])
 
 
 def test_an_export_with_counters_and_windows_line_ends(spark, tmp_path):
