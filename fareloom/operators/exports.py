@@ -37,14 +37,25 @@ def header_checks(exports: DataFrame) -> DataFrame:
         F.size("headers").alias("header_count"),
         (F.size(missing) == 0).alias("is_valid"),
         missing.alias("missing_required"),
-        F.filter("headers", lambda name: F.lower(trimmed(name)).rlike(INDEX_NAME_PATTERN)).alias("artifact_columns"),
+        F.filter("headers", _is_index_name).alias("artifact_columns"),
         F.array_intersect(text_array(LEAKY_HEADERS), "headers").alias("leaky_columns"),
     )
 
 
-def verdicts(exports: DataFrame) -> DataFrame:
-    """For each file, the ``reason`` to reject it (null if there is none) and the records it contributes."""
-    return _inspected(exports).select(
+def inspected(exports: DataFrame) -> DataFrame:
+    """Each file with its ``headers``, its ``records`` and the ``reason`` to reject it, in place of its text."""
+    files = computed_once(exports, {"headers": _headers(), "records": csv_records("csv_text")})
+    reason = (
+        F.when(F.size(_missing_required()) > 0, "missing_required_headers")
+        .when(has_open_quote(F.try_element_at("records", F.lit(-1))), "open_quote")
+        .when(F.exists("records", lambda record: has_more_cells(record, F.size("headers"))), "too_many_cells")
+    )
+    return computed_once(files, {"reason": reason, "byte_count": F.octet_length("csv_text")}).drop("csv_text")
+
+
+def verdicts(files: DataFrame) -> DataFrame:
+    """For each :func:`inspected` file, the ``reason`` to reject it, if any, and the records it contributes."""
+    return files.select(
         "file_id",
         "file_name",
         "reason",
@@ -53,16 +64,16 @@ def verdicts(exports: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(exports: DataFrame) -> DataFrame:
+def rejected_files(files: DataFrame) -> DataFrame:
     """The :func:`verdicts` of the files that contribute nothing because they are faulty."""
-    return verdicts(exports).where("reason is not null").drop("record_count")
+    return verdicts(files).where("reason is not null").drop("record_count")
 
 
-def ticket_records(exports: DataFrame) -> DataFrame:
-    """The data records of all acceptable files as raw tickets: every ticket field, as text or null."""
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    dealt_out = _data_records(exports.where(is_large)).hint("rebalance", "file_id", "offset")
-    records = _data_records(exports.where(~is_large)).union(dealt_out)
+def ticket_records(files: DataFrame) -> DataFrame:
+    """The data records of the acceptable :func:`inspected` files as raw tickets: every field, as text or null."""
+    is_large = F.col("byte_count") > LARGE_FILE_BYTES
+    dealt_out = _data_records(files.where(is_large)).hint("rebalance", "file_id", "offset")
+    records = _data_records(files.where(~is_large)).union(dealt_out)
     quoted = records.withColumn("cells", csv_cells("record")).selectExpr(
         "file_id",
         "offset + 1 as record_no",
@@ -95,23 +106,17 @@ def _headers() -> Column:
     return F.coalesce(F.transform(csv_cells(first_csv_record("csv_text")), unquoted), text_array([]))
 
 
+def _is_index_name(header: Column) -> Column:
+    return (header == "") | F.lower(trimmed(header)).rlike(INDEX_NAME_PATTERN)
+
+
 def _missing_required() -> Column:
     return F.array_except(text_array(REQUIRED_HEADERS), "headers")
 
 
-def _data_records(exports: DataFrame) -> DataFrame:
+def _data_records(files: DataFrame) -> DataFrame:
     """Each data ``record`` of the acceptable files as text, with the ``positions`` of the ticket fields in it."""
     positions = F.transform(text_array(TICKET_HEADERS.values()), lambda name: F.array_position("headers", name) - 1)
-    files = _inspected(exports).withColumn("positions", positions.cast("array<int>"))
+    files = files.withColumn("positions", positions.cast("array<int>"))
     data = "if(reason is null, slice(records, 2, size(records)), null)"
     return files.selectExpr("file_id", "positions", f"posexplode({data}) as (offset, record)")
-
-
-def _inspected(exports: DataFrame) -> DataFrame:
-    files = computed_once(exports, {"headers": _headers(), "records": csv_records("csv_text")})
-    reason = (
-        F.when(F.size(_missing_required()) > 0, "missing_required_headers")
-        .when(has_open_quote(F.try_element_at("records", F.lit(-1))), "open_quote")
-        .when(F.exists("records", lambda record: has_more_cells(record, F.size("headers"))), "too_many_cells")
-    )
-    return computed_once(files, {"reason": reason})

@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.operators.exports import first_occurrences, rejected_files, ticket_records, verdicts
+from fareloom.operators.exports import first_occurrences, inspected, rejected_files, ticket_records, verdicts
 from fareloom.operators.joins import attach
 from fareloom.schema import require_columns
 from fareloom.session import side_by_side
 from fareloom.sources import storage
-from fareloom.sources.scratch import measure
+from fareloom.sources.scratch import checkpoint, measure
 from fareloom.sources.tables import write_parquet
 
 EXPORT_COLUMNS = ("file_id", "file_name", "csv_text")
@@ -20,8 +20,8 @@ FINISHED_MARK = "_FINISHED"
 
 def ingest_exports(exports: DataFrame, folder: str) -> DataFrame:
     """Write ``raw_tickets``, the records of all acceptable files, and ``rejected_files``; return the former."""
-    require_columns(exports, EXPORT_COLUMNS)
-    tables = {"raw_tickets": ticket_records(exports), "rejected_files": rejected_files(exports)}
+    files = checkpoint(inspected(require_columns(exports, EXPORT_COLUMNS)))
+    tables = {"raw_tickets": ticket_records(files), "rejected_files": rejected_files(files)}
     writes = [partial(write_parquet, table, storage.join(folder, name)) for name, table in tables.items()]
     return side_by_side(exports.sparkSession, writes)[0]
 
@@ -33,37 +33,37 @@ def merge_exports(exports: DataFrame, folder: str) -> DataFrame:
     counts only once it is marked finished; an interrupted one is done again under the same number. So a stop
     neither loses nor repeats a ticket, and a run without new files changes nothing. One run at a time may
     write to a store.
+
+    A ticket belongs to the lowest ``file_id`` that has it, whichever run brought that file. A late file takes a ticket
+    over by writing it again with the file that it is ``taken_from``, so no earlier load is ever rewritten.
     """
     spark = require_columns(exports, EXPORT_COLUMNS).sparkSession
     loads = finished_loads(spark, folder)
     if loads:
-        ledger = _read_loads(spark, folder, "files", loads)
-        new_ids = measure(exports.select("file_id").join(ledger, "file_id", "left_anti"))
+        done = _read_loads(spark, folder, "files", loads)
+        new_ids = measure(exports.select("file_id").join(done, "file_id", "left_anti"))
         if not new_ids.row_count:
-            return ledger
+            return _ledger(spark, folder, loads)
         exports = attach(exports, new_ids, ["file_id"])
 
-    tickets = first_occurrences(ticket_records(exports))
+    files = checkpoint(inspected(exports))
+    tickets = first_occurrences(ticket_records(files))
     if loads:
-        tickets = tickets.join(_read_loads(spark, folder, "tickets", loads), "digest", "left_anti")
+        owners = _owned_tickets(spark, folder, loads).selectExpr("digest", "file_id as taken_from")
+        tickets = tickets.join(owners, "digest", "left").where("taken_from is null or file_id < taken_from")
+    else:
+        tickets = tickets.selectExpr("*", "bigint(null) as taken_from")
     load = f"load={len(loads) + 1}"
-    inserted = write_parquet(tickets, storage.join(folder, "tickets", load)).groupBy("file_id").count()
-    files = verdicts(exports).join(inserted, "file_id", "left").fillna(0, "count")
-    entries = files.selectExpr(
-        "file_id",
-        "reason is null as is_accepted",
-        "record_count",
-        "count as inserted_count",
-        "record_count - count as skipped_count",
-    )
+    write_parquet(tickets, storage.join(folder, "tickets", load))
+    entries = verdicts(files).selectExpr("file_id", "reason is null as is_accepted", "record_count")
     write_parquet(entries, storage.join(folder, "files", load))
     storage.write_text(spark, storage.join(folder, "files", load, FINISHED_MARK), "")
-    return _read_loads(spark, folder, "files", [*loads, load])
+    return _ledger(spark, folder, [*loads, load])
 
 
 def merged_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct tickets of all finished loads, each with the first file and position that it came in."""
-    return _read_loads(spark, folder, "tickets", finished_loads(spark, folder)).drop("digest")
+    return _owned_tickets(spark, folder, finished_loads(spark, folder)).drop("digest")
 
 
 def finished_loads(spark: SparkSession, folder: str) -> list[str]:
@@ -73,5 +73,20 @@ def finished_loads(spark: SparkSession, folder: str) -> list[str]:
     return [load for load in loads if storage.exists(spark, storage.join(ledger, load, FINISHED_MARK))]
 
 
+def _owned_tickets(spark: SparkSession, folder: str, loads: list[str]) -> DataFrame:
+    written = _read_loads(spark, folder, "tickets", loads)
+    taken = written.where("taken_from is not null").selectExpr("digest", "taken_from as file_id")
+    return written.drop("taken_from").join(taken, ["digest", "file_id"], "left_anti")
+
+
+def _ledger(spark: SparkSession, folder: str, loads: list[str]) -> DataFrame:
+    """Every merged file with the tickets that it owns now."""
+    written = _read_loads(spark, folder, "tickets", loads)
+    changes = written.selectExpr("stack(2, file_id, 1, taken_from, -1) as (file_id, change)").dropna()
+    owned = changes.groupBy("file_id").sum("change").toDF("file_id", "inserted_count")
+    files = _read_loads(spark, folder, "files", loads).join(owned, "file_id", "left").fillna(0, "inserted_count")
+    return files.selectExpr("*", "record_count - inserted_count as skipped_count")
+
+
 def _read_loads(spark: SparkSession, folder: str, table: str, loads: list[str]) -> DataFrame:
     return spark.read.parquet(*(storage.join(folder, table, load) for load in loads))

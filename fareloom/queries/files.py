@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators import exports
+from fareloom.operators.reading import with_inferred_times
 from fareloom.plans import ingest
 from fareloom.queries import sql_parts as sql
-from fareloom.schema import CATEGORICAL_INPUTS, TICKET_FIELDS, require_columns
+from fareloom.schema import CATEGORICAL_INPUTS, TICKET_FIELDS, TIME_FIELDS, require_columns
 from fareloom.sources.csv_files import read_ticket_csv, write_ticket_csv
-from fareloom.sources.scratch import new_folder
+from fareloom.sources.scratch import checkpoint, new_folder
 from fareloom.sources.tables import read_table, spread_documents, spread_tickets
 
 
@@ -34,7 +35,15 @@ def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files that cannot be loaded, each with its reason and the required headers it lacks."""
-    return exports.rejected_files(_read_exports(spark, data_dir))
+    return exports.rejected_files(exports.inspected(_read_exports(spark, data_dir)))
+
+
+def infer_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departure and arrival of every delivered record, read in the format that its file uses for each."""
+    records = exports.ticket_records(exports.inspected(_read_exports(spark, data_dir)))
+    written = checkpoint(records.select("file_id", "record_no", *TIME_FIELDS))
+    times = with_inferred_times(written, ["file_id"], "record_no")
+    return times.select("file_id", "record_no", "departure_format", "departure_at", "arrival_format", "arrival_at")
 
 
 def export_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from fareloom.plans import ingest
 from fareloom.queries import files
 from fareloom.schema import LEAKY_HEADERS, REQUIRED_HEADERS
 from fareloom.sources.tables import read_table
-from tests.by_hand import csv_rows, read_export
+from tests.by_hand import csv_rows, read_export, read_times
 from tests.compare import assert_same_rows
 from tests.samples import HEADER, frame, read_rows
 
@@ -87,7 +87,7 @@ def test_random_documents(spark):
     pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n", "NA", "\\"]
     texts = {number: f"{HEADER}\n" + "".join(dice.choices(pieces, k=dice.randrange(25))) for number in range(2000)}
     delivered = frame(spark, "file_id bigint, csv_text string", list(texts.items()))
-    assert_same_rows(exports.ticket_records(delivered), records_by_hand(texts))
+    assert_same_rows(exports.ticket_records(exports.inspected(delivered)), records_by_hand(texts))
 
 
 def test_an_ingest_replaces_the_one_before(spark, tmp_path):
@@ -120,6 +120,25 @@ def test_merging_in_several_runs_with_a_stop_equals_one_run(spark, rough_dir, tm
     assert snapshot(tmp_path) == finished
 
 
+def test_files_that_come_late_take_their_tickets_over(spark, tmp_path):
+    texts = {1: f"{HEADER}\nB\nA", 2: f"{HEADER}\nA\nC", 3: f"{HEADER}\nA\nC\nD", 4: f"{HEADER}\nA"}
+    delivered = frame(spark, "file_id bigint, csv_text string", list(texts.items())).selectExpr("*", "'' as file_name")
+    for file_id in (3, 2, 4, 1):
+        found = ingest.merge_exports(delivered.where(f"file_id = {file_id}"), str(tmp_path))
+    ledger, tickets = merge_by_hand(texts)
+    assert_same_rows(found, ledger)
+    assert_same_rows(ingest.merged_tickets(spark, str(tmp_path)), tickets)
+
+
+def test_each_file_has_its_times_read_in_its_own_format(spark, data_dir):
+    expected = []
+    for file_id, text in texts_of(data_dir).items():
+        tickets = read_export(text)[1]
+        departures, arrivals = (read_times([ticket[field] for ticket in tickets]) for field in (5, 6))
+        expected += [(file_id, n, *left, *right) for n, (left, right) in enumerate(zip(departures, arrivals), 1)]
+    assert_same_rows(files.infer_time_formats(spark, data_dir), expected)
+
+
 def test_ingested_and_merged_files_both_feed_the_cleaning(spark, rough_dir, tmp_path):
     delivered = read_table(spark, rough_dir, "ticket_exports")
     ingest.ingest_exports(delivered, str(tmp_path / "ingested"))
