@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.operators.distributions import BINS, bin_number, histogram
+from fareloom.operators.distributions import BINS, bin_edges, bin_number, histogram, value_ranges
 from fareloom.operators.joins import attach
 from fareloom.operators.quantiles import steady_mean
+from fareloom.schema import FARE, field_names
 from fareloom.sources.scratch import measure
 
 SIDES = {"train": "not is_test", "test": "is_test"}
@@ -30,37 +31,39 @@ def with_errors(pairs: DataFrame) -> DataFrame:
     return residuals.selectExpr("*", "abs(residual) as absolute_error", "residual * residual as squared_error")
 
 
-def prediction_errors(pairs: DataFrame, id_column: str) -> DataFrame:
+def prediction_errors(pairs: DataFrame, id_column: str, target_name: str = FARE) -> DataFrame:
     """The table of test predictions that accompanies a trained model."""
+    (target,) = field_names([target_name])
     return with_errors(pairs.where("is_test")).selectExpr(
         id_column,
-        "actual_fare as actual_total_fare_bdt",
-        "estimated_fare as predicted_total_fare_bdt",
+        f"actual_fare as `actual_{target}`",
+        f"estimated_fare as `predicted_{target}`",
         "residual",
         "absolute_error",
         "squared_error",
     )
 
 
+def measures_sql(condition: str = "true") -> dict[str, str]:
+    """The aggregates ``rows`` and ``MEASURES`` over those pairs :func:`with_errors` that meet a condition."""
+    only = f"filter (where {condition})"
+    r2 = f"""case
+        when count(*) {only} < 2 then null
+        when min(actual_fare) {only} = max(actual_fare) {only} then if(max(absolute_error) {only} = 0, 1, 0)
+        else 1 - try_divide(avg(squared_error) {only}, var_pop(actual_fare) {only}) end"""
+    errors = {"mae": f"avg(absolute_error) {only}", "rmse": f"sqrt(avg(squared_error) {only})"}
+    return {"rows": f"count(*) {only}", "r2": r2, **errors}
+
+
 def error_metrics(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, the rows, r2, mean absolute error and rmse of each side, and the gaps between the sides.
 
     A positive gap means the test side is worse. r2 needs two rows; where all actual fares are equal, it is
     1 for flawless estimates and 0 for any others.
     """
-    aggregates = []
-    for side, condition in SIDES.items():
-        only = f"filter (where {condition})"
-        r2 = f"""case
-            when count(*) {only} < 2 then null
-            when min(actual_fare) {only} = max(actual_fare) {only} then if(max(absolute_error) {only} = 0, 1, 0)
-            else 1 - try_divide(avg(squared_error) {only}, var_pop(actual_fare) {only}) end"""
-        aggregates += [
-            f"count(*) {only} as {side}_rows",
-            f"{r2} as {side}_r2",
-            f"avg(absolute_error) {only} as {side}_mae",
-            f"sqrt(avg(squared_error) {only}) as {side}_rmse",
-        ]
+    aggregates = [
+        f"{sql} as {side}_{name}" for side, condition in SIDES.items() for name, sql in measures_sql(condition).items()
+    ]
     figures = with_errors(pairs).groupBy(*keys).agg(*map(F.expr, aggregates))
     gaps = [f"{difference} as {name}" for name, difference in GAPS.items()]
     return figures.selectExpr(*keys, "train_rows", "test_rows", *METRICS, *gaps)
@@ -83,6 +86,22 @@ def residual_histogram(pairs: DataFrame, keys: Sequence[str], bins: int = BINS)
     return histogram(with_errors(pairs.where("is_test")), keys, "residual", "pair_count", bins)
 
 
+def residuals_by_estimate(pairs: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
+    """How each group's test residuals change along equal bins of its estimates. Empty bins are left out."""
+    points = with_errors(pairs.where("is_test")).selectExpr(*keys, "estimated_fare as value", "residual")
+    binned = attach(points, value_ranges(points, keys), keys, weight="size")
+    figures = {
+        "pair_count": "count(*)",
+        "mean_residual": "avg(residual)",
+        "min_residual": "min(residual)",
+        "max_residual": "max(residual)",
+        "rmse": "sqrt(avg(residual * residual))",
+    }
+    grouped = binned.groupBy(*keys, "low", "high", bin_number("value", "low", "high", bins).alias("bin_no"))
+    summary = grouped.agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
+    return summary.selectExpr(*keys, "bin_no", *bin_edges(bins), *figures)
+
+
 def agreement_grid(pairs: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
     """A scatter plot that stays small: each group's test pairs counted on a square grid.
 

@@ -79,7 +79,12 @@ def average_fare() -> Column:
 
 def fare_statistics(prices: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = MEDIAN) -> DataFrame:
     """Per group, its ``row_count`` and the ``FIGURES`` of its non-null fares, with an exact median."""
-    return describe(prices, keys, FARE, quantiles).withColumnsRenamed(_FIGURE_NAMES)
+    return as_fare_figures(describe(prices, keys, FARE, quantiles))
+
+
+def as_fare_figures(described: DataFrame) -> DataFrame:
+    """Statistics of fares under the names that reports give them."""
+    return described.withColumnsRenamed(_FIGURE_NAMES)
 
 
 def dimension_statistics(
@@ -108,6 +113,11 @@ def ranked_by_fare(statistics: DataFrame, key: str, dearest_first: bool = True)
     return ranked.select(key, "fare_rank", *FIGURES)
 
 
+def dearest_groups(statistics: DataFrame, key: str, count: int) -> DataFrame:
+    """The first ``count`` rows of :func:`ranked_by_fare`."""
+    return top(statistics, fare_order([key], dearest_first=True), count, "fare_rank").select(key, "fare_rank", *FIGURES)
+
+
 def ranked_booking_windows(window_statistics: DataFrame) -> DataFrame:
     """The booking windows with count, mean and median, cheapest first."""
     return ranked_by_fare(window_statistics, "booking_window", dearest_first=False).drop(LOWEST, HIGHEST, DEVIATION)

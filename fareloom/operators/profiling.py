@@ -7,16 +7,18 @@ from fractions import Fraction
 from itertools import combinations_with_replacement
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.literals import report_rows
 from fareloom.functions.text import row_digest
 from fareloom.functions.travel import calendar_inputs
-from fareloom.operators.cleaning import with_types, without_missing_marks
+from fareloom.operators.cleaning import without_missing_marks
 from fareloom.operators.quantiles import QUARTILES, describe_columns, with_fences
-from fareloom.schema import CALENDAR_NUMBERS, DEPARTURE, NUMERIC_FIELDS, TICKET_FIELDS, present
+from fareloom.operators.reading import Reading, own_numbers, with_types
+from fareloom.schema import CALENDAR_NUMBERS, DEPARTURE, NUMERIC_FIELDS, TICKET_FIELDS, own_columns, present
 from fareloom.session import side_by_side
+from fareloom.sources.scratch import checkpoint
 
 PROFILE_SCHEMA = """
     column_name string, row_count bigint, duplicate_count bigint, duplicate_pct double, missing_count bigint,
@@ -25,6 +27,7 @@ PROFILE_SCHEMA = """
 APPROXIMATE_PROFILE_SCHEMA = """
     column_name string, number_count bigint, q1 double, median_value double, q3 double, fence_low double,
     fence_high double, outlier_count bigint"""
+SUMMARY_COLUMNS = ("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 # 2 ** 15 registers give a standard error of 0.6% at 16 KB per column.
 DISTINCT_SKETCH_BITS = 15
@@ -33,11 +36,11 @@ DISTINCT_SKETCH_BITS = 15
 def column_profile(raw: DataFrame, id_column: str = "row_id") -> list[dict[str, Any]]:
     """One entry of ``PROFILE_SCHEMA`` per column of an uncleaned table.
 
-    A duplicate equals another row in every column but the id. The numeric fields also get exact statistics
-    over those of their cells that are numbers.
+    A duplicate equals another row in every column but the id. The numeric fields, and the user's own
+    numeric columns, also get exact statistics over those of their cells that are numbers.
     """
     cells = without_missing_marks(raw.drop(id_column))
-    counts, spreads = side_by_side(raw.sparkSession, [lambda: _count_cells(cells), lambda: _numeric_spreads(raw)])
+    counts, spreads = side_by_side(raw.sparkSession, [lambda: _count_cells(cells), lambda: _numeric_spreads(cells)])
     row_count, duplicate_count, *missing_counts = counts
     return [
         {
@@ -81,40 +84,46 @@ def approximate_distinct_values(raw: DataFrame) -> DataFrame:
     return without_missing_marks(raw).selectExpr(f"array({', '.join(figures)}) as fields").selectExpr("inline(fields)")
 
 
+def numeric_expressions(tickets: DataFrame) -> dict[str, Column]:
+    """The numeric fields of typed tickets, the month, day and weekday of their departure, and the user's numbers."""
+    available = {name: F.col(name) for name in tickets.columns}
+    available |= calendar_inputs(DEPARTURE) if DEPARTURE in available else {}
+    wanted = NUMERIC_FIELDS + CALENDAR_NUMBERS + own_columns(tickets).numeric
+    return {name: available[name] for name in wanted if name in available}
+
+
 def numeric_columns(tickets: DataFrame) -> DataFrame:
-    """The numeric fields of typed tickets together with the month, day and weekday of their departure."""
-    dated = tickets.withColumns(calendar_inputs(DEPARTURE)) if DEPARTURE in tickets.columns else tickets
-    return dated.select(present(dated, NUMERIC_FIELDS + CALENDAR_NUMBERS))
+    """The :func:`numeric_expressions` as a table."""
+    return tickets.select([value.alias(name) for name, value in numeric_expressions(tickets).items()])
 
 
 def numeric_summary(numbers: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every column."""
-    return describe_columns(numbers, numbers.columns).select(
-        "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
+    return describe_columns(numbers, numbers.columns).select(*SUMMARY_COLUMNS)
+
+
+def correlation_sql(x: str, y: str) -> str:
+    """The aggregate for Pearson's coefficient over the rows with both values; null if either is constant on them."""
+    both = f"filter (where `{x}` is not null and `{y}` is not null)"
+    varies = f"min(`{x}`) {both} < max(`{x}`) {both} and min(`{y}`) {both} < max(`{y}`) {both}"
+    deviations = f"stddev_pop(`{x}`) {both} * stddev_pop(`{y}`) {both}"
+    coefficient = "1D" if x == y else f"greatest(-1, least(1, try_divide(covar_pop(`{x}`, `{y}`), {deviations})))"
+    return f"if({varies}, {coefficient}, null)"
 
 
 def correlations(numbers: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, each over the rows that have both values.
 
-    It is null where either column is constant on those rows. One scan serves all pairs.
+    It is null where either column is constant on those rows. One aggregate serves all pairs.
     """
-    pairs = list(combinations_with_replacement(numbers.columns, 2))
-    cells = ", ".join(f"{index}, double(`{x}`), double(`{y}`)" for index, (x, y) in enumerate(pairs))
-    points = numbers.selectExpr(f"stack({len(pairs)}, {cells}) as (pair, x, y)").dropna()
-    empty_pairs = numbers.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) as pair")
-    coefficient = "greatest(-1, least(1, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
-    figures = (
-        points.unionByName(empty_pairs, allowMissingColumns=True)
-        .groupBy("pair")
-        .agg(
-            F.count("x").alias("pair_count"),
-            F.expr(f"if(min(x) < max(x) and min(y) < max(y), {coefficient}, null) as correlation"),
-        )
-    )
-    both_orders = ", ".join(f"array_distinct(array(('{x}', '{y}'), ('{y}', '{x}')))" for x, y in pairs)
-    mirrored = figures.selectExpr(f"inline(array({both_orders})[pair]) as (column_x, column_y)", "*").drop("pair")
-    return mirrored.withColumn("correlation", F.expr("if(column_x = column_y, sign(correlation), correlation)"))
+    cells = [
+        f"('{x}', '{y}', count(`{x}`, `{y}`), {correlation_sql(x, y)})"
+        for x, y in combinations_with_replacement(numbers.columns, 2)
+    ]
+    figures = numbers.selectExpr(f"array({', '.join(cells)}) as pairs")
+    pairs = figures.selectExpr("inline(pairs) as (x, y, pair_count, correlation)")
+    both_orders = "array_distinct(array((x as column_x, y as column_y), (y as column_x, x as column_y)))"
+    return pairs.selectExpr(f"inline({both_orders})", "pair_count", "correlation")
 
 
 def correlation_grid(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -124,7 +133,9 @@ def correlation_grid(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _numeric_fields(raw: DataFrame) -> DataFrame:
-    return with_types(raw.select(present(raw, NUMERIC_FIELDS)))
+    """The numeric columns, parsed once for the several passes that follow."""
+    own = own_numbers(raw)
+    return checkpoint(with_types(raw.select(*present(raw, NUMERIC_FIELDS), *own), Reading(own)))
 
 
 def _count_cells(cells: DataFrame) -> list[int]:

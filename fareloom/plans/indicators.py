@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.literals import report_rows
 from fareloom.operators import distributions, prices, profiling, routes
-from fareloom.operators.quantiles import QUARTILES
+from fareloom.operators.quantiles import QUARTILES, describe
 from fareloom.schema import FARE, require_columns
 from fareloom.session import side_by_side
 from fareloom.sources import storage
@@ -19,6 +19,7 @@ from fareloom.sources.csv_files import write_csv
 from fareloom.sources.scratch import checkpoint
 
 SUMMARY_FILE = "summary.json"
+DESCRIBED_ROUTES = 10
 
 _SUMMARY_SCHEMA = """
     dataset_rows bigint, mean_fare double, median_fare double, min_fare double, max_fare double, std_fare double,
@@ -38,34 +39,45 @@ def report_indicators(tickets: DataFrame, folder: str, top_routes: int = 5, boxp
     """Write the price report of typed tickets and return its summary as one row.
 
     ``folder`` receives CSV tables under ``indicators`` and ``charts``, the CSV ``correlation_matrix``, JSON
-    tables under ``descriptive`` and ``summary.json``. The statistics of all groupings come from the same two
-    scans, and every indicator table is cut from them.
+    tables under ``descriptive`` and ``summary.json``. The statistics of all groupings and columns come from the same
+    two scans, and every indicator table and chart range is cut from them.
     """
     spark = require_columns(tickets).sparkSession
-    labelled = prices.price_frame(tickets).withColumn("everything", F.lit("all"))
     numbers = profiling.numeric_columns(tickets)
-    from_tickets = {
-        "correlation_matrix": lambda: profiling.correlation_grid(profiling.correlations(numbers), numbers.columns),
-        "charts/fare_histogram": lambda: distributions.histogram(tickets, [], FARE, "fare_count"),
-        "charts/fare_density": lambda: distributions.density_curve(tickets, FARE),
-        "charts/monthly_fares": lambda: prices.monthly_averages(labelled),
-        "descriptive/numeric_columns": lambda: profiling.numeric_summary(numbers),
-    }
-    groups = partial(_report_groups, labelled, folder, top_routes, boxplot_routes)
-    summary, *_ = side_by_side(spark, [groups, *_writes(from_tickets, folder)])
+    grid = {"correlation_matrix": lambda: profiling.correlation_grid(profiling.correlations(numbers), numbers.columns)}
+    groups = partial(_report_groups, tickets, folder, top_routes, boxplot_routes)
+    summary, *_ = side_by_side(spark, [groups, *_writes(grid, folder)])
     shape = {"dataset_columns": tickets.columns, "numeric_columns": numbers.columns}
     storage.write_json(spark, storage.join(folder, SUMMARY_FILE), summary | shape)
     return report_rows(spark, [summary], _SUMMARY_SCHEMA)
 
 
-def _report_groups(labelled: DataFrame, folder: str, top_routes: int, boxplot_routes: int) -> dict[str, Any]:
+def _describe_everything(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fare statistics of every dimension, and the summary of every numeric column, from the same scans."""
+    numbers = profiling.numeric_expressions(tickets)
+    copies = {f"_number_{index}": value.cast("double") for index, value in enumerate(numbers.values())}
+    labelled = prices.price_frame(tickets.withColumns(copies))
+    groupings = {name: column for name, column in prices.DIMENSIONS.items() if column in labelled.columns}
+    groupings |= {"month": "string(departure_month)", "overall": "'all'"}
+    cells = [f"'{dimension}', {group}, double({FARE})" for dimension, group in groupings.items()]
+    cells += [f"'column', '{name}', {copy}" for name, copy in zip(numbers, copies)]
+    long = labelled.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (dimension, group_value, value)")
+    described = checkpoint(describe(long, ["dimension", "group_value"], "value", QUARTILES))
+    columns = prices.one_dimension(described, "column", "column_name").select(*profiling.SUMMARY_COLUMNS)
+    return prices.as_fare_figures(described), columns
+
+
+def _report_groups(tickets: DataFrame, folder: str, top_routes: int, boxplot_routes: int) -> dict[str, Any]:
     """Write the tables that derive from group statistics, and return the summary that does."""
-    dimensions = prices.DIMENSIONS | {"overall": "everything"}
-    statistics = checkpoint(prices.dimension_statistics(labelled, dimensions, QUARTILES))
-    by_route, by_season, by_window, overall = (
-        prices.one_dimension(statistics, name, dimensions[name])
-        for name in ("route", "season", "booking_window", "overall")
+    statistics, columns = _describe_everything(tickets)
+    by_route, by_season, by_window, by_month = (
+        prices.one_dimension(statistics, name, prices.DIMENSIONS.get(name, name))
+        for name in ("route", "season", "booking_window", "month")
     )
+    monthly = by_month.selectExpr("int(month) as departure_month", "flight_count", prices.AVERAGE)
+    totals = statistics.where("dimension = 'overall'").first()
+    figures = totals.asDict() if totals else {"row_count": 0}
+    spread = distributions.Spread(*map(figures.get, ("flight_count", prices.LOWEST, prices.HIGHEST, prices.DEVIATION)))
     dearest, cheapest = (prices.top_routes(by_route, dearest_first, top_routes) for dearest_first in (True, False))
     tables = {
         "indicators/route_fares": lambda: prices.ranked_by_fare(by_route, "route"),
@@ -74,17 +86,21 @@ def _report_groups(labelled: DataFrame, folder: str, top_routes: int, boxplot_ro
         "indicators/booking_windows": lambda: prices.ranked_booking_windows(by_window),
         "indicators/expensive_routes": lambda: dearest,
         "indicators/affordable_routes": lambda: cheapest,
-        "charts/route_boxplots": lambda: routes.boxplots(labelled, by_route, boxplot_routes),
-        "descriptive/fare_by_dimension": lambda: statistics.where("dimension <> 'overall'"),
+        "charts/route_boxplots": lambda: routes.boxplots(prices.price_frame(tickets), by_route, boxplot_routes),
+        "charts/fare_histogram": lambda: distributions.histogram(tickets, [], FARE, "fare_count", spread=spread),
+        "charts/fare_density": lambda: distributions.density_curve(tickets, FARE, spread=spread),
+        "charts/monthly_fares": lambda: monthly,
+        "descriptive/fare_by_dimension": lambda: statistics.where(F.col("dimension").isin(*prices.DIMENSIONS)),
+        "descriptive/dearest_routes": lambda: prices.dearest_groups(by_route, "route", DESCRIBED_ROUTES),
+        "descriptive/numeric_columns": lambda: columns,
     }
     popularity = by_route.selectExpr(
         "count(*) as route_count", "min(struct(-row_count, route)).route", "max(row_count)"
     )
-    facts = [overall.first, popularity.first, dearest.collect, cheapest.collect]
-    outcomes = side_by_side(labelled.sparkSession, [*facts, *_writes(tables, folder)])
-    totals, (route_count, busiest, busiest_rows), *top_lists = outcomes[: len(facts)]
+    facts = [popularity.first, dearest.collect, cheapest.collect]
+    outcomes = side_by_side(tickets.sparkSession, [*facts, *_writes(tables, folder)])
+    (route_count, busiest, busiest_rows), *top_lists = outcomes[: len(facts)]
     expensive, affordable = ([row.route for row in sorted(rows, key=lambda row: row.fare_rank)] for rows in top_lists)
-    figures = totals.asDict() if totals else {"row_count": 0}
     return {name: figures.get(column) for name, column in _OVERALL_FIGURES.items()} | {
         "route_count": route_count,
         "most_popular_route": busiest,

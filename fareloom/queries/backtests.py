@@ -80,3 +80,21 @@ from (
         max(greatest(actual_fare, estimated_fare)) over model as axis_max
     from {_PAIRS} where is_test window model as (partition by backtest, model_name))
 group by all"""
+
+
+def residuals_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every evaluated model's bias and error on the test side change with the size of its estimate, in 40 bins."""
+    return evaluation.residuals_by_estimate(read_table(spark, data_dir, "backtest_pairs"), _MODEL)
+
+
+RESIDUALS_VS_PREDICTED_SQL = f"""
+select backtest, model_name, bin_no, low + bin_no * (high - low) / 40 as bin_low,
+    low + (bin_no + 1) * (high - low) / 40 as bin_high, count(*) as pair_count, avg(error) as mean_residual,
+    min(error) as min_residual, max(error) as max_residual, sqrt(avg(error * error)) as rmse
+from (
+    select *, {sql.bin_of("estimated_fare", "low", "high")} as bin_no
+    from (
+        select *, if(min(estimated_fare) over model = max(estimated_fare) over model, 0.5, 0) as margin,
+            min(estimated_fare) over model - margin as low, max(estimated_fare) over model + margin as high
+        from {_PAIRS} where is_test window model as (partition by backtest, model_name)))
+group by backtest, model_name, bin_no, low, high"""
