@@ -9,12 +9,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.literals import constant
 from fareloom.models.encoding import Encoding
 from fareloom.models.linear import LINEAR_FAMILIES, LinearModel, LinearTrainer
 from fareloom.models.matrix import FeatureMatrix
 from fareloom.models.trees import TREE_FAMILIES, TreeModel, TreeTrainer
 from fareloom.operators.evaluation import MEASURES, SIDES, error_metrics, prediction_errors
+from fareloom.operators.joins import look_up
 from fareloom.operators.ordering import numbered
 from fareloom.operators.sampling import DEFAULT_SEED
 from fareloom.sources import storage
@@ -61,12 +61,12 @@ class FareModel:
 
     def test_predictions(self, matrix: FeatureMatrix) -> DataFrame:
         """Each test row's actual and predicted fare with its errors."""
-        return prediction_errors(self.pairs(matrix), matrix.id_column)
+        return prediction_errors(self.pairs(matrix), matrix.id_column, matrix.target_name)
 
     def feature_impacts(self) -> DataFrame:
         """Every feature with its coefficient or importance, ranked by absolute size."""
-        importance = F.get(constant(self.regressor.importances(), "array<double>"), F.col("feature_index"))
-        impacts = self.encoding.vocabulary.select(
+        features, importance = look_up(self.encoding.vocabulary, "feature_index", self.regressor.importances())
+        impacts = features.select(
             "feature_name",
             importance.alias("importance"),
             F.abs(importance).alias("abs_importance"),

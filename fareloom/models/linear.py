@@ -1,40 +1,31 @@
 """Least squares, ridge and lasso.
 
 These depend on the data only through the sums of products of features and label. One scan collects the
-sums for every fold, after which any number of penalties and folds costs no further pass. A matrix too wide
-for such a table of sums is fitted by Spark ML's iterative solver instead.
+sums for every fold, after which any number of penalties and folds costs no further pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.literals import constant
 from fareloom.models.encoding import Encoding
 from fareloom.models.matrix import FeatureMatrix
-from fareloom.models.vectors import with_feature_vector
+from fareloom.models.moments import Moments
+from fareloom.models.product_sums import product_sums
+from fareloom.operators.joins import look_up
 from fareloom.operators.reshape import computed_once
 from fareloom.sources import storage
-from fareloom.sources.scratch import checkpoint
 
 LEAST_SQUARES, RIDGE, LASSO = "LinearRegression", "Ridge", "Lasso"
 LINEAR_FAMILIES = (LEAST_SQUARES, RIDGE, LASSO)
 
-# At this width the sums take 32 MB per fold.
-MAX_SUMMED_FEATURES = 2048
-MAX_ITERATIONS = 20_000
-# A lasso fit stops once it is provably this close to the optimum, relative to the variance of the label.
-LASSO_TOLERANCE = 1e-9
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -50,11 +41,13 @@ class LinearModel:
 
     def predict(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:
         """Add ``prediction``, as a plain expression with one term per input."""
-        scaled = [f"{weight!r}D * {column}" for weight, column in zip(self.coefficients, encoding.scaled_columns)]
-        hot = [f"coalesce(get(_weights, {entry.column}), 0)" for entry in encoding.one_hot_inputs]
-        prediction = F.expr(" + ".join([f"{self.intercept!r}D", *scaled, *hot]))
-        weighted = encoded.withColumn("_weights", constant(self.coefficients, "array<double>"))
-        return computed_once(weighted, {"prediction": prediction}).drop("_weights")
+        scaled = [f"{weight!r}D * `{column}`" for weight, column in zip(self.coefficients, encoding.scaled_columns)]
+        rows, prediction = encoded, F.expr(" + ".join([f"{self.intercept!r}D", *scaled]))
+        for entry in encoding.one_hot_inputs:
+            own = self.coefficients[entry.first_index : entry.first_index + entry.category_count]
+            rows, weight = look_up(rows, entry.column, own, entry.first_index)
+            prediction += F.coalesce(weight, F.lit(0.0))
+        return computed_once(rows, {"prediction": prediction}).select(*encoded.columns, "prediction")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         document = {"coefficients": self.coefficients, "intercept": self.intercept}
@@ -78,15 +71,12 @@ class LinearTrainer:
         self._sides = {"train": [*self._folds, folds], "test": [folds + 1]}
         train_part = F.lit(folds) if fold is None else F.coalesce(fold, F.lit(folds))
         rows = matrix.rows.withColumn("part", F.when(F.col("is_test"), folds + 1).otherwise(train_part))
-        if matrix.encoding.feature_count <= MAX_SUMMED_FEATURES:
-            sums = _product_sums(rows, matrix.encoding, folds + 2)
-            self._select = lambda parts: _Summed(sums[parts].sum(axis=0))
-        else:
-            self._select = lambda parts: _Scanned(rows.where(F.col("part").isin(parts)), matrix.encoding)
+        self._feature_count = matrix.encoding.feature_count
+        self._cells = product_sums(rows, matrix.encoding, folds + 2)
 
     def fit(self, family: str, params: Mapping[str, Any]) -> LinearModel:
         """The model fitted on all train rows."""
-        return self._train.fit(family, 0.0 if family == LEAST_SQUARES else params["alpha"])
+        return _fit(self._train, family, 0.0 if family == LEAST_SQUARES else params["alpha"])
 
     def held_out_errors(self, family: str, candidates: Sequence[Mapping[str, Any]]) -> list[list[float]]:
         """For each candidate, the mean squared error on each fold of a fit on the other folds."""
@@ -94,7 +84,7 @@ class LinearTrainer:
         for fold in self._folds:
             fitted_on, held_out = self._select([other for other in self._folds if other != fold]), self._select([fold])
             for candidate, own_errors in zip(candidates, errors):
-                own_errors.append(held_out.mean_squared_error(fitted_on.fit(family, candidate["alpha"])))
+                own_errors.append(_mean_squared_error(held_out, _fit(fitted_on, family, candidate["alpha"])))
         return errors
 
     def side_errors(self, model: LinearModel) -> dict[str, float | None]:
@@ -102,149 +92,30 @@ class LinearTrainer:
         figures: dict[str, float | None] = {}
         for side, rows in (("train", self._train), ("test", self._test)):
             if rows.size:
-                error = rows.mean_squared_error(model)
+                error = _mean_squared_error(rows, model)
                 figures[f"{side}_rmse"] = error**0.5
                 figures[f"{side}_r2"] = 1 - error / rows.label_variance if rows.label_variance else None
         return figures
 
+    def _select(self, parts: list[int]) -> Moments:
+        return Moments(self._cells.where(lambda cells: np.isin(cells.part, parts)), self._feature_count)
+
     @cached_property
-    def _train(self) -> _Summed | _Scanned:
+    def _train(self) -> Moments:
         rows = self._select(self._sides["train"])
         if not rows.size:
             raise ValueError("There are no train rows to fit a model on")
         return rows
 
     @cached_property
-    def _test(self) -> _Summed | _Scanned:
+    def _test(self) -> Moments:
         return self._select(self._sides["test"])
 
 
-class _Summed:
-    """Rows known only by the sums of products of their features, their label and a constant 1."""
-
-    def __init__(self, sums: np.ndarray):
-        self.size = int(sums[-1, -1])
-        self._means = sums[-1, :-1] / max(self.size, 1)
-        second_moments = sums[:-1, :-1] / max(self.size, 1)
-        self._covariance = second_moments - np.outer(self._means, self._means)
-        # What the subtraction leaves of a constant column is rounding error.
-        varies = self._covariance.diagonal() > 1e-13 * second_moments.diagonal()
-        self._covariance *= np.outer(varies, varies)
-        self.label_variance = float(self._covariance[-1, -1])
-        self._varying = np.flatnonzero(varies[:-1])
-        self._gram = self._covariance[np.ix_(self._varying, self._varying)]
-        self._target = self._covariance[self._varying, -1]
-        self._scale = np.sqrt(self._gram.diagonal())
-
-    def fit(self, family: str, alpha: float) -> LinearModel:
-        weights = np.zeros(len(self._means) - 1)
-        if self._varying.size and self.label_variance:
-            weights[self._varying] = self._lasso(alpha) if family == LASSO and alpha else self._ridge(alpha)
-        return LinearModel(weights.tolist(), float(self._means[-1] - self._means[:-1] @ weights))
-
-    def mean_squared_error(self, model: LinearModel) -> float:
-        error = np.append(model.coefficients, -1.0)
-        return float(max(error @ self._covariance @ error, 0.0) + (self._means @ error + model.intercept) ** 2)
+def _fit(rows: Moments, family: str, alpha: float) -> LinearModel:
+    weights = rows.lasso(alpha) if family == LASSO and alpha else rows.ridge(alpha)
+    return LinearModel(weights.tolist(), rows.intercept(weights))
 
-    @cached_property
-    def _spectrum(self) -> tuple[np.ndarray, np.ndarray]:
-        """Eigenvalues and eigenvectors of the correlations, in which a rare category weighs like a common one."""
-        values, vectors = np.linalg.eigh(self._gram / np.outer(self._scale, self._scale))
-        return np.where(values > 1e-11, values, 0.0), vectors
-
-    def _ridge(self, alpha: float) -> np.ndarray:
-        """The ridge solution; for alpha 0, the best fit with the smallest coefficients.
-
-        One-hot blocks are collinear. The solution has no part along the collinear directions, so penalising
-        those as well leaves it unchanged and keeps the system well conditioned for any alpha and size.
-        """
-        values, vectors = self._spectrum
-        collinear, _ = np.linalg.qr(vectors[:, values == 0] / self._scale[:, None])
-        penalty = collinear @ collinear.T + np.eye(len(values)) * alpha / self.size
-        return np.linalg.solve(self._gram + penalty, self._target)
-
-    def _lasso(self, alpha: float) -> np.ndarray:
-        """The lasso solution by ADMM (Boyd et al. 2011), stopped on the duality gap."""
-        values, vectors = self._spectrum
-        target, thresholds = self._target / self._scale, alpha / self._scale
-        # Any stiffness converges; one that grows with the root of the relative penalty does so fastest.
-        stiffness = 0.4 * np.sqrt(np.linalg.norm(thresholds) / self.label_variance**0.5)
-        tolerance = LASSO_TOLERANCE * self.label_variance
-        inverse = vectors / (values + stiffness) @ vectors.T
-        sparse, multiplier = np.zeros_like(target), np.zeros_like(target)
-        for iteration in range(1, MAX_ITERATIONS + 1):
-            pull = stiffness * (inverse @ (target + stiffness * sparse - multiplier)) + multiplier
-            multiplier = np.clip(pull, -thresholds, thresholds)
-            sparse = (pull - multiplier) / stiffness
-            if iteration % 20 == 0 and self._duality_gap(sparse / self._scale, alpha) <= tolerance:
-                break
-        return sparse / self._scale
-
-    def _duality_gap(self, weights: np.ndarray, alpha: float) -> float:
-        slope = self._target - self._gram @ weights
-        error = max(self.label_variance - (self._target + slope) @ weights, 0.0)
-        shrink = alpha / max(np.abs(slope).max(), alpha)
-        return (1 - shrink) ** 2 * error / 2 + alpha * np.abs(weights).sum() - shrink * slope @ weights
-
-
-class _Scanned:
-    """Rows with too many features for sums of products. Every fit and measurement passes over them."""
-
-    def __init__(self, rows: DataFrame, encoding: Encoding):
-        self._rows, self._encoding = rows, encoding
-        figures = rows.selectExpr("count(*)", "var_pop(label)", "coalesce(stddev_samp(label), 0)")
-        self.size, self.label_variance, self._label_deviation = figures.first()
 
-    @cached_property
-    def _vectors(self) -> DataFrame:
-        """Shared by all fits, and cut loose from per-feature metadata that every task would otherwise carry."""
-        width = {"ml_attr": {"num_attrs": self._encoding.feature_count}}
-        vectors = with_feature_vector(self._rows, self._encoding).withMetadata("features", width)
-        return checkpoint(vectors.select("label", "features"))
-
-    def fit(self, family: str, alpha: float) -> LinearModel:
-        # Spark ML averages the squared error and divides its L2 penalty by the sample deviation of the label.
-        strength = alpha if family == LASSO else alpha * self._label_deviation / self.size
-        fitted = LinearRegression(
-            regParam=strength,
-            elasticNetParam=float(family == LASSO),
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=MAX_ITERATIONS,
-            tol=1e-10,
-        ).fit(self._vectors)
-        return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-    def mean_squared_error(self, model: LinearModel) -> float:
-        return model.predict(self._rows, self._encoding).selectExpr("avg(pow(label - prediction, 2))").first()[0]
-
-
-def _product_sums(rows: DataFrame, encoding: Encoding, parts: int) -> np.ndarray:
-    """For each part, the symmetric matrix of summed products of the features, the label and a constant 1."""
-    width = encoding.feature_count + 2
-    scaled_columns = encoding.scaled_columns
-    hot_columns = [entry.column for entry in encoding.one_hot_inputs]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(parts * width * width)
-        for batch in batches:
-            # A row has one non-zero entry per input, given here as (index, value) in rising order of index.
-            hot = [batch[name].fill_null(-1).to_numpy().astype(np.int64) for name in hot_columns]
-            entries = [(index, batch[name].to_numpy()) for index, name in enumerate(scaled_columns)]
-            entries += [(np.maximum(index, 0), (index >= 0).astype(float)) for index in hot]
-            entries += [(width - 2, batch["label"].to_numpy()), (width - 1, np.ones(len(batch)))]
-            part = batch["part"].to_numpy().astype(np.int64)
-            for position, (row, left) in enumerate(entries):
-                row_start = (part * width + row) * width
-                for column, right in entries[position:]:
-                    np.add.at(sums, row_start + column, left * right)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "total": sums[cells]})
-
-    partial_sums = rows.select("part", "label", *scaled_columns, *hot_columns).mapInArrow(
-        sum_partition, "cell bigint, total double"
-    )
-    totals = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    upper = np.zeros((parts, width, width))
-    upper.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
-    return upper + np.triu(upper, 1).transpose(0, 2, 1)
+def _mean_squared_error(rows: Moments, model: LinearModel) -> float:
+    return rows.mean_squared_error(np.array(model.coefficients), model.intercept)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.sources.scratch import Measured, checkpoint
+from fareloom.functions.literals import constant
+from fareloom.sources.scratch import Measured, checkpoint, measure
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000_000
 # A key that is not among this many heaviest holds less than a hundred-thousandth of all rows.
 HOT_KEYS = 100_000
+INLINE_VALUES = 4096
 
 
 def attach(
@@ -48,6 +51,18 @@ def attach(
     return _null_safe_join(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up(rows: DataFrame, index: str, values: Sequence[float], first: int = 0) -> tuple[DataFrame, Column]:
+    """The rows, and an expression on them for the value at their ``index``, where the values count from ``first``.
+
+    A few values become a literal of the plan. More are joined, which adds a column to the rows.
+    """
+    if len(values) <= INLINE_VALUES:
+        return rows, F.get(constant(list(values), "array<double>"), F.col(index) - first)
+    name = f"_value_at_{index}"
+    table = pa.table({index: pa.array(range(first, first + len(values)), pa.int32()), name: values})
+    return attach(rows, measure(rows.sparkSession.createDataFrame(table)), [index], "left"), F.col(name)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     twins = {key: f"_matched_{key}" for key in keys}
     condition = F.expr(" and ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))

@@ -5,9 +5,11 @@ import json
 import numpy as np
 import pytest
 
-from fareloom.models import linear, search
+from fareloom.models import linear, product_sums, search
 from fareloom.models.fare_model import FareModel
 from fareloom.models.matrix import FeatureMatrix
+from fareloom.models.vectors import with_feature_vector
+from fareloom.operators import joins
 from fareloom.operators.sampling import sample_folds
 from fareloom.plans.training import train_baseline
 from fareloom.queries import sql_parts, training
@@ -91,17 +93,21 @@ def test_baseline_errors_by_route(result_of, data_dir, dense):
     )
 
 
-def test_the_ridge_search(spark, result_of, data_dir, dense):
+@pytest.fixture(scope="module")
+def cv_rmse(spark, data_dir, dense):
     train = read_train_rows(spark, data_dir)
     fold_of = dict(train.select("fare_id", sample_folds(train, "fare_id", 0.25, 3)).dropna().collect())
     folds = np.array([fold_of.get(fare_id, -1) for fare_id in dense.ids])
 
-    def held_out_error(alpha: float, fold: int) -> float:
-        weights, intercept = dense.ridge(alpha, (folds >= 0) & (folds != fold))
+    def held_out_error(fit, alpha: float, fold: int) -> float:
+        weights, intercept = fit(alpha, (folds >= 0) & (folds != fold))
         return np.mean((dense.y - dense.x @ weights - intercept)[folds == fold] ** 2)
 
-    alphas = search.GRIDS["Ridge"]["alpha"]
-    expected = {alpha: np.sqrt(np.mean([held_out_error(alpha, fold) for fold in range(3)])) for alpha in alphas}
+    return lambda fit, alpha: np.sqrt(np.mean([held_out_error(fit, alpha, fold) for fold in range(3)]))
+
+
+def test_the_ridge_search(result_of, dense, cv_rmse):
+    expected = {alpha: cv_rmse(dense.ridge, alpha) for alpha in search.GRIDS["Ridge"]["alpha"]}
     rows = result_of(training.tune_ridge).collect()
     assert {row.alpha: row.cv_rmse for row in rows} == pytest.approx(expected)
     (best,) = [row for row in rows if row.is_best]
@@ -110,11 +116,13 @@ def test_the_ridge_search(spark, result_of, data_dir, dense):
     assert {row.test_rmse for row in rows if not row.is_best} == {None}
 
 
-def test_the_lasso_search(result_of, dense):
+def test_the_lasso_search(result_of, dense, cv_rmse):
     rows = result_of(training.tune_lasso).collect()
     assert tuple(row.alpha for row in rows) == search.GRIDS["Lasso"]["alpha"]
     (best,) = [row for row in rows if row.is_best]
     assert best.cv_rmse == min(row.cv_rmse for row in rows)
+    # Collinear features leave a lasso several optima, which differ slightly on held-out rows.
+    assert rows[-1].cv_rmse == pytest.approx(cv_rmse(dense.lasso, rows[-1].alpha), rel=0.02)
     assert best.train_rmse == pytest.approx(dense.metrics(*dense.lasso(best.alpha))["train_rmse"], rel=1e-4)
 
 
@@ -136,27 +144,58 @@ def test_the_penalty_curve(result_of, dense):
         assert rows["Lasso", alpha].train_rmse == pytest.approx(dense.metrics(*fit)["train_rmse"], rel=1e-6)
 
 
-@pytest.mark.parametrize(("family", "alpha"), [("LinearRegression", 0.0), ("Ridge", 10.0), ("Lasso", 100.0)])
-def test_a_matrix_too_wide_for_sums_gets_the_same_fit(spark, monkeypatch, family, alpha):
+def tariff_tickets(spark, count: int, tariffs: int) -> tuple[FeatureMatrix, np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix with many rare tariffs, each of one airline, and its features, labels and train rows as arrays."""
     dice = np.random.default_rng(2)
+    drawn = dice.integers(tariffs, size=count).tolist()
     changes = [
         {
-            "airline": f"A{n % 4}",
+            "airline": f"A{(tariff + (n % 10 == 0)) % 7}",
+            "seasonality": f"T{tariff}",
             "duration_hrs": hours,
-            "total_fare_bdt": 900 * hours + 700 * (n % 4) + noise,
+            "total_fare_bdt": 900 * hours + 700 * (tariff % 7) + tariff + noise,
             "is_test": n % 5 == 0,
         }
-        for n, (hours, noise) in enumerate(zip(dice.uniform(1, 9, 120), dice.normal(0, 300, 120)))
+        for n, (tariff, hours, noise) in enumerate(zip(drawn, dice.uniform(1, 9, count), dice.normal(0, 300, count)))
     ]
-    matrix = FeatureMatrix.from_tickets(history(spark, *changes).coalesce(1), "fare_id")
+    matrix = FeatureMatrix.from_tickets(history(spark, *changes).coalesce(2), "fare_id")
+    rows = with_feature_vector(matrix.rows, matrix.encoding).orderBy("fare_id").collect()
+    return matrix, *map(np.array, zip(*((row.features.toArray(), row.label, not row.is_test) for row in rows)))
 
-    def errors() -> dict:
-        trainer = linear.LinearTrainer(matrix)
-        return trainer.side_errors(trainer.fit(family, {"alpha": alpha}))
 
-    from_sums = errors()
-    monkeypatch.setattr(linear, "MAX_SUMMED_FEATURES", 3)
-    assert errors() == pytest.approx(from_sums, rel=1e-3)
+@pytest.fixture(scope="module")
+def wide(spark):
+    return tariff_tickets(spark, 6000, 2600)
+
+
+@pytest.mark.parametrize(("family", "alpha"), [("LinearRegression", 0.0), ("Ridge", 0.001), ("Ridge", 10.0)])
+def test_every_prediction_of_a_wide_fit_is_the_exact_one(wide, monkeypatch, family, alpha):
+    matrix, x, y, train = wide
+    assert matrix.encoding.feature_count > 2048
+    centred = x - x[train].mean(axis=0)
+    gram = centred[train].T @ centred[train] + alpha * np.eye(x.shape[1])
+    expected = centred @ (np.linalg.pinv(gram, 1e-11, hermitian=True) @ (y[train] @ centred[train])) + y[train].mean()
+    monkeypatch.setattr(joins, "INLINE_VALUES", 100)
+    pairs = FareModel.fit(matrix, family, alpha=alpha).pairs(matrix).orderBy("fare_id").collect()
+    assert [pair.estimated_fare for pair in pairs] == pytest.approx(expected, abs=1e-5 * y.std())
+
+
+def test_a_wide_lasso_meets_the_conditions_of_its_optimum(wide):
+    matrix, x, y, train = wide
+    regressor = FareModel.fit(matrix, "Lasso", alpha=0.5).regressor
+    weights = np.array(regressor.coefficients)
+    slopes = (y - x @ weights - regressor.intercept)[train] @ x[train] / train.sum()
+    assert 100 < np.count_nonzero(weights) < 2000
+    assert slopes[weights != 0] == pytest.approx(0.5 * np.sign(weights[weights != 0]), rel=1e-3)
+    assert np.abs(slopes).max() <= 0.5005
+
+
+def test_sums_too_many_to_collect_give_the_same_fit(spark, monkeypatch):
+    matrix, *_ = tariff_tickets(spark, 200, 20)
+    collected = FareModel.fit(matrix, "Ridge", alpha=0.001).regressor
+    monkeypatch.setattr(product_sums, "COLLECTED_CELLS", 0)
+    stored = FareModel.fit(matrix, "Ridge", alpha=0.001).regressor
+    assert stored.coefficients == pytest.approx(collected.coefficients, abs=1e-6)
 
 
 def test_a_flat_fare_is_predicted_as_it_is(spark):
