@@ -1,4 +1,4 @@
-"""Regression trees, random forests and gradient-boosted trees on Spark ML.
+"""Regression trees, random forests and gradient-boosted trees, grown by Spark ML.
 
 Settings carry the names that are usual in the field (``max_depth``, ``min_samples_split``, ``n_estimators``
 and so on) and are translated here.
@@ -11,83 +11,77 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Semaphore
 from typing import Any
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.models.encoding import Encoding
 from fareloom.models.matrix import FeatureMatrix
+from fareloom.models.tree_nodes import DEEPEST, Cut, Nodes, nodes_of, with_predictions
 from fareloom.models.vectors import with_feature_vector
 from fareloom.operators.sampling import DEFAULT_SEED
 from fareloom.session import side_by_side
 from fareloom.sources import storage
-from fareloom.sources.scratch import checkpoint, working_folder
+from fareloom.sources.scratch import checkpoint
 
 DECISION_TREE, RANDOM_FOREST, GRADIENT_BOOSTING = "DecisionTree", "RandomForest", "GradientBoosting"
-TREE_FAMILIES = {
-    DECISION_TREE: DecisionTreeRegressionModel,
-    RANDOM_FOREST: RandomForestRegressionModel,
-    GRADIENT_BOOSTING: GBTRegressionModel,
-}
-
-# The depth of a tree without a depth limit: the most that Spark ML grows.
-DEEPEST = 30
+TREE_FAMILIES = (DECISION_TREE, RANDOM_FOREST, GRADIENT_BOOSTING)
+# The settings that only say where growing stops, so that candidates differing in nothing else can share a fit.
+_STOPS = ("n_estimators", "max_depth", "min_samples_split")
+# In boosting, the depth of one tree changes what the next is fitted to.
+_BOOSTING_STOPS = ("n_estimators",)
+
 # Spark ML caches four bytes per row and feature, so this makes partitions of about 100 MB.
 CELLS_PER_PARTITION = 25_000_000
-# A fit is spread over at least this many tasks. It is fixed, so that results do not depend on the cluster.
+# A fit on all train rows is spread over at least this many tasks. It is fixed, so results do not depend on the cluster.
 MIN_TASKS = 8
-# A category with at least this share of the rows is all but certain to be in a sample of 10,000.
-RARE_SHARE = 0.002
+# Spark ML keeps the trees that it is growing in one process, so a trainer runs no more fits than this at a time.
+FITS_AT_ONCE = 8
 
 Params = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The weighted mean of fitted Spark ML models: a single one, or the groves that make up a forest."""
+    """The weighted sum of trees."""
 
     family: str
-    members: list[Model]
+    nodes: Nodes
     weights: list[float]
+    feature_count: int
 
     importance_type = "feature_importance"
 
     def importances(self) -> list[float]:
-        """Each feature's share of the squared error that the splits remove."""
-        shares = sum(weight * member.featureImportances.toArray() for member, weight in zip(self.members, self.weights))
+        """Each feature's share of the squared error that the splits remove. In a forest every tree counts alike."""
+        splits = self.nodes.gain > 0
+        trees, gains = self.nodes.tree[splits], self.nodes.gain[splits]
+        if self.family == RANDOM_FOREST:
+            gains = gains / np.bincount(trees, gains)[trees]
+        shares = np.bincount(self.nodes.feature[splits], gains, self.feature_count)
         return (shares / (shares.sum() or 1.0)).tolist()
 
     def predict(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:
         """Add ``prediction``."""
-        rows = with_feature_vector(encoded, encoding)
-        for index, member in enumerate(self.members):
-            rows = member.transform(rows).withColumnRenamed("prediction", f"_member_{index}")
-        mean = " + ".join(f"{weight!r}D * _member_{index}" for index, weight in enumerate(self.weights))
-        return rows.selectExpr(*encoded.columns, f"{mean} as prediction")
+        return with_predictions(encoded, encoding, self.nodes, {"prediction": (Cut(), self.weights)})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        writers = [member.write().overwrite() for member in self.members]
-        side_by_side(spark, [partial(writer.save, _member_folder(folder, i)) for i, writer in enumerate(writers)])
-        storage.write_json(
-            spark, storage.join(folder, "members.json"), {"family": self.family, "weights": self.weights}
-        )
+        nodes = pa.table({"node": np.arange(len(self.nodes.tree)), **vars(self.nodes)})
+        spark.createDataFrame(nodes).write.mode("overwrite").parquet(storage.join(folder, "nodes"))
+        document = {"family": self.family, "weights": self.weights, "feature_count": self.feature_count}
+        storage.write_json(spark, storage.join(folder, "trees.json"), document)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
-        document = storage.read_json(spark, storage.join(folder, "members.json"))
-        family, weights = document["family"], document["weights"]
-        loads = [partial(TREE_FAMILIES[family].load, _member_folder(folder, index)) for index in range(len(weights))]
-        return cls(family, side_by_side(spark, loads), weights)
+        table = spark.read.parquet(storage.join(folder, "nodes")).toArrow().sort_by("node").drop_columns("node")
+        nodes = Nodes(**{name: table[name].to_numpy() for name in table.column_names})
+        return cls(nodes=nodes, **storage.read_json(spark, storage.join(folder, "trees.json")))
 
 
 class TreeTrainer:
@@ -98,118 +92,76 @@ class TreeTrainer:
     """
 
     def __init__(self, matrix: FeatureMatrix, fold: Column | None = None, folds: int = 0, seed: int = DEFAULT_SEED):
-        self._spark, self._folds, self._seed = matrix.rows.sparkSession, folds, seed
+        self._spark, self._encoding, self._folds, self._seed = matrix.rows.sparkSession, matrix.encoding, folds, seed
+        self._slots = Semaphore(FITS_AT_ONCE)
         rows = matrix.train.withColumn("fold", F.lit(None).cast("int") if fold is None else fold)
         train_size, sample_size = rows.selectExpr("count(*)", "count(fold)").first()
         if not train_size:
             raise ValueError("There are no train rows to fit a model on")
 
-        def partitions_for(size: int) -> int:
-            return max(1, math.ceil(size * matrix.encoding.feature_count / CELLS_PER_PARTITION))
-
-        attributes = _feature_attributes(matrix.encoding, train_size)
-
-        def stored(part: DataFrame, partitions: int) -> DataFrame:
+        def stored(part: DataFrame, size: int, min_tasks: int) -> DataFrame:
+            partitions = max(min_tasks, math.ceil(size * self._encoding.feature_count / CELLS_PER_PARTITION))
             ordered = part.repartition(partitions, matrix.id_column).sortWithinPartitions(matrix.id_column)
-            vectors = with_feature_vector(ordered, matrix.encoding).withMetadata("features", attributes)
-            return checkpoint(vectors.select("fold", "label", "features"))
+            return checkpoint(with_feature_vector(ordered, self._encoding))
 
-        self._full_partitions = partitions_for(train_size)
-        self._train = stored(rows, max(self._full_partitions, MIN_TASKS))
-        self._sample = stored(rows.where("fold is not null"), partitions_for(sample_size)) if folds else None
+        self._train = stored(rows, train_size, MIN_TASKS)
+        self._sample = stored(rows.where("fold is not null"), sample_size, 1) if folds else None
 
     def fit(self, family: str, params: Params) -> TreeModel:
         """The model fitted on all train rows."""
-        if family != RANDOM_FOREST:
-            grown = _estimator(family, params, self._seed).fit(self._train)
-            return TreeModel(family, [self._without_small_splits(grown, params)], [1.0])
+        nodes = self._grow(family, [params], self._train).within(Cut.of(params))
+        return TreeModel(family, nodes, _tree_weights(family, params), self._encoding.feature_count)
 
-        # Every partition sends statistics for every node, and in a forest those outweigh the rows by far. So
-        # rows that fill only a few partitions are not cut finer; the trees are dealt into groves instead.
-        trees = params["n_estimators"]
-        groves = min(trees, math.ceil(MIN_TASKS / self._full_partitions))
-        sizes = [len(range(grove, trees, groves)) for grove in range(groves)]
-        rows = self._train.coalesce(self._full_partitions)
-
-        def grow(grove: int) -> Model:
-            estimator = _estimator(family, {**params, "n_estimators": sizes[grove]}, self._seed + grove * 2**20)
-            return self._without_small_splits(estimator.fit(rows), params)
-
-        members = side_by_side(self._spark, [partial(grow, grove) for grove in range(groves)])
-        return TreeModel(family, members, [size / trees for size in sizes])
+    def predict_at_depths(self, encoded: DataFrame, depths: Mapping[str, int | None]) -> DataFrame:
+        """Add a column for each depth with the predictions of a tree on all train rows. The deepest holds them all."""
+        alike = {name: {"max_depth": depth} for name, depth in depths.items()}
+        return self._predict(DECISION_TREE, alike, self._train, encoded)
 
     def held_out_errors(self, family: str, candidates: Sequence[Params]) -> list[list[float]]:
-        """For each candidate, the mean squared error on each fold of a fit on the other folds.
-
-        Candidates that differ only in where growing stops share one fit.
-        """
-        stop = "n_estimators" if family == GRADIENT_BOOSTING else "min_samples_split"
-        alike = defaultdict(list)
-        for index, candidate in enumerate(candidates):
-            alike[tuple(value for name, value in sorted(candidate.items()) if name != stop)].append(index)
-        trials = [(indexes, fold) for indexes in alike.values() for fold in range(self._folds)]
-        actions = [partial(self._trial, family, [candidates[i] for i in indexes], fold) for indexes, fold in trials]
-
-        errors: list[list[float]] = [[] for _ in candidates]
-        for (indexes, _), outcomes in zip(trials, side_by_side(self._spark, actions)):
-            for index, error in zip(indexes, outcomes):
-                errors[index].append(error)
-        return errors
-
-    def _trial(self, family: str, alike: Sequence[Params], fold: int) -> list[float]:
+        """For each candidate, the mean squared error on each fold of a fit on the other folds."""
+        named = {f"candidate_{index}": candidate for index, candidate in enumerate(candidates)}
+        stops, groups = _BOOSTING_STOPS if family == GRADIENT_BOOSTING else _STOPS, defaultdict(dict)
+        for name, candidate in named.items():
+            groups[frozenset(setting for setting in candidate.items() if setting[0] not in stops)][name] = candidate
+        trials = [partial(self._trial, family, alike, fold) for alike in groups.values() for fold in range(self._folds)]
+        outcomes = side_by_side(self._spark, trials, FITS_AT_ONCE)
+        return [[errors[name] for errors in outcomes if name in errors] for name in named]
+
+    def _trial(self, family: str, alike: Mapping[str, Params], fold: int) -> dict[str, float]:
         fitted_on, held_out = self._sample.where(f"fold <> {fold}"), self._sample.where(f"fold = {fold}")
-        longest = max(alike, key=lambda params: params.get("n_estimators", 1))
-        grown = _estimator(family, longest, self._seed).fit(fitted_on)
-        if family == GRADIENT_BOOSTING:
-            losses = grown.evaluateEachIteration(held_out, "squared")
-            return [losses[params["n_estimators"] - 1] for params in alike]
-        predictions = (self._without_small_splits(grown, params).transform(held_out) for params in alike)
-        return [rows.selectExpr("avg(pow(label - prediction, 2))").first()[0] for rows in predictions]
-
-    def _without_small_splits(self, grown: Model, params: Params) -> Model:
-        """Apply ``min_samples_split``, a rule that Spark ML lacks.
-
-        A split never depends on those below it, so undoing the splits of small nodes afterwards gives the
-        tree that the rule would have grown. That is one update of the node table of the saved model.
-        """
-        smallest = params.get("min_samples_split", 2)
-        if smallest <= 2 * params.get("min_samples_leaf", 1):
-            return grown
-        with working_folder(self._spark, "tree") as folder:
-            grown.save(folder)
-            nodes = self._spark.read.parquet(storage.join(folder, "data"))
-            is_forest = "nodeData" in nodes.columns
-            node = F.col("nodeData") if is_forest else F.struct("*")
-            is_small = node["rawCount"] < smallest
-            for child in ("leftChild", "rightChild"):
-                node = node.withField(child, F.when(is_small, -1).otherwise(node[child]))
-            updated = nodes.withColumn("nodeData", node).select(nodes.columns if is_forest else "nodeData.*")
-            checkpoint(updated).write.mode("overwrite").parquet(storage.join(folder, "data"))
-            return type(grown).load(folder)
-
-
-def _feature_attributes(encoding: Encoding, train_size: int) -> dict[str, Any]:
-    """Vector metadata that declares only the rare categories as binary.
-
-    Spark ML weighs a split of a 0/1 feature much faster if it takes it for a number. But it finds the thresholds
-    of numbers on 10,000 sampled rows, among which a rare category might not appear.
-    """
-    rare = encoding.vocabulary.where(F.col("category").isNotNull() & (F.col("train_count") < RARE_SHARE * train_size))
-    binary = [{"idx": index} for (index,) in sorted(rare.select("feature_index").collect())]
-    return {"ml_attr": {"num_attrs": encoding.feature_count, "attrs": {"binary": binary} if binary else {}}}
+        predicted = self._predict(family, alike, fitted_on, held_out.drop("features"))
+        return predicted.selectExpr(*(f"avg(pow(label - {name}, 2)) as {name}" for name in alike)).first().asDict()
+
+    def _predict(self, family: str, alike: Mapping[str, Params], train: DataFrame, encoded: DataFrame) -> DataFrame:
+        models = {name: (Cut.of(params), _tree_weights(family, params)) for name, params in alike.items()}
+        return with_predictions(encoded, self._encoding, self._grow(family, list(alike.values()), train), models)
+
+    def _grow(self, family: str, alike: Sequence[Params], train: DataFrame) -> Nodes:
+        """One fit that holds the models of all the candidates."""
+        largest = {
+            "n_estimators": max(params.get("n_estimators", 1) for params in alike),
+            "max_depth": max(params.get("max_depth") or DEEPEST for params in alike),
+        }
+        estimator = _estimator(family, {**alike[0], **largest}, self._seed)
+        with self._slots:
+            return nodes_of(self._spark, estimator.fit(train.select("label", "features")))
+
+
+def _tree_weights(family: str, params: Params) -> list[float]:
+    count = params.get("n_estimators", 1)
+    return [1.0, *[_step(params)] * (count - 1)] if family == GRADIENT_BOOSTING else [1 / count] * count
+
+
+def _step(params: Params) -> float:
+    """Spark ML fits each tree to twice the residual, so half the learning rate moves by the stated share of it."""
+    return params["learning_rate"] / 2
 
 
 def _estimator(family: str, params: Params, seed: int) -> Estimator:
-    common = {
-        "maxDepth": params.get("max_depth") or DEEPEST,
-        "minInstancesPerNode": params.get("min_samples_leaf", 1),
-        "seed": seed,
-    }
+    common = {"maxDepth": params["max_depth"], "minInstancesPerNode": params.get("min_samples_leaf", 1), "seed": seed}
     if family == GRADIENT_BOOSTING:
-        # Spark ML fits each tree to twice the residual, so half the step moves by the stated share of it.
-        step = params["learning_rate"] / 2
         return GBTRegressor(
-            maxIter=params["n_estimators"], stepSize=step, subsamplingRate=params["subsample"], **common
+            maxIter=params["n_estimators"], stepSize=_step(params), subsamplingRate=params["subsample"], **common
         )
     if family == RANDOM_FOREST:
         subset = str(params["max_features"])
@@ -217,7 +169,3 @@ def _estimator(family: str, params: Params, seed: int) -> Estimator:
             numTrees=params["n_estimators"], featureSubsetStrategy=subset, cacheNodeIds=True, **common
         )
     return DecisionTreeRegressor(cacheNodeIds=True, **common)
-
-
-def _member_folder(folder: str, index: int) -> str:
-    return storage.join(folder, f"member_{index}")

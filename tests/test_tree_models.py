@@ -1,5 +1,7 @@
 """Tree models against an exhaustive tree and by their accuracy on held-out rows."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ from fareloom.models.matrix import FeatureMatrix
 from fareloom.models.trees import TreeTrainer
 from fareloom.operators.sampling import sample_folds
 from fareloom.queries import training
-from tests.by_hand import greedy_tree
+from tests.by_hand import DenseMatrix, greedy_tree, split_gains
 from tests.compare import assert_same_rows
 from tests.running import run_all
 from tests.samples import history
@@ -133,17 +135,24 @@ def test_impossible_searches_are_refused(settings):
 
 
 @pytest.fixture(scope="module")
-def searched(spark, small_dir):
-    return run_all(lambda query: query(spark, small_dir).collect(), SEARCHES)
+def searched(spark, medium_dir):
+    return run_all(lambda query: query(spark, medium_dir).collect(), SEARCHES)
+
+
+@pytest.fixture(scope="module")
+def baseline_r2(medium_dir):
+    dense = DenseMatrix(medium_dir)
+    assert dense.train.sum() >= 5000
+    return dense.metrics(*dense.ridge(0))["test_r2"]
 
 
 @pytest.mark.parametrize(("query", "count"), SEARCHES.items())
-def test_searches_refit_their_best_candidate(searched, query, count):
+def test_searches_refit_their_best_candidate(searched, baseline_r2, query, count):
     rows = searched(query)
     assert [row.candidate_no for row in rows] == list(range(1, count + 1))
     best = min(rows, key=lambda row: row.cv_rmse)
     assert [row for row in rows if row.is_best] == [row for row in rows if row.test_r2 is not None] == [best]
-    assert best.test_r2 > 0.5
+    assert best.test_r2 > max(0.5, 0.6 * baseline_r2)
 
 
 def test_deeper_trees_fit_better_and_then_overfit(spark, medium_dir):
@@ -154,8 +163,24 @@ def test_deeper_trees_fit_better_and_then_overfit(spark, medium_dir):
     assert rows[3].test_r2 > max(0.8, rows[0].test_r2, rows[-1].test_r2)
 
 
-def test_a_forest_finds_that_duration_and_cabin_set_the_fare(spark, small_dir):
-    rows = training.forest_feature_impact(spark, small_dir).orderBy("impact_rank").collect()
+def test_forest_impacts_agree_with_an_independent_forest(spark, medium_dir):
+    rows = training.forest_feature_impact(spark, medium_dir).orderBy("impact_rank").collect()
     assert sum(row.importance for row in rows) == pytest.approx(1) and rows[-1].importance >= 0
     assert rows[0].feature_name == "num__Duration (hrs)"
     assert sum(row.importance for row in rows if row.feature_name.startswith("cat__Class_")) > 0.1
+
+    dense, dice = DenseMatrix(medium_dir), np.random.default_rng(0)
+    x, y = dense.x[dense.train], dense.y[dense.train]
+    bags = dice.integers(len(y), size=(5, len(y)))
+    trees = [split_gains(x[bag], y[bag], 12, lambda count: dice.permutation(count)[: count * 7 // 10]) for bag in bags]
+    expected = dict(zip(dense.names, np.mean([gains / gains.sum() for gains in trees], axis=0)))
+    gaps = Counter()
+    for row in rows:
+        gaps[row.feature_name.split("_")[2]] += row.importance - expected[row.feature_name]
+    assert len(gaps) == 16 and max(map(abs, gaps.values())) <= 0.1
+
+
+def test_a_category_of_one_row_in_many_can_be_split_off(spark):
+    changes = [{"airline": f"rare {n}", "total_fare_bdt": 9000.0} for n in range(5)] + [{}] * 60_000
+    matrix = FeatureMatrix.from_tickets(history(spark, *changes), "fare_id")
+    assert FareModel.fit(matrix, "DecisionTree").measured_on(matrix).metrics["train_rmse"] == 0
