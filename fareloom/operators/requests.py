@@ -5,12 +5,16 @@ Rows that share a ``request_id`` are redeliveries of one request.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.json_values import ANY_OBJECT, has_value, is_json_number, with_json_object
 from fareloom.functions.travel import calendar_inputs, hour_start
-from fareloom.operators.cleaning import with_normal_airports, with_types
+from fareloom.operators.cleaning import with_normal_airports
+from fareloom.operators.outsized_requests import reparsed
+from fareloom.operators.reading import with_types
 from fareloom.schema import DEPARTURE, HEADERS, MODEL_INPUTS, NUMERIC_INPUTS, TIME_FIELDS
 
 _READ_FIELDS = MODEL_INPUTS + TIME_FIELDS
@@ -29,8 +33,8 @@ _STATUS = """case
 
 def with_status(requests: DataFrame) -> DataFrame:
     """Add each row's ``status`` and its ``record_count``, which is 0 unless the status is ``ok``."""
-    judged = _unpacked(requests, ANY_OBJECT)
-    return judged.select(*requests.columns, "status", F.expr("coalesce(array_size(records), 0) as record_count"))
+    record_count = F.expr("coalesce(array_size(records), array_size(again.records), 0) as record_count")
+    return _unpacked(requests, ANY_OBJECT, ()).select(*requests.columns, "status", record_count)
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -50,30 +54,49 @@ def model_inputs(requests: DataFrame) -> DataFrame:
 
     A record that repeats an earlier one of its request is dropped. Once any record of a request mentions a
     departure time, all need a valid one and get their calendar inputs from it; otherwise those inputs are
-    taken as supplied. One aggregation removes both repeated records and redeliveries, and it spreads the
-    records of a large request over all tasks.
+    taken as supplied.
     """
-    is_dated = f"exists(records, record -> record.`{HEADERS[DEPARTURE]}` is not null) as is_dated"
-    listed = _unpacked(requests, _RECORD_TYPE).selectExpr("request_id", "records", is_dated)
-    # An inner explode would have Catalyst test for an empty list first, which parses every payload again.
-    records = listed.selectExpr("request_id", "is_dated", "posexplode_outer(records) as (offset, record)")
+    return kept_records(judged_inputs(requests))
+
+
+def kept_records(judged: DataFrame) -> DataFrame:
+    """The :func:`model_inputs` among :func:`judged_inputs`."""
+    return judged.where("record_no is not null").select("request_id", "record_no", *MODEL_INPUTS)
+
+
+def judged_inputs(requests: DataFrame, of_refused: Sequence[str] = ()) -> DataFrame:
+    """Status and model inputs from one parse. A refused request or a dropped record has a null ``record_no``.
+
+    The columns ``of_refused`` are kept for refused requests. One aggregation removes both repeated records and
+    redeliveries, and it spreads the records of a large request over all tasks.
+    """
+    is_dated = f"coalesce(exists(records, record -> record.`{HEADERS[DEPARTURE]}` is not null), again.is_dated)"
+    kept = [f"if(status = 'ok', null, {name}) as {name}" for name in of_refused]
+    keys = ["request_id", "status", "is_dated", *of_refused]
+    listed = _unpacked(requests, _RECORD_TYPE, _READ_FIELDS).selectExpr(
+        "request_id", "status", f"{is_dated} as is_dated", *kept, "records", "again.records as again"
+    )
+    records = listed.selectExpr(*keys, "again", "posexplode_outer(records) as (offset, record)").selectExpr(
+        *keys, "offset", "record", "posexplode_outer(again) as (offset_again, again)"
+    )
     values = {field: f"record.`{HEADERS[field]}`" for field in _READ_FIELDS}
     # The string "5" and the number 5 read alike, but they are different values.
     kinds = ", ".join(f"if(schema_of_variant({value}) = 'STRING', 's', '-')" for value in values.values())
-    texts = [_as_text(F.expr(value), field in NUMERIC_INPUTS).alias(field) for field, value in values.items()]
-    cells = (
-        records.where("offset is not null")
-        .groupBy("request_id", "is_dated", F.expr(f"concat({kinds}) as kinds"), *texts)
-        .agg(F.expr("min(offset) + 1 as record_no"))
+    texts = [
+        F.coalesce(f"again.{field}", _as_text(F.expr(value), field in NUMERIC_INPUTS)).alias(field)
+        for field, value in values.items()
+    ]
+    cells = records.groupBy(*keys, F.expr(f"coalesce(again.kinds, concat({kinds})) as kinds"), *texts).agg(
+        F.expr("min(coalesce(offset, offset_again)) + 1 as record_no")
     )
-    typed = with_types(cells.drop("kinds", "arrival_at"))
-    kept = with_normal_airports(typed.where(f"not is_dated or {DEPARTURE} is not null"))
+    typed = with_normal_airports(with_types(cells.drop("kinds", "arrival_at")))
+    record_no = F.expr(f"if(is_dated and {DEPARTURE} is null, null, record_no) as record_no")
     calendar = {name: F.coalesce(derived, name) for name, derived in calendar_inputs(DEPARTURE).items()}
-    return kept.withColumns(calendar).select("request_id", "record_no", *MODEL_INPUTS)
+    return typed.withColumns(calendar).select("request_id", "status", *of_refused, record_no, *MODEL_INPUTS)
 
 
-def _unpacked(requests: DataFrame, record_type: str) -> DataFrame:
-    """Add ``status`` and ``records``, an array of ``record_type`` that is null for a refused request."""
+def _unpacked(requests: DataFrame, record_type: str, fields: Sequence[str]) -> DataFrame:
+    """Add ``status`` and a valid request's records: as ``records`` or, if it had to be parsed ``again``, there."""
     parts = with_json_object(requests, "payload", "body").withColumns(
         {
             "single": F.try_variant_get("body", "$.record", record_type),
@@ -85,7 +108,11 @@ def _unpacked(requests: DataFrame, record_type: str) -> DataFrame:
         "has_list": F.col("list").isNotNull() | has_value("body", "$.records"),
     }
     judged = parts.withColumns(keys).withColumn("status", F.expr(_STATUS))
-    return judged.withColumn("records", F.expr("if(status = 'ok', coalesce(list, array(single)), null)"))
+    doubtful = F.when(F.col("body").isNull() & F.col("payload").contains("}"), F.col("payload"))
+    records = F.expr("if(status = 'ok', coalesce(list, array(single)), null)")
+    first_opinion = judged.select(*requests.columns, "status", records.alias("records"), doubtful.alias("doubtful"))
+    both = first_opinion.withColumn("again", reparsed(F.col("doubtful"), fields))
+    return both.withColumn("status", F.coalesce("again.status", "status"))
 
 
 def _as_text(value: Column, is_numeric: bool) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareloom.models.fare_model import PREDICTED_FARE
 from fareloom.models.package import Package
 from fareloom.models.scoring import price_request_records
-from fareloom.operators.requests import hourly_status_counts, with_status
+from fareloom.operators.requests import hourly_status_counts, judged_inputs, kept_records, with_status
 from fareloom.session import side_by_side
 from fareloom.sources import storage
 from fareloom.sources.scratch import working_folder
@@ -35,13 +35,13 @@ def start_scoring(package_folder: str, requests: DataFrame, folder: str, interva
     package = Package.load(requests.sparkSession, package_folder)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs read the batch, which must pass through the deduplication state only once.
+        # Both outputs read the batch, which must pass through the deduplication state and the parser only once.
         with working_folder(batch.sparkSession, "requests") as scratch:
-            arrived = write_parquet(batch, scratch)
-            judged = with_status(arrived).drop("record_count").withColumnRenamed("status", "reason")
+            judged = write_parquet(judged_inputs(batch, of_refused=["received_at", "payload"]), scratch)
+            refused = judged.where("status <> 'ok'")
             outputs = {
-                PREDICTION_TABLE: price_request_records(package, arrived),
-                REFUSED_TABLE: judged.where("reason <> 'ok'"),
+                PREDICTION_TABLE: price_request_records(package, kept_records(judged)),
+                REFUSED_TABLE: refused.selectExpr("request_id", "received_at", "payload", "status as reason"),
             }
             appends = [
                 partial(sinks.append_batch, rows, batch_id, storage.join(folder, table))
@@ -66,7 +66,8 @@ def start_status_counts(requests: DataFrame, folder: str, interval: str | None =
 
     def upsert(changed_hours: DataFrame, batch_id: int) -> None:
         month = F.year("hour_start") * 100 + F.month("hour_start")
-        sinks.upsert_batch(changed_hours, batch_id, storage.join(folder, STATUS_TABLE), ["hour_start", "status"], month)
+        batch = state.batch_name(changed_hours.sparkSession, folder, batch_id)
+        sinks.upsert_batch(changed_hours, batch, storage.join(folder, STATUS_TABLE), ["hour_start", "status"], month)
 
     counts = hourly_status_counts(state.first_arrivals(with_status(requests).drop("payload"), "request_id"))
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)

@@ -20,16 +20,16 @@ def append_batch(rows: DataFrame, batch_id: int, table: str) -> None:
     rows.write.mode("overwrite").parquet(storage.join(table, f"batch_id={batch_id}"))
 
 
-def upsert_batch(changes: DataFrame, batch_id: int, table: str, keys: Sequence[str], shard: Column) -> None:
+def upsert_batch(changes: DataFrame, batch: int | str, table: str, keys: Sequence[str], shard: Column) -> None:
     """Replace or insert rows by ``keys``, rewriting only the shards of ``table`` that they fall in.
 
     ``shard`` is an integer that the keys determine. The merged shards are first written beside the table and
     only then copied over it. If a stop interrupts the copy, the replay finds them complete and copies again,
-    so the rows that the batch did not touch are never at risk.
+    so the rows that the batch did not touch are never at risk. Only a replay may reuse the name ``batch``.
     """
     spark = changes.sparkSession
     staging = f"{table}_staging"
-    marker = storage.join(staging, f"_batch_{batch_id}")
+    marker = storage.join(staging, f"_batch_{batch}")
     sharded = checkpoint(changes.withColumn(SHARD, shard.cast("int")))
     if not storage.exists(spark, marker):
         merged = sharded

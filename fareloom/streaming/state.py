@@ -33,6 +33,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     return writer.option("checkpointLocation", storage.join(folder, "checkpoint")).trigger(**trigger).start()
 
 
+def batch_name(spark: SparkSession, folder: str, batch_id: int) -> str:
+    """A name that only a replay shares. Batch ids alone start over when the checkpoint of a stream is reset."""
+    return f"{storage.read_json(spark, storage.join(folder, 'checkpoint', 'metadata'))['id']}_{batch_id}"
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row for each value of ``key``. There is no watermark, since a copy may come at any later time.
 

@@ -43,7 +43,8 @@ def start_route_statistics(tickets: DataFrame, folder: str, interval: str | None
 
     def upsert(changed_routes: DataFrame, batch_id: int) -> None:
         shard = F.pmod(F.xxhash64("route"), F.lit(ROUTE_SHARDS))
-        sinks.upsert_batch(changed_routes, batch_id, storage.join(folder, ROUTE_TABLE), ["route"], shard)
+        batch = state.batch_name(changed_routes.sparkSession, folder, batch_id)
+        sinks.upsert_batch(changed_routes, batch, storage.join(folder, ROUTE_TABLE), ["route"], shard)
 
     statistics = prices.running_route_statistics(prices.price_frame(tickets))
     writer = statistics.writeStream.outputMode("update").foreachBatch(upsert)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from fareloom.models.package import Package
 from fareloom.models.scoring import price_request_records
-from fareloom.operators.requests import validate
+from fareloom.operators.requests import model_inputs, validate
 from fareloom.queries import streams
 from fareloom.queries.pricing import write_ridge_package
 from fareloom.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
 from fareloom.streaming import requests, sinks, tickets
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import frame, read_rows, write_like
+from tests.samples import frame, history, read_rows, write_like
 
 
 def feed(spark, source_dir, table, start, tmp_path) -> str:
@@ -47,6 +47,16 @@ def test_route_statistics(spark, rough_dir, tmp_path):
     assert_matches_sql(tickets.read_route_statistics(spark, output), streams.ROUTE_FARE_STREAM_SQL, rough_dir)
 
 
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path):
+    output = tmp_path / "output"
+    for fare in (100.0, 200.0):
+        history(spark, {"total_fare_bdt": fare}).write.parquet(str(tmp_path / f"input_{fare}"))
+        arrivals = stream_parquet(spark, str(tmp_path / f"input_{fare}"), TABLE_SCHEMAS["fare_history"])
+        tickets.start_route_statistics(arrivals, str(output)).awaitTermination()
+        assert tickets.read_route_statistics(spark, str(output)).first().max_total_fare_bdt == fare
+        (output / "checkpoint").rename(tmp_path / f"checkpoint_{fare}")
+
+
 def test_status_counts(spark, rough_dir, tmp_path):
     output = feed(spark, rough_dir, "predict_requests", requests.start_status_counts, tmp_path)
     assert_matches_sql(requests.read_status_counts(spark, output), streams.REQUEST_STATUS_STREAM_SQL, rough_dir)
@@ -71,9 +81,8 @@ def test_scoring_also_survives_a_failure_between_its_two_outputs(spark, rough_di
     start(arrivals, output).awaitTermination()
 
     logged = read_table(spark, rough_dir, "predict_requests")
-    assert_same_rows(
-        requests.read_predictions(spark, output), price_request_records(Package.load(spark, package), logged)
-    )
+    in_one_batch = price_request_records(Package.load(spark, package), model_inputs(logged))
+    assert_same_rows(requests.read_predictions(spark, output), in_one_batch)
     refused = requests.read_refused(spark, output).select("request_id", "reason")
     assert_same_rows(refused, validate(logged).where("status <> 'ok'").drop("record_count"))
 
