@@ -13,7 +13,7 @@ from fareloom.models.package import package_files, write_package
 from fareloom.operators import requests
 from fareloom.operators.cleaning import align_to_inputs
 from fareloom.operators.model_inputs import unseen_categories
-from fareloom.plans import pricing, release
+from fareloom.plans import monitoring, pricing, release
 from fareloom.queries import sql_parts as sql
 from fareloom.queries.features import read_matrix, read_train_rows
 from fareloom.schema import CATEGORICAL_INPUTS, HEADERS, MODEL_INPUTS, NUMERIC_INPUTS, TIME_FIELDS
@@ -94,6 +94,12 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.score_tickets(write_ridge_package(spark, data_dir), waiting, new_folder(spark, "pricing"))
 
 
+def monitor_package_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the released package on the tickets sold since its training, month by month."""
+    sold = read_table(spark, data_dir, "raw_tickets")
+    return monitoring.monitor_accuracy(write_ridge_package(spark, data_dir), sold, new_folder(spark, "monitoring"))
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON pricing request follows the payload rules and, if not, which one it breaks."""
     return requests.validate(_read_requests(spark, data_dir))

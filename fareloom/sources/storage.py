@@ -35,6 +35,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new location, which must be free."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     file_system, path = locate(spark, location)
     stream = file_system.create(path, True)
