@@ -10,14 +10,28 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.inputs import read_raw_tickets, read_typed_tickets
+from fareloom.inputs import read_raw_tickets, read_typed_tickets, read_waiting_tickets
 from fareloom.models.encoding import RULE_CHOICES, EncodingRules
 from fareloom.models.matrix import FeatureMatrix
 from fareloom.models.package import verify_package
+from fareloom.models.ready_matrix import ReadyFiles, read_ready_matrix
 from fareloom.models.search import SearchSettings
 from fareloom.operators.prices import HOTSPOT_SUPPORT
-from fareloom.operators.sampling import DEFAULT_SEED
-from fareloom.plans import indicators, ingest, preprocess, pricing, profile, release, stakeholders, training, workflows
+from fareloom.operators.reading import TIME_CHOICES
+from fareloom.plans import (
+    indicators,
+    ingest,
+    monitoring,
+    preprocess,
+    pricing,
+    profile,
+    release,
+    stakeholders,
+    training,
+    workflows,
+)
+from fareloom.plans.preprocess import Preparation
+from fareloom.schema import FARE, header_of
 from fareloom.session import start_session
 from fareloom.sources.tables import TABLE_SCHEMAS, read_parquet, spread_documents, stream_parquet
 from fareloom.streaming import requests, tickets
@@ -28,6 +42,9 @@ Command = Callable[[SparkSession, Options], DataFrame | None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str], dict[str, Any]]] = {}
 _REPORT_SETTINGS = {"top_drivers": 20, "top_hotspots": 15, "min_support": HOTSPOT_SUPPORT}
 _STREAM_SETTINGS = {"interval": "", "files_per_batch": 0}
+_SPLIT_SETTINGS = {name: default for name, default in vars(Preparation()).items() if name != "rules"}
+_PREPARATION_SETTINGS = _SPLIT_SETTINGS | asdict(EncodingRules())
+_CHOICES = RULE_CHOICES | {"time_format": TIME_CHOICES}
 
 
 def _command(name: str, *locations: str, **settings: Any) -> Callable[[Command], Command]:
@@ -44,6 +61,11 @@ def _settings(kind: type, options: Options) -> Any:
     return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
+def _preparation(options: Options) -> Preparation:
+    chosen = {name: getattr(options, name) for name in _SPLIT_SETTINGS}
+    return Preparation(rules=_settings(EncodingRules, options), **chosen)
+
+
 def _documents(spark: SparkSession, options: Options) -> DataFrame:
     return spread_documents(read_parquet(spark, options.input))
 
@@ -70,18 +92,17 @@ def _profile(spark: SparkSession, options: Options) -> DataFrame:
     return profile.profile_tickets(read_raw_tickets(spark, options.input), options.output, head_rows=options.head_rows)
 
 
-@_command("preprocess", "input", "output", test_share=0.2, seed=DEFAULT_SEED, **asdict(EncodingRules()))
+@_command("preprocess", "input", "output", **_PREPARATION_SETTINGS)
 def _preprocess(spark: SparkSession, options: Options) -> DataFrame:
     """Stage 2: clean, split and encode raw tickets."""
-    rules = _settings(EncodingRules, options)
-    raw = read_raw_tickets(spark, options.input)
-    return preprocess.preprocess(raw, options.output, options.test_share, options.seed, rules)
+    return preprocess.preprocess(read_raw_tickets(spark, options.input), options.output, _preparation(options))
 
 
-@_command("quarantine", "input", "output")
+@_command("quarantine", "input", "output", time_format=Preparation.time_format)
 def _quarantine(spark: SparkSession, options: Options) -> DataFrame:
     """Set aside the raw tickets that cleaning drops, with their reasons."""
-    return preprocess.quarantine(read_raw_tickets(spark, options.input), options.output)
+    raw = read_raw_tickets(spark, options.input)
+    return preprocess.quarantine(raw, options.output, time_format=options.time_format)
 
 
 @_command("indicators", "input", "output", top_routes=5, boxplot_routes=15)
@@ -104,6 +125,14 @@ def _tune(spark: SparkSession, options: Options) -> DataFrame:
     return training.tune_and_compare(FeatureMatrix.load(spark, options.input), options.output, settings)
 
 
+@_command("train-ready", *ReadyFiles._fields, "output", target=header_of(FARE), **asdict(SearchSettings()))
+def _train_ready(spark: SparkSession, options: Options) -> DataFrame:
+    """Stages 4 and 5 on CSV files of numeric features and labels that were prepared elsewhere."""
+    files = ReadyFiles(*(getattr(options, name) for name in ReadyFiles._fields))
+    matrix = read_ready_matrix(spark, files, options.target)
+    return training.train_all(matrix, options.output, _settings(SearchSettings, options))
+
+
 @_command("interpret", "input", "output", tuning="", runs="", impacts="", **_REPORT_SETTINGS)
 def _interpret(spark: SparkSession, options: Options) -> DataFrame:
     """Stage 6: report on clean tickets and on a run: the output of tune, or the newest in the tables of runs."""
@@ -135,7 +164,7 @@ def _verify(spark: SparkSession, options: Options) -> None:
 @_command("score", "package", "input", "output")
 def _score(spark: SparkSession, options: Options) -> DataFrame:
     """Price raw tickets with a package."""
-    return pricing.score_tickets(options.package, read_raw_tickets(spark, options.input, "input_id"), options.output)
+    return pricing.score_tickets(options.package, read_waiting_tickets(spark, options.input), options.output)
 
 
 @_command("score-requests", "package", "input", "output")
@@ -151,20 +180,28 @@ def _score_forms(spark: SparkSession, options: Options) -> DataFrame:
     return pricing.score_forms(options.package, forms, history, options.output, options.id_column)
 
 
-@_command("run-all", "input", "runs", "impacts", "output", restart=False)
+@_command("monitor", "package", "input", "output")
+def _monitor(spark: SparkSession, options: Options) -> DataFrame:
+    """Report a package's errors on newly sold raw tickets, month by month."""
+    return monitoring.monitor_accuracy(options.package, read_raw_tickets(spark, options.input), options.output)
+
+
+@_command("run-all", "input", "output", runs="", impacts="", restart=False, **_PREPARATION_SETTINGS)
 def _run_all(spark: SparkSession, options: Options) -> DataFrame:
-    """Run stages 1, 2, 3, 4 and 6 on raw tickets, going on where an earlier run stopped."""
+    """Run stages 1 to 4 on raw tickets, and 6 if runs are given, going on where the same run stopped."""
+    if bool(options.runs) != bool(options.impacts):
+        raise ValueError("Give both --runs and --impacts, or neither")
     raw = read_raw_tickets(spark, options.input)
-    runs, impacts = read_parquet(spark, options.runs), read_parquet(spark, options.impacts)
-    return workflows.run_analysis(raw, runs, impacts, options.output, resume=not options.restart)
+    runs, impacts = (read_parquet(spark, table) if table else None for table in (options.runs, options.impacts))
+    return workflows.run_analysis(raw, runs, impacts, options.output, not options.restart, _preparation(options))
 
 
-@_command("retrain", "input", "waiting", "output", version="v1", **asdict(SearchSettings()))
+@_command("retrain", "input", "waiting", "output", version="v1", **asdict(SearchSettings()) | _PREPARATION_SETTINGS)
 def _retrain(spark: SparkSession, options: Options) -> DataFrame:
     """Run stages 2, 5 and 7 on raw tickets, and price the waiting tickets with the new package."""
-    settings = _settings(SearchSettings, options)
-    raw, waiting = read_raw_tickets(spark, options.input), read_raw_tickets(spark, options.waiting, "input_id")
-    return workflows.retrain_and_release(raw, waiting, options.output, options.version, settings)
+    settings = _settings(SearchSettings, options), _preparation(options)
+    raw, waiting = read_raw_tickets(spark, options.input), read_waiting_tickets(spark, options.waiting)
+    return workflows.retrain_and_release(raw, waiting, options.output, options.version, *settings)
 
 
 @_command("stream-clean", "input", "output", **_STREAM_SETTINGS)
@@ -203,16 +240,14 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for location in locations:
-            command.add_argument(f"--{location}", required=True, metavar="LOCATION")
+            command.add_argument(f"--{location.replace('_', '-')}", required=True, metavar="LOCATION")
         for setting, default in settings.items():
             flag = f"--{setting.replace('_', '-')}"
             if default is False:
                 command.add_argument(flag, action="store_true")
             else:
-                hint = f"default: {default or 'none'}"
-                command.add_argument(
-                    flag, type=type(default), default=default, choices=RULE_CHOICES.get(setting), help=hint
-                )
+                choices, hint = _CHOICES.get(setting), f"default: {default or 'none'}"
+                command.add_argument(flag, type=type(default), default=default, choices=choices, help=hint)
     return parser
 
 

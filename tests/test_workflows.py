@@ -6,11 +6,11 @@ from statistics import correlation
 
 import pytest
 
-from fareloom import cli
 from fareloom.models import search
 from fareloom.models.fare_model import FareModel
 from fareloom.models.matrix import FeatureMatrix
 from fareloom.plans import indicators, profile, training, workflows
+from fareloom.plans.preprocess import Preparation
 from fareloom.queries import sql_parts
 from fareloom.queries.cleaning import CLEAN_TICKETS_SQL, CLEANING_REPORT_SQL, preprocess_tickets, train_test_split
 from fareloom.queries.pricing import ALIGN_SCORING_INPUTS_SQL
@@ -20,6 +20,8 @@ from fareloom.schema import CATEGORICAL_INPUTS, HEADERS, NUMERIC_INPUTS
 from fareloom.sources.csv_files import read_csv
 from fareloom.sources.tables import read_table, table_location
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.running import run
+from tests.samples import raw_tickets
 
 
 @pytest.fixture
@@ -29,10 +31,6 @@ def small_ensembles(monkeypatch):
     monkeypatch.setitem(search.GRIDS["GradientBoosting"], "n_estimators", (4, 6))
 
 
-def run(command: str, **options) -> None:
-    cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
-
-
 def test_preprocessing_counts(spark, rough_dir):
     row = preprocess_tickets(spark, rough_dir).first()
     audit = sql_rows(f"from ({CLEANING_REPORT_SQL}) where column_name = 'all'", rough_dir)
@@ -91,6 +89,18 @@ def test_a_stage_is_retried_once_and_a_later_run_resumes_there(spark, small_dir,
     assert sorted(path.name for path in tmp_path.glob("stage_*")) == [f"stage_{number}" for number in (1, 2, 3, 4, 6)]
 
 
+def test_other_rows_or_settings_are_not_taken_for_a_run_to_resume(spark, tmp_path):
+    def counts(raw, test_share: float) -> tuple[int, int]:
+        stages = workflows.run_analysis(raw, None, None, str(tmp_path), settings=Preparation(test_share)).collect()
+        return stages[-1].input_rows, stages[-1].result_rows
+
+    tickets = [{"duration_hrs": str(hours)} for hours in range(20)]
+    assert counts(raw_tickets(spark, *tickets), 0.2) == (20, 4)
+    changed = raw_tickets(spark, *tickets[:10] * 2)
+    assert counts(changed, 0.2) == (10, 2)
+    assert counts(changed, 0.5) == (10, 5)
+
+
 def test_the_comparison_ranks_five_families_by_test_error(spark, small_dir, small_ensembles):
     rows = tune_and_compare_models(spark, small_dir).orderBy("model_rank").collect()
     assert sorted(row.model_name for row in rows) == sorted(search.GRIDS)
