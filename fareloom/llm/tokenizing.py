@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +11,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer, pre_tokenizers
 
-from fareloom.llm.arrays import Texts, flatten, text_chunks, unfold
+from fareloom.llm.arrays import text_chunks, unfold
+from fareloom.llm.encoder import Encoder, read_vocabulary
 
-# The more text is encoded at once, the more of its words are repeats.
-TEXT_BYTES_PER_CHUNK = 16 * 2**20
-WORDS_PER_CALL = 512
-_SPACE, _DELETE = 0x20, 0x7F
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -35,86 +29,20 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """
     if capacity < 1:
         raise ValueError(f"A sequence needs room for at least one token, got {capacity}")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = partial(_cut_batches, definition=definition, capacity=capacity, end_id=end_id)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    cut = partial(_cut_batches, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-class Encoder:
-    """Gives the ids of a tokenizer. If that is byte-level, each distinct word of a call is encoded only once."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = self._byte_lengths() if self._encodes_words_apart() else None
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts among them."""
-        if self._token_bytes is None or not len(texts.data):
-            return self._encode_each(texts)
-        # No token runs from a visible character into a space, and neither side affects how the other is split.
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[1:-1] = _is_visible(texts.data[:-1]) & (texts.data[1:] == _SPACE)
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _strings(Texts(texts.data, cuts)).dictionary_encode()
-        encoded = self._encode_words(Texts.of(words.dictionary)).take(words.indices)
-        return flatten(encoded), encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
-
-    def _encode_words(self, words: Texts) -> pa.LargeListArray:
-        """Neighbours that meet in such a cut are encoded together and told apart again by their lengths in bytes."""
-        inner = words.offsets[1:-1]
-        begins_call = np.ones(len(words.offsets), bool)
-        begins_call[1:-1] = ~(_is_visible(words.data[inner - 1]) & (words.data[inner] == _SPACE))
-        begins_call[::WORDS_PER_CALL] = True
-        ids, _ = self._encode_each(Texts(words.data, words.offsets[begins_call]))
-        firsts = np.searchsorted(np.cumsum(self._token_bytes[ids]), words.offsets, side="right")
-        return pa.LargeListArray.from_arrays(firsts, ids)
-
-    def _encode_each(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        parts = [
-            np.array(encoding.ids, np.uint32)
-            for some in batched(_strings(texts).to_pylist(), 64)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-        return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
-
-    def _encodes_words_apart(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(each.lstrip or each.rstrip or " " in each.content or not each.content.isascii() for each in added)
-        )
-
-    def _byte_lengths(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        return lengths
-
-
-def _is_visible(data: np.ndarray) -> np.ndarray:
-    return (data > _SPACE) & (data < _DELETE)
-
-
-def _strings(texts: Texts) -> pa.LargeStringArray:
-    count = len(texts.offsets) - 1
-    return pa.LargeStringArray.from_buffers(count, pa.py_buffer(texts.offsets), pa.py_buffer(texts.data))
-
-
 def _cut_batches(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for docs, texts in text_chunks(batches, TEXT_BYTES_PER_CHUNK):
-        encoder = encoder or Encoder(definition.value)
-        ids, offsets = encoder.encode(texts)
-        ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
+    for docs, _ in text_chunks(batches):
+        encoder = encoder or Encoder(vocabulary.value)
+        encoded = encoder.encode(docs["text"])
+        counts = np.array([len(own) for own in encoded])
+        ids, totals = np.insert(np.concatenate(encoded), np.cumsum(counts), end_id).astype("<u4"), counts + 1
         rows, pieces = unfold((totals - 1) // capacity + 1)
         ends = (totals[rows] - 1) % capacity + 1 + pieces * capacity
         starts = np.maximum(ends - capacity, 0)

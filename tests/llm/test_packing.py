@@ -3,18 +3,17 @@ from __future__ import annotations
 import math
 import os
 import zlib
-from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fareloom.llm import packing, queries, tokenizing
-from fareloom.llm.arrays import Texts
+from fareloom.llm.encoder import Encoder, read_vocabulary
 from fareloom.llm.island import Island
 from tests.llm import by_hand
 
@@ -28,8 +27,10 @@ def tokenizer_file():
 
 @pytest.fixture(scope="module", params=[queries.TOKENIZER_NAME, "word_bpe_49k.json"])
 def encoders(request):
-    definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text(encoding="utf-8")
-    return tokenizing.Encoder(definition), Tokenizer.from_str(definition)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+    vocabulary = read_vocabulary(file)
+    assert bool(vocabulary.ranks) == (request.param == queries.TOKENIZER_NAME)
+    return Encoder(vocabulary), Tokenizer.from_file(file)
 
 
 def pieces_by_hand(rows: list[tuple], tokenizer_file: str, capacity: int) -> list[tuple]:
@@ -53,11 +54,11 @@ def triplets(count: int) -> list[int]:
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=6))
-def test_encoding_distinct_words_once_changes_no_id(encoders, texts):
+@example(["x" * 100_000, " " * 100_000 + "x", "\U000105c0's \U00013460's \U00010d40's"])
+def test_the_encoder_gives_the_ids_of_its_tokenizer(encoders, texts):
     encoder, tokenizer = encoders
-    ids, offsets = encoder.encode(Texts.of(pa.array(texts)))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
 def test_given_documents_are_cut_exactly_and_packed_tightly(spark, medium_dir, table, tokenizer_file):
