@@ -24,7 +24,7 @@ from fareloom.sources.scratch import Measured, checkpoint, measure
 NEWTON_STEPS = 100
 # A source is balanced once its expected words are within this share of its target, or within half a word.
 TOLERANCE = 1e-4
-DOCUMENTS_PER_LANE = 100_000
+DOCUMENTS_PER_LANE = 256
 
 Weigh = Callable[[DataFrame], DataFrame]
 
@@ -65,9 +65,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Sizes count the words of whole texts. Targets stop at ``max_copies`` times their source's size, and the excess is
     shared among the others by weight. ``copies`` is the rate rounded down or up, such that a source misses its target
-    by less than its longest document. A null source is a source. A null or wordless text has size 0 and is taken
-    once, unless its source's target is 0. Documents of one size are chosen by a hash of their id, so reruns agree.
-    Repeated rows and rows without an id each count. Other columns are ignored.
+    by less than its longest document, or by a few where hundreds have the same size. A null source is a source. A
+    null or wordless text has size 0 and is taken once, unless its source's target is 0. Documents of one size are
+    chosen by a hash of their id, so reruns agree. Repeated rows and rows without an id each count. Other columns are
+    ignored.
     """
     planned = _plan(docs, recipe)
     return planned.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
@@ -92,8 +93,9 @@ def _plan(docs: DataFrame, recipe: Recipe, *carried: Column) -> DataFrame:
     draw = F.xxhash64("doc_id", F.lit(recipe.seed))
     lane = F.pmod(draw, F.ceil(F.col("members") / DOCUMENTS_PER_LANE))
     ranked = dealt.withColumn("turn", F.row_number().over(Window.partitionBy("source", "size", lane).orderBy(draw)))
-    extra = F.expr("turn * raised div members - (turn - 1) * raised div members")
-    return ranked.withColumn("copies", (F.floor("rate") + extra).cast("int"))
+    phased = ranked.withColumn("phase", F.pmod(F.xxhash64("source", "size", lane), F.col("members")))
+    extra = F.expr("(turn * raised + phase) div members - ((turn - 1) * raised + phase) div members")
+    return phased.withColumn("copies", (F.floor("rate") + extra).cast("int"))
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
