@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm import jaccard, mixing, packing, pii, queries, toxicity
+from fareloom.session import start_session
 from fareloom.sources import storage
 from fareloom.sources.scratch import new_folder
 from fareloom.sources.tables import read_table, spread_documents, write_parquet
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, spread_documents(docs), sf_dir), storage.join(output_dir, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder that receives a table for each stage")
+    options = parser.parse_args()
+    run(start_session(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()
