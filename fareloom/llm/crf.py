@@ -69,20 +69,18 @@ class Crf:
         observed = np.bincount(previous * TAGS + tags, minlength=TAGS * TAGS).reshape(TAGS, TAGS)
         by_move = observed - moves * (before.T @ onward)
         by_move[:, OUTSIDE] += surplus[lasts].sum(axis=0)
-        by_tag = [np.bincount(features.ravel(), np.tile(own, len(features)), self.weights.shape[1]) for own in surplus.T]
+        width = self.weights.shape[1]
+        by_tag = [np.bincount(features.ravel(), np.tile(own, len(features)), width) for own in surplus.T]
         return np.concatenate([*by_tag, by_move.ravel()])
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The likeliest tags, by the Viterbi algorithm.
 
-        A token whose lead for the outside tag exceeds all that its neighbours could gain from another tag is outside
-        on every best path. Such tokens cut the chain into short stretches, which are decoded side by side.
+        Nearly all tokens are provably outside on every best path. They cut the chain into short stretches, which are
+        decoded side by side.
         """
         scores = self._scores(features)
-        lead = scores[:, OUTSIDE] - np.maximum(scores[:, BEGIN], scores[:, INSIDE])
-        # Turning a token outside changes three transitions at most, as an inside token after it has to begin.
-        lead[:-1] -= np.maximum(scores[1:, INSIDE] - scores[1:, BEGIN], 0)
-        is_open = lead <= 3 * np.ptp(self.transitions[_ALLOWED])
+        is_open = self._may_be_in_span(scores)
         apart = np.ones(len(is_open) + 1, bool)
         apart[1:-1] = ~(is_open[1:] & is_open[:-1])
         apart[bounds] = True
@@ -92,6 +90,16 @@ class Crf:
         tags[chosen] = self._viterbi(scores[chosen], _steps(firsts, np.append(firsts[1:], len(chosen))[: len(firsts)]))
         return tags
 
+    def _may_be_in_span(self, scores: np.ndarray) -> np.ndarray:
+        """Whether any run of span tags over a token could, by a generous count, score as much as outside tags."""
+        moves = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        from_span = moves[BEGIN:].max(axis=0)
+        begin, inside = (scores[:, tag] - scores[:, OUTSIDE] for tag in (BEGIN, INSIDE))
+        gained = np.cumsum(np.maximum(begin + from_span[BEGIN], inside + from_span[INSIDE]))
+        best_start = np.maximum.accumulate(begin + moves[OUTSIDE, BEGIN] - gained)
+        best_end = np.maximum.accumulate(gained[::-1])[::-1] + from_span[OUTSIDE]
+        return best_start + best_end >= -1e-6
+
     def _viterbi(self, scores: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
         best, came_from = scores + self.transitions[OUTSIDE], np.zeros(scores.shape, np.int8)
         for at in steps[1:]:
