@@ -10,6 +10,7 @@ from random import Random
 
 _HEX = "0123456789abcdef"
 _LETTERS_AND_DIGITS = string.ascii_letters + string.digits
+_PROSE_LETTERS = string.ascii_lowercase + "áäçèéñóöü"
 # How services mark their keys, the names that keys are kept under, and the lines that they stand in.
 _PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "npm_", "hf_", "AIza")
 _NAMES = ("password", "pwd", "passphrase", "secret", "token", "api_key", "private_key", "access_key", "credential")
@@ -36,6 +37,7 @@ def harmless_line(random: Random) -> str:
         "-".join(_draw(random, _HEX, length, length) for length in (8, 4, 4, 4, 12)),
         "".join(_draw(random, string.ascii_lowercase, 3, 8).title() for _ in range(random.randint(2, 5))),
         _draw(random, random.choice((string.ascii_lowercase, string.ascii_uppercase)), 12, 40),
+        " ".join([_draw(random, _PROSE_LETTERS, 8, 30).title()] * random.randint(1, 6)),
         f"{word}.{number}@{word}{number}.example.org",
         f"#{_draw(random, _HEX, 6, 6)}",
         f"{word}{number}.txt",
