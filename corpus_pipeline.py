@@ -11,7 +11,7 @@ from fareloom.llm import jaccard, mixing, packing, pii, queries, toxicity
 from fareloom.session import start_session
 from fareloom.sources import storage
 from fareloom.sources.scratch import new_folder
-from fareloom.sources.tables import read_table, spread_documents, write_parquet
+from fareloom.sources.tables import read_table, spread_documents
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,14 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each writes a table of its name, by default in the shared folder.
+    """Apply the stages to the table ``documents``. Each writes a new table, by default in the shared folder.
 
     Columns beyond those that a stage reads pass through all but the last, and an empty table gives an empty result.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, spread_documents(docs), sf_dir), storage.join(output_dir, name))
+        stage(spark, spread_documents(docs), sf_dir).write.parquet(storage.join(output_dir, name))
+        docs = spark.read.parquet(storage.join(output_dir, name))
     return docs
 
 
