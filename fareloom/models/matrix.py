@@ -59,13 +59,14 @@ class FeatureMatrix:
     def train(self) -> DataFrame:
         return self.rows.where("not is_test")
 
-    def with_hot_indexes(self, vocabulary_folder: str) -> DataFrame:
+    def with_hot_indexes(self, folder: str) -> DataFrame:
         """The rows with their category features as one rising list, and the width of the matrix.
 
-        The feature names are written to ``vocabulary_folder``. The list's column metadata points there and, unless
-        the features are very many, repeats them.
+        The feature names are written to the new table ``vocabulary`` in ``folder``. The list's column metadata points
+        there and, unless the features are very many, repeats them.
         """
-        write_parquet(self.encoding.vocabulary, vocabulary_folder)
+        vocabulary = storage.join(folder, "vocabulary")
+        self.encoding.vocabulary.write.parquet(vocabulary)
         hot_columns = [entry.column for entry in self.encoding.categorical]
         listed = {
             "hot_indexes": F.array_compact(F.array(*hot_columns)),
@@ -73,7 +74,7 @@ class FeatureMatrix:
         }
         rows, names = self.rows.withColumns(listed).drop(*hot_columns), self.encoding.inline_feature_names()
         inline = {"feature_names": names} if names else {}
-        return rows.withMetadata("hot_indexes", {"vocabulary": vocabulary_folder, **inline})
+        return rows.withMetadata("hot_indexes", {"vocabulary": vocabulary, **inline})
 
     def check(self) -> dict[str, int]:
         """Return ``train_rows`` and ``test_rows``, or raise if a model could not be fitted and measured."""

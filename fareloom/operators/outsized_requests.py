@@ -8,7 +8,7 @@ levels and has none of the other limits. It is much slower, so it only sees what
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -16,15 +16,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fareloom.schema import DEPARTURE, HEADERS, NUMERIC_INPUTS
+from fareloom.schema import DEPARTURE, header_of
 
 
 class _Number(str):
     """A JSON number as it is written."""
 
 
-def reparsed(payload: Column, fields: Sequence[str]) -> Column:
-    """``status``, ``is_dated`` and ``records`` with ``kinds`` and the ``fields`` as text; null for no JSON object."""
+def reparsed(payload: Column, fields: Mapping[str, bool]) -> Column:
+    """``status``, ``is_dated`` and ``records`` with ``kinds`` and the ``fields`` as text; null for no JSON object.
+
+    ``fields`` says of each whether it is numeric.
+    """
     record = pa.struct(dict.fromkeys(["kinds", *fields], pa.string()))
     outcome = pa.struct({"status": pa.string(), "is_dated": pa.bool_(), "records": pa.list_(record)})
 
@@ -34,7 +37,7 @@ def reparsed(payload: Column, fields: Sequence[str]) -> Column:
     return F.arrow_udf(judge, from_arrow_type(outcome))(payload)
 
 
-def _judge(text: str, fields: Sequence[str]) -> dict[str, Any] | None:
+def _judge(text: str, fields: Mapping[str, bool]) -> dict[str, Any] | None:
     try:
         # NaN and the infinities are no JSON, and no integers either.
         body = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=int)
@@ -46,7 +49,7 @@ def _judge(text: str, fields: Sequence[str]) -> dict[str, Any] | None:
     if (status := _status(single, listed)) != "ok":
         return {"status": status}
     records = listed or [single]
-    is_dated = any(HEADERS[DEPARTURE] in record for record in records)
+    is_dated = any(header_of(DEPARTURE) in record for record in records)
     return {"status": status, "is_dated": is_dated, "records": [_cells(record, fields) for record in records]}
 
 
@@ -62,10 +65,10 @@ def _status(single: Any, listed: Any) -> str:
     return "ok" if all(isinstance(item, dict) for item in listed) else "item_not_object"
 
 
-def _cells(record: dict[str, Any], fields: Sequence[str]) -> dict[str, Any]:
-    values = {field: record.get(HEADERS[field]) for field in fields}
+def _cells(record: dict[str, Any], fields: Mapping[str, bool]) -> dict[str, Any]:
+    values = {field: record.get(header_of(field)) for field in fields}
     kinds = "".join("s" if type(value) is str else "-" for value in values.values())
-    texts = {field: _as_text(value, field in NUMERIC_INPUTS) for field, value in values.items() if value is not None}
+    texts = {field: _as_text(value, fields[field]) for field, value in values.items() if value is not None}
     return {"kinds": kinds, **texts}
 
 

@@ -5,7 +5,7 @@ Rows that share a ``request_id`` are redeliveries of one request.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,8 @@ from fareloom.functions.json_values import ANY_OBJECT, has_value, is_json_number
 from fareloom.functions.travel import calendar_inputs, hour_start
 from fareloom.operators.cleaning import with_normal_airports
 from fareloom.operators.outsized_requests import reparsed
-from fareloom.operators.reading import with_types
-from fareloom.schema import DEPARTURE, HEADERS, MODEL_INPUTS, NUMERIC_INPUTS, TIME_FIELDS
-
-_READ_FIELDS = MODEL_INPUTS + TIME_FIELDS
-_RECORD_TYPE = "struct<" + ", ".join(f"`{HEADERS[field]}`: variant" for field in _READ_FIELDS) + ">"
+from fareloom.operators.reading import Reading, with_types
+from fareloom.schema import DEPARTURE, MODEL_INPUTS, NUMERIC_INPUTS, TIME_FIELDS, OwnColumns, header_of
 
 _STATUS = """case
     when body is null then 'invalid_payload'
@@ -34,7 +31,7 @@ _STATUS = """case
 def with_status(requests: DataFrame) -> DataFrame:
     """Add each row's ``status`` and its ``record_count``, which is 0 unless the status is ``ok``."""
     record_count = F.expr("coalesce(array_size(records), array_size(again.records), 0) as record_count")
-    return _unpacked(requests, ANY_OBJECT, ()).select(*requests.columns, "status", record_count)
+    return _unpacked(requests, ANY_OBJECT, {}).select(*requests.columns, "status", record_count)
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -56,46 +53,44 @@ def model_inputs(requests: DataFrame) -> DataFrame:
     departure time, all need a valid one and get their calendar inputs from it; otherwise those inputs are
     taken as supplied.
     """
-    return kept_records(judged_inputs(requests))
-
-
-def kept_records(judged: DataFrame) -> DataFrame:
-    """The :func:`model_inputs` among :func:`judged_inputs`."""
-    return judged.where("record_no is not null").select("request_id", "record_no", *MODEL_INPUTS)
+    return judged_inputs(requests).where("record_no is not null").select("request_id", "record_no", *MODEL_INPUTS)
 
 
-def judged_inputs(requests: DataFrame, of_refused: Sequence[str] = ()) -> DataFrame:
+def judged_inputs(requests: DataFrame, own: OwnColumns = OwnColumns(), of_refused: Sequence[str] = ()) -> DataFrame:
     """Status and model inputs from one parse. A refused request or a dropped record has a null ``record_no``.
 
-    The columns ``of_refused`` are kept for refused requests. One aggregation removes both repeated records and
-    redeliveries, and it spreads the records of a large request over all tasks.
+    A model's ``own`` inputs are read by their names. The columns ``of_refused`` are kept for refused requests. One
+    aggregation removes both repeated records and redeliveries, and spreads a large request's records over all tasks.
     """
-    is_dated = f"coalesce(exists(records, record -> record.`{HEADERS[DEPARTURE]}` is not null), again.is_dated)"
+    inputs, numbers = MODEL_INPUTS + own.numeric + own.categorical, NUMERIC_INPUTS + own.numeric
+    is_numeric = {field: field in numbers for field in inputs + TIME_FIELDS}
+    record_type = "struct<" + ", ".join(f"`{header_of(field)}`: variant" for field in is_numeric) + ">"
+    is_dated = f"coalesce(exists(records, record -> record.`{header_of(DEPARTURE)}` is not null), again.is_dated)"
     kept = [f"if(status = 'ok', null, {name}) as {name}" for name in of_refused]
     keys = ["request_id", "status", "is_dated", *of_refused]
-    listed = _unpacked(requests, _RECORD_TYPE, _READ_FIELDS).selectExpr(
+    listed = _unpacked(requests, record_type, is_numeric).selectExpr(
         "request_id", "status", f"{is_dated} as is_dated", *kept, "records", "again.records as again"
     )
     records = listed.selectExpr(*keys, "again", "posexplode_outer(records) as (offset, record)").selectExpr(
         *keys, "offset", "record", "posexplode_outer(again) as (offset_again, again)"
     )
-    values = {field: f"record.`{HEADERS[field]}`" for field in _READ_FIELDS}
+    values = {field: f"record.`{header_of(field)}`" for field in is_numeric}
     # The string "5" and the number 5 read alike, but they are different values.
     kinds = ", ".join(f"if(schema_of_variant({value}) = 'STRING', 's', '-')" for value in values.values())
     texts = [
-        F.coalesce(f"again.{field}", _as_text(F.expr(value), field in NUMERIC_INPUTS)).alias(field)
+        F.coalesce(f"again.{field}", _as_text(F.expr(value), is_numeric[field])).alias(field)
         for field, value in values.items()
     ]
     cells = records.groupBy(*keys, F.expr(f"coalesce(again.kinds, concat({kinds})) as kinds"), *texts).agg(
         F.expr("min(coalesce(offset, offset_again)) + 1 as record_no")
     )
-    typed = with_normal_airports(with_types(cells.drop("kinds", "arrival_at")))
+    typed = with_normal_airports(with_types(cells.drop("kinds", "arrival_at"), Reading(own.numeric)))
     record_no = F.expr(f"if(is_dated and {DEPARTURE} is null, null, record_no) as record_no")
     calendar = {name: F.coalesce(derived, name) for name, derived in calendar_inputs(DEPARTURE).items()}
-    return typed.withColumns(calendar).select("request_id", "status", *of_refused, record_no, *MODEL_INPUTS)
+    return typed.withColumns(calendar).select("request_id", "status", *of_refused, record_no, *inputs)
 
 
-def _unpacked(requests: DataFrame, record_type: str, fields: Sequence[str]) -> DataFrame:
+def _unpacked(requests: DataFrame, record_type: str, is_numeric: Mapping[str, bool]) -> DataFrame:
     """Add ``status`` and a valid request's records: as ``records`` or, if it had to be parsed ``again``, there."""
     parts = with_json_object(requests, "payload", "body").withColumns(
         {
@@ -111,7 +106,7 @@ def _unpacked(requests: DataFrame, record_type: str, fields: Sequence[str]) -> D
     doubtful = F.when(F.col("body").isNull() & F.col("payload").contains("}"), F.col("payload"))
     records = F.expr("if(status = 'ok', coalesce(list, array(single)), null)")
     first_opinion = judged.select(*requests.columns, "status", records.alias("records"), doubtful.alias("doubtful"))
-    both = first_opinion.withColumn("again", reparsed(F.col("doubtful"), fields))
+    both = first_opinion.withColumn("again", reparsed(F.col("doubtful"), is_numeric))
     return both.withColumn("status", F.coalesce("again.status", "status"))
 
 

@@ -133,7 +133,7 @@ select fare_id, is_test, {sql.listed(map(_minmax_sql, NUMERIC_INPUTS))} from {sq
 
 def encode_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides as model features: filled, standardised numbers and the indexes of their categories."""
-    return read_matrix(spark, data_dir).with_hot_indexes(new_folder(spark, "vocabulary"))
+    return read_matrix(spark, data_dir).with_hot_indexes(new_folder(spark, "matrix"))
 
 
 def _standardised_sql(name: str) -> str:

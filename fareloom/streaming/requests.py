@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareloom.models.fare_model import PREDICTED_FARE
 from fareloom.models.package import Package
 from fareloom.models.scoring import price_request_records
-from fareloom.operators.requests import hourly_status_counts, judged_inputs, kept_records, with_status
+from fareloom.operators.requests import hourly_status_counts, judged_inputs, with_status
 from fareloom.session import side_by_side
 from fareloom.sources import storage
 from fareloom.sources.scratch import working_folder
@@ -37,10 +37,10 @@ def start_scoring(package_folder: str, requests: DataFrame, folder: str, interva
     def answer(batch: DataFrame, batch_id: int) -> None:
         # Both outputs read the batch, which must pass through the deduplication state and the parser only once.
         with working_folder(batch.sparkSession, "requests") as scratch:
-            judged = write_parquet(judged_inputs(batch, of_refused=["received_at", "payload"]), scratch)
+            judged = write_parquet(judged_inputs(batch, package.own_inputs, ["received_at", "payload"]), scratch)
             refused = judged.where("status <> 'ok'")
             outputs = {
-                PREDICTION_TABLE: price_request_records(package, kept_records(judged)),
+                PREDICTION_TABLE: price_request_records(package, judged.where("record_no is not null")),
                 REFUSED_TABLE: refused.selectExpr("request_id", "received_at", "payload", "status as reason"),
             }
             appends = [

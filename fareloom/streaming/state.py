@@ -27,10 +27,15 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    for name, value in STATE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return writer.option("checkpointLocation", storage.join(folder, "checkpoint")).trigger(**trigger).start()
+    borrowed = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in borrowed:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        return writer.option("checkpointLocation", storage.join(folder, "checkpoint")).trigger(**trigger).start()
+    finally:
+        # A stream runs on a copy of the session, so the caller's gets its own settings back.
+        for name in borrowed:
+            spark.conf.unset(name)
 
 
 def batch_name(spark: SparkSession, folder: str, batch_id: int) -> str:

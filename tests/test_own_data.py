@@ -13,6 +13,7 @@ from fareloom.models.ready_matrix import ReadyFiles, read_ready_matrix
 from fareloom.operators import cleaning
 from fareloom.operators.reading import with_inferred_times
 from fareloom.plans.preprocess import column_roles
+from fareloom.plans.pricing import score_requests
 from fareloom.sources.csv_files import read_csv
 from tests.by_hand import read_times
 from tests.compare import assert_same_rows
@@ -72,6 +73,10 @@ def test_own_columns_reach_the_reports_the_model_and_the_prices(spark, tmp_path)
     run("score", package=tmp_path / "release/packages/v1", input=tmp_path / "waiting.csv", output=tmp_path)
     prices = read_csv(spark, str(tmp_path / "predictions"), "predicted_total_fare_bdt double")
     assert_same_rows(prices.select("predicted_total_fare_bdt"), [(6300.0,), (1100.0,)], tolerance=1e-6)
+    payload = json.dumps({"record": {"Destination": "D00", "label": "hot", "baggage_kg": 10}})
+    logged = frame(spark, "request_id bigint, payload string", [(1, payload)])
+    response = score_requests(str(tmp_path / "release/packages/v1"), logged, str(tmp_path)).first()
+    assert response.predictions == pytest.approx([1800.0])
 
 
 def test_a_named_target_is_the_label_and_no_feature(spark):

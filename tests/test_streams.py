@@ -12,7 +12,7 @@ from fareloom.operators.requests import model_inputs, validate
 from fareloom.queries import streams
 from fareloom.queries.pricing import write_ridge_package
 from fareloom.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet
-from fareloom.streaming import requests, sinks, tickets
+from fareloom.streaming import requests, sinks, state, tickets
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import frame, history, read_rows, write_like
 
@@ -45,6 +45,8 @@ def test_cleaning(spark, rough_dir, tmp_path):
 def test_route_statistics(spark, rough_dir, tmp_path):
     output = feed(spark, rough_dir, "fare_history", tickets.start_route_statistics, tmp_path)
     assert_matches_sql(tickets.read_route_statistics(spark, output), streams.ROUTE_FARE_STREAM_SQL, rough_dir)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output/checkpoint/offsets/2").read_text()
+    assert not any(spark.conf.get(name, None) for name in state.STATE_SETTINGS)
 
 
 def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path):
