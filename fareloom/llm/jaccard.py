@@ -1,9 +1,7 @@
 """Near duplicates by an exact Jaccard self-join of word shingles over prefix trees.
 
-Two similar sets must share one of their rarest few tokens, their *anchors*. Anchors with much the same sets belong to
-one tree, so a set travels to few trees, and a pair is examined only in the tree of the first token that it shares. A
-crowded tree is cut into tiles of bounded size. Tiles report link counts and a spanning star, never the pairs, so what
-is shuffled back does not grow with their number.
+``shingles`` orders the sets, ``tiles`` deals them out, and each task joins its tiles in a ``PrefixTree``. Tiles report
+link counts and spanning stars, never the pairs, so what is shuffled back does not grow with their number.
 """
 
 from __future__ import annotations
@@ -16,21 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fareloom.llm.columns import running
 from fareloom.llm.components import connected_components
 from fareloom.llm.prefix_tree import OrderedSet, PrefixTree, is_similar
 from fareloom.llm.shingles import ordered_sets
+from fareloom.llm.tiles import complete_tiles, sparse_tiles, stray_tiles, tree_visits
 from fareloom.operators.joins import attach
 from fareloom.sources.scratch import checkpoint, measure
 
-# What either side of a tile holds on average, at most.
-SETS_PER_TILE = 2048
-TOKENS_PER_TILE = 2_000_000
-
 _LINKS = pa.schema({"set_key": pa.binary(), "node": pa.int64(), "other": pa.int64(), "n_links": pa.int64()})
 
 
@@ -46,11 +40,12 @@ class _Member(NamedTuple):
     content: OrderedSet
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+def jaccard_join(docs: DataFrame, width: int = 5, similarity: float = 0.8, count_links: bool = False) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``similarity`` or more.
 
-    One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links, its own
-    included) and ``n_links``. A-Z are lower-cased, and shingles are compared by 64-bit hashes.
+    One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, its own
+    included. ``count_links`` adds ``n_links``, for which all pairs within a group of near copies must be examined.
+    A-Z are lower-cased, and shingles are compared by 64-bit hashes.
 
     A text of fewer than ``width`` words has one shingle. A null or wordless text has none and links with nothing.
     Texts of any length count whole, and a similarity exactly at the threshold links. Rows without an id are left out.
@@ -67,19 +62,23 @@ def jaccard_join(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Da
             F.min("doc_id").alias("node"), F.count("*").alias("copies")
         )
     )
-    tiles = _deal_into_tiles(twins, checkpoint(_memberships(twins, threshold))).repartition("tree", "tile")
-    tiles = tiles.sortWithinPartitions("tree", "tile", "n_shingles", "set_key")
-    links = checkpoint(tiles.mapInArrow(partial(_join_tiles, threshold=threshold), from_arrow_schema(_LINKS)))
-
+    visits = checkpoint(tree_visits(twins, threshold))
+    # Twins that share too little to link with each other may still both link with a smaller set.
     alike = is_similar(F.col("n_shared"), F.col("n_shingles"), F.col("n_shingles"), threshold)
-    among_twins = twins.where(alike).selectExpr("set_key", "node", "copies - 1 as n_links")
-    counted = among_twins.union(links.drop("other")).groupBy("set_key", "node").agg(F.sum("n_links").alias("n_links"))
-    linked = attach(linkable.select("doc_id", "n_shingles", "set_key"), measure(counted), ["set_key"], "left")
+    classes = twins.select("set_key", "node", F.when(alike, F.col("copies") - 1).otherwise(0).alias("n_links"))
+    if count_links:
+        links = _links(twins, complete_tiles(visits), threshold)
+        classes = classes.union(links.drop("other")).groupBy("set_key", "node").agg(F.sum("n_links").alias("n_links"))
+    else:
+        links = _connecting_links(twins, visits, threshold)
+    labelled = attach(classes, connected_components(links), ["node"], "left").where("least is not null or n_links > 0")
+
+    linked = attach(linkable.select("doc_id", "n_shingles", "set_key"), measure(labelled), ["set_key"], "left")
     alone = sets.where(F.col("set_key").isNull()).select("doc_id", "n_shingles")
-    rows = linked.unionByName(alone, allowMissingColumns=True).withColumn("node", F.coalesce("node", "doc_id"))
-    return attach(rows, connected_components(links), ["node"], "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(least, node) as component_id", "coalesce(n_links, 0L) as n_links"
+    found = linked.unionByName(alone, allowMissingColumns=True).selectExpr(
+        "doc_id", "n_shingles", "coalesce(least, node, doc_id) as component_id", "coalesce(n_links, 0L) as n_links"
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -101,50 +100,20 @@ def _with_set_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.withColumns({name: F.when(can_link, value) for name, value in kept.items()})
 
 
-def _memberships(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each set and each ``tree`` that it must visit, its ``anchors`` there and whether it ``is_stored`` there.
+def _connecting_links(twins: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough links to give the components of all, at a cost that is linear in the size of a group of near copies."""
+    tiles, crowded = sparse_tiles(visits)
+    links = _links(twins, tiles, threshold)
+    if crowded is None:
+        return links
+    so_far = connected_components(links)
+    return _links(twins, stray_tiles(crowded, so_far), threshold).select("node", "other").union(so_far.frame)
 
-    A set probes at the tokens from which enough of it is left to match a subset of itself. It is stored, as the
-    smaller of a pair, only where enough is left to match a set of its own size. An anchor's tree is the least hash
-    among its sets, which two anchors share the more often the more their sets overlap.
-    """
-    size, left = F.col("n_shingles"), F.reverse(running(F.reverse("weights"), lambda a, b: a + b))
-    prefix = F.filter(left, lambda rest: is_similar(rest.cast("bigint"), rest, size, threshold))
-    anchored = sets.select("*", F.posexplode_outer(prefix).alias("position", "left")).select(
-        "set_key",
-        F.size("tokens").alias("n_tokens"),
-        F.get("tokens", "position").alias("anchor"),
-        is_similar(F.col("left").cast("bigint"), size, size, threshold).alias("is_stored"),
-    )
-    anchors = anchored.groupBy("anchor").agg(
-        F.count("*").alias("members"), F.bool_or("is_stored").alias("stores"), F.min(F.xxhash64("set_key")).alias("tree")
-    )
-    useful = measure(anchors.where("members > 1 and stores").drop("stores"))
-    visits = attach(anchored, useful, ["anchor"], weight="members").groupBy("set_key", "n_tokens", "tree")
-    return visits.agg(F.collect_list("anchor").alias("anchors"), F.bool_or("is_stored").alias("is_stored"))
 
-
-def _deal_into_tiles(sets: DataFrame, memberships: DataFrame) -> DataFrame:
-    """One row for each set, tree and tile, so that every stored set meets every probing set of its tree once."""
-    is_stored, rows, columns = F.col("is_stored"), F.col("rows"), F.col("columns")
-
-    def blocks(counted: Column) -> Column:
-        tokens = F.sum(F.when(counted, F.col("n_tokens")))
-        return F.ceil(F.greatest(F.count_if(counted) / SETS_PER_TILE, tokens / TOKENS_PER_TILE))
-
-    grids = memberships.groupBy("tree").agg(
-        F.count("*").alias("members"), blocks(is_stored).alias("rows"), blocks(F.lit(True)).alias("columns")
-    )
-    placed = attach(memberships, measure(grids), ["tree"], weight="members").join(sets, "set_key")
-    row, column = F.pmod(F.xxhash64("set_key"), rows), F.pmod(F.xxhash64("set_key"), columns)
-    down = F.sequence(column, rows * columns - 1, columns)
-    across = F.sequence(row * columns, (row + 1) * columns - 1)
-    tiled = placed.withColumn("tile", F.explode(F.when(is_stored, F.array_union(down, across)).otherwise(down)))
-    roles = {
-        "is_stored": is_stored & (F.expr("tile div columns") == row),
-        "is_probing": F.col("tile") % columns == column,
-    }
-    return tiled.withColumns(roles).select(*_Member._fields[:-1], "n_shingles", "tokens", "weights")
+def _links(twins: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    filled = tiles.join(twins.drop("node"), "set_key").select(*_Member._fields[:-1], "n_shingles", "tokens", "weights")
+    ordered = filled.repartition("tree", "tile").sortWithinPartitions("tree", "tile", "n_shingles", "set_key")
+    return checkpoint(ordered.mapInArrow(partial(_join_tiles, threshold=threshold), from_arrow_schema(_LINKS)))
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareloom.llm import jaccard, prefix_tree, queries
+from fareloom.llm import jaccard, prefix_tree, queries, tiles
 from fareloom.llm.components import connected_components
 from fareloom.llm.prefix_tree import OrderedSet, PrefixTree
 from fareloom.operators import joins
@@ -25,13 +25,22 @@ def edited(random: Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+@pytest.fixture(params=[False, True], ids=["components", "link counts"])
+def assert_joins_to(request):
+    def check(docs, expected: list[tuple], **settings) -> None:
+        found = jaccard.jaccard_join(docs, count_links=request.param, **settings)
+        assert sorted(found.collect()) == [row if request.param else row[:3] for row in expected]
+
+    return check
+
+
 def test_given_documents_match_all_pairs(spark, medium_dir, table):
     expected = by_hand.near_duplicates({row["doc_id"]: row["text"] for row in table("documents")})
-    assert sorted(queries.ngram_jaccard_join(spark, medium_dir).collect()) == expected
+    assert sorted(queries.ngram_jaccard_join(spark, medium_dir).collect()) == [row[:3] for row in expected]
     assert any(doc_id != component for doc_id, _, component, _ in expected)
 
 
-def test_odd_texts_and_a_tie_at_the_threshold(documents):
+def test_odd_texts_and_a_tie_at_the_threshold(documents, assert_joins_to):
     random = Random(1)
     long_text = by_hand.prose(random, 150_000)
     letters = "a b c d e f g h i j k l m n o".split()
@@ -39,13 +48,13 @@ def test_odd_texts_and_a_tie_at_the_threshold(documents):
     texts += ["x y", "x\xa0y", "x\ny\r", "x y x y x y x y", "x y x y x y"]
     texts += [" ".join(letters[:count]) for count in (8, 9, 11, 15)] + [long_text, edited(random, long_text, 200)]
     frame = by_hand.with_clashes(documents(texts), "place tokens node n_shingles component_id")
-    found = sorted(jaccard.jaccard_join(frame).collect())
-    assert found == by_hand.near_duplicates(dict(enumerate(texts)))
-    assert [row.component_id for row in found[13:]] == [13, 13, 15, 16, 17, 17]
+    expected = by_hand.near_duplicates(dict(enumerate(texts)))
+    assert_joins_to(frame, expected)
+    assert [row[2] for row in expected[13:]] == [13, 13, 15, 16, 17, 17]
 
 
-def test_crowded_anchors_are_tiled_without_losing_or_repeating_a_link(documents, monkeypatch):
-    monkeypatch.setattr(jaccard, "SETS_PER_TILE", 25)
+def test_crowded_trees_are_tiled_without_losing_or_repeating_a_link(documents, assert_joins_to, monkeypatch):
+    monkeypatch.setattr(tiles, "SETS_PER_SMALL_BLOCK", 8)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     random = Random(2)
     base, passage = by_hand.prose(random, 120), by_hand.prose(random, 60)
@@ -55,20 +64,28 @@ def test_crowded_anchors_are_tiled_without_losing_or_repeating_a_link(documents,
     for _ in range(30):
         texts.append(edited(random, texts[-1], 1))
     random.shuffle(texts)
-    assert sorted(jaccard.jaccard_join(documents(texts)).collect()) == by_hand.near_duplicates(dict(enumerate(texts)))
+    assert_joins_to(documents(texts), by_hand.near_duplicates(dict(enumerate(texts))))
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypatch):
+    random, dealt, links = Random(5), [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", lambda *given: dealt.append(given[1].count()) or links(*given))
+    base = by_hand.prose(random, 300)
+    found = jaccard.jaccard_join(documents([edited(random, base, 2) for _ in range(3000)]))
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    assert sum(dealt) <= 8 * 3000
 
 
-def test_other_widths_and_thresholds(documents):
+def test_other_widths_and_thresholds(documents, assert_joins_to):
     random = Random(3)
     texts = [" ".join(random.choices("abcde", k=random.randint(1, 14))) for _ in range(200)]
-    found = jaccard.jaccard_join(documents(texts), width=2, similarity=0.6)
-    assert sorted(found.collect()) == by_hand.near_duplicates(dict(enumerate(texts)), 2, 60)
+    assert_joins_to(documents(texts), by_hand.near_duplicates(dict(enumerate(texts)), 2, 60), width=2, similarity=0.6)
 
 
-def test_repeated_rows_and_missing_ids(spark):
+def test_repeated_rows_and_missing_ids(spark, assert_joins_to):
     rows = [("x", 5, "a b"), ("x", 5, "a b"), ("y", None, "a b"), ("z", 7, "A B")]
     docs = spark.createDataFrame(rows, "component_id string, doc_id int, text string")
-    assert sorted(jaccard.jaccard_join(docs).collect()) == [(5, 1, 5, 2), (5, 1, 5, 2), (7, 1, 5, 2)]
+    assert_joins_to(docs, [(5, 1, 5, 2), (5, 1, 5, 2), (7, 1, 5, 2)])
     assert sorted(jaccard.drop_near_duplicates(docs).collect()) == rows[:3]
 
 
