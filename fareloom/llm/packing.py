@@ -19,8 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareloom.llm.arrays import flatten
 from fareloom.llm.island import Island
-from fareloom.operators.joins import attach
-from fareloom.sources.scratch import measure, new_folder
+from fareloom.sources.scratch import new_folder
 
 _ISLANDS = pa.schema(
     {
@@ -59,13 +58,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, search: Search = Search()) ->
     stored = pieces.sparkSession.read.schema(placed.schema).parquet(folder)
 
     length = F.col("piece.length").cast("bigint")
-    short = stored.where(length.between(1, capacity - 1)).select("place", length.alias("length"))
-    packed = attach(stored, measure(_placements(short, capacity, search)), ["place"], "left")
-    return packed.select(
-        "piece.*",
-        F.when(length == capacity, F.col("place")).otherwise(F.col("sequence_id")).alias("sequence_id"),
-        F.when(length == capacity, 0).otherwise(F.col("offset")).alias("offset"),
-    )
+    is_short, is_full = F.coalesce(length.between(1, capacity - 1), F.lit(False)), length == capacity
+    short = stored.where(is_short)
+    placements = _placements(short.select("place", length.alias("length")), capacity, search)
+    shared = short.join(placements.hint("shuffle_hash"), "place").select("piece", "sequence_id", "offset")
+    alone = stored.where(~is_short).select("piece", F.when(is_full, F.col("place")), F.when(is_full, 0))
+    return shared.union(alone).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
