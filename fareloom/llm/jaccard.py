@@ -83,8 +83,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, similarity: float = 0.8, count
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents, with all their columns, that have the smallest id of their component, and those without an id."""
-    copies = jaccard_join(docs, width, similarity).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs["*"])
+    copies = jaccard_join(docs, width, similarity).where("doc_id != component_id").drop("n_shingles")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    return attach(rows, measure(copies), ["doc_id"], "left").where("component_id is null").select("row.*")
 
 
 def _with_set_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
