@@ -43,7 +43,7 @@ _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 _ROSTER = pa.struct({"doc_ids": _LONGS, "sizes": _LONGS, "holder_sizes": _INTS, "members": _INTS})
 _POSTINGS = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "chunk": pa.int64(),
         "shingles": _LONGS,
         "holders": _INTS,
@@ -62,12 +62,13 @@ def ordered_sets(docs: DataFrame, width: int) -> DataFrame:
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, text_bytes // TEXT_BYTES_PER_BUCKET)
+    buckets = max(partitions, text_bytes // TEXT_BYTES_PER_BUCKET)
     # The sort makes a task that is run again form the same chunks.
     rows = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     placed = rows.withColumn("place", F.monotonically_increasing_id())
     postings = placed.mapInArrow(partial(_post_chunks, width=width, buckets=buckets), from_arrow_schema(_POSTINGS))
-    shared = postings.groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_SHARED))
+    by_bucket = postings.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+    shared = by_bucket.applyInArrow(_count_bucket, from_arrow_schema(_SHARED))
     return shared.groupBy("chunk").applyInArrow(_assemble_chunk, from_arrow_schema(_SETS))
 
 
@@ -86,7 +87,7 @@ def shingle_hashes(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _post_chunks(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each chunk, its distinct shingles dealt into buckets by hash, and its roster in a bucket of its own."""
+    """For each chunk, its distinct shingles dealt into buckets by hash, and its roster in a negative bucket."""
     for docs, texts in text_chunks(batches, TEXT_BYTES_PER_CHUNK):
         rows, hashes = shingle_hashes(texts, width)
         order = np.argsort(hashes, kind="stable")
@@ -102,7 +103,7 @@ def _post_chunks(batches: Iterator[pa.RecordBatch], width: int, buckets: int) ->
             "holder_sizes": holder_sizes,
             "members": members,
         }
-        yield from _table(_POSTINGS, bucket=[-1 - chunk], chunk=[chunk], roster=[roster]).to_batches()
+        yield from _table(_POSTINGS, bucket=[-1 - int(scramble(np.array([chunk]))[0] % buckets)], chunk=[chunk], roster=[roster]).to_batches()
 
         shingles = hashes[firsts].view(np.int64)
         order = np.argsort(shingles % buckets * len(holder_sizes) + holders)
@@ -132,7 +133,7 @@ def _holders(rows: np.ndarray, firsts: np.ndarray, doc_count: int) -> tuple[np.n
 
 
 def _count_bucket(postings: pa.Table) -> pa.Table:
-    """Tell each chunk which tokens the shared shingles of this bucket belong to. A roster passes through."""
+    """Tell each chunk which tokens the shared shingles of this bucket belong to. Rosters pass through."""
     if postings["roster"][0].is_valid:
         return _table(_SHARED, chunk=postings["chunk"], roster=postings["roster"])
     shingles, holders, counts = (flatten(postings[name]) for name in ("shingles", "holders", "counts"))
