@@ -55,6 +55,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that a later pass reads only the columns and rows that it needs.
+
+    The table is removed when the application ends.
+    """
+    spark, folder = frame.sparkSession, new_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder, compression="zstd")
+    file_system, path = storage.locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed frame whose size is known, so that a plan can be chosen by fact and not by estimate."""
