@@ -98,12 +98,14 @@ def _equivalent_ranks(tokenizer: Tokenizer, model: dict) -> dict[bytes, int] | N
 @cache
 def _disputed_characters() -> list[str]:
     """Those that the two libraries class differently, because they follow different versions of Unicode."""
-    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    code_points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    stretches = [part.tobytes().decode("utf-32-le") for part in np.array_split(code_points, 64)]
     disputed = set()
     for name in _CLASSES:
         matcher = _rank_encoding(name, {bytes([value]): value for value in range(256)})
-        remover = normalizers.Replace(Regex(f"[^{name}]{{1,1000}}"), "")
-        disputed |= set(matcher.decode(matcher.encode_ordinary(everything))) ^ set(remover.normalize_str(everything))
+        remover = normalizers.Replace(Regex(f"[^{name}]+"), "")
+        for text in stretches:
+            disputed |= set(matcher.decode(matcher.encode_ordinary(text))) ^ set(remover.normalize_str(text))
     return sorted(disputed)
 
 

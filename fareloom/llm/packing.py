@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareloom.llm.arrays import flatten
 from fareloom.llm.island import Island
-from fareloom.sources.scratch import new_folder
+from fareloom.sources.scratch import scratch_table
 
 _ISLANDS = pa.schema(
     {
@@ -53,9 +53,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, search: Search = Search()) ->
     """
     pieces = pieces.drop("sequence_id", "offset")
     placed = pieces.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("piece"))
-    folder = new_folder(pieces.sparkSession, "pieces")
-    placed.write.parquet(folder, compression="zstd")
-    stored = pieces.sparkSession.read.schema(placed.schema).parquet(folder)
+    stored = scratch_table(placed, "pieces")
 
     length = F.col("piece.length").cast("bigint")
     is_short, is_full = F.coalesce(length.between(1, capacity - 1), F.lit(False)), length == capacity

@@ -7,6 +7,7 @@ reported as counts and digests, so that runs can be compared.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.literals import report_rows
 from fareloom.llm import chat, jaccard, mixing, packing, pii, quality, search, secrets, tokenizing, toxicity, urls
+from fareloom.llm.columns import WORD
 from fareloom.llm.pii_patterns import FORMATS
 from fareloom.sources.tables import read_table, spread_documents
 
@@ -35,6 +37,26 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_join(_documents(spark, data_dir))
 
 
+NGRAM_JACCARD_JOIN_SQL = f"""
+with recursive texts as (
+    select doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{WORD}') as words
+    from documents),
+shingles as (
+    select distinct doc_id, unnest(
+        [array_to_string(words[i + 1:i + 5], ' ') for i in range(greatest(len(words) - 4, least(len(words), 1)))]
+    ) as shingle
+    from texts),
+sizes as (select doc_id, count(shingle) as n_shingles from texts left join shingles using (doc_id) group by doc_id),
+links as (
+    select x, y
+    from (select a.doc_id x, b.doc_id y, count(*) common from shingles a join shingles b using (shingle) group by all)
+    join sizes a on a.doc_id = x join sizes b on b.doc_id = y
+    where 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)),
+reached(doc_id, other) as (select doc_id, doc_id from sizes union select doc_id, y from reached join links on other = x)
+select doc_id, n_shingles, min(other) as component_id from sizes join reached using (doc_id) group by all"""
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, whether it is too short or repetitive, and whether the whole cascade keeps it."""
     measures = quality.text_measures()
@@ -61,6 +83,19 @@ def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 
+EXACT_TOP_K_SEARCH_SQL = f"""
+with vectors as (
+    select vec_id, [cast(floor(1024 * cast(x as double)) as bigint) for x in embedding if isfinite(x)] as vector
+    from embeddings where len(vector) = len(embedding)),
+scores as (
+    select q.vec_id as query_id, v.vec_id,
+        cast(coalesce(list_sum([pair[1] * pair[2] for pair in list_zip(q.vector, v.vector)]), 0) as bigint) as score
+    from vectors q join vectors v on q.vec_id <> v.vec_id where q.vec_id % {QUERY_EVERY} = 0)
+select query_id, cast(row_number() over (partition by query_id order by score desc, vec_id) as int) as rank,
+    vec_id, score
+from scores qualify rank <= 10"""
+
+
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document, by format and by the contexts learnt from the corpus."""
     return span_report(pii.find_personal_data(_documents(spark, data_dir).select("doc_id", "text")), FORMATS)
@@ -72,6 +107,18 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+URL_FILTER_SQL = f"""
+with located as (
+    select page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) as parts,
+        translate(parts['host'], '{string.ascii_uppercase}', '{string.ascii_lowercase}') as host,
+        parts['path'] as path
+    from pages),
+rules as (select unnest({list(URL_RULES)}, recursive := true))
+select page_id, p.host, p.path, r.host || r.path as rule, coalesce(r.verdict, 'allow') as verdict
+from located p left join rules r on ends_with('.' || p.host, '.' || r.host) and starts_with(p.path, r.path)
+qualify row_number() over (partition by page_id order by length(rule) desc) = 1"""
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words ``taken`` from it when the sources, weighing 3, 1, 2 in turn, share 150%."""
     planned = mixing.plan_mix(_documents(spark, data_dir), MIX).withColumn("taken", F.col("size") * F.col("copies"))

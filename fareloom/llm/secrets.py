@@ -65,7 +65,7 @@ def scan_secrets(docs: DataFrame, tagger: Crf | None = None) -> DataFrame:
     in ``PATTERNS``. A null or empty text has none. Each row is scanned by itself, whatever its id. A ``source`` column,
     null or not, is a feature if there is one; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger or fit_tagger(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(tagger or fit_tagger(docs)))
     return _files(docs).mapInArrow(partial(_scan_batches, tagger=shared), f"doc_id bigint, spans {SPANS_TYPE}")
 
 
@@ -128,7 +128,7 @@ def _matches(text: str) -> Iterator[tuple[str, re.Match[str]]]:
 
 def _scan_batches(batches: Iterator[pa.RecordBatch], tagger: Broadcast) -> Iterator[pa.RecordBatch]:
     for docs, texts in text_chunks(batches, TEXT_BYTES_PER_CHUNK):
-        found = _tagged_spans(texts, docs["source"].to_numpy(), tagger.value)
+        found = _tagged_spans(texts, docs["source"].to_numpy(), Crf(**tagger.value))
         for row in pc.indices_nonzero(pc.match_substring_regex(docs["text"], _CLUES)).to_pylist():
             matched = [Span(kind, *match.span(), False) for kind, match in _matches(docs["text"][row].as_py())]
             found[row] = _merge(matched, found[row])

@@ -103,7 +103,8 @@ def _post_chunks(batches: Iterator[pa.RecordBatch], width: int, buckets: int) ->
             "holder_sizes": holder_sizes,
             "members": members,
         }
-        yield from _table(_POSTINGS, bucket=[-1 - int(scramble(np.array([chunk]))[0] % buckets)], chunk=[chunk], roster=[roster]).to_batches()
+        aside = -1 - int(scramble(np.array([chunk]))[0] % buckets)
+        yield from _table(_POSTINGS, bucket=[aside], chunk=[chunk], roster=[roster]).to_batches()
 
         shingles = hashes[firsts].view(np.int64)
         order = np.argsort(shingles % buckets * len(holder_sizes) + holders)

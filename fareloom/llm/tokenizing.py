@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareloom.llm.arrays import text_chunks, unfold
-from fareloom.llm.encoder import Encoder, read_vocabulary
+from fareloom.llm.encoder import Encoder, Vocabulary, read_vocabulary
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -29,7 +29,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """
     if capacity < 1:
         raise ValueError(f"A sequence needs room for at least one token, got {capacity}")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(read_vocabulary(tokenizer_file)))
     cut = partial(_cut_batches, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, from_arrow_schema(_PIECES))
 
@@ -39,7 +39,7 @@ def _cut_batches(
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for docs, _ in text_chunks(batches):
-        encoder = encoder or Encoder(vocabulary.value)
+        encoder = encoder or Encoder(Vocabulary(*vocabulary.value))
         encoded = encoder.encode(docs["text"])
         counts = np.array([len(own) for own in encoded])
         ids, totals = np.insert(np.concatenate(encoded), np.cumsum(counts), end_id).astype("<u4"), counts + 1
