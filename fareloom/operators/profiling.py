@@ -114,14 +114,26 @@ def correlation_sql(x: str, y: str) -> str:
 def correlations(numbers: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, each over the rows that have both values.
 
-    It is null where either column is constant on those rows. One aggregate serves all pairs.
+    It is null where either column is constant on those rows. One aggregate takes the moments of the rows with the
+    same gaps, and each pair then pools the groups in which it is complete.
     """
-    cells = [
-        f"('{x}', '{y}', count(`{x}`, `{y}`), {correlation_sql(x, y)})"
-        for x, y in combinations_with_replacement(numbers.columns, 2)
+    names = numbers.columns
+    moments = [
+        f"('{x}', '{y}', count(*), covar_pop(double(`{x}`), double(`{y}`)), {_moments_sql(x)}, {_moments_sql(y)})"
+        for x, y in combinations_with_replacement(names, 2)
     ]
-    figures = numbers.selectExpr(f"array({', '.join(cells)}) as pairs")
-    pairs = figures.selectExpr("inline(pairs) as (x, y, pair_count, correlation)")
+    by_gaps = numbers.groupBy(*map(F.isnull, names)).agg(F.expr(f"array({', '.join(moments)}) as pairs"))
+    groups = by_gaps.selectExpr("inline(pairs) as (x, y, size, covariance, a, b)").where("covariance is not null")
+    away = "{0}.mean - sum(size * {0}.mean) over (partition by x, y) / sum(size) over (partition by x, y) as {0}_away"
+    centred = groups.selectExpr("*", away.format("a"), away.format("b"))
+    spreads = "sum(size * (a.variance + a_away * a_away)) * sum(size * (b.variance + b_away * b_away))"
+    coefficient = f"greatest(-1, least(1, try_divide(sum(size * (covariance + a_away * b_away)), sqrt({spreads}))))"
+    varies = "min(a.low) < max(a.high) and min(b.low) < max(b.high)"
+    all_pairs = [{"x": x, "y": y, "size": 0} for x, y in combinations_with_replacement(names, 2)]
+    padded = centred.unionByName(report_rows(numbers.sparkSession, all_pairs, "x string, y string, size bigint"), True)
+    pairs = padded.groupBy("x", "y").agg(
+        F.sum("size").alias("pair_count"), F.expr(f"if({varies}, if(x = y, 1D, {coefficient}), null) as correlation")
+    )
     both_orders = "array_distinct(array((x as column_x, y as column_y), (y as column_x, x as column_y)))"
     return pairs.selectExpr(f"inline({both_orders})", "pair_count", "correlation")
 
@@ -132,6 +144,11 @@ def correlation_grid(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return grid.agg(F.max("correlation"))
 
 
+def _moments_sql(name: str) -> str:
+    value = f"double(`{name}`)"
+    return f"(avg({value}) mean, covar_pop({value}, {value}) variance, min({value}) low, max({value}) high)"
+
+
 def _numeric_fields(raw: DataFrame) -> DataFrame:
     """The numeric columns, parsed once for the several passes that follow."""
     own = own_numbers(raw)
