@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.columns import bind, or_empty, running
 
-# The examples of a conversation grow with the square of its length, so they are written this many to a task.
-EXAMPLES_PER_TASK = 32
+# The examples of a conversation grow with the square of its length. One task writes at most about this much of them.
+CHARS_PER_TASK = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -71,27 +71,32 @@ def expand_replies(turns: DataFrame, template: Template = Template(), keep_unans
     text is empty, and rows without ``conv_id`` form one conversation. Nothing is cut off, so a conversation has to
     fit into one row, as its last example does. Other columns are ignored.
     """
-    transcripts = _transcripts(turns, template, keep_unanswered).withColumn("last", F.size("targets") - 1)
-    is_long = F.col("last") >= EXAMPLES_PER_TASK
-    firsts = F.sequence(F.lit(0), "last", F.lit(EXAMPLES_PER_TASK))
+    return DataFrame.union(*expand_short_and_long(turns, template, keep_unanswered))
+
+
+def expand_short_and_long(
+    turns: DataFrame, template: Template = Template(), keep_unanswered: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of ``expand_replies`` in two frames that share no conversation.
+
+    Those of short conversations stay partitioned by ``conv_id``, so grouping them by it takes no further shuffle.
+    Those of a conversation that is too long for one task are spread over several.
+    """
+    ordered = _ordered_turns(turns)
+    markers = len(template.turn_start + template.role_end + template.turn_end)
+    lengths = F.transform("turns", lambda turn: F.length(turn.role) + F.length(turn.text) + markers)
+    chars = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b)
+    is_long = chars * F.size("turns") > CHARS_PER_TASK
+    short, long = (_transcripts(ordered.where(side), template, keep_unanswered) for side in (~is_long, is_long))
+
+    per_task = F.ceil(CHARS_PER_TASK / F.length("text")).cast("int")
     shares = (
-        transcripts.withColumn("first", F.explode(F.when(is_long, firsts)))
-        .withColumn("targets", F.slice("targets", F.col("first") + 1, EXAMPLES_PER_TASK))
+        long.withColumn("first", F.explode(F.when(F.col("last") >= 0, F.sequence(F.lit(0), "last", per_task))))
+        .withColumn("targets", F.slice("targets", F.col("first") + 1, per_task))
         .withColumn("text", F.left("text", F.element_at("targets", -1)["end"]))
         .repartition(turns.sparkSession.sparkContext.defaultParallelism, "conv_id", "first")
     )
-    whole = transcripts.withColumn("first", F.explode(F.when(~is_long, F.array(F.lit(0)))))
-    expanded = whole.unionByName(shares).select("conv_id", "text", "first", "last", F.posexplode("targets"))
-    loss_end = F.col("col.end") - len(template.turn_end)
-    return expanded.select(
-        "conv_id",
-        F.expr("first + pos as example"),
-        F.expr("first + pos = last as is_last"),
-        F.col("col.n_turns").alias("n_turns"),
-        F.left("text", F.col("col.end")).alias("text"),
-        (loss_end - F.coalesce("col.reply_chars", F.lit(0))).alias("loss_start"),
-        loss_end.alias("loss_end"),
-    )
+    return _examples(short.withColumn("first", F.lit(0)), template), _examples(shares, template)
 
 
 def trainable_text(template: Template = Template()) -> Column:
@@ -99,10 +104,13 @@ def trainable_text(template: Template = Template()) -> Column:
     return template.unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
 
 
-def _transcripts(turns: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
-    """Each conversation formatted once, with the ``targets``: the turns after which an example ends."""
+def _ordered_turns(turns: DataFrame) -> DataFrame:
     row = F.struct(F.col("turn").isNull(), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+    return turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+
+
+def _transcripts(ordered: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
+    """Each conversation formatted once, with the ``targets`` after which examples end, numbered up to ``last``."""
     rendered = ordered.withColumn("parts", F.transform("turns", lambda turn: template.render(turn.role, turn.text)))
 
     def describe(end: Column, index: Column) -> Column:
@@ -116,7 +124,23 @@ def _transcripts(turns: DataFrame, template: Template, keep_unanswered: bool) ->
 
     ends = running(F.transform("parts", lambda part: F.length(part)), lambda a, b: a + b)
     found = bind(F.transform(ends, describe), targets)
-    return rendered.select("conv_id", F.array_join("parts", "").alias("text"), found.alias("targets"))
+    transcripts = rendered.select("conv_id", F.array_join("parts", "").alias("text"), found.alias("targets"))
+    return transcripts.withColumn("last", F.size("targets") - 1)
+
+
+def _examples(transcripts: DataFrame, template: Template) -> DataFrame:
+    """An example for each of the ``targets``, numbered from ``first``."""
+    expanded = transcripts.select("conv_id", "text", "first", "last", F.posexplode_outer("targets"))
+    loss_end = F.col("col.end") - len(template.turn_end)
+    return expanded.where("pos is not null").select(
+        "conv_id",
+        F.expr("first + pos as example"),
+        F.expr("first + pos = last as is_last"),
+        F.col("col.n_turns").alias("n_turns"),
+        F.left("text", F.col("col.end")).alias("text"),
+        (loss_end - F.coalesce("col.reply_chars", F.lit(0))).alias("loss_start"),
+        loss_end.alias("loss_end"),
+    )
 
 
 def _referenced(control: str) -> str:

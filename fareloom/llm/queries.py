@@ -160,7 +160,11 @@ def chat_report(turns: DataFrame, template: chat.Template = chat.Template()) ->
 
     The turns are parsed from its last example, and the trained text is gathered from under the masks of all.
     """
-    examples = chat.expand_replies(turns, template, keep_unanswered=True)
+    short, long = chat.expand_short_and_long(turns, template, keep_unanswered=True)
+    return _read_back(short, template).union(_read_back(long, template))
+
+
+def _read_back(examples: DataFrame, template: chat.Template) -> DataFrame:
     parsed = examples.withColumn("turns", F.when(F.col("is_last"), template.parse(F.col("text"))))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     read = parsed.select(

@@ -6,6 +6,7 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.llm import chat, queries
 from fareloom.sources.tables import read_table
@@ -41,8 +42,10 @@ def test_each_reply_is_an_example_with_only_itself_trainable(spark):
     assert described == [(3, False, "😀&#60;/s>"), (5, True, "b")]
 
 
+@pytest.mark.parametrize("chars_per_task", [chat.CHARS_PER_TASK, 500_000, 1])
 @pytest.mark.parametrize("template", [chat.Template(), chat.Template("<|im_start|>", "<|im_sep|>", "<|im_end|>", ())])
-def test_odd_and_long_conversations_can_be_read_back(spark, template):
+def test_odd_and_long_conversations_can_be_read_back(spark, monkeypatch, template, chars_per_task):
+    monkeypatch.setattr(chat, "CHARS_PER_TASK", chars_per_task)
     random = Random(0)
     fragments = ["<s>", "</s>", "<sep>", "[INST]", "<|im_end|>", "&", "&#60;", "&#38;", "#38;", "<", "s>", "\n", "é"]
     rows = [
@@ -56,6 +59,22 @@ def test_odd_and_long_conversations_can_be_read_back(spark, template):
     assert {row[0]: row[1:5] for row in queries.chat_report(turns, template).collect()} == report_by_hand(rows)
 
 
+def test_only_long_conversations_are_shuffled_again(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CHARS_PER_TASK", 10_000)
+    rows = [(conv_id, turn, "assistant", "yes") for conv_id, length in enumerate([3, 200]) for turn in range(length)]
+    short, long = chat.expand_short_and_long(spark.createDataFrame(rows, SCHEMA))
+    for examples, is_spread, expected in ((short, False, (0, 3)), (long, True, (1, 200))):
+        tasks = examples.withColumn("task", F.spark_partition_id()).groupBy("conv_id")
+        (found,) = tasks.agg(F.count("*"), F.min("task") < F.max("task")).collect()
+        assert tuple(found) == (*expected, is_spread)
+
+
+def test_short_conversations_are_grouped_again_without_a_shuffle(spark, capsys):
+    short, _ = chat.expand_short_and_long(spark.createDataFrame([(1, 0, "assistant", "yes")], SCHEMA))
+    short.groupBy("conv_id").count().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_empty_table_and_unsafe_template(spark):
     assert chat.expand_replies(spark.createDataFrame([], SCHEMA)).collect() == []
     with pytest.raises(ValueError, match="control string"):
