@@ -6,8 +6,14 @@ a string that looks like one. Requests and run reports are judged by exactly tho
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fareloom.functions.parsing import unless_infinite
 
@@ -16,9 +22,21 @@ ANY_OBJECT = "struct<_: string>"
 
 
 def with_json_object(frame: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: the text's value if all of it is one JSON object, else null."""
-    # A repeated key is valid JSON and its last value counts. Spark offers this only as a session setting.
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add the variant column ``name``: the text's value if all of it is one JSON object, else null.
+
+    Of a repeated key the last value counts. The few texts that Spark refuses for such a key, or for an overlong number,
+    are rewritten without it and parsed again.
+    """
+    rewritten, again = f"_{name}_rewritten", f"_{name}_again"
+    refused = F.when(F.col(name).isNull(), F.col(text_column))
+    parsed = with_plain_json_object(frame, text_column, name)
+    mended = parsed.withColumn(rewritten, F.arrow_udf(_rewrite_all, StringType())(refused))
+    both = with_plain_json_object(mended, rewritten, again)
+    return both.withColumn(name, F.coalesce(name, again)).drop(rewritten, again)
+
+
+def with_plain_json_object(frame: DataFrame, text_column: str, name: str) -> DataFrame:
+    """Like :func:`with_json_object`, but by Spark's parser alone, so what that refuses is null too."""
     # The parser ignores whatever follows the first value. Put in a list ahead of its own hash, the text
     # is one whole value only if the hash comes out as the second element.
     seal = f"string(xxhash64(`{text_column}`))"
@@ -50,3 +68,18 @@ def has_value(document: Column | str, path: str) -> Column:
     """Whether ``path`` exists and holds something other than JSON null."""
     value = F.variant_get(document, path, "variant")
     return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def _rewrite_all(texts: pa.Array) -> pa.Array:
+    return pa.array([text and _rewrite(text) for text in texts.to_pylist()], pa.string())
+
+
+def _rewrite(text: str) -> str | None:
+    def finite(kind: type) -> Callable[[str], float | None]:
+        return lambda digits: kind(digits) if math.isfinite(float(digits)) else None
+
+    try:
+        # NaN and the infinities are no JSON, and no integers either.
+        return json.dumps(json.loads(text, parse_int=finite(int), parse_float=finite(float), parse_constant=int))
+    except (ValueError, RecursionError):
+        return None

@@ -1,8 +1,8 @@
 """A second opinion on the requests that Spark's JSON parser refuses.
 
-That parser gives up on numbers of over 1,000 digits, nesting beyond 1,000 levels, strings of over 20 million
-characters and documents of over 128 MB, all of which are valid JSON. Python's parser follows nesting to about 10,000
-levels and has none of the other limits. It is much slower, so it only sees what the first one refused.
+That parser gives up on repeated keys, numbers of over 1,000 digits, nesting beyond 1,000 levels, strings of over 20
+million characters and documents of over 128 MB, all of which are valid JSON. Python's parser follows nesting to about
+10,000 levels and has none of the other limits. It is much slower, so it only sees what the first one refused.
 """
 
 from __future__ import annotations

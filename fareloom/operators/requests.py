@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.json_values import ANY_OBJECT, has_value, is_json_number, with_json_object
+from fareloom.functions.json_values import ANY_OBJECT, has_value, is_json_number, with_plain_json_object
 from fareloom.functions.travel import calendar_inputs, hour_start
 from fareloom.operators.cleaning import with_normal_airports
 from fareloom.operators.outsized_requests import reparsed
@@ -92,7 +92,7 @@ def judged_inputs(requests: DataFrame, own: OwnColumns = OwnColumns(), of_refuse
 
 def _unpacked(requests: DataFrame, record_type: str, is_numeric: Mapping[str, bool]) -> DataFrame:
     """Add ``status`` and a valid request's records: as ``records`` or, if it had to be parsed ``again``, there."""
-    parts = with_json_object(requests, "payload", "body").withColumns(
+    parts = with_plain_json_object(requests, "payload", "body").withColumns(
         {
             "single": F.try_variant_get("body", "$.record", record_type),
             "list": F.try_variant_get("body", "$.records", f"array<{record_type}>"),

@@ -161,3 +161,21 @@ def test_consecutive_folds(spark):
     rows = frame(spark, "fare_id bigint", [(number,) for number in (70, 3, 41, 9, 12, 55, -1)])
     expected = [(-1, 1, 0), (3, 2, 0), (9, 3, 0), (12, 4, 1), (41, 5, 1), (55, 6, 2), (70, 7, 2)]
     assert_same_rows(sampling.with_consecutive_folds(rows, "fare_id"), expected)
+
+
+def test_reports_may_repeat_keys_and_hold_overlong_numbers_without_any_session_setting(spark):
+    metrics = f'{{"rmse": 1, "rmse": 2.5, "r2": 1e999, "mae": {"9" * 5000}}}'
+    summaries = [
+        f'{{"best_model": 0, "best_model": {{"model_name": "Ridgé", "test_metrics": {metrics}}}}}',
+        '{"a": 1, "a": NaN}',
+        '{"a": 1, "a": 2',
+        '[{"a": 1, "a": 2}]',
+        "",
+        None,
+    ]
+    settings = spark.conf.getAll
+    runs = frame(spark, "run_id bigint, summary_json string", list(enumerate(summaries)))
+    first, *others = sorted(interpretation.winning_models(runs).collect())
+    assert tuple(first) == (0, True, "Ridgé", 2.5, None, None, None)
+    assert [row.is_readable for row in others] == [False] * 5
+    assert spark.conf.getAll == settings
