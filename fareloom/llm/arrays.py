@@ -41,14 +41,17 @@ class Texts(NamedTuple):
             inside = inside | self.translated(single).view(bool)
         return np.flatnonzero(inside & apart[:-1]), np.flatnonzero(inside & apart[1:]) + 1
 
+    def eight_bytes(self, starts: np.ndarray) -> np.ndarray:
+        """The eight bytes from each position, with A-Z lower-cased, as a little-endian integer."""
+        padded = self.data.tobytes().lower() + bytes(8)
+        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))[starts]
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each token with A-Z lower-cased, taken eight bytes at a time."""
-        padded = self.data.tobytes().lower() + bytes(8)
-        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         token, block = unfold((ends - starts + 7) >> 3)
         at = starts[token] + 8 * block
         left = (ends[token] - at).view(np.uint64)
-        own_bytes = eight_from[at] << (8 * (8 - np.minimum(left, 8)))
+        own_bytes = self.eight_bytes(at) << (8 * (8 - np.minimum(left, 8)))
         return np.add.reduceat(scramble(own_bytes + left * ODD_MULTIPLIER), np.flatnonzero(block == 0))
 
 

@@ -39,18 +39,18 @@ class OrdinalModel:
         return np.diff(_sigmoid(cuts - scores[:, None]), axis=1)
 
 
-def fit_ordinal(rows: DataFrame, width: int, penalty: float) -> OrdinalModel:
+def fit_ordinal(rows: DataFrame, width: int, penalty: float | np.ndarray) -> OrdinalModel:
     """Fit stored rows (``grade``, ``weight``, ``slots`` below ``width``, their ``values``) by damped Newton steps.
 
-    The loss is the weighted negative log-likelihood plus ``penalty`` times half the squared weights. Without two
-    different grades there is nothing to learn, and the model always gives the one grade, or 0.
+    The loss is the weighted negative log-likelihood plus half of each squared weight times its ``penalty``. Without
+    two different grades there is nothing to learn, and the model always gives the one grade, or 0.
     """
     totals = sorted(rows.groupBy("grade").agg(F.sum("weight")).collect()) or [(0, 1.0)]
     grades, masses = map(np.array, zip(*totals))
     below = np.cumsum(masses)[:-1] / masses.sum()
     best = np.concatenate([np.zeros(width), np.log(below / (1 - below))])
     least_loss, step = np.inf, np.zeros(len(best))
-    ridge = np.where(np.arange(len(best)) < width, penalty, 1e-9)
+    ridge = np.concatenate([np.broadcast_to(penalty, width), np.full(len(below), 1e-9)])
     for _ in range(NEWTON_STEPS if len(grades) > 1 else 0):
         while (np.diff((best + step)[width:]) <= 0).any():
             step /= 2

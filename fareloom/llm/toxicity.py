@@ -1,7 +1,8 @@
-"""Scoring how toxic documents are, by ordinal regression on the words that labelled documents single out.
+"""Scoring how toxic documents are, by ordinal regression on the terms that labelled documents single out.
 
-A document's features are its distinct words, runs of letters and digits with A-Z lower-cased, by 64-bit hash. Each
-has the fourth root of its percentage of all words as its value: that a word occurs matters most, then how densely.
+A document's *terms* are its words, runs of letters and digits with A-Z lower-cased, and their first few bytes. These
+stems carry what is learnt over to inflections and compounds, which matters most in languages with few labels. A
+term's value is the cube root of its percentage of all words: that it occurs matters most, then how densely.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from fareloom.llm.ordinal import OrdinalModel, fit_ordinal
 from fareloom.operators.joins import attach
 from fareloom.sources.scratch import checkpoint, measure
 
+STEM_BYTES = (3, 5, 7)
+# Every document counts as this many words longer, so that one word does not decide over a very short one.
+PADDING_WORDS = 100
+
 _WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _SCORES = "doc_id bigint, expected_severity double, grade int, toxic_probability double, toxic boolean"
 
@@ -30,43 +35,44 @@ _SCORES = "doc_id bigint, expected_severity double, grade int, toxic_probability
 class Training:
     """At most about ``examples_per_grade`` documents of each grade are drawn, and weighted back to its true share.
 
-    The model gets the ``max_words`` words that are most clearly commoner in toxic documents: at least ``min_lift``
-    times as common, with a likelihood-ratio statistic of ``min_evidence`` or more.
+    The model gets the ``max_terms`` terms that are most clearly commoner in toxic documents: at least ``min_lift``
+    times as common, with a likelihood-ratio statistic of ``min_evidence`` or more. ``penalty`` holds back the weight
+    of a term with just that evidence, and falls in proportion for terms with more.
     """
 
     examples_per_grade: int = 20_000
-    max_words: int = 512
+    max_terms: int = 512
     min_lift: float = 4.0
     min_evidence: float = 7.0
-    penalty: float = 0.02
+    penalty: float = 0.05
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``words`` are the hashes that the weights of ``regression`` belong to."""
+    """``terms`` are the 64-bit codes that the weights of ``regression`` belong to."""
 
-    words: np.ndarray
+    terms: np.ndarray
     regression: OrdinalModel
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit on the documents that ``labels`` (``doc_id``, ``grade``) gives a severity, where 0 is harmless.
 
-    If the grades are only 0 and 1, the half of the toxic documents that is richer in telling words gets grade 2,
+    If the grades are only 0 and 1, the half of the toxic documents that is richer in telling terms gets grade 2,
     so that yes-or-no labels also yield a scale. Labels with a null, a negative grade or no document are ignored, and
     of several for one document the highest counts. Without any toxic label, the model finds nothing toxic.
     """
     examples = checkpoint(_draw_examples(docs, labels, training))
     counts = dict(examples.groupBy("grade").count().collect())
-    words = _telling_words(examples, counts, training)
+    terms, evidence = _telling_terms(examples, counts, training)
     schema = "grade int, weight double, slots array<int>, values array<double>"
-    rows = checkpoint(examples.mapInArrow(partial(_describe_examples, words=words), schema))
+    rows = checkpoint(examples.mapInArrow(partial(_describe_examples, terms=terms), schema))
     if set(counts) == {0, 1}:
         density = F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value)
         middle = rows.where("grade = 1").agg(F.median(density)).first()[0]
         rows = rows.withColumn("grade", F.col("grade") * F.when(density > middle, 2).otherwise(1))
-    return ToxicityModel(words, fit_ordinal(rows, len(words), training.penalty))
+    return ToxicityModel(terms, fit_ordinal(rows, len(terms), training.penalty * training.min_evidence / evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_probability: float = 0.5) -> DataFrame:
@@ -103,11 +109,11 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> Da
     return attach(docs.select("doc_id", "text"), sample, ["doc_id"]).select("grade", "weight", "text")
 
 
-def _telling_words(examples: DataFrame, counts: dict[int, int], training: Training) -> np.ndarray:
-    """Rank the words by the G-test of their occurring in a document against its being toxic."""
+def _telling_terms(examples: DataFrame, counts: dict[int, int], training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The best terms with their evidence: the G-test of their presence in a document against its being toxic."""
     n_clean, n_toxic = counts.get(0, 0), sum(count for grade, count in counts.items() if grade)
     if not n_clean or not n_toxic:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.coalesce(part * F.log(part / trials), F.lit(0.0)) for part in (hits, trials - hits))
@@ -115,49 +121,67 @@ def _telling_words(examples: DataFrame, counts: dict[int, int], training: Traini
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
-    counted = examples.mapInArrow(_count_words, "word bigint, toxic bigint, clean bigint")
-    totals = counted.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    counted = examples.mapInArrow(_sum_presence, "term bigint, toxic bigint, clean bigint")
+    totals = counted.groupBy("term").agg(*((F.sum(side) / 100).alias(side) for side in ("toxic", "clean")))
     is_commoner = toxic / n_toxic >= training.min_lift * clean / n_clean
-    telling = totals.where(is_commoner & (evidence >= training.min_evidence))
-    chosen = telling.orderBy(evidence.desc(), "word").limit(training.max_words)
-    return np.array([row["word"] for row in chosen.collect()], np.int64)
+    telling = totals.where(is_commoner & (evidence >= training.min_evidence)).select("term", evidence.alias("evidence"))
+    chosen = telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms).collect()
+    return np.array([row["term"] for row in chosen], np.int64), np.array([row["evidence"] for row in chosen])
 
 
-def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """For every word, the text that it is in and its hash."""
+def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word and stem, the text that it is in and its code; and each text's number of words."""
     starts, ends = texts.tokens(_WORD_BYTES)
-    counts = np.diff(np.searchsorted(starts, texts.offsets))
-    return np.repeat(np.arange(len(counts)), counts), texts.hashes(starts, ends).view(np.int64)
-
+    word_counts = np.diff(np.searchsorted(starts, texts.offsets))
+    rows, heads = np.repeat(np.arange(len(word_counts)), word_counts), texts.eight_bytes(starts)
+    found_in, codes = [rows], [texts.hashes(starts, ends)]
+    for length in STEM_BYTES:
+        is_long_enough = ends - starts >= length
+        found_in.append(rows[is_long_enough])
+        codes.append(heads[is_long_enough] & np.uint64(256**length - 1))
+    return np.concatenate(found_in), np.concatenate(codes).view(np.int64), word_counts
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples, texts in text_chunks(batches):
-        rows, hashes = _word_hashes(texts)
-        order = np.argsort(hashes, kind="stable")
-        order = order[run_starts(hashes[order], rows[order])]
-        firsts, is_toxic = run_starts(hashes[order]), examples["grade"].to_numpy()[rows[order]] > 0
-        toxic, clean = (np.add.reduceat(side, firsts, dtype=np.int64) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"word": hashes[order[firsts]], "toxic": toxic, "clean": clean})
 
+def _percentages(repeats: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    return 100 * repeats / (word_counts + PADDING_WORDS)
 
-def _features(texts: Texts, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of texts by ``words``, as ascending rows with their slots and values."""
-    rows, hashes = _word_hashes(texts)
-    slots = pc.index_in(hashes, pa.array(words)).fill_null(-1).to_numpy()
-    cells, repeats = np.unique((rows * len(words) + slots)[slots >= 0], return_counts=True)
-    found_in, found = np.divmod(cells, max(len(words), 1))
-    return found_in, found.astype(np.int32), (100 * repeats / np.bincount(rows)[found_in]) ** 0.25
 
+def _sum_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's presence in toxic and in clean documents, in whole percent so that sums agree in any order.
 
-def _describe_examples(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
+    A term below one percent of the words is only partly present, or the rare words of long documents would prevail.
+    """
+    for examples, texts in text_chunks(batches):
+        rows, codes, word_counts = _occurrences(texts)
+        order = np.argsort(codes, kind="stable")
+        cells = run_starts(codes[order], rows[order])
+        rows, codes = rows[order[cells]], codes[order[cells]]
+        percentages = _percentages(np.diff(cells, append=len(order)), word_counts[rows])
+        presence = np.rint(100 * np.sqrt(np.minimum(percentages, 1))).astype(np.int64)
+        firsts, is_toxic = run_starts(codes), examples["grade"].to_numpy()[rows] > 0
+        toxic, clean = (np.add.reduceat(presence * side, firsts) for side in (is_toxic, ~is_toxic))
+        yield pa.record_batch({"term": codes[firsts], "toxic": toxic, "clean": clean})
+
+
+def _features(texts: Texts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse matrix of texts by ``terms``, as ascending rows with their slots and values."""
+    rows, codes, word_counts = _occurrences(texts)
+    slots = pc.index_in(codes, pa.array(terms)).fill_null(-1).to_numpy()
+    is_known = slots >= 0
+    cells, repeats = np.unique(rows[is_known] * len(terms) + slots[is_known], return_counts=True)
+    found_in, found = np.divmod(cells, max(len(terms), 1))
+    return found_in, found.astype(np.int32), np.cbrt(_percentages(repeats, word_counts[found_in]))
+
+
+def _describe_examples(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
     for examples, texts in text_chunks(batches):
-        rows, slots, values = _features(texts, words)
+        rows, slots, values = _features(texts, terms)
         sparse = {"slots": as_lists(slots, rows, len(examples)), "values": as_lists(values, rows, len(examples))}
         yield pa.record_batch({"grade": examples["grade"], "weight": examples["weight"], **sparse})
 
 
 def _judge(texts: Texts, model: ToxicityModel, min_probability: float) -> dict[str, np.ndarray]:
-    rows, slots, values = _features(texts, model.words)
+    rows, slots, values = _features(texts, model.terms)
     regression = model.regression
     scores = np.bincount(rows, values * regression.weights[slots], len(texts.offsets) - 1)
     word_bytes = np.concatenate([[0], np.cumsum(texts.translated(_WORD_BYTES), dtype=np.int32)])

@@ -60,6 +60,13 @@ def test_held_out_texts_get_their_grades(documents, model):
     assert np.mean([abs(row.expected_severity - row.doc_id % 4) for row in found]) <= 0.2
 
 
+def test_inflections_that_no_label_shows_are_recognised_by_their_stems(documents, model):
+    harmless = graded_texts(4, 1)[0]
+    texts = [f"{harmless} {word}" for word in ("zorching", "Blargest", "kraxxköpfe", "gardening")]
+    found = toxicity.score_toxicity(documents(texts), model).collect()
+    assert {row.doc_id for row in found if row.toxic} == {0, 1, 2}
+
+
 def test_held_out_given_labels_are_predicted(spark, large_dir):
     docs, labels = read_table(spark, large_dir, "documents"), queries.toxicity_labels(spark, large_dir)
     fitted = toxicity.fit_toxicity(docs, labels.where("doc_id % 5 != 0"))
@@ -70,6 +77,15 @@ def test_held_out_given_labels_are_predicted(spark, large_dir):
     assert fitted.regression.grades.tolist() == [0, 1, 2]
 
 
+def test_a_tenth_of_the_given_labels_still_finds_most_toxic_documents(spark, large_dir):
+    docs, labels = read_table(spark, large_dir, "documents"), queries.toxicity_labels(spark, large_dir)
+    fitted = toxicity.fit_toxicity(docs, labels.where("doc_id % 10 = 0"))
+    found = toxicity.score_toxicity(docs, fitted).drop("grade").join(labels.where("doc_id % 10 != 0"), "doc_id")
+    outcomes = Counter((row.toxic, row.grade) for row in found.collect())
+    assert outcomes[True, 1] >= 0.8 * (outcomes[True, 1] + outcomes[False, 1])
+    assert outcomes[True, 0] <= 0.01 * (outcomes[True, 0] + outcomes[False, 0])
+
+
 def test_every_given_document_is_scored(spark, medium_dir, table):
     found = {row.doc_id: row for row in queries.toxicity_severity(spark, medium_dir).collect()}
     assert sorted(found) == sorted(row["doc_id"] for row in table("documents"))
