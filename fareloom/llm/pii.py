@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.literals import text_array
-from fareloom.llm.columns import SPANS_TYPE, bind, running
+from fareloom.llm.columns import SPANS_TYPE, bind, or_empty, running
 from fareloom.llm.pii_patterns import ANY_CLUE, FORMATS, IDENTIFIER, mentions
 from fareloom.operators.joins import attach
 from fareloom.sources.scratch import Measured, checkpoint, measure
 
+_KEYS = ("id_hash", "text_hash")
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
@@ -118,11 +119,11 @@ def _score_patterns(graph: DataFrame, z: float) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Each row of ``docs`` as the struct ``row``, beside its ``spans``."""
-    text = F.col("text")
-    keys = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(text).alias("text_hash")]
+    """Each row of ``docs`` as the struct ``row``, beside its ``spans``. Texts without a clue bypass the join."""
+    text, has_clue = F.col("text"), or_empty("text").rlike(ANY_CLUE)
+    keys = [F.xxhash64(column).alias(key) for column, key in zip(("doc_id", "text"), _KEYS)]
     all_mentions = F.concat(*(mentions(text, *named) for named in [*FORMATS.items(), (None, IDENTIFIER)]))
-    exploded = docs.where(text.rlike(ANY_CLUE)).select(*keys, F.inline_outer(all_mentions))
+    exploded = docs.where(has_clue).select(*keys, F.inline_outer(all_mentions))
     found = checkpoint(exploded.where(F.col("value").isNotNull()))
 
     matched = found.where(F.col("kind").isNotNull()).withColumn("learned", F.lit(False))
@@ -132,6 +133,8 @@ def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     ordered = F.transform(
         F.sort_array(F.collect_set(sortable)), lambda span: F.struct(span.kind, span.start, span.end, span.learned)
     )
-    by_document = spans.groupBy("id_hash", "text_hash").agg(ordered.cast(SPANS_TYPE).alias("spans"))
-    joined = docs.select(*keys, F.struct("*").alias("row")).join(by_document, ["id_hash", "text_hash"], "left")
-    return joined.select("row", F.coalesce("spans", F.array().cast(SPANS_TYPE)).alias("spans"))
+    # As text, the spans have a size that can be measured.
+    by_document = measure(spans.groupBy(*_KEYS).agg(F.to_json(ordered.cast(SPANS_TYPE)).alias("spans")))
+    suspect, clean = (docs.where(side).select(*keys, F.struct("*").alias("row")) for side in (has_clue, ~has_clue))
+    joined = attach(suspect, by_document, _KEYS, "left").unionByName(clean, allowMissingColumns=True)
+    return joined.select("row", F.coalesce(F.from_json("spans", SPANS_TYPE), F.array().cast(SPANS_TYPE)).alias("spans"))

@@ -68,5 +68,15 @@ def test_redaction_keeps_every_row_and_column(spark):
     assert Counter(found.collect()) == Counter((n, text, *["clash"] * 4) for text in expected.values() for n in ids)
 
 
+def test_a_much_repeated_row_is_redacted_in_several_tasks(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(800, numPartitions=8).selectExpr("1 as doc_id", "'write to a@b.example' as text")
+    found = pii.redact_personal_data(docs, pii.Bootstrap(iterations=0)).selectExpr("text", "spark_partition_id()")
+    texts, tasks = zip(*found.collect())
+    assert Counter(texts) == {"write to [EMAIL]": 800} and len(set(tasks)) > 1
+
+
 def test_empty_table(documents):
     assert pii.find_personal_data(documents([])).collect() == []
