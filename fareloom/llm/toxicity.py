@@ -17,15 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import Texts, as_lists, byte_class, run_starts, text_chunks
+from fareloom.llm.arrays import Texts, as_lists, byte_class, run_starts, scramble, text_chunks
 from fareloom.llm.columns import drawn
 from fareloom.llm.ordinal import OrdinalModel, fit_ordinal
+from fareloom.llm.shingles import shingle_hashes
 from fareloom.operators.joins import attach
 from fareloom.sources.scratch import checkpoint, measure
 
 STEM_BYTES = (3, 5, 7)
 # Every document counts as this many words longer, so that one word does not decide over a very short one.
 PADDING_WORDS = 100
+# Two examples are taken for copies if their shingles of so many words agree in any of so many min-hashes.
+SHINGLE_WORDS, MIN_HASHES = 5, 3
 
 _WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _SCORES = "doc_id bigint, expected_severity double, grade int, toxic_probability double, toxic boolean"
@@ -35,12 +38,16 @@ _SCORES = "doc_id bigint, expected_severity double, grade int, toxic_probability
 class Training:
     """At most about ``examples_per_grade`` documents of each grade are drawn, and weighted back to its true share.
 
+    Of a group of copies or near copies among them, about ``copies_per_text`` stay. Otherwise the ordinary words of one
+    much-copied toxic text would push the telling ones out of the model.
+
     The model gets the ``max_terms`` terms that are most clearly commoner in toxic documents: at least ``min_lift``
     times as common, with a likelihood-ratio statistic of ``min_evidence`` or more. ``penalty`` holds back the weight
     of a term with just that evidence, and falls in proportion for terms with more.
     """
 
     examples_per_grade: int = 20_000
+    copies_per_text: int = 8
     max_terms: int = 512
     min_lift: float = 4.0
     min_evidence: float = 7.0
@@ -61,9 +68,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     If the grades are only 0 and 1, the half of the toxic documents that is richer in telling terms gets grade 2,
     so that yes-or-no labels also yield a scale. Labels with a null, a negative grade or no document are ignored, and
-    of several for one document the highest counts. Without any toxic label, the model finds nothing toxic.
+    of several for one document the highest counts. A repeated row is one example. Without any toxic label, the model
+    finds nothing toxic.
     """
-    examples = checkpoint(_draw_examples(docs, labels, training))
+    examples = _thin_copies(_draw_examples(docs, labels, training), training.copies_per_text)
     counts = dict(examples.groupBy("grade").count().collect())
     terms, evidence = _telling_terms(examples, counts, training)
     schema = "grade int, weight double, slots array<int>, values array<double>"
@@ -106,7 +114,29 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> Da
     weight = F.greatest(F.count("*") / training.examples_per_grade, F.lit(1.0)).alias("weight")
     weighted = attach(graded, measure(graded.groupBy("grade").agg(weight)), ["grade"])
     sample = measure(weighted.where(drawn(1 / F.col("weight"), training.seed, "doc_id")))
-    return attach(docs.select("doc_id", "text"), sample, ["doc_id"]).select("grade", "weight", "text")
+    return attach(docs.select("doc_id", "text"), sample, ["doc_id"])
+
+
+def _thin_copies(examples: DataFrame, lanes: int) -> DataFrame:
+    """Deal the ids of each grade into ``lanes``. An example stays if it is its lane's first under all min-hashes."""
+    keys = F.xxhash64("doc_id").alias("draw"), F.monotonically_increasing_id().alias("place")
+    placed = checkpoint(examples.select(*keys, "grade", "weight", "text"))
+    sketched = placed.mapInArrow(_min_hashes, "draw bigint, place bigint, grade int, number bigint, least bigint")
+    alike = sketched.groupBy("grade", F.pmod("draw", F.lit(lanes)), "number", "least")
+    firsts = alike.agg(F.min(F.struct("draw", "place"))["place"].alias("place"))
+    kept = firsts.groupBy("place").count().where(F.col("count") == MIN_HASHES)
+    return attach(placed, measure(kept), ["place"]).select("grade", "weight", "text")
+
+
+def _min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each example and each hash function's ``number``, the ``least`` hash of its shingles."""
+    for examples, texts in text_chunks(batches):
+        rows, hashes = shingle_hashes(texts, SHINGLE_WORDS)
+        keys = {name: examples[name] for name in ("draw", "place", "grade")}
+        for number in range(MIN_HASHES):
+            hashes, least = scramble(hashes), np.full(len(examples), np.iinfo(np.int64).max)
+            np.minimum.at(least, rows, hashes.view(np.int64))
+            yield pa.record_batch({**keys, "number": np.full(len(examples), number), "least": least})
 
 
 def _telling_terms(examples: DataFrame, counts: dict[int, int], training: Training) -> tuple[np.ndarray, np.ndarray]:

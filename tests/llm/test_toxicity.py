@@ -14,6 +14,7 @@ from tests.llm import by_hand
 
 LABELS = "doc_id bigint, grade int"
 INSULTS = [[""], ["grump", "snark"], ["blarg", "fnord"], ["zorch", "kraxx"]]
+EVERY_COPY = toxicity.Training(copies_per_text=10**9)
 
 
 def graded_texts(seed: int, count: int) -> list[str]:
@@ -67,6 +68,18 @@ def test_inflections_that_no_label_shows_are_recognised_by_their_stems(documents
     assert {row.doc_id for row in found if row.toxic} == {0, 1, 2}
 
 
+@pytest.mark.parametrize(("training", "is_spoilt"), [(toxicity.Training(), False), (EVERY_COPY, True)])
+def test_a_much_copied_toxic_text_spoils_the_model_only_if_every_copy_counts(spark, documents, training, is_spoilt):
+    words = [*by_hand.prose(Random(5), 600).split(), "grump"]
+    copies = [" ".join([*words[:n], f"edit{n}", *words[n:]] if n % 2 else words) for n in range(200)]
+    labels = [(n, n % 4 if n < 400 else 1) for n in range(600)]
+    docs = documents([*graded_texts(1, 400), *copies])
+    fitted = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, LABELS), training)
+    found = toxicity.score_toxicity(documents(graded_texts(2, 200)), fitted).collect()
+    accuracy = np.mean([row.grade == row.doc_id % 4 for row in found])
+    assert accuracy < 0.6 if is_spoilt else accuracy >= 0.97
+
+
 def test_held_out_given_labels_are_predicted(spark, large_dir):
     docs, labels = read_table(spark, large_dir, "documents"), queries.toxicity_labels(spark, large_dir)
     fitted = toxicity.fit_toxicity(docs, labels.where("doc_id % 5 != 0"))
