@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -13,6 +14,17 @@ def run(command: str, **options) -> None:
     cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
+def job_count(spark, action: Callable, *arguments) -> int:
+    """The number of Spark jobs that a call starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action(*arguments)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def run_all(action: Callable[[Any], Any], cases: Iterable[Hashable]) -> Callable[[Any], Any]:
     """Run ``action`` on all cases side by side. The result gives a case's outcome, or raises its error."""
     with ThreadPoolExecutor(max_workers=6) as pool:
