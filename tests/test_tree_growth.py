@@ -65,3 +65,9 @@ def test_the_depth_curve_of_a_tree_in_a_table_is_that_of_exhaustive_trees(matrix
     errors = [y - greedy_tree(x, y, depth or 30, 2, 1) for depth in search.DIAGNOSTIC_DEPTHS]
     found = [row.train_rmse for row in search.depth_curve(matrix).collect()]
     assert found == pytest.approx(np.sqrt(np.mean(np.square(errors), axis=1)))
+
+
+def test_the_jobs_of_a_tree_do_not_grow_with_its_depth(spark, matrix):
+    trainer = TreeTrainer(matrix)
+    shallow, deep = (job_count(spark, trainer.fit, "DecisionTree", {"max_depth": depth}) for depth in (2, None))
+    assert deep == shallow
