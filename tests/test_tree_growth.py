@@ -71,3 +71,13 @@ def test_the_jobs_of_a_tree_do_not_grow_with_its_depth(spark, matrix):
     trainer = TreeTrainer(matrix)
     shallow, deep = (job_count(spark, trainer.fit, "DecisionTree", {"max_depth": depth}) for depth in (2, None))
     assert deep == shallow
+
+
+def test_a_forest_and_its_impacts_do_not_depend_on_where_nodes_are_split(matrix, spread_out, monkeypatch):
+    expected = FareModel.fit(matrix, "RandomForest", **FOREST)
+    spread_out()
+    monkeypatch.setattr(tree_growth, "DRIVER_CELLS", 0)
+    model = FareModel.fit(matrix, "RandomForest", **FOREST)
+    assert len(model.regressor.nodes.trunks.waves) > 1
+    assert model.regressor.importances() == pytest.approx(expected.regressor.importances())
+    assert estimates(model, matrix) == pytest.approx(estimates(expected, matrix))
