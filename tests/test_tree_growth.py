@@ -81,3 +81,15 @@ def test_a_forest_and_its_impacts_do_not_depend_on_where_nodes_are_split(matrix,
     assert len(model.regressor.nodes.trunks.waves) > 1
     assert model.regressor.importances() == pytest.approx(expected.regressor.importances())
     assert estimates(model, matrix) == pytest.approx(estimates(expected, matrix))
+
+
+def test_a_tree_in_a_table_is_saved_and_prices_unseen_categories_and_no_rows(spark, matrix, spread_out, tmp_path):
+    rows = matrix.rows.withColumn("hot_airline", F.expr("if(fare_id % 3 = 0, null, hot_airline)"))
+    unseen = FeatureMatrix(rows.union(rows), matrix.encoding)
+    expected = estimates(FareModel.fit(matrix, "DecisionTree"), unseen)
+    spread_out()
+    FareModel.fit(matrix, "DecisionTree").save(str(tmp_path))
+    model = FareModel.load(spark, str(tmp_path))
+    assert isinstance(model.regressor.nodes, Branches)
+    assert estimates(model, unseen) == pytest.approx(expected)
+    assert estimates(model, FeatureMatrix(rows.limit(0), matrix.encoding)) == []
