@@ -93,3 +93,12 @@ def test_a_tree_in_a_table_is_saved_and_prices_unseen_categories_and_no_rows(spa
     assert isinstance(model.regressor.nodes, Branches)
     assert estimates(model, unseen) == pytest.approx(expected)
     assert estimates(model, FeatureMatrix(rows.limit(0), matrix.encoding)) == []
+
+
+def test_a_forest_on_numbers_alone_stays_a_table(spark, tickets, spread_out):
+    encoding = Encoding.unchanged(spark, {"duration_hrs": "x1", "days_before_departure": "x2"})
+    label = F.log1p("total_fare_bdt").alias("label")
+    numbers = FeatureMatrix(encoding.encode(tickets, ["fare_id", "is_test", label]), encoding)
+    expected = estimates(FareModel.fit(numbers, "RandomForest", **FOREST), numbers)
+    spread_out()
+    assert estimates(FareModel.fit(numbers, "RandomForest", **FOREST), numbers) == pytest.approx(expected)
