@@ -102,3 +102,14 @@ def test_a_forest_on_numbers_alone_stays_a_table(spark, tickets, spread_out):
     expected = estimates(FareModel.fit(numbers, "RandomForest", **FOREST), numbers)
     spread_out()
     assert estimates(FareModel.fit(numbers, "RandomForest", **FOREST), numbers) == pytest.approx(expected)
+
+
+def test_a_fit_leaves_no_shuffled_rows_on_disk(spark, matrix):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    trainer = TreeTrainer(matrix)
+    before = shuffle_files()
+    trainer.fit("RandomForest", FOREST | {"n_estimators": 40})
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 2000
