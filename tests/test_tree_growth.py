@@ -113,3 +113,16 @@ def test_a_fit_leaves_no_shuffled_rows_on_disk(spark, matrix):
     before = shuffle_files()
     trainer.fit("RandomForest", FOREST | {"n_estimators": 40})
     assert sum(path.stat().st_size for path in shuffle_files() - before) < 2000
+
+
+def test_boosted_candidates_share_their_passes_and_score_as_in_one_task(spark, matrix, spread_out, monkeypatch):
+    first = {"n_estimators": 5, "max_depth": 2, "learning_rate": 0.5, "subsample": 0.85}
+    candidates = [first, first | {"n_estimators": 3, "learning_rate": 0.2, "subsample": 1.0}]
+    trainer = TreeTrainer(matrix, sample_folds(matrix.train, "fare_id", 1.0, 2), 2)
+    expected = trainer.held_out_errors("GradientBoosting", candidates)
+    spread_out()
+    passes = Mock(wraps=tree_growth.splits_on_spark)
+    for name, value in {"ROUNDS_PER_UPDATE": 2, "ROUNDS_PER_CHECKPOINT": 4, "splits_on_spark": passes}.items():
+        monkeypatch.setattr(tree_boosting, name, value)
+    np.testing.assert_allclose(trainer.held_out_errors("GradientBoosting", candidates), expected)
+    assert len(passes.call_args_list) == 2 * first["n_estimators"] * first["max_depth"]
