@@ -115,6 +115,14 @@ def test_a_fit_leaves_no_shuffled_rows_on_disk(spark, matrix):
     assert sum(path.stat().st_size for path in shuffle_files() - before) < 2000
 
 
+def test_forests_that_share_a_fit_in_a_table_score_as_they_would_alone(matrix, spread_out):
+    candidates = [FOREST | {"n_estimators": 2, "max_depth": 3, "min_samples_split": 30}, FOREST]
+    trainer = TreeTrainer(matrix, sample_folds(matrix.train, "fare_id", 1.0, 2), 2)
+    expected = [trainer.held_out_errors("RandomForest", [candidate])[0] for candidate in candidates]
+    spread_out()
+    np.testing.assert_allclose(trainer.held_out_errors("RandomForest", candidates), expected)
+
+
 def test_boosted_candidates_share_their_passes_and_score_as_in_one_task(spark, matrix, spread_out, monkeypatch):
     first = {"n_estimators": 5, "max_depth": 2, "learning_rate": 0.5, "subsample": 0.85}
     candidates = [first, first | {"n_estimators": 3, "learning_rate": 0.2, "subsample": 1.0}]
