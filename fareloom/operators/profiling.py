@@ -40,7 +40,8 @@ def column_profile(raw: DataFrame, id_column: str = "row_id") -> list[dict[str,
     numeric columns, also get exact statistics over those of their cells that are numbers.
     """
     cells = without_missing_marks(raw.drop(id_column))
-    counts, spreads = side_by_side(raw.sparkSession, [lambda: _count_cells(cells), lambda: _numeric_spreads(cells)])
+    scans = [lambda: _count_cells(cells), lambda: _numeric_spreads(raw.drop(id_column))]
+    counts, spreads = side_by_side(raw.sparkSession, scans)
     row_count, duplicate_count, *missing_counts = counts
     return [
         {

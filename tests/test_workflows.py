@@ -101,6 +101,21 @@ def test_other_rows_or_settings_are_not_taken_for_a_run_to_resume(spark, tmp_pat
     assert counts(changed, 0.5) == (10, 5)
 
 
+def test_own_columns_get_their_kinds_without_scans_of_their_own(spark, tmp_path, monkeypatch):
+    scanned = []
+    monkeypatch.setattr("fareloom.operators.reading.numeric_texts", lambda _, names: scanned.extend(names) or [])
+    raw = raw_tickets(spark, *({"duration_hrs": str(hours)} for hours in range(20))).selectExpr(
+        "*", "if(row_id = 3, 'NA', string(row_id)) as seats", "if(row_id = 9, 'x', '1') as gate"
+    )
+    workflows.run_analysis(raw, None, None, str(tmp_path))
+    assert not scanned
+    types = dict(spark.read.parquet(str(tmp_path / "stage_2" / "clean_tickets")).dtypes)
+    assert (types["seats"], types["gate"]) == ("double", "string")
+    written = json.loads((tmp_path / "stage_1" / "profile.json").read_text())
+    assert [column.get("number_count") for column in written["columns"][-2:]] == [19, None]
+    assert [row["duration_hrs"] for row in written["first_rows"]] == list("01234")
+
+
 def test_the_comparison_ranks_five_families_by_test_error(spark, small_dir, small_ensembles):
     rows = tune_and_compare_models(spark, small_dir).orderBy("model_rank").collect()
     assert sorted(row.model_name for row in rows) == sorted(search.GRIDS)
