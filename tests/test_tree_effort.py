@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from fareloom.models import tree_finishing
+from fareloom.models import tree_finishing, tree_growth
 from fareloom.models.fare_model import FareModel
 from fareloom.models.matrix import FeatureMatrix
 from fareloom.models.tree_nodes import Cut
@@ -68,3 +68,19 @@ def test_differences_of_histograms_split_as_counting_does(points, monkeypatch, r
     found = branch_estimates(x, y, rule)
     monkeypatch.setattr(tree_finishing, "is_holdable", lambda *_: False)
     np.testing.assert_array_equal(found, branch_estimates(x, y, rule))
+
+
+def test_a_trunk_counts_only_the_smaller_of_two_siblings(matrix, monkeypatch):
+    expected = train_estimates(FareModel.fit(matrix, "RandomForest", **FOREST), matrix)
+    monkeypatch.setattr(tree_growth, "TASK_ROWS", 400)
+    passes = spy(monkeypatch, tree_growth, "splits_on_spark")
+    assert train_estimates(FareModel.fit(matrix, "RandomForest", **FOREST), matrix) == pytest.approx(expected)
+    counts = [count for call in passes.call_args_list[1:] for count in call.args[-1].values()]
+    assert counts and all(count.tree.size[count.nodes].sum() <= count.tree.size[0] / 2 for count in counts)
+
+
+def test_trunks_too_wide_for_histograms_are_split_alike(matrix, monkeypatch):
+    expected = train_estimates(FareModel.fit(matrix, "RandomForest", **FOREST), matrix)
+    monkeypatch.setattr(tree_growth, "TASK_ROWS", 400)
+    monkeypatch.setattr(tree_growth, "is_holdable", lambda nodes, _: nodes <= FOREST["n_estimators"])
+    assert train_estimates(FareModel.fit(matrix, "RandomForest", **FOREST), matrix) == pytest.approx(expected)
