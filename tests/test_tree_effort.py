@@ -4,13 +4,16 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.models import tree_finishing, tree_growth
 from fareloom.models.fare_model import FareModel
 from fareloom.models.matrix import FeatureMatrix
+from fareloom.models.tree_branches import Branches
 from fareloom.models.tree_nodes import Cut
 from fareloom.models.tree_rows import Bins
 from fareloom.models.tree_splits import Rule, Sprouts
+from fareloom.models.trees import TreeTrainer
 from tests.by_hand import greedy_tree
 from tests.samples import history
 
@@ -84,3 +87,12 @@ def test_trunks_too_wide_for_histograms_are_split_alike(matrix, monkeypatch):
     monkeypatch.setattr(tree_growth, "TASK_ROWS", 400)
     monkeypatch.setattr(tree_growth, "is_holdable", lambda nodes, _: nodes <= FOREST["n_estimators"])
     assert train_estimates(FareModel.fit(matrix, "RandomForest", **FOREST), matrix) == pytest.approx(expected)
+
+
+def test_candidates_are_scored_without_storing_their_trees(matrix, monkeypatch):
+    fold, expected = F.col("fare_id") % 2, []
+    for number in range(2):
+        part = FeatureMatrix(matrix.train.withColumn("is_test", fold == number), matrix.encoding)
+        expected.append(FareModel.fit(part, "RandomForest", **FOREST).measured_on(part).metrics["test_rmse"] ** 2)
+    monkeypatch.setattr(Branches, "read", lambda *_: pytest.fail("The branches were stored"))
+    assert TreeTrainer(matrix, fold, 2).held_out_errors("RandomForest", [FOREST]) == [pytest.approx(expected)]
