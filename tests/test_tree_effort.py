@@ -96,3 +96,9 @@ def test_candidates_are_scored_without_storing_their_trees(matrix, monkeypatch):
         expected.append(FareModel.fit(part, "RandomForest", **FOREST).measured_on(part).metrics["test_rmse"] ** 2)
     monkeypatch.setattr(Branches, "read", lambda *_: pytest.fail("The branches were stored"))
     assert TreeTrainer(matrix, fold, 2).held_out_errors("RandomForest", [FOREST]) == [pytest.approx(expected)]
+
+
+def test_a_wave_carries_more_rows_if_they_are_narrow():
+    narrow, wide = (Bins([[0.5]] * inputs, []) for inputs in (5, 80))
+    assert tree_growth.wave_rows(narrow, 800_000) >= 20 * 800_000 > 4 * tree_growth.wave_rows(wide, 800_000)
+    assert tree_growth.wave_rows(wide, 10**9) == tree_growth.WAVE_TREES * 10**9
