@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.models import tree_finishing, tree_growth
+from fareloom.models import tree_finishing, tree_growth, trees
 from fareloom.models.fare_model import FareModel
 from fareloom.models.matrix import FeatureMatrix
 from fareloom.models.tree_branches import Branches
@@ -102,3 +102,11 @@ def test_a_wave_carries_more_rows_if_they_are_narrow():
     narrow, wide = (Bins([[0.5]] * inputs, []) for inputs in (5, 80))
     assert tree_growth.wave_rows(narrow, 800_000) >= 20 * 800_000 > 4 * tree_growth.wave_rows(wide, 800_000)
     assert tree_growth.wave_rows(wide, 10**9) == tree_growth.WAVE_TREES * 10**9
+
+
+def test_only_test_rows_go_through_the_trees_for_test_predictions(matrix, monkeypatch):
+    model = FareModel.fit(matrix, "DecisionTree", max_depth=3)
+    expected = model.pairs(matrix).where("is_test").select("fare_id", "actual_fare", "estimated_fare").collect()
+    predicted = spy(monkeypatch, trees, "with_predictions")
+    assert sorted(row[:3] for row in model.test_predictions(matrix).collect()) == sorted(expected)
+    assert predicted.call_args.args[0].count() == 50
