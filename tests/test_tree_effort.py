@@ -110,3 +110,13 @@ def test_only_test_rows_go_through_the_trees_for_test_predictions(matrix, monkey
     predicted = spy(monkeypatch, trees, "with_predictions")
     assert sorted(row[:3] for row in model.test_predictions(matrix).collect()) == sorted(expected)
     assert predicted.call_args.args[0].count() == 50
+
+
+def test_the_searches_for_categories_are_not_compiled_into_the_scan(spark, tmp_path, capsys):
+    history(spark, {"airline": "A"}, {"airline": "B"}, {"airline": "C", "is_test": True}).write.parquet(f"{tmp_path}/t")
+    rows = FeatureMatrix.from_tickets(spark.read.parquet(f"{tmp_path}/t"), "fare_id").rows
+    rows.explain()
+    (projection,) = (line for line in capsys.readouterr().out.splitlines() if "array_position" in line)
+    assert projection.lstrip("+- ").startswith("Project")
+    first, second, unseen = (row.hot_airline for row in sorted(rows.collect()))
+    assert (second - first, unseen) == (1, None)
