@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.models import tree_finishing, tree_growth, trees
+from fareloom.models import tree_boosting, tree_finishing, tree_growth, tree_rows, trees
 from fareloom.models.fare_model import FareModel
 from fareloom.models.matrix import FeatureMatrix
 from fareloom.models.tree_branches import Branches
@@ -98,6 +98,16 @@ def test_candidates_are_scored_without_storing_their_trees(matrix, monkeypatch):
     assert TreeTrainer(matrix, fold, 2).held_out_errors("RandomForest", [FOREST]) == [pytest.approx(expected)]
 
 
+def test_boosting_starts_few_tasks_per_pass_and_fits_exhaustive_trees(matrix, points, monkeypatch):
+    monkeypatch.setattr(tree_growth, "TASK_ROWS", 400)
+    monkeypatch.setattr(tree_rows, "CELLS_PER_PARTITION", 2 * ROWS)
+    passes = spy(monkeypatch, tree_boosting, "splits_on_spark")
+    model = FareModel.fit(matrix, "GradientBoosting", n_estimators=2, max_depth=3, learning_rate=0.3, subsample=1.0)
+    assert [call.args[0].getNumPartitions() for call in passes.call_args_list] == [2] * 6
+    (x, y), first = points, greedy_tree(*points, 3, 2, 1)
+    assert train_estimates(model, matrix) == pytest.approx(first + 0.3 * greedy_tree(x, y - first, 3, 2, 1))
+
+
 def test_a_wave_carries_more_rows_if_they_are_narrow():
     narrow, wide = (Bins([[0.5]] * inputs, []) for inputs in (5, 80))
     assert tree_growth.wave_rows(narrow, 800_000) >= 20 * 800_000 > 4 * tree_growth.wave_rows(wide, 800_000)
